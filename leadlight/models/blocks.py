@@ -1,0 +1,79 @@
+"""Training rows as cached NumPy blocks on the executors, for solvers that scan them many times."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from leadlight.runtime import cached
+
+# A block is small enough that its working arrays stay in the processor's cache.
+ROWS_PER_BLOCK = 2_048
+MAX_ROWS_PER_TASK = 500_000
+# No task, nor the application itself, receives many more partial sums than this.
+FAN_IN = 64
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long Arrow lists of doubles as the rows of a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """`row_count` rows, packed into the blocks of `table`, which has `tasks` partitions."""
+
+    table: DataFrame
+    row_count: int
+    tasks: int
+
+    def total(self, measure: Callable[[Any], np.ndarray]) -> np.ndarray:
+        """The sum of `measure` over all blocks: one scan, added up in a tree of tasks."""
+        sums, tasks = _sum_per_task(self.table, measure), self.tasks
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            sums = _sum_per_task(sums.repartition(tasks), np.asarray)
+        return sum(pickle.loads(row.block) for row in sums.collect())
+
+
+@contextmanager
+def packed(
+    rows: DataFrame, numbers: Column, pack: Callable[[np.ndarray], Any] = np.asarray
+) -> Iterator[Blocks]:
+    """Cache `pack(matrix)` for each block of rows, where `numbers` is a row of the matrix.
+
+    Rows are dealt out and ordered by lead id, so that a fit is repeatable and a lost block is
+    rebuilt as it was.
+    """
+    row_count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(row_count / ROWS_PER_BLOCK))
+    tasks = max(1, busy_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
+                yield _as_batch(pack(as_matrix(batch["numbers"].slice(start, ROWS_PER_BLOCK))))
+
+    dealt = rows.select("lead_id", numbers.alias("numbers")).repartition(tasks, "lead_id")
+    ordered = dealt.sortWithinPartitions("lead_id").select("numbers")
+    with cached(ordered.mapInArrow(pack_all, "block binary")) as table:
+        yield Blocks(table, row_count, tasks)
+
+
+def _as_batch(block: Any) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def _sum_per_task(table: DataFrame, measure: Callable[[Any], np.ndarray]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+        yield _as_batch(sum(map(measure, blocks)))
+
+    return table.mapInArrow(add_up, table.schema)
