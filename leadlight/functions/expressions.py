@@ -1,6 +1,8 @@
 """Building blocks for expressions: typed constants and values that are computed once."""
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -22,6 +24,37 @@ def sql_double(number: float) -> str:
     return f"({float(number)!r}D)"
 
 
+def sql_text(text: str) -> str:
+    """SQL for exactly this string, whatever the session's rules for escapes and variables."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested constant of the SQL type `kind`, handed to Spark in one piece and parsed once."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def look_up(key: Column, mapping: Mapping[str, object], kind: str) -> Column:
+    """The value of a text key in a constant mapping, or null.
+
+    Spark searches a map entry by entry, so the mapping is divided by checksum into short ones.
+    """
+    buckets = [{} for _ in range(len(mapping) // 4 + 1)]
+    for text, value in mapping.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    number = (F.crc32(key) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant(buckets, f"array<map<string, {kind}>>"), number), key)
+
+
+def compiled_apart(wide: Column) -> Column:
+    """The same value, with its projection compiled on its own, in many small methods.
+
+    Fused into a whole stage, an expression over dozens of predictors makes one method too long
+    for the JVM to compile, and runs ten times slower. Spark fuses nothing that holds a lambda.
+    """
+    return F.when(F.expr("forall(array(), item -> true)"), wide)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, even if `use` reads it at every step of a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -5,15 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Country codes and the patterns that give them in a lower-cased name; the first match wins.
-COUNTRY_PATTERNS = {
-    "us": "united states|usa",
-    "uk": "united kingdom",
-    "ca": r"canada|can\z",
-    "in": "india",
-    "il": "israel",
-    "fr": "france",
-    "br": "brazil",
+# LIKE patterns for a lower-cased country name, and their codes; the first match wins.
+COUNTRY_CODES = {
+    "%united states%": "us",
+    "%usa%": "us",
+    "%united kingdom%": "uk",
+    "%canada%": "ca",
+    "%can": "ca",
+    "%india%": "in",
+    "%israel%": "il",
+    "%france%": "fr",
+    "%brazil%": "br",
 }
 
 # Shapes of state and postal codes. They end in \z because $ would allow a trailing line break.
@@ -28,11 +30,10 @@ def _first_shaped(shape: str, *sources: Column) -> Column:
     return F.coalesce(*(F.when(source.rlike(shape), source) for source in sources))
 
 
-def clean_country(*sources: Column, patterns: Mapping[str, str] = COUNTRY_PATTERNS) -> Column:
+def clean_country(*sources: Column, codes: Mapping[str, str] = COUNTRY_CODES) -> Column:
     """The first non-null source, as a country code if a pattern knows it, else lower-cased."""
     name = F.lower(F.coalesce(*sources))
-    codes = [F.when(name.rlike(pattern), code) for code, pattern in patterns.items()]
-    return F.coalesce(*codes, name)
+    return F.coalesce(*(F.when(name.like(pattern), code) for pattern, code in codes.items()), name)
 
 
 def clean_state(*sources: Column) -> Column:

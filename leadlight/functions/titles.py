@@ -6,23 +6,28 @@ null flags. Fitted models depend on these rules, odd matches included.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The case-sensitive pattern that sets each seniority flag.
-SENIORITY_PATTERNS = {
-    "founder": "[fF]ounder",
-    "president": "^[^ice|VP]*[pP]resident",
-    "cto": "CTO|cto|[tT]echnical [oO]fficer",
-    "ceo": "CEO|ceo|[eE]xecutive [oO]fficer",
-    "cfo": "CFO|cfo|[fF]inancial [oO]fficer",
-    "coo": "COO|coo|[oO]perational [oO]fficer",
-    "cio": "CIO|cio|[iI]nformation [oO]fficer",
-    "cmo": "CMO|cmo|[mM]arketing [oO]fficer",
-    "vp": "VP|vp|[vV]ice [pP]res",
+# The phrase that sets each seniority flag; each of its words may start in either case.
+SENIORITY_PHRASES = {
+    "founder": "founder",
+    "president": "president",
+    "cto": "technical officer",
+    "ceo": "executive officer",
+    "cfo": "financial officer",
+    "coo": "operational officer",
+    "cio": "information officer",
+    "cmo": "marketing officer",
+    "vp": "vice pres",
 }
+# These flags are also set by their own name, all in upper or all in lower case.
+ACRONYMS = ("cto", "ceo", "cfo", "coo", "cio", "cmo", "vp")
+# To keep vice presidents out, none of these characters may come anywhere before "president".
+NOT_BEFORE_PRESIDENT = "ice|VP"
 
 # The words that set each job-function flag, in any case.
 FUNCTION_WORDS = {
@@ -39,11 +44,19 @@ FUNCTION_WORDS = {
 }
 
 
-def title_seniority(
-    title: Column, patterns: Mapping[str, str] = SENIORITY_PATTERNS
-) -> list[Column]:
-    """One named 0/1 column per seniority pattern."""
-    return [title.rlike(pattern).cast("int").alias(name) for name, pattern in patterns.items()]
+def title_seniority(title: Column, phrases: Mapping[str, str] = SENIORITY_PHRASES) -> list[Column]:
+    """One named 0/1 column per seniority."""
+
+    def is_set(name: str) -> Column:
+        words = [(word, word.capitalize()) for word in phrases[name].split()]
+        spellings = [" ".join(choice) for choice in product(*words)]
+        if name == "president":
+            return title.rlike(f"^[^{NOT_BEFORE_PRESIDENT}]*(?:{'|'.join(spellings)})")
+        if name in ACRONYMS:
+            spellings += [name.upper(), name]
+        return _contains_any(title, spellings)
+
+    return [is_set(name).cast("int").alias(name) for name in phrases]
 
 
 def title_function(
@@ -51,7 +64,8 @@ def title_function(
 ) -> list[Column]:
     """One named 0/1 column per job function."""
     lowered = F.lower(title)
-    return [
-        reduce(or_, map(lowered.contains, choices)).cast("int").alias(name)
-        for name, choices in words.items()
-    ]
+    return [_contains_any(lowered, words[name]).cast("int").alias(name) for name in words]
+
+
+def _contains_any(text: Column, choices: Sequence[str]) -> Column:
+    return reduce(or_, map(text.contains, choices))

@@ -5,6 +5,7 @@ aggregates. It consists of sufficient statistics, which can be merged: all folds
 cross-validation come from one scan, and a stream updates the model without rereading leads.
 """
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -14,9 +15,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from leadlight.functions.expressions import sql_double
+from leadlight.functions.expressions import compiled_apart, constant
 from leadlight.functions.scores import classify, inverse_logit
-from leadlight.operators.encoding import long_form, look_up_levels
+from leadlight.operators.encoding import look_up_levels, per_level, per_number
 from leadlight.runtime import materialize
 from leadlight.schema import DEPLOYED_PREDICTORS, require_columns, split_by_type
 
@@ -27,6 +28,12 @@ DEVIATION_FLOOR = 0.001
 # Scores below this are reported as 0.
 SMALLEST_SCORE = 1e-300
 
+# A model's class sizes, and per numeric predictor the normal curve of each class.
+SUMMARY_TYPE = """struct<n0: bigint, n1: bigint, curves: array<struct<
+    mean0: double, mean1: double, width0: double, width1: double, peak_ratio: double
+>>>"""
+HAS_BOTH_LABELS = "_model.n0 > 0 AND _model.n1 > 0"
+
 
 def gather_statistics(
     rows: DataFrame, label: str, predictors: Sequence[str], by: Sequence[str] = ()
@@ -36,17 +43,19 @@ def gather_statistics(
     A numeric predictor has one row, with a null level. So has the label, whose counts are the
     class sizes.
     """
-    labelled = rows.withColumn("_class", F.col(label))
-    cells = long_form(labelled, [label, *predictors], *by, "_class")
-    statistics = []
+    counts, moments = [], []
     for c in CLASSES:
-        value = f"if(_class = {c}, value, NULL)"
-        statistics += [
-            f"count_if(_class = {c} AND (level IS NOT NULL OR value IS NOT NULL)) AS n{c}",
+        value = f"if(`{label}` = {c}, value, NULL)"
+        counts.append(f"count_if(`{label}` = {c}) AS n{c}")
+        moments += [
+            f"count({value}) AS n{c}",
             f"avg({value}) AS mean{c}",
             f"var_pop({value}) * count({value}) AS squares{c}",
         ]
-    return cells.groupBy(*by, "predictor", "level").agg(*map(F.expr, statistics))
+    numeric, text = split_by_type(rows, predictors)
+    numbers = per_number(rows, [label, *numeric], *map(F.expr, moments), by=by)
+    levels = per_level(rows, text, *map(F.expr, counts), by=by)
+    return levels.unionByName(numbers, allowMissingColumns=True)
 
 
 def merge_statistics(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +77,7 @@ def merge_statistics(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame
 class NaiveBayes:
     """A fitted model, or with `by` one model for each of a few values of that column.
 
-    Level counts stay in `table` and are joined to the rows being scored. Only the class sizes
-    and the moments of numeric predictors are collected.
+    Its statistics stay in `table`, so a text predictor may have any number of levels.
     """
 
     table: DataFrame
@@ -106,124 +114,128 @@ class NaiveBayes:
         pooled = merge_statistics(own.withColumn(by, F.explode(learners)), [by])
         return cls(materialize(pooled), label, numeric, text, by)
 
-    def training_rows(self, label: int | None = None) -> Column:
-        """How many rows the model was fitted on, in all or with one label."""
-        classes = CLASSES if label is None else [label]
-        return self._per_model(lambda of: f"{sum(of[self.label][f'n{c}'] for c in classes)}L")
+    def training_rows(self) -> Column:
+        """How many rows the model was fitted on; null where there is no model."""
+        return self._summary["n0"] + self._summary["n1"]
 
     def parameters(self) -> DataFrame:
-        """Per label present: the prior share, each level's share, and each number's normal curve."""
-        per_class = [
-            F.struct(
-                F.lit(c).alias("label"),
-                self.training_rows(c).alias("label_rows"),
-                *(F.col(f"{name}{c}").alias(name) for name in ("n", "mean", "squares")),
-            )
-            for c in CLASSES
-        ]
+        """Per label present: its prior, each level's share and each number's normal curve."""
+        classes = ", ".join(f"{c}, _model.n{c}, n{c}, mean{c}, squares{c}" for c in CLASSES)
+        rows = self.table.withColumn("_model", self._summary).selectExpr(
+            *self._keys,
+            "predictor",
+            "level",
+            "_model.n0 + _model.n1 AS all_rows",
+            f"stack(2, {classes}) AS (label, label_rows, n, mean, squares)",
+        )
         is_number = F.col("predictor").isin(self.numeric)
-        whole = F.when(F.isnull("level"), self.training_rows()).otherwise(F.col("label_rows"))
-        varies = (F.col("n") > 1) & (F.col("squares") > 0)
-        deviation = F.when(varies, F.sqrt(F.col("squares") / (F.col("n") - 1)))
-        rows = self.table.select(*self._keys, "predictor", "level", F.inline(F.array(*per_class)))
+        share = F.expr("n / if(level IS NULL, all_rows, label_rows)")
+        deviation = F.expr(f"if(n > 1 AND squares > 0, sqrt(squares / (n - 1)), {DEVIATION_FLOOR})")
         return rows.where("label_rows > 0").select(
             *self._keys,
             "predictor",
             F.coalesce("level", F.lit("")).alias("level"),
             "label",
             "n",
-            F.when(~is_number, F.col("n") / whole).alias("share"),
+            F.when(~is_number, share).alias("share"),
             F.when(is_number, F.col("mean")).alias("mean"),
-            F.when(is_number, deviation.otherwise(DEVIATION_FLOOR)).alias("deviation"),
+            F.when(is_number, deviation).alias("deviation"),
         )
 
-    def with_effects(self, rows: DataFrame) -> DataFrame:
-        """Add `effect_<predictor>`: the log of its factor for label 1 over that for label 0.
-
-        It is null where the predictor is skipped: for a missing number or an unseen level.
-        """
-        require_columns(rows, [*self.numeric, *self.text])
-
-        def share(c: int) -> Column:
-            n = F.col(f"n{c}")
-            return F.when(n > 0, n / self.training_rows(c)).otherwise(SHARE_FLOOR)
-
-        levels = self.table.where("level IS NOT NULL")
-        effects = levels.withColumn("effect", F.log(share(1) / share(0)))
-        densities = {
-            f"effect_{name}": self._per_model(lambda of, name=name: _density_ratio_sql(of[name]))
-            for name in self.numeric
-        }
-        return look_up_levels(rows, effects, self.text, "effect", self._keys).withColumns(densities)
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1, and the likelier class `predicted`.
 
         Factors are summed as logarithms, so that tiny densities don't underflow.
         """
-        effects = [f"coalesce(`effect_{name}`, 0D)" for name in (*self.numeric, *self.text)]
-        zeros, ones = self.training_rows(0), self.training_rows(1)
-        log_odds = F.log(ones / zeros) + F.expr(" + ".join(effects))
-        certain = F.when(ones > 0, math.inf).otherwise(-math.inf)
-        weighed = self.with_effects(rows).select(
-            *rows.columns, F.when(self._has_both_labels(), log_odds).otherwise(certain).alias("score")
-        )
-        posterior = inverse_logit(F.col("score"))
-        scored = weighed.withColumn(
-            "score", F.when(posterior < SMALLEST_SCORE, 0.0).otherwise(posterior)
+        effects = (f"coalesce(effects[{n}], 0D)" for n in range(len(self.numeric + self.text)))
+        log_odds = F.expr(f"ln(_model.n1 / _model.n0) + {' + '.join(effects)}")
+        only_label = F.expr("if(_model.n1 > 0, 1D, 0D)")
+        posterior = F.when(F.expr(HAS_BOTH_LABELS), inverse_logit(log_odds)).otherwise(only_label)
+        score = F.col("score")
+        return (
+            self._with_effects(rows)
+            .select(*rows.columns, posterior.alias("score"))
+            .withColumn("score", F.when(score < SMALLEST_SCORE, 0.0).otherwise(score))
+            .withColumn("predicted", classify(score))
         )
-        return scored.withColumn("predicted", classify(F.col("score")))
 
     def reasons(self, rows: DataFrame, count: int = 3) -> DataFrame:
-        """Per lead: the `count` predictors with the largest effects, and their values."""
-        effects = ", ".join(
-            f"struct(-round(abs(`effect_{name}`), 9) AS weakness, '{name}' AS predictor, "
-            f"coalesce(string(`{name}`), '') AS shown_value, `effect_{name}` AS effect)"
-            for name in (*self.numeric, *self.text)
+        """Per lead: the `count` predictors with the largest effects, and their values.
+
+        Effects that agree to nine decimals are ordered by predictor name.
+        """
+        # Skipped predictors get a weakness above all others, so that they sort last.
+        candidates = ", ".join(
+            f"struct(coalesce(-rint(1e9 * abs(effects[{n}])), 1D) AS weakness, "
+            f"'{name}' AS predictor, coalesce(string(`{name}`), '') AS shown_value, "
+            f"effects[{n}] AS effect)"
+            for n, name in enumerate(self.numeric + self.text)
         )
-        used = F.filter(F.expr(f"array({effects})"), lambda reason: reason.effect.isNotNull())
-        strongest = F.posexplode(F.slice(F.sort_array(used), 1, count)).alias("index", "reason")
+        strongest = F.slice(F.sort_array(F.expr(f"array({candidates})")), 1, count)
         return (
-            self.with_effects(rows)
-            .where(self._has_both_labels())
-            .select("lead_id", strongest)
+            self._with_effects(rows)
+            .where(HAS_BOTH_LABELS)
+            .select("lead_id", F.posexplode(compiled_apart(strongest)).alias("index", "reason"))
             .selectExpr("lead_id", "index + 1 AS place", "reason.*")
+            .where("effect IS NOT NULL")
             .drop("weakness")
         )
 
+    def _with_effects(self, rows: DataFrame) -> DataFrame:
+        """Add `effects`: per predictor, the log of its factor for label 1 over that for label 0.
+
+        Numeric predictors come first. A missing number or an unseen level has a null effect.
+        """
+        require_columns(rows, [*self.numeric, *self.text])
+        share0, share1 = (f"if(n{c} > 0, n{c} / _model.n{c}, {SHARE_FLOOR})" for c in CLASSES)
+        levels = self.table.where("level IS NOT NULL").withColumn("_model", self._summary)
+        effects = levels.selectExpr("*", f"ln({share1} / {share0}) AS effect")
+
+        def density_ratio(position: int, name: str) -> str:
+            curve = f"_model.curves[{position}]"
+            z0, z1 = (f"(`{name}` - {curve}.mean{c}) / {curve}.width{c}" for c in CLASSES)
+            return f"{curve}.peak_ratio + (pow({z0}, 2) - pow({z1}, 2)) / 2"
+
+        ratios = itertools.starmap(density_ratio, enumerate(self.numeric))
+        of_numbers = compiled_apart(F.expr(f"array({', '.join(ratios)})"))
+        return (
+            look_up_levels(rows, effects, self.text, "effect", self._keys)
+            .withColumn("_model", self._summary)
+            .withColumn("effects", F.concat(of_numbers, "effects"))
+        )
+
     @property
     def _keys(self) -> list[str]:
         return [self.by] if self.by else []
 
     @cached_property
-    def _moments(self) -> dict[object, dict[str, Row]]:
-        """Per model: the statistics of the label and of each numeric predictor."""
-        models = defaultdict(dict)
-        for row in self.table.where("level IS NULL").collect():
-            models[row[self.by] if self.by else None][row.predictor] = row
-        return dict(models)
-
-    def _per_model(self, sql: Callable[[dict[str, Row]], str]) -> Column:
-        """The expression that `sql` writes from the moments of the row's own model."""
-        if not self._moments:
-            return F.lit(None).cast("double")
-        if not self.by:
-            return F.expr(sql(self._moments[None]))
-        cases = " ".join(f"WHEN '{key}' THEN {sql(of)}" for key, of in self._moments.items())
-        return F.expr(f"CASE `{self.by}` {cases} END")
-
-    def _has_both_labels(self) -> Column:
-        return (self.training_rows(0) > 0) & (self.training_rows(1) > 0)
-
-
-def _density_ratio_sql(moments: Row) -> str:
-    """SQL for the log of a number's normal density under label 1 over that under label 0."""
+    def _summary(self) -> Column:
+        """The SUMMARY_TYPE of the model that a row belongs to."""
+        moments = defaultdict(dict)
+        key = F.concat_ws("", *self._keys)
+        for row in self.table.where("level IS NULL").withColumn("_key", key).collect():
+            moments[row["_key"]][row.predictor] = row
+        summaries = {
+            model: {
+                "n0": of[self.label].n0,
+                "n1": of[self.label].n1,
+                "curves": [_normal_curves(of[name]) for name in self.numeric],
+            }
+            for model, of in moments.items()
+        }
+        return F.try_element_at(constant(summaries, f"map<string, {SUMMARY_TYPE}>"), key)
+
+
+def _normal_curves(moments: Row) -> dict[str, float] | None:
+    """Both classes' means and deviations for a number; None if a class has no value of it."""
     if not (moments.n0 and moments.n1):
-        return "double(NULL)"
-    logs = []
-    for c in CLASSES:
-        variance = moments[f"squares{c}"] / max(moments[f"n{c}"] - 1, 1)
-        deviation = math.sqrt(variance) or DEVIATION_FLOOR
-        z = f"(`{moments.predictor}` - {sql_double(moments[f'mean{c}'])}) / {sql_double(deviation)}"
-        logs.append(f"({sql_double(-math.log(deviation))} - pow({z}, 2) / 2)")
-    return f"{logs[1]} - {logs[0]}"
+        return None
+    width0 = math.sqrt(moments.squares0 / max(moments.n0 - 1, 1)) or DEVIATION_FLOOR
+    width1 = math.sqrt(moments.squares1 / max(moments.n1 - 1, 1)) or DEVIATION_FLOOR
+    return {
+        "mean0": moments.mean0,
+        "mean1": moments.mean1,
+        "width0": width0,
+        "width1": width1,
+        "peak_ratio": math.log(width0 / width1),
+    }

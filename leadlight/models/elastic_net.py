@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.expressions import sql_double
 from leadlight.functions.scores import classify, inverse_logit
-from leadlight.models.blocks import Blocks, packed
+from leadlight.operators.blocks import Blocks, packed
 from leadlight.operators.encoding import Vocabulary, complete_rows, look_up_levels
 from leadlight.operators.sampling import SEED, fold_number
 from leadlight.runtime import small_table
@@ -50,10 +50,13 @@ class ElasticNet:
         require_columns(rows, [*self.numeric, *self.text])
         terms = [sql_double(self.intercept)]
         terms += [f"{sql_double(weight)} * `{name}`" for name, weight in self.numeric.items()]
-        terms += [f"coalesce(`coefficient_{name}`, 0D)" for name in self.text]
-        score = inverse_logit(F.expr(" + ".join(terms))).alias("score")
-        weighed = look_up_levels(rows, self.table, self.text, "coefficient")
-        return weighed.select(*rows.columns, score).withColumn("predicted", classify(F.col("score")))
+        terms += [f"coalesce(coefficients[{n}], 0D)" for n in range(len(self.text))]
+        log_odds = F.expr(" + ".join(terms))
+        return (
+            look_up_levels(rows, self.table, self.text, "coefficient")
+            .select(*rows.columns, inverse_logit(log_odds).alias("score"))
+            .withColumn("predicted", classify(F.col("score")))
+        )
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,7 @@ class PathStep:
     penalty: float
     weights: np.ndarray
     deviances: np.ndarray
+    saw_both_labels: bool
 
     @property
     def mean_deviance(self) -> float | None:
@@ -107,8 +111,6 @@ class PathStep:
 
 def choose_step(path: Sequence[PathStep]) -> PathStep:
     """The largest penalty whose mean deviance is within one standard error of the lowest."""
-    if not path:
-        raise ValueError("the elastic net needs complete training rows of both labels")
     if path[0].mean_deviance is None:
         return path[0]
     best = min(path, key=lambda step: step.mean_deviance)
@@ -124,7 +126,7 @@ def fit_paths(
     folds: int = 0,
     seed: int = SEED,
 ) -> list[list[PathStep]]:
-    """Fit the complete rows at every step of each mixing's path; empty if a label is absent.
+    """Fit the complete rows at every step of each mixing's path.
 
     Step k has 1 / 2^k of the smallest penalty that keeps all features out. With `folds`, each
     step is also fitted without each fold, standardised on the remaining rows, and judged on it.
@@ -132,20 +134,18 @@ def fit_paths(
     if not all(0 < mixing < 1 for mixing in mixings):
         raise ValueError("a mixing value must lie strictly between 0 and 1")
     layout = _Layout.of(vocabulary)
-    numbered = vocabulary.number_levels(complete_rows(rows, vocabulary.predictors))
     fold = fold_number(folds, seed) if folds else F.lit(0)
     numbers = F.concat(F.array(label, fold).cast("array<double>"), vocabulary.codes())
 
-    with packed(numbered, numbers, layout.pack) as blocks:
+    with packed(complete_rows(rows, vocabulary.predictors), numbers, layout.pack) as blocks:
         samples = _describe_samples(blocks, layout, folds)
-        if not samples or samples[0].rate in (0, 1):
-            return [[] for _ in mixings]
         pull = np.abs(samples[0].covariance * samples[0].scale).max()
         grid = [(mixing, step, pull / mixing / 2**step) for mixing in mixings for step in steps]
         weights, deviances = _fit_grid(blocks, layout, samples, grid)
 
+    both = bool(0 < samples[0].rate < 1)
     fits = [
-        PathStep(vocabulary, mixing, step, float(penalty), weights[n, 0], deviances[n, 1:])
+        PathStep(vocabulary, mixing, step, float(penalty), weights[n, 0], deviances[n, 1:], both)
         for n, (mixing, step, penalty) in enumerate(grid)
     ]
     return [[fit for fit in fits if fit.mixing == mixing] for mixing in mixings]
@@ -206,7 +206,7 @@ class _Sample:
 def _describe_samples(blocks: Blocks, layout: _Layout, folds: int) -> list[_Sample]:
     """All rows, then the rows outside each fold that has rows both inside and outside."""
     if not blocks.row_count:
-        return []
+        return [_Sample(-1, 0, 0, *np.zeros((3, layout.width)))]
     left_out = np.arange(-1, folds)[:, None]
 
     def sums(block: dict[str, np.ndarray]) -> np.ndarray:
@@ -238,6 +238,8 @@ def _fit_grid(
     blocks: Blocks, layout: _Layout, samples: list[_Sample], grid: list[tuple[float, int, float]]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per grid point and sample: the weights on the original scale, and the held-out deviance."""
+    if not blocks.row_count:
+        return np.zeros((len(grid), 1, layout.width)), np.zeros((len(grid), 1))
     pairs = list(itertools.product(grid, samples))
     mixing, _, penalty = np.array([point for point, _ in pairs]).T[:, :, None]
     left_out, rows, rate = np.array([(s.without_fold, s.rows, s.rate) for _, s in pairs]).T

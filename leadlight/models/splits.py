@@ -26,6 +26,14 @@ class Rule(NamedTuple):
     levels: tuple[int, ...] = ()
     flipped: bool = False
 
+    def goes_left(self, values: np.ndarray) -> np.ndarray:
+        """1 for each value that goes left, 0 for each that goes right, and NaN if it is missing."""
+        if self.threshold is None:
+            matches = np.isin(np.nan_to_num(values).astype(int), self.levels)
+        else:
+            matches = values <= self.threshold
+        return np.where(np.isnan(values), np.nan, matches != self.flipped)
+
 
 def best_gini_split(predictors: Sequence[ValueCounts]) -> tuple[Rule, bool] | None:
     """The split that lowers impurity most, and whether its left side is the larger; or None.

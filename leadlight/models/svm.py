@@ -7,18 +7,15 @@ takes fewer than ten scans where a gradient method takes a hundred.
 """
 
 import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from leadlight.functions.scores import classify
-from leadlight.models.blocks import Blocks, as_matrix, packed
-from leadlight.schema import DOUBLE
+from leadlight.operators.blocks import Blocks, packed, with_computed
+from leadlight.schema import DOUBLE, struct
 
 COST = 1.0
 LANDMARKS = 512
@@ -50,25 +47,21 @@ class SupportVectorMachine:
         numbers = F.concat(F.array(2.0 * F.col(label) - 1), "features")
         with packed(rows, numbers) as blocks:
             if not blocks.row_count:
-                raise ValueError("the support-vector machine needs complete training rows")
+                return cls(np.empty((0, 0)), np.empty(0), 0.0)
             chosen = _choose_landmarks(rows, blocks.row_count, landmarks)
             solution = _solve(blocks, chosen, cost)
         return cls(chosen, solution[1:], float(solution[0]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by the decision value `score` and the class `predicted`."""
-        kept = [field for field in rows.schema if field.name != "features"]
-
-        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                points = as_matrix(batch["features"])
-                # Unlike BLAS, einsum sums every row alike, so equal features get equal scores.
-                products = np.einsum("rf,lf->rl", points, self.landmarks)
-                similarity = _kernel(points, self.landmarks, products)
-                score = np.einsum("rl,l->r", similarity, self.weights) + self.intercept
-                yield batch.drop_columns("features").append_column("score", pa.array(score))
-
-        scored = rows.mapInArrow(decide, StructType([*kept, StructField("score", DOUBLE)]))
+
+        def decide(points: np.ndarray) -> list[np.ndarray]:
+            # Unlike BLAS, einsum sums every row alike, so equal features get equal scores.
+            products = np.einsum("rf,lf->rl", points, self.landmarks)
+            similarity = _kernel(points, self.landmarks, products)
+            return [np.einsum("rl,l->r", similarity, self.weights) + self.intercept]
+
+        scored = with_computed(rows, "features", decide, struct(score=DOUBLE))
         return scored.withColumn("predicted", classify(F.col("score"), cutoff=0.0))
 
 

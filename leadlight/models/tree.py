@@ -9,23 +9,22 @@ than one leaf costs, so at most 1 / complexity nodes of a level split, whatever
 The result is the same as growing the whole tree and then pruning it.
 """
 
-import base64
-import json
-from collections.abc import Collection, Iterator
+import itertools
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leadlight.functions.expressions import once
 from leadlight.functions.scores import classify
 from leadlight.models.splits import Rule, ValueCounts, best_gini_split, best_surrogates
+from leadlight.operators.blocks import Blocks, packed, with_computed
 from leadlight.operators.encoding import Vocabulary
-from leadlight.runtime import cached, small_table
+from leadlight.runtime import small_table
 from leadlight.schema import DOUBLE, LONG, TEXT, struct
 
 COMPLEXITY = 0.015
@@ -36,11 +35,11 @@ ROOT = 1
 # Numbers are counted at this precision, which bounds a predictor's candidate thresholds. Whole
 # numbers up to 2,048 stay exact.
 SIGNIFICANT_BITS = 11
+# Large blocks repeat more values, which leaves fewer counts to shuffle.
+ROWS_PER_BLOCK = 10_000
 
-ROUTE_TYPE = """array<struct<
-    node: bigint, score: double, left: int, right: int, larger_is_left: boolean,
-    rules: array<struct<column: int, threshold: double, members: binary, flipped: boolean>>
->>"""
+# Gives a block's rows a 0/1 target, or NaN to skip them, from their codes, labels and nodes.
+Target = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 class Node(NamedTuple):
@@ -89,13 +88,17 @@ class DecisionTree:
         """Grow and prune a tree. Each split on a number gets up to `surrogates` stand-ins."""
         if complexity <= 0:
             raise ValueError("the complexity must be positive; it bounds the size of the tree")
-        codes = F.transform(vocabulary.codes(), lambda x, n: _binned(x, n < len(vocabulary.numeric)))
-        coded = vocabulary.number_levels(rows).select(codes.alias("codes"), label)
+
+        def pack(matrix: np.ndarray) -> np.ndarray:
+            labels, numbers, levels = np.split(matrix.T, [1, 1 + len(vocabulary.numeric)])
+            return np.vstack([labels, _binned(numbers), levels]).astype(np.float32, "C")
+
         tree = cls(vocabulary, {ROOT: Node()})
-        with cached(coded):
+        numbers = F.array_prepend(vocabulary.codes(), F.col(label).cast("double"))
+        with packed(rows, numbers, pack, ROWS_PER_BLOCK) as blocks:
             frontier = [ROOT]
             while frontier:
-                frontier = tree._grow_level(coded, label, frontier, complexity, surrogates)
+                frontier = tree._grow_level(blocks, frontier, complexity, surrogates)
         return tree.pruned(complexity)
 
     @property
@@ -128,10 +131,16 @@ class DecisionTree:
         return replace(self, nodes=best(ROOT)[1])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the leaf's number `node`, its share of label 1 `score`, and the class `predicted`."""
-        leaf = once(self.vocabulary.codes(), self._route).alias("leaf")
-        routed = self.vocabulary.number_levels(rows).select(*rows.columns, leaf)
-        scored = routed.select(*rows.columns, "leaf.node", "leaf.score")
+        """Replace the predictors by the leaf `node`, its share of label 1 `score` and `predicted`."""
+
+        def place(matrix: np.ndarray) -> list[np.ndarray]:
+            reached = self._route(matrix.T)
+            leaves, leaf_of_row = np.unique(reached, return_inverse=True)
+            shares = np.array([self.nodes[leaf].probability for leaf in leaves], dtype=float)
+            return [reached, shares[leaf_of_row]]
+
+        coded = rows.withColumn("codes", self.vocabulary.codes()).drop(*self.vocabulary.predictors)
+        scored = with_computed(coded, "codes", place, struct(node=LONG, score=DOUBLE))
         return scored.withColumn("predicted", classify(F.col("score")))
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -161,10 +170,10 @@ class DecisionTree:
         return small_table(spark, records, schema)
 
     def _grow_level(
-        self, coded: DataFrame, label: str, frontier: list[int], complexity: float, surrogates: int
+        self, blocks: Blocks, frontier: list[int], complexity: float, surrogates: int
     ) -> list[int]:
         """Count the frontier's rows, split the nodes worth splitting, and return their children."""
-        counts = dict(self._count_values(coded, frontier, F.col(label)))
+        counts = dict(self._count_values(blocks, frontier, lambda codes, labels, reached: labels))
         for number, (total, _) in counts.items():
             self.nodes[number] = total
         hopeful = self.pruned(complexity, growing=frontier).nodes
@@ -181,105 +190,91 @@ class DecisionTree:
                     split.append(number)
         on_numbers = [n for n in split if self.nodes[n].rules[0].threshold is not None]
         if surrogates and on_numbers:
-            self._add_surrogates(coded, on_numbers, surrogates)
+            self._add_surrogates(blocks, on_numbers, surrogates)
         return [child for number in split for child in (2 * number, 2 * number + 1)]
 
-    def _add_surrogates(self, coded: DataFrame, numbers: list[int], most: int) -> None:
+    def _add_surrogates(self, blocks: Blocks, numbers: list[int], most: int) -> None:
         """Find the splits that best imitate each node's own, on the rows that it can place."""
-        goes_left = _goes_left(F.get("leaf.rules", 0), F.col("codes")).cast("int")
-        counts = self._count_values(coded, numbers, goes_left)
-        for number, (placed, predictors) in counts:
+
+        def goes_left(codes: np.ndarray, labels: np.ndarray, reached: np.ndarray) -> np.ndarray:
+            sides = np.full(len(reached), np.nan)
+            for number in numbers:
+                rule, here = self.nodes[number].rules[0], reached == number
+                sides[here] = rule.goes_left(codes[rule.column, here])
+            return sides
+
+        for number, (placed, predictors) in self._count_values(blocks, numbers, goes_left):
             node = self.nodes[number]
             others = [counted for counted in predictors if counted.column != node.rules[0].column]
             stand_ins = best_surrogates(others, placed.positives, placed.rows)[:most]
             self.nodes[number] = node._replace(rules=(*node.rules, *stand_ins))
 
     def _count_values(
-        self, coded: DataFrame, numbers: list[int], target: Column
+        self, blocks: Blocks, numbers: list[int], target: Target
     ) -> Iterator[tuple[int, tuple[Node, list[ValueCounts]]]]:
         """Per given node: its rows with a 0/1 target, in all and per predictor and known value."""
-        # A constant after the predictors is counted like them, which gives the node's totals.
-        cells = F.posexplode(F.array_append("codes", 0.0)).alias("column", "value")
+
+        def count(block: np.ndarray) -> list[np.ndarray]:
+            labels, codes = block[0], block[1:]
+            reached = self._route(codes, numbers)
+            outcome = target(codes, labels, reached)
+            counted = np.isin(reached, numbers) & ~np.isnan(outcome)
+            return _tally(codes[:, counted], 2 * reached[counted] + (outcome[counted] == 1))
+
+        schema = struct(node=LONG, target=LONG, column=LONG, value=DOUBLE, rows=LONG)
         histogram = (
-            coded.withColumn("leaf", F.explode(F.array(self._route(F.col("codes"), numbers))))
-            .where(F.col("leaf.node").isin(numbers) & target.isNotNull())
-            .select("leaf.node", target.alias("target"), "codes")
-            .select("node", "target", cells)
-            .where("value IS NOT NULL")
+            blocks.to_rows(count, schema)
             .groupBy("node", "column", "value")
-            .agg(F.count("*").alias("rows"), F.sum("target").alias("positives"))
+            .agg(F.sum("rows"), F.sum(F.col("rows") * F.col("target")))
             .toArrow()
-            .to_pandas()
-            .sort_values("value")
+            .sort_by([(name, "ascending") for name in ("node", "column", "value")])
         )
-        for number, of_node in histogram.groupby("node"):
+        node, column, *counted = (cells.to_numpy() for cells in histogram.columns)
+        starts = np.flatnonzero(np.diff(node, prepend=0) | np.diff(column, prepend=0))
+        runs = zip(starts, *(np.split(cells, starts[1:]) for cells in counted))
+        for number, of_node in itertools.groupby(runs, key=lambda run: node[run[0]]):
             *predictors, total = [
-                ValueCounts(
-                    int(column),
-                    column >= len(self.vocabulary.numeric),
-                    *(counted[name].to_numpy() for name in ("value", "rows", "positives")),
-                )
-                for column, counted in of_node.groupby("column")
+                ValueCounts(int(column[start]), column[start] >= len(self.vocabulary.numeric), *run)
+                for start, *run in of_node
             ]
             yield int(number), (Node(int(total.rows[0]), int(total.positives[0])), predictors)
 
-    def _route(self, codes: Column, stop_at: Collection[int] = ()) -> Column:
-        """The entry of the leaf, or of the node in `stop_at`, that a row's codes lead to.
-
-        The tree is a constant array that a loop walks down, so the generated code stays the same
-        size as the tree grows.
-        """
-        slots = {number: slot for slot, number in enumerate(sorted(self.nodes))}
-        entries = []
-        for number in slots:
+    def _route(self, codes: np.ndarray, stop_at: Collection[int] = ()) -> np.ndarray:
+        """The number of the leaf, or of the node in `stop_at`, that each row's codes lead to."""
+        reached = np.empty(codes.shape[1], dtype=np.int64)
+        waiting = [(ROOT, np.arange(len(reached)))]
+        while waiting:
+            number, rows = waiting.pop()
             node = self.nodes[number]
-            goes_on = number not in stop_at
-            entries.append(
-                {
-                    "node": number,
-                    "score": node.probability,
-                    "left": slots.get(2 * number) if goes_on else None,
-                    "right": slots.get(2 * number + 1) if goes_on else None,
-                    "larger_is_left": node.larger_is_left,
-                    "rules": [_rule_entry(rule) for rule in node.rules],
-                }
-            )
-        route = F.from_json(F.lit(json.dumps(entries)), ROUTE_TYPE)
-
-        def descend(at: Column, _: Column) -> Column:
-            verdict = F.aggregate(
-                at.rules,
-                F.lit(None).cast("boolean"),
-                lambda so_far, rule: F.coalesce(so_far, _goes_left(rule, codes)),
-            )
-            child = F.when(F.coalesce(verdict, at.larger_is_left), at.left).otherwise(at.right)
-            return F.when(at.left.isNull(), at).otherwise(F.get(route, child))
-
-        depth = max(self.nodes).bit_length() - 1
-        return F.aggregate(F.array_repeat(F.lit(0), depth), F.get(route, 0), descend)
-
-
-def _rule_entry(rule: Rule) -> dict:
-    """A rule as JSON for the route. Its levels become one byte each: 1 for a member, else 0."""
-    members = np.bincount(np.array(rule.levels, dtype=int)).astype(np.uint8).tobytes()
-    return {
-        "column": rule.column,
-        "threshold": rule.threshold,
-        "members": base64.b64encode(members).decode(),
-        "flipped": rule.flipped,
-    }
-
-
-def _goes_left(rule: Column, codes: Column) -> Column:
-    """Where a rule of the route sends a row; null if the row lacks the rule's predictor."""
-    value = F.get(codes, rule["column"])
-    is_member = rule.members.substr(value.cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
-    matches = F.when(rule.threshold.isNull(), is_member).otherwise(value <= rule.threshold)
-    return matches != rule.flipped
-
-
-def _binned(value: Column, is_number: Column) -> Column:
-    """A number raised to the next one with SIGNIFICANT_BITS, so thresholds hold for raw values."""
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - SIGNIFICANT_BITS)
-    is_exact = (F.abs(value) <= 2**SIGNIFICANT_BITS) & (value == F.rint(value))
-    return F.when(is_number & ~is_exact, F.ceil(value / unit) * unit).otherwise(value)
+            if not node.rules or number in stop_at:
+                reached[rows] = number
+                continue
+            left = np.full(len(rows), np.nan)
+            for rule in node.rules:
+                undecided = np.isnan(left)
+                left[undecided] = rule.goes_left(codes[rule.column, rows[undecided]])
+            left = np.nan_to_num(left, nan=node.larger_is_left) == 1
+            waiting += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
+        return reached
+
+
+def _tally(codes: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
+    """Count a block's rows per node, target, column and known value.
+
+    A row's group is twice its node plus its target. A column of zeros after the predictors gives
+    each node's totals.
+    """
+    found = []
+    for column, values in enumerate([*codes, np.zeros(len(groups), np.float32)]):
+        keys = groups << 32 | values.view(np.uint32)
+        keys, rows = np.unique(keys[~np.isnan(values)].view(np.uint64), return_counts=True)
+        found.append((keys, np.full(len(keys), column), rows))
+    keys, columns, rows = map(np.concatenate, zip(*found))
+    node, target = np.divmod((keys >> 32).astype(np.int64), 2)
+    return [node, target, columns, keys.astype(np.uint32).view(np.float32).astype(float), rows]
+
+
+def _binned(numbers: np.ndarray) -> np.ndarray:
+    """Each number raised to the next with SIGNIFICANT_BITS, so thresholds hold for raw values."""
+    fraction, exponent = np.frexp(numbers)
+    return np.ldexp(np.ceil(fraction * 2**SIGNIFICANT_BITS), exponent - SIGNIFICANT_BITS)

@@ -13,10 +13,11 @@ from leadlight.schema import BOOLEAN, DOUBLE, INT, LONG, TEXT, struct
 
 
 def coefficient_table(spark: SparkSession, path: Sequence[PathStep]) -> DataFrame:
-    """Every feature's coefficient at every step of a path, zeros included."""
+    """Every feature's coefficient at every step, zeros included; empty if a label was absent."""
     records = [
         (fit.step, feature, fit.penalty, coefficient)
         for fit in path
+        if fit.saw_both_labels
         for feature, coefficient in fit.coefficients().items()
     ]
     schema = struct(step=INT, feature=TEXT, penalty=DOUBLE, coefficient=DOUBLE)
@@ -37,8 +38,8 @@ def penalty_table(spark: SparkSession, path: Sequence[PathStep]) -> DataFrame:
 
 def mixing_table(spark: SparkSession, paths: Sequence[Sequence[PathStep]]) -> DataFrame:
     """Each mixing value at its chosen step. The lowest deviance, then mixing, is `best`."""
-    chosen = [choose_step(path) for path in paths if path]
-    best = min(chosen, key=lambda fit: (fit.mean_deviance, fit.mixing), default=None)
+    chosen = [choose_step(path) for path in paths]
+    best = min(chosen, key=lambda fit: (fit.mean_deviance, fit.mixing))
     records = [
         (
             round(100 * fit.mixing),

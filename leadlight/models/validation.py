@@ -29,18 +29,18 @@ def backtest(rows: DataFrame, months: Sequence[date], label: str = "meeting") ->
 
 
 def _judge(models: NaiveBayes, rows: DataFrame) -> DataFrame:
-    scored = models.score(rows.where(models.training_rows() > 0))
     counts = count_by_score(
-        scored,
+        models.score(rows),
         [models.by],
-        F.round("score", TIE_DECIMALS),
+        F.rint(F.col("score") * 10**TIE_DECIMALS),
         models.label,
         correct=(F.col("predicted") == F.col(models.label)).cast("int"),
         score_sum=F.col("score"),
     )
-    return area_under_curve(counts, [models.by], "correct", "score_sum").select(
+    judged = area_under_curve(counts, [models.by], "correct", "score_sum")
+    return judged.where(models.training_rows() > 0).select(
         models.by,
-        models.training_rows().cast("long").alias("train_rows"),
+        models.training_rows().alias("train_rows"),
         F.col("leads").alias("test_rows"),
         "meetings",
         (F.col("correct") / F.col("leads")).alias("accuracy"),

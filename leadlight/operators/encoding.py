@@ -10,12 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlight.functions.expressions import compiled_apart, constant, look_up
 from leadlight.operators.skew import over_groups, position
-from leadlight.runtime import checkpoint, small_table
-from leadlight.schema import INT, PREDICTORS, TEXT, split_by_type, struct
+from leadlight.runtime import checkpoint
+from leadlight.schema import PREDICTORS, split_by_type
 
 # The most levels that a model with a coefficient or a branch per level may have.
 MAX_MODEL_LEVELS = 500_000
+# A table of up to this many levels travels with the plan; a larger one is joined.
+MAX_INLINE_LEVELS = 20_000
 
 
 def select_target(rows: DataFrame, label: str, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -35,13 +38,39 @@ def complete_rows(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Da
     return rows.where(is_complete(rows, predictors))
 
 
-def long_form(rows: DataFrame, predictors: Sequence[str], *keep: str) -> DataFrame:
-    """One row per row and `predictor`: its `level` if it is text, or else its numeric `value`."""
+def levels_of(text: Sequence[str]) -> Column:
+    """An array of a row's level for each text predictor."""
+    levels = ", ".join(f"coalesce(`{name}`, '')" for name in text)
+    return F.expr(f"array({levels})" if text else "CAST(array() AS array<string>)")
+
+
+def values_of(numeric: Sequence[str]) -> Column:
+    """An array of a row's value for each numeric predictor, as doubles."""
+    values = ", ".join(f"double(`{name}`)" for name in numeric)
+    return F.expr(f"array({values})" if numeric else "CAST(array() AS array<double>)")
+
+
+def per_level(
+    rows: DataFrame, text: Sequence[str], *aggregates: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate the rows per `by`, text `predictor` and `level`, for all predictors in one scan."""
+    cells = rows.select("*", F.posexplode(levels_of(text)).alias("predictor", "level"))
+    return _name_predictors(cells.groupBy(*by, "predictor", "level").agg(*aggregates), text)
+
+
+def per_number(
+    rows: DataFrame, numeric: Sequence[str], *aggregates: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate the rows per `by` and numeric `predictor`; both may use its `value`."""
+    cells = rows.select("*", F.posexplode(values_of(numeric)).alias("predictor", "value"))
+    return _name_predictors(cells.groupBy(*by, "predictor").agg(*aggregates), numeric)
+
+
+def per_value(rows: DataFrame, predictors: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the rows per `predictor` and its `level` if it is text, or else its `value`."""
     numeric, text = split_by_type(rows, predictors)
-    cells = [f"'{name}', string(NULL), double(`{name}`)" for name in numeric]
-    cells += [f"'{name}', coalesce(`{name}`, ''), double(NULL)" for name in text]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (predictor, level, value)"
-    return rows.selectExpr(*keep, stacked)
+    numbers = per_number(rows, numeric, *aggregates, by=["value"])
+    return per_level(rows, text, *aggregates).unionByName(numbers, allowMissingColumns=True)
 
 
 def feature_name() -> Column:
@@ -54,11 +83,7 @@ def level_statistics(
 ) -> DataFrame:
     """Per text predictor and level: `level_no` from 0, its `rows`, and its `positives`."""
     _, text = split_by_type(rows, predictors)
-    counts = (
-        long_form(rows, text, label)
-        .groupBy("predictor", "level")
-        .agg(F.count("*").alias("rows"), F.sum(label).alias("positives"))
-    )
+    counts = per_level(rows, text, F.count("*").alias("rows"), F.sum(label).alias("positives"))
     numbered = over_groups(checkpoint(counts), ["predictor"], ["level"], level_no=position())
     return numbered.withColumn("level_no", (F.col("level_no") - 1).cast("int"))
 
@@ -78,29 +103,36 @@ def design_cells(
     numeric, text = split_by_type(rows, predictors)
     dummies = levels.where(~F.col("is_baseline")).select("predictor", "level", feature_name())
     named = look_up_levels(complete_rows(rows, predictors), dummies, text, "feature")
-    cells = [f"'{name}', double(`{name}`)" for name in numeric]
-    cells += [f"`feature_{name}`, 1D" for name in text]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, feature_value)"
-    matrix = named.selectExpr("lead_id", stacked, *keep)
+    features = F.concat(constant(numeric, "array<string>"), "features")
+    values = F.concat(values_of(numeric), F.array_repeat(F.lit(1.0), len(text)))
+    cells = F.inline(F.arrays_zip(features, values)).alias("feature", "feature_value")
+    matrix = named.select("lead_id", cells, *keep)
     return matrix.where("feature IS NOT NULL AND feature_value != 0")
 
 
 def look_up_levels(
     rows: DataFrame, table: DataFrame, text: Sequence[str], value: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each text predictor, add `<value>_<predictor>` from a table with a row per level.
+    """Add the array `<value>s`: for each text predictor, the `value` of the row's level.
 
-    The table is keyed by `by`, `predictor` and `level`, and an unseen level gives null. All joins
-    use the same table and key, so Spark builds one broadcast for them while the table is small,
-    and shuffles with skew splitting beyond that.
+    The table is keyed by `by`, `predictor` and `level`, and an unseen level gives null. A small
+    table becomes constants in one projection. Beyond MAX_INLINE_LEVELS it stays distributed and
+    is joined, with Spark splitting the partitions of frequent levels.
     """
-    key = F.concat_ws("=", *by, "predictor", "level").alias("_level")
-    keyed = table.select(key, value)
-    for name in text:
-        own = F.concat_ws("=", *by, F.lit(name), F.coalesce(name, F.lit("")))
-        lookup = keyed.toDF("_level", f"{value}_{name}")
-        rows = rows.join(lookup, own == F.col("_level"), "left").drop("_level")
-    return rows
+    keyed = table.select("predictor", F.concat_ws("=", *by, "level").alias("_level"), value)
+    own = {name: F.concat_ws("=", *by, _level_of(name)) for name in text}
+    entries = keyed.take(MAX_INLINE_LEVELS + 1)
+    if len(entries) <= MAX_INLINE_LEVELS:
+        kind = keyed.schema[value].dataType.simpleString()
+        known = {name: {key: found for of, key, found in entries if of == name} for name in text}
+        found = F.array(*(look_up(own[name], known[name], kind) for name in text))
+        return rows.withColumn(f"{value}s", compiled_apart(found))
+    joined = rows
+    for n, name in enumerate(text):
+        levels = keyed.where(F.col("predictor") == name).selectExpr("_level", f"{value} AS _{n}")
+        joined = joined.join(levels, own[name] == F.col("_level"), "left").drop("_level")
+    found = F.array(*(f"_{n}" for n in range(len(text))))
+    return joined.select(*rows.columns, found.alias(f"{value}s"))
 
 
 @dataclass(frozen=True)
@@ -114,7 +146,7 @@ class Vocabulary:
     def fit(cls, rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> "Vocabulary":
         """Collect the levels; more than MAX_MODEL_LEVELS of them raise ValueError."""
         numeric, text = split_by_type(rows, predictors)
-        found = _distinct_levels(rows, text).take(MAX_MODEL_LEVELS + 1) if text else []
+        found = _distinct_levels(rows, text).take(MAX_MODEL_LEVELS + 1)
         if len(found) > MAX_MODEL_LEVELS:
             raise ValueError(f"over {MAX_MODEL_LEVELS} levels: leave out id-like text predictors")
         levels = {name: [] for name in text}
@@ -127,23 +159,25 @@ class Vocabulary:
         """The numeric predictors, then the text ones."""
         return [*self.numeric, *self.levels]
 
-    def number_levels(self, rows: DataFrame) -> DataFrame:
-        """Add `level_no_<predictor>` for each text predictor; null for an unseen level."""
-        records = [
-            (predictor, level, number)
-            for predictor, levels in self.levels.items()
-            for number, level in enumerate(levels)
+    def codes(self) -> Column:
+        """A double per predictor: its number, or its level's position, null if unseen."""
+        positions = [
+            look_up(_level_of(name), {level: n for n, level in enumerate(levels)}, "double")
+            for name, levels in self.levels.items()
         ]
-        schema = struct(predictor=TEXT, level=TEXT, level_no=INT)
-        table = F.broadcast(small_table(rows.sparkSession, records, schema))
-        return look_up_levels(rows, table, list(self.levels), "level_no")
+        return compiled_apart(F.concat(values_of(self.numeric), F.array(*positions)))
 
-    def codes(self) -> Column:
-        """After `number_levels`: an array with a number per predictor, in their order."""
-        columns = [*self.numeric, *(f"level_no_{name}" for name in self.levels)]
-        return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+
+def _level_of(predictor: str) -> Column:
+    return F.expr(f"coalesce(`{predictor}`, '')")
 
 
 def _distinct_levels(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     _, text = split_by_type(rows, predictors)
-    return long_form(rows, text).select("predictor", "level").distinct()
+    return per_level(rows, text, F.count("*")).select("predictor", "level")
+
+
+def _name_predictors(totals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn positions into names only after grouping, which is twice as fast on numbers."""
+    listed = constant(list(names), "array<string>")
+    return totals.withColumn("predictor", F.get(listed, "predictor"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.scores import CUTOFF, classify, is_probability
 from leadlight.operators import leads as lead
-from leadlight.operators.encoding import long_form
+from leadlight.operators.encoding import per_value
 from leadlight.operators.evaluation import area_under_curve, count_by_score
 from leadlight.operators.leads import live_leads
 from leadlight.operators.skew import over_groups, position, previous, top_per_group
 from leadlight.runtime import checkpoint, small_table
-from leadlight.schema import PREDICTORS, TEXT, struct
+from leadlight.schema import PREDICTORS, TEXT, split_by_type, struct
 
 CALL_LIST_LENGTH = 100
 CALIBRATION_BANDS = 10
@@ -152,15 +152,13 @@ def population_stability(
     training: DataFrame, new_leads: DataFrame, predictors: Sequence[str] = PREDICTORS
 ) -> DataFrame:
     """Per predictor: the population stability index of new leads against the training rows."""
-    both = training.select(*predictors, F.lit(False).alias("is_new")).union(
-        new_leads.select(*predictors, F.lit(True))
-    )
-    capped = F.when(F.col("value") > TOP_BIN, TOP_BIN).otherwise(F.col("value"))
-    bins = checkpoint(
-        long_form(both, predictors, "is_new")
-        .groupBy("predictor", "level", capped.alias("value"))
-        .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
+    numeric, text = split_by_type(training, predictors)
+    binned = [*text, *(f"if(`{n}` > {TOP_BIN}, {TOP_BIN}, `{n}`) AS `{n}`" for n in numeric)]
+    both = training.selectExpr(*binned, "false AS is_new").union(
+        new_leads.selectExpr(*binned, "true")
     )
+    sides = F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old")
+    bins = checkpoint(per_value(both, predictors, *sides))
     sizes = bins.groupBy("predictor").agg(
         F.sum("new").alias("all_new"), F.sum("old").alias("all_old")
     )

@@ -5,20 +5,21 @@ only with about a twentieth of the rows, so at most 20 per predictor remain, and
 correlation matrix is small however large the data is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlight.functions.expressions import compiled_apart, sql_double, sql_text
 from leadlight.functions.scores import correlation_p_value
-from leadlight.operators.encoding import feature_name, is_complete, long_form
+from leadlight.operators.blocks import as_matrix
+from leadlight.operators.encoding import feature_name, is_complete, per_value
 from leadlight.operators.skew import top_per_group
-from leadlight.runtime import cached, checkpoint, small_table
+from leadlight.runtime import checkpoint, small_table
 from leadlight.schema import DOUBLE, INT, PREDICTORS, TEXT, struct
 
 FREQUENCY_RATIO_CUTOFF = 19
@@ -32,25 +33,26 @@ PERFECT_CORRELATION = 1e-12
 
 
 class Feature(NamedTuple):
-    """A numeric predictor, or the dummy for one level of a text predictor."""
+    """A numeric predictor or the dummy for one level, with its mean and sample deviation."""
 
     name: str
     predictor: str
     level: str | None
+    mean: float
+    deviation: float = 1.0
 
-    def column(self) -> Column:
-        """The feature's value for a row of predictors."""
-        if self.level is None:
-            return F.col(self.predictor).cast("double")
-        return (F.coalesce(self.predictor, F.lit("")) == self.level).cast("double")
-
+    def sql(self) -> str:
+        """SQL for a row's distance from the feature's mean, in standard deviations."""
+        value = f"`{self.predictor}`"
+        if self.level is not None:
+            value = f"coalesce({value}, '') = {sql_text(self.level)}"
+        return f"(double({value}) - {sql_double(self.mean)}) / {sql_double(self.deviation)}"
 
-class ScaledFeature(NamedTuple):
-    """A feature with the mean and sample standard deviation that standardise it."""
 
-    feature: Feature
-    mean: float
-    deviation: float
+def standardized(features: Sequence[Feature]) -> Column:
+    """An array of a row's standardised features."""
+    values = F.expr(f"array({', '.join(feature.sql() for feature in features)})")
+    return compiled_apart(values.cast("array<double>"))
 
 
 def variance_report(
@@ -60,21 +62,18 @@ def variance_report(
     ratio_cutoff: float = FREQUENCY_RATIO_CUTOFF,
     unique_cutoff: float = UNIQUE_PERCENT_CUTOFF,
 ) -> DataFrame:
-    """Per feature: how lopsided its values are, and whether it is `flagged` as nearly constant.
+    """Per feature: its mean, how lopsided it is, and whether it is `flagged` as nearly constant.
 
     Levels come from all rows, while values are counted in the complete rows that meet `where`.
     A dummy's zeros follow from its ones, so the matrix itself is never built.
     """
     marked = rows.withColumn("counted", is_complete(rows, predictors) & F.expr(where))
-    counts = checkpoint(
-        long_form(marked, predictors, "counted")
-        .groupBy("predictor", "level", "value")
-        .agg(F.count_if("counted").alias("rows"))
-    )
+    counts = checkpoint(per_value(marked, predictors, F.count_if("counted").alias("rows")))
     totals = counts.groupBy("predictor").agg(
         F.sum("rows").alias("n"),
         F.min("level").alias("baseline"),
         F.count_if(F.col("rows") > 0).alias("seen_values"),
+        F.sum(F.col("rows") * F.col("value")).alias("value_sum"),
     )
     values = counts.where("level IS NULL").withColumn("rarity", -F.col("rows"))
     numbers = (
@@ -97,6 +96,7 @@ def variance_report(
         "predictor",
         "level",
         feature_name(),
+        (F.coalesce("value_sum", "rows") / F.col("n")).alias("mean"),
         distinct.alias("distinct_values"),
         ratio.alias("freq_ratio"),
         unique.alias("pct_unique"),
@@ -108,7 +108,7 @@ def variance_report(
 class FeatureCorrelations:
     """The features that pass the variance filter, and the Pearson `r` of each ordered pair."""
 
-    features: list[ScaledFeature]
+    features: list[Feature]
     observations: int
     pairs: DataFrame
 
@@ -118,23 +118,20 @@ class FeatureCorrelations:
     ) -> "FeatureCorrelations":
         """Measure over the complete rows that meet `where`, with levels from all rows."""
         varied = variance_report(rows, predictors, where).where(~F.col("flagged"))
-        found = varied.select("feature", "predictor", "level").collect()
-        features = sorted(Feature(*row) for row in found)
-        scaled, observations, pairs = [], 0, []
-        if features:
-            vector = array_to_vector(F.array(*(feature.column() for feature in features)))
-            matrix = rows.where(is_complete(rows, predictors) & F.expr(where))
-            with cached(matrix.select(vector.alias("x"))) as vectors:
-                summary = Summarizer.metrics("count", "mean", "std").summary(F.col("x"))
-                observations, means, deviations = vectors.select(summary).first()[0]
-                r = Correlation.corr(vectors, "x").first()[0].toArray()
-            scaled = list(map(ScaledFeature, features, means.tolist(), deviations.tolist()))
-            pairs = [
-                (features[a].name, features[b].name, float(value))
-                for (a, b), value in np.ndenumerate(r.clip(-1, 1))
-            ]
+        found = varied.select("feature", "predictor", "level", "mean").collect()
+        centred = sorted(Feature(*row) for row in found)
+        matrix = rows.where(is_complete(rows, predictors) & F.expr(where))
+        observations, products = _cross_products(matrix, centred)
+        lengths = np.sqrt(products.diagonal())
+        r = (products / np.outer(lengths, lengths)).clip(-1, 1)
+        np.fill_diagonal(r, 1)
+        features = [
+            feature._replace(deviation=float(length / np.sqrt(observations - 1)))
+            for feature, length in zip(centred, lengths)
+        ]
+        pairs = [(features[a].name, features[b].name, x) for (a, b), x in np.ndenumerate(r)]
         schema = struct(feature_a=TEXT, feature_b=TEXT, r=DOUBLE)
-        return cls(scaled, observations, small_table(rows.sparkSession, pairs, schema))
+        return cls(features, observations, small_table(rows.sparkSession, pairs, schema))
 
     def redundancy(self, cutoff: float = CORRELATION_CUTOFF) -> DataFrame:
         """Per feature: whether it is `dropped` for being too like another.
@@ -174,23 +171,33 @@ class FeatureCorrelations:
         )
         return tested.withColumn("significant", F.col("p_value") <= level)
 
-    def select(self, cutoff: float = CORRELATION_CUTOFF) -> "SelectedFeatures":
-        """The features that survive the correlation filter too."""
+    def select(self, cutoff: float = CORRELATION_CUTOFF) -> list[Feature]:
+        """The features that survive the correlation filter too, in order of name."""
         dropped = {row.feature for row in self.redundancy(cutoff).where("dropped").collect()}
-        kept = [scaled for scaled in self.features if scaled.feature.name not in dropped]
-        records = [(n, f.name, mean, deviation) for n, (f, mean, deviation) in enumerate(kept)]
-        schema = struct(position=INT, feature=TEXT, mean=DOUBLE, deviation=DOUBLE)
-        return SelectedFeatures(kept, small_table(self.pairs.sparkSession, records, schema))
+        return [feature for feature in self.features if feature.name not in dropped]
 
 
-@dataclass(frozen=True)
-class SelectedFeatures:
-    """The surviving features in order of name, and a `report` of their positions and scales."""
+def scale_report(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:
+    """Each feature's position in the standardised array, with its mean and deviation."""
+    records = [(n, f.name, f.mean, f.deviation) for n, f in enumerate(features)]
+    schema = struct(position=INT, feature=TEXT, mean=DOUBLE, deviation=DOUBLE)
+    return small_table(spark, records, schema)
+
+
+def _cross_products(rows: DataFrame, features: Sequence[Feature]) -> tuple[int, np.ndarray]:
+    """The number of rows, and for each pair of features the sum of their centred products."""
+    size = len(features) + 1
 
-    features: list[ScaledFeature]
-    report: DataFrame
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((size, size))
+        for batch in batches:
+            matrix = as_matrix(batch.column(0))
+            products += matrix.T @ matrix
+        yield pa.record_batch({"cell": np.arange(size * size), "product": products.ravel()})
 
-    def standardized(self) -> Column:
-        """An array of each feature's distance from its mean, in standard deviations."""
-        values = [(f.column() - mean) / deviation for f, mean, deviation in self.features]
-        return F.array(*values).cast("array<double>")
+    # The square of a leading 1 counts the rows.
+    numbers = rows.select(F.array_prepend(standardized(features), 1.0).alias("numbers"))
+    sums = numbers.mapInArrow(multiply, "cell long, product double").groupBy("cell").sum("product")
+    products = sums.toArrow().sort_by("cell").column(1).to_numpy()
+    products = products.reshape(size, size) if len(products) else np.zeros((size, size))
+    return int(products[0, 0]), products[1:, 1:]

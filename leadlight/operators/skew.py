@@ -19,10 +19,13 @@ from leadlight.functions.expressions import once
 # The sample has this many rows per shuffle task, within fixed bounds. That caps what is
 # collected and broadcast, however large the input is.
 SAMPLE_ROWS_PER_TASK = 16
-MIN_SAMPLE_ROWS = 256
+MIN_SAMPLE_ROWS = 1_000
 MAX_SAMPLE_ROWS = 20_000
 # A key is hot if the sample holds it this often.
 HOT_SAMPLE_ROWS = 4
+# Salts are hashed to tasks, so many per task even out the load.
+SALTS_PER_TASK = 16
+MAX_SALTS = 4_096
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -132,7 +135,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     Rows of a hot key are dealt out over all tasks, and its one lookup row is copied to each.
     """
-    salts = _shuffle_tasks(rows)
+    salts = min(MAX_SALTS, SALTS_PER_TASK * _shuffle_tasks(rows))
     keyed = rows.withColumn("_key", _key_hash([key]))
     is_hot = _has_key_of(_sample_hot_rows(keyed))
     # The partition number parts identical copies, and unlike rand() it is the same on a retry.
@@ -183,8 +186,7 @@ def _pick(
 def _shuffle_tasks(rows: DataFrame) -> int:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = MAX_SAMPLE_ROWS // SAMPLE_ROWS_PER_TASK
-    return min(most, max(partitions, spark.sparkContext.defaultParallelism))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -193,7 +195,8 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _sample_hot_rows(keyed: DataFrame, *columns: Column) -> list[Row]:
     """`_key` and `columns` for those rows of a bounded sample whose key is hot."""
-    wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_TASK * _shuffle_tasks(keyed))
+    wanted = SAMPLE_ROWS_PER_TASK * _shuffle_tasks(keyed)
+    wanted = min(max(wanted, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
     share = wanted / max(wanted, keyed.count())
     sample = keyed.sample(share, seed=0).select("_key", *columns).collect()
     times = Counter(row["_key"] for row in sample)

@@ -1,6 +1,6 @@
 """Jobs that fit models: publishing the deployed one, and comparing all four."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,10 @@ from leadlight.operators.evaluation import (
     roc_curve,
 )
 from leadlight.operators.sampling import FOLDS, IS_TRAIN, holdout_rows, train_rows, with_split
-from leadlight.operators.selection import FeatureCorrelations, SelectedFeatures
+from leadlight.operators.selection import Feature, FeatureCorrelations, scale_report, standardized
 from leadlight.operators.skew import first_per_key
-from leadlight.runtime import materialize, together
+from leadlight.runtime import materialize, small_table, together
+from leadlight.schema import TEXT, struct
 from leadlight.sources.tables import write_table
 from leadlight.sources.training_csv import accepted_lines, parse_lines, read_lines, rejected_lines
 
@@ -44,22 +45,22 @@ def load_training_export(spark: SparkSession, export: str, quarantine: str) -> D
     return accepted_lines(parsed)
 
 
-def selected_matrix(split: DataFrame, selected: SelectedFeatures) -> DataFrame:
+def selected_matrix(split: DataFrame, selected: Sequence[Feature]) -> DataFrame:
     """Each complete lead with its selected, standardised `features`."""
-    features = selected.standardized().alias("features")
+    features = standardized(selected).alias("features")
     return complete_rows(split).select("lead_id", "split_name", "meeting", features)
 
 
 def write_selected_matrices(features: DataFrame, output: str) -> DataFrame:
     """Store the train and test matrices, filtered and scaled by train rows alone; return both."""
-    split = with_split(features)
+    spark, split = features.sparkSession, with_split(features)
     selected = FeatureCorrelations.fit(split, where=IS_TRAIN).select()
     matrix = selected_matrix(split, selected)
     train, test, _ = together(
-        features.sparkSession,
+        spark,
         partial(write_table, train_rows(matrix), f"{output}/train"),
         partial(write_table, holdout_rows(matrix), f"{output}/test"),
-        partial(write_table, selected.report, f"{output}/features"),
+        partial(write_table, scale_report(spark, selected), f"{output}/features"),
     )
     return train.union(test)
 
@@ -96,7 +97,7 @@ def train_and_compare(spark: SparkSession, export: str, output: str) -> DataFram
         correlations = FeatureCorrelations.fit(split, where=IS_TRAIN)
         selected = correlations.select()
         write_table(correlations.significance(), f"{output}/correlations")
-        write_table(selected.report, f"{output}/features")
+        write_table(scale_report(spark, selected), f"{output}/features")
         model = SupportVectorMachine.fit(selected_matrix(train, selected))
         return lambda rows: model.score(selected_matrix(rows, selected))
 
@@ -123,10 +124,11 @@ def compare_models(scores: Mapping[str, DataFrame], output: str) -> DataFrame:
         lambda: write_table(roc_curve(counts), f"{output}/roc"),
         lambda: area_under_curve(counts, ["model_name"]),
     )
-    return areas.join(confusion.where("positive_label = 1"), "model_name").select(
-        "model_name",
-        F.col("leads").alias("test_rows"),
-        "meetings",
-        *("tp", "fp", "fn", "tn"),
-        F.round("auc", 3).alias("auc"),
+    judged = areas.join(confusion.where("positive_label = 1"), "model_name")
+    names = small_table(scored.sparkSession, zip(scores), struct(model_name=TEXT))
+    sizes = ["test_rows", "meetings", "tp", "fp", "fn", "tn"]
+    return (
+        names.join(judged.withColumnRenamed("leads", "test_rows"), "model_name", "left")
+        .fillna(0, sizes)
+        .select("model_name", *sizes, F.round("auc", 3).alias("auc"))
     )

@@ -1,7 +1,7 @@
 """The CRM queries in plain DuckDB SQL, with no thought for scale. The tests compare with these."""
 
 from leadlight.functions.referrers import CHANNEL_RULES
-from leadlight.functions.titles import FUNCTION_WORDS, SENIORITY_PATTERNS
+from leadlight.functions.titles import FUNCTION_WORDS
 from leadlight.operators.companies import COMPANY_ATTRIBUTES
 from leadlight.schema import FEATURE_TABLE
 
@@ -31,9 +31,21 @@ SELECT id AS lead_id,
 FROM crm_leads
 """
 
+# The seniority rules restated as case-sensitive patterns.
+_SENIORITY_PATTERNS = {
+    "founder": "[fF]ounder",
+    "president": "^[^ice|VP]*[pP]resident",
+    "cto": "CTO|cto|[tT]echnical [oO]fficer",
+    "ceo": "CEO|ceo|[eE]xecutive [oO]fficer",
+    "cfo": "CFO|cfo|[fF]inancial [oO]fficer",
+    "coo": "COO|coo|[oO]perational [oO]fficer",
+    "cio": "CIO|cio|[iI]nformation [oO]fficer",
+    "cmo": "CMO|cmo|[mM]arketing [oO]fficer",
+    "vp": "VP|vp|[vV]ice [pP]res",
+}
 _SENIORITY = ", ".join(
     f"regexp_matches(title, '{pattern}')::INT AS {name}"
-    for name, pattern in SENIORITY_PATTERNS.items()
+    for name, pattern in _SENIORITY_PATTERNS.items()
 )
 TITLE_SENIORITY_FLAGS = f"SELECT id AS lead_id, {_SENIORITY} FROM crm_leads"
 

@@ -104,12 +104,12 @@ def bayes_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store_roundtrip(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
     """Save the naive Bayes model and one step of the elastic net, load both, and score new leads."""
     rows = training_leads(spark, data_dir)
-    store, [path] = together(
+    store, [[fit]] = together(
         spark,
         lambda: published_store(spark, data_dir),
         lambda: fit_paths(rows, Vocabulary.fit(rows), steps=[step]),
     )
-    store.save("enet", choose_step(path).model(spark))
+    store.save("enet", fit.model(spark))
 
     leads = new_leads(spark, data_dir)
     for name in (DEPLOYED_MODEL, "enet"):
@@ -177,9 +177,8 @@ def tree_surrogate_scores(
     tree = DecisionTree.fit(
         train_rows(split), vocabulary, complexity=complexity, surrogates=SURROGATES
     )
-    complete = is_complete(split).alias("is_complete")
-    scored = tree.score(holdout_rows(split))
-    return scored.select("lead_id", "meeting", complete, "node", "score", "predicted")
+    scored = tree.score(holdout_rows(split).withColumn("is_complete", is_complete(split)))
+    return scored.select("lead_id", "meeting", "is_complete", "node", "score", "predicted")
 
 
 def svm_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

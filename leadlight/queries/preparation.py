@@ -77,7 +77,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encoded feature, flagged if it is constant or nearly so."""
-    return variance_report(training_leads(spark, data_dir)).drop("predictor", "level")
+    return variance_report(training_leads(spark, data_dir)).drop("predictor", "level", "mean")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlight.functions.parsing import DECIMAL, INTEGER, column_name, header_name, integer_sql
+from leadlight.functions.parsing import DECIMAL, INTEGER, column_name, header_name
 from leadlight.runtime import materialize, small_table
 from leadlight.schema import FEATURE_TABLE, INT, LABELS, TEXT, SchemaError, struct
 from leadlight.sources.tables import read_path, replacing
@@ -18,6 +18,8 @@ ROWS_PER_FILE = 1_000_000
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A well-formed cell is quoted as a whole or holds neither quote nor comma.
 CELL = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+LABEL_CELL = '(?:[01]|"[01]")'
+NUMBER_CELL = f'(?>[+-]?[0-9]++|{MISSING}|"(?:[+-]?[0-9]++|{MISSING})?"|)'
 
 
 def write_export(features: DataFrame, folder: str) -> None:
@@ -104,25 +106,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     if found not in (None, names):
         raise SchemaError(f"the export's columns are {found}, not {names}")
 
-    numbers = {f.name: integer_sql(f.name, f.dataType) for f in FEATURE_TABLE if f.dataType != TEXT}
-    labelled = " AND ".join(f"{label} IN ('0', '1')" for label in LABELS)
-    filled_numbers = " + ".join(f"int({name} IS NOT NULL)" for name in numbers)
-    typed = _split_lines(lines, names).selectExpr(
-        "file_name",
-        "line_no",
-        "line",
-        "well_formed",
-        f"({labelled}) IS TRUE AS labelled",
-        f"{filled_numbers} AS number_cells",
-        *(f"{numbers.get(name, name)} AS {name}" for name in names),
-    )
+    # The CSV reader takes digits of any script, so a pattern vouches for the line as well.
+    shapes = [
+        LABEL_CELL if field.name in LABELS else CELL if field.dataType == TEXT else NUMBER_CELL
+        for field in FEATURE_TABLE
+    ]
+    is_clean = F.col("line").rlike(rf"^{','.join(shapes)}\z") & F.isnull("unreadable")
+    labelled = F.expr(" AND ".join(f"({label} IN (0, 1)) IS TRUE" for label in LABELS))
     reason = (
-        F.when(~F.col("well_formed"), f"not {len(names)} well-formed cells")
-        .when(F.isnull("lead_id"), "no lead id")
-        .when(~F.col("labelled"), "a label is not 0 or 1")
-        .when(F.expr(filled_numbers) < F.col("number_cells"), "junk in a numeric cell")
+        F.when(is_clean, F.when(F.isnull("lead_id"), "no lead id"))
+        .when(~_has_cells(len(names)), f"not {len(names)} well-formed cells")
+        .when(~labelled, "a label is not 0 or 1")
+        .otherwise("junk in a numeric cell")
+    )
+    judged = _with_cells(lines, FEATURE_TABLE).select(
+        "file_name", "line_no", *names, "line", reason.alias("reason")
     )
-    judged = typed.select("file_name", "line_no", *names, "line", reason.alias("reason"))
     return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
@@ -141,8 +140,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     names = header_columns(lines) or FEATURE_TABLE.names
     numbers = [str(number) for number in range(1, len(names) + 1)]
     cells = (
-        _split_lines(lines, numbers)
-        .where("well_formed")
+        _with_cells(lines.where(_has_cells(len(names))), struct(**dict.fromkeys(numbers, TEXT)))
         .unpivot([], numbers, "column_no", "cell")
         .groupBy(F.col("column_no").cast("int"), "cell")
         .count()
@@ -168,14 +166,17 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     return profile.select("column_no", "column_name", inferred_type, *counts)
 
 
-def _split_lines(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Each line after a header with `well_formed` and a text column per name, null if missing."""
-    cells = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), QUOTING)
-    record = F.struct(_has_cells(len(names)).alias("well_formed"), cells.alias("cells"))
+def _with_cells(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line after a header with its cells, and with `unreadable` set if one defies its type."""
+    options = {
+        **QUOTING,
+        "nullValue": MISSING,
+        "emptyValue": MISSING,
+        "columnNameOfCorruptRecord": "unreadable",
+    }
+    cells = F.from_csv("line", f"{schema.toDDL()}, unreadable STRING", options)
     # A generator keeps later filters from being pushed down and splitting each line again.
-    split = lines.where("line_no > 1").select("*", F.inline(F.array(record)))
-    values = [f"nullif(cells.`{name}`, '{MISSING}') AS `{name}`" for name in names]
-    return split.selectExpr("file_name", "line_no", "line", "well_formed", *values)
+    return lines.where("line_no > 1").select("*", F.inline(F.array(cells)))
 
 
 def _has_cells(count: int) -> Column:
