@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import hashlib
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,10 +12,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from leadlight.schema import TABLES
+from leadlight.runtime import small_table
+from leadlight.schema import FEATURE_TABLE, PREDICTORS, TABLES, TEXT
+
+TEXT_COLUMNS = [name for name in PREDICTORS if FEATURE_TABLE[name].dataType == TEXT]
+NUMERIC_COLUMNS = [name for name in PREDICTORS if name not in TEXT_COLUMNS]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed in mid-run."""
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -27,9 +40,7 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of tuples under a DDL schema."""
-    declared = spark.createDataFrame([], schema).schema
-    named = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+    return small_table(spark, rows, StructType.fromDDL(schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -81,3 +92,35 @@ def pairwise_auc(scores: pd.Series, labels: pd.Series) -> float:
     """The AUC by comparing every positive with every negative."""
     ones, zeros = scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy()
     return float((np.sign(ones[:, None] - zeros) + 1).mean() / 2)
+
+
+def training_frame(data_dir: str) -> pd.DataFrame:
+    """The training leads by id, with blank text for null and the marks `train` and `complete`."""
+    leads = pd.read_parquet(f"{data_dir}/training_leads.parquet").set_index("lead_id")
+    leads[TEXT_COLUMNS] = leads[TEXT_COLUMNS].fillna("")
+    hashes = leads.index.to_series().map(lambda i: hashlib.md5(f"111:{i}".encode()).hexdigest())
+    return leads.assign(
+        train=hashes.rank() <= len(leads) * 4 // 5,
+        complete=leads[NUMERIC_COLUMNS].notna().all(axis=1),
+    )
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be killed at the given call of a function, before it runs."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def fail_once(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception) as caught:
+        patch.setattr(owner, name, fail_once)
+        yield
+    assert "Stopped" in f"{caught.typename} {caught.value}"
