@@ -54,5 +54,6 @@ def correlation_p_value(r: Column, observations: int) -> Column:
             return 1 - (F.asin(size) + size * F.sqrt(unexplained) * series) * (2 / math.pi)
         return 1 - size * series
 
-    p_value = once(F.pow(1 - r * r, (observations - 2.5) / (degrees - 0.5)), tail)
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), p_value))
+    p_value = once(F.exp(F.log1p(-r * r) * ((observations - 2.5) / (degrees - 0.5))), tail)
+    # A perfect correlation has no logarithm; `greatest` turns that null into 0.
+    return F.least(F.greatest(p_value, F.lit(0.0)), F.lit(1.0))

@@ -4,13 +4,12 @@ Three mixings, eight penalties and five folds with a refit make 144 models. MLli
 data a few dozen times for each. Here every scan takes the loss and gradient of all unfinished
 models at once, so the whole search costs as many scans as its slowest model.
 
-The path follows Friedman, Hastie and Tibshirani (2010). Steps are proximal gradient steps of
-spectral length (Wright, Nowak and Figueiredo, 2009).
+The path follows Friedman, Hastie and Tibshirani (2010).
 """
 
 import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.expressions import sql_double
 from leadlight.functions.scores import classify, inverse_logit
+from leadlight.models.quasi_newton import minimize
 from leadlight.operators.blocks import Blocks, packed
 from leadlight.operators.encoding import Vocabulary, complete_rows, look_up_levels
 from leadlight.operators.sampling import SEED, fold_number
@@ -29,12 +29,6 @@ MIXING = 0.2
 STEPS = range(8)
 INTERCEPT = "(intercept)"
 
-# A model is finished once its duality gap shows its objective this close to the minimum.
-TOLERANCE = 5e-4
-MAX_SCANS = 2_000
-# A step is kept if it improves on the worst of this many recent objectives.
-RECENT_OBJECTIVES = 5
-
 
 @dataclass(frozen=True)
 class ElasticNet:
@@ -270,54 +264,7 @@ def _fit_grid(
 
     start = np.zeros_like(mean)
     start[:, 0] = np.log(rate.clip(1e-12) / (1 - rate).clip(1e-12))
-    best, held_out = _minimize(evaluate, start, penalty * mixing, penalty * (1 - mixing))
+    best, held_out = minimize(evaluate, start, penalty * mixing, penalty * (1 - mixing))
     weights = unstandardized(best, np.arange(len(pairs)))
     deviances = 2 * held_out / (blocks.row_count - rows).clip(1)
     return weights.reshape(len(grid), len(samples), -1), deviances.reshape(len(grid), -1)
-
-
-def _minimize(
-    evaluate: Callable, start: np.ndarray, lasso: np.ndarray, ridge: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise many penalised losses in step. Each row is a model, with its intercept first."""
-    penalised = np.arange(start.shape[1]) > 0
-    lasso, ridge = lasso * penalised, ridge.clip(1e-12) * penalised
-
-    def shrink(values: np.ndarray, by: np.ndarray) -> np.ndarray:
-        return values - values.clip(-by, by)
-
-    def penalty(at: np.ndarray, models: np.ndarray) -> np.ndarray:
-        return (lasso[models] * np.abs(at) + ridge[models] / 2 * at**2).sum(axis=1)
-
-    def duality_gap(models: np.ndarray) -> np.ndarray:
-        at, slope = point[models], gradient[models]
-        conjugate = shrink(slope, lasso[models])[:, 1:] ** 2 / (2 * ridge[models, 1:])
-        # The intercept has no penalty to bound it; a tenth of the loss understates its curvature.
-        intercept_gap = slope[:, 0] ** 2 / (0.2 * recent[models, -1] + 1e-12)
-        return penalty(at, models) + ((at * slope)[:, 1:] + conjugate).sum(axis=1) + intercept_gap
-
-    point, models = start.copy(), np.arange(len(start))
-    loss, gradient, held_out = evaluate(point, models)
-    recent = np.repeat(loss[:, None], RECENT_OBJECTIVES, axis=1)
-    curvature = np.full((len(start), 1), 0.5)
-    for _ in range(MAX_SCANS):
-        models = models[duality_gap(models) > TOLERANCE * recent[models, -1] + 1e-10]
-        if not len(models):
-            return point, held_out
-        bend = curvature[models]
-        trial = shrink(bend * point[models] - gradient[models], lasso[models])
-        trial /= bend + ridge[models]
-        loss, trial_gradient, trial_held_out = evaluate(trial, models)
-        objective = loss + penalty(trial, models)
-        better = objective <= recent[models].max(axis=1)
-
-        moved = trial - point[models]
-        turned = (trial_gradient - gradient[models]) * (moved != 0)
-        seen = (turned**2).sum(axis=1) / (moved * turned).sum(axis=1).clip(1e-300)
-        curvature[models, 0] = np.where(better, seen, seen.clip(2 * bend[:, 0])).clip(1e-4, 1e6)
-
-        kept = models[better]
-        point[kept], gradient[kept] = trial[better], trial_gradient[better]
-        held_out[kept] = trial_held_out[better]
-        recent[kept] = np.column_stack([recent[kept, 1:], objective[better]])
-    raise RuntimeError(f"the elastic net did not converge in {MAX_SCANS} scans")

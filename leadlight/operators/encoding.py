@@ -16,7 +16,7 @@ from leadlight.runtime import checkpoint
 from leadlight.schema import PREDICTORS, split_by_type
 
 # The most levels that a model with a coefficient or a branch per level may have.
-MAX_MODEL_LEVELS = 500_000
+MAX_MODEL_LEVELS = 200_000
 # A table of up to this many levels travels with the plan; a larger one is joined.
 MAX_INLINE_LEVELS = 20_000
 
