@@ -17,7 +17,9 @@ from leadlight.plans import replies as reply_jobs
 from leadlight.plans import scoring as scoring_jobs
 from leadlight.plans.training import DEPLOYED_MODEL, publish_bayes, train_and_compare
 from leadlight.runtime import build_session
+from leadlight.schema import LABELS
 from leadlight.sources.database import ScoreTable
+from leadlight.sources.feed import read_feed
 from leadlight.sources.model_server import HttpTransport, ModelServer
 from leadlight.sources.score_log import ScoreLog
 from leadlight.sources.stored import StoredTable
@@ -40,11 +42,11 @@ OPTIONS = {
     "as_of": {"help": "the run's time (default: now)", "type": utc_moment, "default": "now"},
     "csv": {"help": "folder of the CSV export"},
     "data": {"help": "folder of input tables, each NAME.parquet"},
-    "feed": {"help": "Parquet table of fetched JSON lead records"},
+    "feed": {"help": "leads to score: a folder of JSON files, or a .parquet table of records"},
     "history": {"help": "Parquet table with an older score log"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "interval": {"help": "keep running, such as '1 minute' (default: drain once)", "default": None},
-    "label": {"help": "what to predict", "choices": ("meeting", "opportunity"), "default": "meeting"},
+    "label": {"help": "what to predict", "choices": LABELS, "default": "meeting"},
     "log": {"help": "folder of the score log"},
     "model": {"help": f"model name (default: {DEPLOYED_MODEL})", "default": DEPLOYED_MODEL},
     "models": {"help": "folder of saved models"},
@@ -122,15 +124,15 @@ def import_log(spark, history, log):
 @command
 def score(spark, feed, models, model, log, quarantine, as_of):
     """Score the whole feed as the log's next batch."""
-    records, store = _feed(spark, feed), ModelStore(spark, models)
+    records, store = read_feed(spark, feed), ModelStore(spark, models)
     return scoring_jobs.score_feed(records, store, model, ScoreLog(spark, log), quarantine, as_of)
 
 
 @command
 def catch_up(spark, feed, models, model, log, quarantine, as_of):
     """Score what was fetched since the log's mark, one numbered run per day."""
-    saved = ModelStore(spark, models).load(model)
-    days = scoring_jobs.catch_up(_feed(spark, feed), saved, ScoreLog(spark, log), quarantine, as_of)
+    records, saved = read_feed(spark, feed), ModelStore(spark, models).load(model)
+    days = scoring_jobs.catch_up(records, saved, ScoreLog(spark, log), quarantine, as_of)
     print(f"scored days: {', '.join(map(str, days)) or 'none'}")
 
 
@@ -144,7 +146,7 @@ def score_crm(spark, data, output, log, as_of):
 @command
 def score_remotely(spark, feed, url, log, output, as_of):
     """Have an outside model server score the feed."""
-    records, server = _feed(spark, feed), ModelServer(HttpTransport(url))
+    records, server = read_feed(spark, feed), ModelServer(HttpTransport(url))
     return scoring_jobs.score_remotely(records, server, ScoreLog(spark, log), output, as_of)
 
 
@@ -220,6 +222,13 @@ def report(spark, query, data, output, as_of):
     return write_table(run(spark, data, **wanted), output)
 
 
+@command
+def list_unused(spark, table):
+    """List a stored table's folders that only old versions or stopped jobs used."""
+    for folder in StoredTable(spark, table).unused_folders():
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command; show the first rows of its result, or wait for its stream."""
     parser = argparse.ArgumentParser(prog="leadlight", description="Lead scoring on Spark.")
@@ -238,9 +247,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _feed(spark: SparkSession, path: str) -> DataFrame:
-    return read_path(spark, path, "scoring_feed", spread=True)
-
-
 def _replies(spark: SparkSession, path: str) -> DataFrame:
     return read_path(spark, path, "scoring_replies", spread=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from leadlight.functions.expressions import compiled_apart, constant
 from leadlight.functions.scores import classify, inverse_logit
 from leadlight.operators.encoding import look_up_levels, per_level, per_number
-from leadlight.runtime import materialize
+from leadlight.runtime import checkpoint
 from leadlight.schema import DEPLOYED_PREDICTORS, require_columns, split_by_type
 
 CLASSES = (0, 1)
@@ -64,7 +64,7 @@ def merge_statistics(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame
     for c in CLASSES:
         mean = f"sum(n{c} * mean{c}) / nullif(sum(n{c}), 0)"
         parts = f"collect_list(if(mean{c} IS NULL, NULL, struct(n{c} AS n, mean{c} AS mean)))"
-        between = f"aggregate({parts}, 0D, (sum, part) -> sum + part.n * pow(part.mean - {mean}, 2))"
+        between = f"aggregate({parts}, 0D, (total, p) -> total + p.n * pow(p.mean - {mean}, 2))"
         pooled += [
             f"sum(n{c}) AS n{c}",
             f"{mean} AS mean{c}",
@@ -95,7 +95,7 @@ class NaiveBayes:
     ) -> "NaiveBayes":
         """Fit in one scan. A missing number is left out of its own predictor only."""
         numeric, text = split_by_type(rows, predictors)
-        return cls(materialize(gather_statistics(rows, label, predictors)), label, numeric, text)
+        return cls(checkpoint(gather_statistics(rows, label, predictors)), label, numeric, text)
 
     @classmethod
     def fit_each(
@@ -112,7 +112,7 @@ class NaiveBayes:
         learners = F.filter(F.lit(list(groups)), lambda group: learns_from(group, F.col(by)))
         own = gather_statistics(rows, label, predictors, [by])
         pooled = merge_statistics(own.withColumn(by, F.explode(learners)), [by])
-        return cls(materialize(pooled), label, numeric, text, by)
+        return cls(checkpoint(pooled), label, numeric, text, by)
 
     def training_rows(self) -> Column:
         """How many rows the model was fitted on; null where there is no model."""

@@ -123,7 +123,7 @@ def fit_paths(
     """Fit the complete rows at every step of each mixing's path.
 
     Step k has 1 / 2^k of the smallest penalty that keeps all features out. With `folds`, each
-    step is also fitted without each fold, standardised on the remaining rows, and judged on it.
+    step is also fitted without each fold, standardised on the remaining rows, and assessed on it.
     """
     if not all(0 < mixing < 1 for mixing in mixings):
         raise ValueError("a mixing value must lie strictly between 0 and 1")

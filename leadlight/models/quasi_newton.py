@@ -49,9 +49,9 @@ def minimize(
             models = models[unfinished]
             history = deque((pair[:, unfinished] for pair in history), REMEMBERED_STEPS)
 
-        at = point[models]
-        slope = gradient[models] + ridge[models] * at
-        slope = np.where(at == 0, _shrink(slope, lasso[models]), slope + lasso[models] * np.sign(at))
+        at, kink = point[models], lasso[models]
+        smooth = gradient[models] + ridge[models] * at
+        slope = np.where(at == 0, _shrink(smooth, kink), smooth + kink * np.sign(at))
         orthant = np.sign(np.where(at == 0, -slope, at))
         trial = at - stride[models] * _newton_step(slope, history, (orthant != 0) | ~penalised)
         trial[(trial * orthant < 0) & penalised] = 0

@@ -1,12 +1,20 @@
-"""Choosing a tree node's split from the label counts that Spark gathered for it."""
+"""Counting a tree level's rows on Spark, and choosing each node's split from those counts."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
+
+from leadlight.operators.blocks import Blocks
+from leadlight.schema import DOUBLE, LONG, struct
 
 MIN_ROWS_PER_SIDE = 7
 
+# Picks the rows of a block to count: their codes (a row per predictor), nodes and 0/1 targets.
+Selection = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 class ValueCounts(NamedTuple):
     """A node's rows and positives for each value of one predictor, in ascending order."""
@@ -18,6 +26,14 @@ class ValueCounts(NamedTuple):
     positives: np.ndarray
 
 
+class NodeCounts(NamedTuple):
+    """A node's rows and positives, in all and per predictor."""
+
+    rows: int
+    positives: int
+    predictors: list[ValueCounts]
+
+
 class Rule(NamedTuple):
     """Numbers up to `threshold`, or the given level numbers, go left; if `flipped`, right."""
 
@@ -35,6 +51,33 @@ class Rule(NamedTuple):
         return np.where(np.isnan(values), np.nan, matches != self.flipped)
 
 
+def count_values(blocks: Blocks, select: Selection, first_text: int) -> dict[int, NodeCounts]:
+    """Count the selected rows per node, predictor and known value, in one Spark job.
+
+    Predictors from the column `first_text` on are text. The result has at most a count per node
+    and level or binned number, however many rows there are.
+    """
+    schema = struct(node=LONG, target=LONG, column=LONG, value=DOUBLE, rows=LONG)
+    histogram = (
+        blocks.to_rows(lambda block: _tally(*select(block)), schema)
+        .groupBy("node", "column", "value")
+        .agg(F.sum("rows"), F.sum(F.col("rows") * F.col("target")))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ("node", "column", "value")])
+    )
+    node, column, *counted = (cells.to_numpy() for cells in histogram.columns)
+    starts = np.flatnonzero(np.diff(node, prepend=0) | np.diff(column, prepend=0))
+    runs = zip(starts, *(np.split(cells, starts[1:]) for cells in counted))
+    counts = {}
+    for number, of_node in itertools.groupby(runs, key=lambda run: int(node[run[0]])):
+        *predictors, total = [
+            ValueCounts(int(column[start]), column[start] >= first_text, *run)
+            for start, *run in of_node
+        ]
+        counts[number] = NodeCounts(int(total.rows[0]), int(total.positives[0]), predictors)
+    return counts
+
+
 def best_gini_split(predictors: Sequence[ValueCounts]) -> tuple[Rule, bool] | None:
     """The split that lowers impurity most, and whether its left side is the larger; or None.
 
@@ -47,7 +90,8 @@ def best_gini_split(predictors: Sequence[ValueCounts]) -> tuple[Rule, bool] | No
         order = np.argsort(key, kind="stable")
         left, right = _sides(counts.rows[order])
         left_positives, right_positives = _sides(counts.positives[order])
-        gain = left * right / (left + right) * (left_positives / left - right_positives / right) ** 2
+        rate_gap = left_positives / left - right_positives / right
+        gain = left * right / (left + right) * rate_gap**2
         gain[np.minimum(left, right) < MIN_ROWS_PER_SIDE] = 0
         if gain.max(initial=0) <= best_gain:
             continue
@@ -84,6 +128,23 @@ def best_surrogates(predictors: Sequence[ValueCounts], went_left: int, rows: int
     return [rule for agreeing, rule in found if agreeing > max(went_left, rows - went_left)]
 
 
+def _tally(codes: np.ndarray, nodes: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+    """Count one block's rows per node, target, column and known value.
+
+    A column of zeros after the predictors gives each node's totals.
+    """
+    # One 64-bit key holds the node, the target and the bits of the single-precision value.
+    groups = (2 * nodes + (targets == 1)).astype(np.uint64) << 32
+    found = []
+    for column, values in enumerate([*codes, np.zeros(len(nodes), np.float32)]):
+        keys = groups | values.view(np.uint32)
+        keys, rows = np.unique(keys[~np.isnan(values)], return_counts=True)
+        found.append((keys, np.full(len(keys), column), rows))
+    keys, columns, rows = map(np.concatenate, zip(*found))
+    node, target = np.divmod((keys >> 32).astype(np.int64), 2)
+    return [node, target, columns, keys.astype(np.uint32).view(np.float32).astype(float), rows]
+
+
 def _sides(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The totals before and after each cut between two values."""
     before = np.cumsum(counts, dtype=float)

@@ -9,8 +9,7 @@ than one leaf costs, so at most 1 / complexity nodes of a level split, whatever
 The result is the same as growing the whole tree and then pruning it.
 """
 
-import itertools
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leadlight.functions.scores import classify
-from leadlight.models.splits import Rule, ValueCounts, best_gini_split, best_surrogates
+from leadlight.models.splits import Rule, best_gini_split, best_surrogates, count_values
 from leadlight.operators.blocks import Blocks, packed, with_computed
 from leadlight.operators.encoding import Vocabulary
 from leadlight.runtime import small_table
@@ -38,9 +37,6 @@ SIGNIFICANT_BITS = 11
 # Large blocks repeat more values, which leaves fewer counts to shuffle.
 ROWS_PER_BLOCK = 10_000
 
-# Gives a block's rows a 0/1 target, or NaN to skip them, from their codes, labels and nodes.
-Target = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
 
 class Node(NamedTuple):
     """The training rows that reach a node and, unless it is a leaf, how they go on.
@@ -93,13 +89,10 @@ class DecisionTree:
             labels, numbers, levels = np.split(matrix.T, [1, 1 + len(vocabulary.numeric)])
             return np.vstack([labels, _binned(numbers), levels]).astype(np.float32, "C")
 
-        tree = cls(vocabulary, {ROOT: Node()})
         numbers = F.array_prepend(vocabulary.codes(), F.col(label).cast("double"))
         with packed(rows, numbers, pack, ROWS_PER_BLOCK) as blocks:
-            frontier = [ROOT]
-            while frontier:
-                frontier = tree._grow_level(blocks, frontier, complexity, surrogates)
-        return tree.pruned(complexity)
+            nodes = _grow(blocks, len(vocabulary.numeric), complexity, surrogates)
+        return cls(vocabulary, nodes).pruned(complexity)
 
     @property
     def leaves(self) -> list[int]:
@@ -112,31 +105,18 @@ class DecisionTree:
             number //= 2
         return number
 
-    def pruned(self, complexity: float, growing: Collection[int] = ()) -> "DecisionTree":
-        """The smallest subtree that minimises errors + complexity * root errors * leaves.
-
-        Leaves that are still `growing` are given the benefit of the doubt: a perfect split.
-        """
-        leaf_cost = Fraction(str(complexity)) * self.nodes[ROOT].errors
-
-        def best(number: int) -> tuple[Fraction, dict[int, Node]]:
-            node = self.nodes[number]
-            cost = min(node.errors, leaf_cost if number in growing else node.errors) + leaf_cost
-            if node.rules:
-                (left_cost, left), (right_cost, right) = best(2 * number), best(2 * number + 1)
-                if left_cost + right_cost < cost:
-                    return left_cost + right_cost, {number: node, **left, **right}
-            return cost, {number: node._replace(rules=())}
-
-        return replace(self, nodes=best(ROOT)[1])
+    def pruned(self, complexity: float) -> "DecisionTree":
+        """The smallest subtree that minimises errors + complexity * root errors * leaves."""
+        return replace(self, nodes=_prune(self.nodes, complexity))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace the predictors by the leaf `node`, its share of label 1 `score` and `predicted`."""
+        """Replace the predictors by the leaf's `node`, probability `score` and `predicted`."""
+        nodes = self.nodes
 
         def place(matrix: np.ndarray) -> list[np.ndarray]:
-            reached = self._route(matrix.T)
+            reached = _route(nodes, matrix.T)
             leaves, leaf_of_row = np.unique(reached, return_inverse=True)
-            shares = np.array([self.nodes[leaf].probability for leaf in leaves], dtype=float)
+            shares = np.array([nodes[leaf].probability for leaf in leaves], dtype=float)
             return [reached, shares[leaf_of_row]]
 
         coded = rows.withColumn("codes", self.vocabulary.codes()).drop(*self.vocabulary.predictors)
@@ -169,109 +149,100 @@ class DecisionTree:
         )
         return small_table(spark, records, schema)
 
-    def _grow_level(
-        self, blocks: Blocks, frontier: list[int], complexity: float, surrogates: int
-    ) -> list[int]:
-        """Count the frontier's rows, split the nodes worth splitting, and return their children."""
-        counts = dict(self._count_values(blocks, frontier, lambda codes, labels, reached: labels))
-        for number, (total, _) in counts.items():
-            self.nodes[number] = total
-        hopeful = self.pruned(complexity, growing=frontier).nodes
-        leaf_cost = Fraction(str(complexity)) * self.nodes[ROOT].errors
-
-        split = []
-        for number, (node, predictors) in counts.items():
-            may_split = node.rows >= MIN_ROWS_TO_SPLIT and number < 2**MAX_DEPTH
-            if may_split and number in hopeful and node.errors > leaf_cost:
-                if found := best_gini_split(predictors):
-                    rule, larger_is_left = found
-                    self.nodes[number] = node._replace(rules=(rule,), larger_is_left=larger_is_left)
-                    self.nodes[2 * number] = self.nodes[2 * number + 1] = Node()
-                    split.append(number)
-        on_numbers = [n for n in split if self.nodes[n].rules[0].threshold is not None]
-        if surrogates and on_numbers:
-            self._add_surrogates(blocks, on_numbers, surrogates)
-        return [child for number in split for child in (2 * number, 2 * number + 1)]
-
-    def _add_surrogates(self, blocks: Blocks, numbers: list[int], most: int) -> None:
-        """Find the splits that best imitate each node's own, on the rows that it can place."""
-
-        def goes_left(codes: np.ndarray, labels: np.ndarray, reached: np.ndarray) -> np.ndarray:
-            sides = np.full(len(reached), np.nan)
-            for number in numbers:
-                rule, here = self.nodes[number].rules[0], reached == number
-                sides[here] = rule.goes_left(codes[rule.column, here])
-            return sides
-
-        for number, (placed, predictors) in self._count_values(blocks, numbers, goes_left):
-            node = self.nodes[number]
-            others = [counted for counted in predictors if counted.column != node.rules[0].column]
-            stand_ins = best_surrogates(others, placed.positives, placed.rows)[:most]
-            self.nodes[number] = node._replace(rules=(*node.rules, *stand_ins))
-
-    def _count_values(
-        self, blocks: Blocks, numbers: list[int], target: Target
-    ) -> Iterator[tuple[int, tuple[Node, list[ValueCounts]]]]:
-        """Per given node: its rows with a 0/1 target, in all and per predictor and known value."""
-
-        def count(block: np.ndarray) -> list[np.ndarray]:
-            labels, codes = block[0], block[1:]
-            reached = self._route(codes, numbers)
-            outcome = target(codes, labels, reached)
-            counted = np.isin(reached, numbers) & ~np.isnan(outcome)
-            return _tally(codes[:, counted], 2 * reached[counted] + (outcome[counted] == 1))
-
-        schema = struct(node=LONG, target=LONG, column=LONG, value=DOUBLE, rows=LONG)
-        histogram = (
-            blocks.to_rows(count, schema)
-            .groupBy("node", "column", "value")
-            .agg(F.sum("rows"), F.sum(F.col("rows") * F.col("target")))
-            .toArrow()
-            .sort_by([(name, "ascending") for name in ("node", "column", "value")])
-        )
-        node, column, *counted = (cells.to_numpy() for cells in histogram.columns)
-        starts = np.flatnonzero(np.diff(node, prepend=0) | np.diff(column, prepend=0))
-        runs = zip(starts, *(np.split(cells, starts[1:]) for cells in counted))
-        for number, of_node in itertools.groupby(runs, key=lambda run: node[run[0]]):
-            *predictors, total = [
-                ValueCounts(int(column[start]), column[start] >= len(self.vocabulary.numeric), *run)
-                for start, *run in of_node
-            ]
-            yield int(number), (Node(int(total.rows[0]), int(total.positives[0])), predictors)
-
-    def _route(self, codes: np.ndarray, stop_at: Collection[int] = ()) -> np.ndarray:
-        """The number of the leaf, or of the node in `stop_at`, that each row's codes lead to."""
-        reached = np.empty(codes.shape[1], dtype=np.int64)
-        waiting = [(ROOT, np.arange(len(reached)))]
-        while waiting:
-            number, rows = waiting.pop()
-            node = self.nodes[number]
-            if not node.rules or number in stop_at:
-                reached[rows] = number
-                continue
-            left = np.full(len(rows), np.nan)
-            for rule in node.rules:
-                undecided = np.isnan(left)
-                left[undecided] = rule.goes_left(codes[rule.column, rows[undecided]])
-            left = np.nan_to_num(left, nan=node.larger_is_left) == 1
-            waiting += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
-        return reached
-
-
-def _tally(codes: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
-    """Count a block's rows per node, target, column and known value.
 
-    A row's group is twice its node plus its target. A column of zeros after the predictors gives
-    each node's totals.
-    """
-    found = []
-    for column, values in enumerate([*codes, np.zeros(len(groups), np.float32)]):
-        keys = groups << 32 | values.view(np.uint32)
-        keys, rows = np.unique(keys[~np.isnan(values)].view(np.uint64), return_counts=True)
-        found.append((keys, np.full(len(keys), column), rows))
-    keys, columns, rows = map(np.concatenate, zip(*found))
-    node, target = np.divmod((keys >> 32).astype(np.int64), 2)
-    return [node, target, columns, keys.astype(np.uint32).view(np.float32).astype(float), rows]
+def _grow(blocks: Blocks, first_text: int, complexity: float, surrogates: int) -> dict[int, Node]:
+    """Split level by level, for as long as pruning could keep any of the new splits."""
+    nodes, frontier = {ROOT: Node()}, [ROOT]
+
+    def labelled(block: np.ndarray) -> tuple[np.ndarray, ...]:
+        reached = _route(nodes, block[1:])
+        is_open = np.isin(reached, frontier)
+        return block[1:, is_open], reached[is_open], block[0, is_open]
+
+    while frontier:
+        counts = count_values(blocks, labelled, first_text)
+        nodes |= {number: Node(of.rows, of.positives) for number, of in counts.items()}
+        hopeful = _prune(nodes, complexity, growing=frontier)
+        split = {}
+        for number in sorted(counts.keys() & hopeful.keys()):
+            node = nodes[number]
+            allowed = node.rows >= MIN_ROWS_TO_SPLIT and number < 2**MAX_DEPTH
+            could_pay = node.errors > _leaf_cost(nodes, complexity)
+            if allowed and could_pay and (found := best_gini_split(counts[number].predictors)):
+                rule, larger_is_left = found
+                split[number] = node._replace(rules=(rule,), larger_is_left=larger_is_left)
+        if surrogates:
+            split |= _with_surrogates(blocks, first_text, nodes, split, surrogates)
+        frontier = [child for number in split for child in (2 * number, 2 * number + 1)]
+        nodes |= split | dict.fromkeys(frontier, Node())
+    return nodes
+
+
+def _with_surrogates(
+    blocks: Blocks, first_text: int, nodes: dict[int, Node], split: dict[int, Node], most: int
+) -> dict[int, Node]:
+    """Give each new split on a number the rules that best imitate it on the rows it can place."""
+    own = {n: node.rules[0] for n, node in split.items() if node.rules[0].column < first_text}
+    if not own:
+        return {}
+
+    def placed(block: np.ndarray) -> tuple[np.ndarray, ...]:
+        codes = block[1:]
+        reached = _route(nodes, codes)
+        went_left = np.full(len(reached), np.nan)
+        for number, rule in own.items():
+            went_left[reached == number] = rule.goes_left(codes[rule.column, reached == number])
+        known = ~np.isnan(went_left)
+        return codes[:, known], reached[known], went_left[known]
+
+    backed = {}
+    for number, counts in count_values(blocks, placed, first_text).items():
+        others = [of for of in counts.predictors if of.column != own[number].column]
+        stand_ins = best_surrogates(others, counts.positives, counts.rows)[:most]
+        backed[number] = split[number]._replace(rules=(own[number], *stand_ins))
+    return backed
+
+
+def _leaf_cost(nodes: dict[int, Node], complexity: float) -> Fraction:
+    return Fraction(str(complexity)) * nodes[ROOT].errors
+
+
+def _prune(
+    nodes: dict[int, Node], complexity: float, growing: Collection[int] = ()
+) -> dict[int, Node]:
+    """The cheapest subtree. Leaves that are still `growing` are credited with a perfect split."""
+    leaf_cost = _leaf_cost(nodes, complexity)
+
+    def best(number: int) -> tuple[Fraction, dict[int, Node]]:
+        node = nodes[number]
+        cost = leaf_cost + (min(node.errors, leaf_cost) if number in growing else node.errors)
+        if node.rules:
+            (left_cost, left), (right_cost, right) = best(2 * number), best(2 * number + 1)
+            if left_cost + right_cost < cost:
+                return left_cost + right_cost, {number: node, **left, **right}
+        return cost, {number: node._replace(rules=())}
+
+    return best(ROOT)[1]
+
+
+def _route(nodes: dict[int, Node], codes: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each row reaches, given a row of `codes` per predictor."""
+    reached = np.empty(codes.shape[1], dtype=np.int64)
+    waiting = [(ROOT, np.arange(len(reached)))]
+    while waiting:
+        number, rows = waiting.pop()
+        node = nodes[number]
+        if not node.rules:
+            reached[rows] = number
+            continue
+        left = np.full(len(rows), np.nan)
+        for rule in node.rules:
+            undecided = np.isnan(left)
+            if undecided.any():
+                left[undecided] = rule.goes_left(codes[rule.column, rows[undecided]])
+        left = np.where(np.isnan(left), node.larger_is_left, left == 1)
+        waiting += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
+    return reached
 
 
 def _binned(numbers: np.ndarray) -> np.ndarray:

@@ -1,15 +1,16 @@
-"""How steady the naive Bayes model is, across random folds and from month to month."""
+"""How steady the naive Bayes model is, across folds, months and versions of the features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from operator import gt, ne
+from functools import reduce
+from operator import eq, gt, ne
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.models.bayes import NaiveBayes
 from leadlight.operators.evaluation import area_under_curve, count_by_score
-from leadlight.operators.sampling import FOLDS, SEED, fold_number
+from leadlight.operators.sampling import FOLDS, SEED, fold_number, train_condition
 
 # Scores that agree to this many decimals count as tied, so that float noise can't order them.
 TIE_DECIMALS = 9
@@ -18,17 +19,26 @@ TIE_DECIMALS = 9
 def cross_validate(
     rows: DataFrame, label: str = "meeting", folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Judge each fold by a model fitted on all the others."""
+    """Assess each fold by a model fitted on all the others."""
     folded = rows.withColumn("fold", fold_number(folds, seed))
-    return _judge(NaiveBayes.fit_each(folded, "fold", range(folds), ne, label), folded)
+    return _assess(NaiveBayes.fit_each(folded, "fold", range(folds), ne, label), folded)
 
 
 def backtest(rows: DataFrame, months: Sequence[date], label: str = "meeting") -> DataFrame:
-    """Judge each `local_month` by a model fitted on all earlier ones."""
-    return _judge(NaiveBayes.fit_each(rows, "local_month", months, gt, label), rows)
+    """Assess each `local_month` by a model fitted on all earlier ones."""
+    return _assess(NaiveBayes.fit_each(rows, "local_month", months, gt, label), rows)
 
 
-def _judge(models: NaiveBayes, rows: DataFrame) -> DataFrame:
+def compare_feature_sets(tables: Mapping[str, DataFrame], label: str = "meeting") -> DataFrame:
+    """Assess each named `feature_set` of the same leads by a model fitted on its train rows."""
+    is_train = train_condition(next(iter(tables.values())))
+    named = (rows.withColumn("feature_set", F.lit(name)) for name, rows in tables.items())
+    rows = reduce(DataFrame.unionByName, named)
+    models = NaiveBayes.fit_each(rows.where(is_train), "feature_set", list(tables), eq, label)
+    return _assess(models, rows.where(~is_train))
+
+
+def _assess(models: NaiveBayes, rows: DataFrame) -> DataFrame:
     counts = count_by_score(
         models.score(rows),
         [models.by],
@@ -37,8 +47,8 @@ def _judge(models: NaiveBayes, rows: DataFrame) -> DataFrame:
         correct=(F.col("predicted") == F.col(models.label)).cast("int"),
         score_sum=F.col("score"),
     )
-    judged = area_under_curve(counts, [models.by], "correct", "score_sum")
-    return judged.where(models.training_rows() > 0).select(
+    assessed = area_under_curve(counts, [models.by], "correct", "score_sum")
+    return assessed.where(models.training_rows() > 0).select(
         models.by,
         models.training_rows().alias("train_rows"),
         F.col("leads").alias("test_rows"),

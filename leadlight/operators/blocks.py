@@ -94,8 +94,9 @@ def packed(
                 yield _as_batch(pack(as_matrix(batch["numbers"].slice(start, block_rows))))
 
     dealt = rows.repartition(tasks, "lead_id").sortWithinPartitions("lead_id")
-    with cached(dealt.select(numbers.alias("numbers")).mapInArrow(pack_all, "block binary")) as kept:
-        yield Blocks(kept, row_count, tasks)
+    table = dealt.select(numbers.alias("numbers")).mapInArrow(pack_all, "block binary")
+    with cached(table):
+        yield Blocks(table, row_count, tasks)
 
 
 def _as_batch(block: Any) -> pa.RecordBatch:

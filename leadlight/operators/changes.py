@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlight.functions.expressions import compiled_apart
+
 
 def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Per key in either version: both rows as structs, `outcome` and `changed_columns`.
@@ -22,7 +24,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return (
         old.select(key, F.struct(*values).alias("old"))
         .join(new.select(key, F.struct(*values).alias("new")), key, "full")
-        .withColumn("changed_columns", F.when(in_both, F.expr(differing)))
+        .withColumn("changed_columns", F.when(in_both, compiled_apart(F.expr(differing))))
         .withColumn("outcome", outcome)
     )
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlight.functions.expressions import compiled_apart
 from leadlight.functions.titles import title_function, title_seniority
 from leadlight.operators import leads as lead
-from leadlight.operators.companies import COMPANY_ATTRIBUTES, contacts, with_company_features
+from leadlight.operators.companies import contacts, with_company_features
 from leadlight.operators.leads import Cohort, cohort_leads
-from leadlight.operators.touches import TOUCH_FEATURES, attach_touches, early_touches, name_touches
+from leadlight.operators.touches import attach_touches, early_touches, name_touches
 from leadlight.schema import FEATURE_TABLE
 from leadlight.sources.tables import Crm
 
@@ -24,7 +25,7 @@ def own_features(leads: DataFrame) -> DataFrame:
         *title_seniority(title),
         *title_function(title),
         *lead.engagement(),
-        lead.original_referrer(),
+        compiled_apart(lead.original_referrer()).alias("original_referrer"),
     )
 
 
@@ -40,8 +41,8 @@ def lead_features(crm: Crm, cohort: Cohort, extra: Sequence[Column] = ()) -> Dat
 
 
 def features_when_first_scored(crm: Crm, cohort: Cohort, hours: int = 24) -> DataFrame:
-    """The touch and company features as they stood `hours` after each lead was created."""
-    leads = contacts(cohort_leads(crm.leads, cohort), lead.meeting())
+    """The 38 columns, with touches and companies as they stood `hours` after each lead came in."""
+    leads = own_features(cohort_leads(crm.leads, cohort))
     touches = early_touches(name_touches(crm.members, crm.campaigns), leads, hours)
     known = attach_touches(with_company_features(leads, look_ahead=False), touches)
-    return known.select("lead_id", "meeting", *TOUCH_FEATURES, "nth_contact", *COMPANY_ATTRIBUTES)
+    return known.select(FEATURE_TABLE.names)

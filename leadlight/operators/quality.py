@@ -35,7 +35,7 @@ def crm_quality(crm: Crm) -> DataFrame:
 
 
 def _dangling(members: DataFrame, column: str, targets: DataFrame, check: str) -> DataFrame:
-    """Count per referenced id first, so that a hot lead or campaign joins as one row."""
+    """Count per id first, so that a hot lead or campaign joins as one row."""
     counts = members.groupBy(column).agg(F.count("*").alias("rows"))
     matched = counts.join(targets.select("id"), F.col(column) == F.col("id"), "left")
     return _report("campaign_members", matched, **{check: F.isnull("id")})
@@ -50,4 +50,5 @@ def _unpivot(table: str, counted: DataFrame, **failed: Column) -> DataFrame:
     sums = {"total_rows": F.sum("rows"), **failed}
     totals = counted.agg(*(F.coalesce(total, F.lit(0)).alias(n) for n, total in sums.items()))
     checks = totals.unpivot("total_rows", list(failed), "check_name", "failed_rows")
-    return checks.select(F.lit(table).alias("table_name"), "check_name", "failed_rows", "total_rows")
+    table_name = F.lit(table).alias("table_name")
+    return checks.select(table_name, "check_name", "failed_rows", "total_rows")

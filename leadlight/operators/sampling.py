@@ -68,5 +68,5 @@ def train_rows(split: DataFrame) -> DataFrame:
 
 
 def holdout_rows(split: DataFrame) -> DataFrame:
-    """The leads that models are judged on."""
+    """The leads that models are assessed on."""
     return split.where("split_name = 'test'")

@@ -123,7 +123,7 @@ class FeatureCorrelations:
         matrix = rows.where(is_complete(rows, predictors) & F.expr(where))
         observations, products = _cross_products(matrix, centred)
         lengths = np.sqrt(products.diagonal())
-        r = (products / np.outer(lengths, lengths)).clip(-1, 1)
+        r = ((products + products.T) / 2 / np.outer(lengths, lengths)).clip(-1, 1)
         np.fill_diagonal(r, 1)
         features = [
             feature._replace(deviation=float(length / np.sqrt(observations - 1)))
@@ -161,7 +161,8 @@ class FeatureCorrelations:
         n, r = self.observations, F.col("r")
         imperfect = 1 - F.abs(r) > PERFECT_CORRELATION
         p_value = F.when(imperfect, correlation_p_value(r, max(n, 3))).otherwise(0.0)
-        tested = self.pairs.where(F.lit(n >= 3) & (F.col("feature_a") <= F.col("feature_b"))).select(
+        upper_triangle = self.pairs.where("feature_a <= feature_b")
+        tested = upper_triangle.where(F.lit(n >= 3)).select(
             "feature_a",
             "feature_b",
             F.lit(n).cast("long").alias("n"),

@@ -1,18 +1,17 @@
-"""Estimates from fixed-size sketches, for tables too large to rank or count in full.
+"""Estimates from fixed-size sketches and samples, for tables too large to rank or count in full.
 
 Each task folds its rows into one sketch per group, so only sketches are shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlight.functions.companies import clean_company_name, company_key
+from leadlight.functions.companies import clean_company_name
 from leadlight.functions.expressions import sql_double
 from leadlight.functions.scores import is_probability
 from leadlight.operators.leads import lead_id, live_leads
-from leadlight.operators.skew import salted_join
 from leadlight.operators.touches import name_touches
 from leadlight.sources.tables import Crm
 
@@ -23,6 +22,8 @@ RANK_ACCURACY = 10_000
 STAND_IN_SCORES = 2_000
 # A distinct-count sketch keeps 2^14 hashes: it is exact up to there, and 0.8% off beyond.
 DISTINCT_SKETCH_BITS = 14
+# A sample expects each heavy name this often; the chance of under half as many is below 1e-14.
+HEAVY_NAME_DRAWS = 200
 
 TIER_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
@@ -102,21 +103,19 @@ def monthly_score_quantiles(log: DataFrame, percents: Sequence[int] = TIER_PERCE
 
 
 def campaign_reach(crm: Crm) -> DataFrame:
-    """Per campaign: its touches of live leads, and about how many leads and companies they reach.
+    """Per campaign: its touches of live leads, those leads, and about how many companies.
 
-    A theta sketch keeps the smallest hashes, so neither repeats nor row order move an estimate.
+    Touches are counted per campaign and lead first, so a hot lead joins as a few rows. A theta
+    sketch keeps the smallest hashes, so neither repeats nor row order move its estimate.
     """
-    leads = live_leads(crm.leads).select(lead_id(), company_key(F.col("company")).alias("company"))
-    touches = salted_join(crm.members.select("campaign_id", "lead_id").dropna(), leads, "lead_id")
-
-    def distinct(name: str) -> Column:
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-
-    reach = touches.groupBy("campaign_id").agg(
-        F.count("*").alias("touches"),
-        distinct("lead_id").alias("leads"),
-        distinct("company").alias("companies"),
+    company = F.when(F.isnotnull("company"), F.xxhash64(clean_company_name(F.col("company"))))
+    leads = live_leads(crm.leads).select(lead_id(), company.alias("company"))
+    reached = crm.members.groupBy("campaign_id", "lead_id").count().join(leads, "lead_id")
+    companies = F.theta_sketch_agg("company", DISTINCT_SKETCH_BITS)
+    reach = reached.groupBy("campaign_id").agg(
+        F.sum("count").alias("touches"),
+        F.count("*").alias("leads"),
+        F.theta_sketch_estimate(companies).alias("companies"),
     )
     named = name_touches(reach, crm.campaigns)
     return named.select("campaign_id", "campaign_name", "touches", "leads", "companies")
@@ -125,18 +124,19 @@ def campaign_reach(crm: Crm) -> DataFrame:
 def heavy_companies(leads: DataFrame, share: float = 0.002) -> DataFrame:
     """The cleaned company names that hold at least `share` of the live leads with a company.
 
-    A frequent-items sketch proposes at most 2 / `share` names and misses no heavy one. A second
-    scan counts just those, so the many small companies are never shuffled.
+    A sample proposes the names that hold half that share in it, which makes about 2 / `share` at
+    most. One scan then counts just those, so the many small companies are never shuffled.
     """
     named = live_leads(leads).where(F.isnotnull("company"))
-    names = named.select(clean_company_name(F.col("company")).alias("clean_name"))
-    candidates = names.freqItems(["clean_name"], share / 2).select(
-        F.explode("clean_name_freqItems").alias("clean_name")
-    )
-    total = F.lit(named.count()).cast("long")
+    total = named.count()
+    name = clean_company_name(F.col("company")).alias("clean_name")
+    rate = HEAVY_NAME_DRAWS / max(HEAVY_NAME_DRAWS, share * total)
+    drawn = named.sample(rate, seed=0).groupBy(name).count()
+    candidates = drawn.where(F.col("count") >= rate * total * share / 2)
     return (
-        names.join(F.broadcast(candidates), "clean_name", "left_semi")
+        named.select(name)
+        .join(F.broadcast(candidates), "clean_name", "left_semi")
         .groupBy("clean_name")
-        .agg(F.count("*").alias("leads"), total.alias("total_leads"))
+        .agg(F.count("*").alias("leads"), F.lit(total).cast("long").alias("total_leads"))
         .where(F.try_divide("leads", "total_leads") >= share)
     )

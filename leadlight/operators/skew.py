@@ -111,11 +111,12 @@ def over_groups(
 
     is_hot = _has_key_of(cuts)
     sliced = keyed.withColumn("_slice", F.when(is_hot, _cuts_passed(keyed, place, cuts)))
+    summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]
     group_slices = Window.partitionBy("_key", *keys).orderBy("_slice")
     carried = (
         sliced.where(is_hot)
-        .groupBy("_key", *keys, "_slice")
-        .agg(*(m.summary(F.struct(*order)).alias(name) for name, m in measures.items()))
+        .groupBy(*keys, "_slice")
+        .agg(F.max("_key").alias("_key"), *summaries)
         .select(
             F.struct(*keys, "_slice").alias("_for"),
             *(m.across(F.col(n), group_slices).alias(f"_carried_{n}") for n, m in measures.items()),

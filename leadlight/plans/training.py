@@ -124,11 +124,11 @@ def compare_models(scores: Mapping[str, DataFrame], output: str) -> DataFrame:
         lambda: write_table(roc_curve(counts), f"{output}/roc"),
         lambda: area_under_curve(counts, ["model_name"]),
     )
-    judged = areas.join(confusion.where("positive_label = 1"), "model_name")
+    assessed = areas.join(confusion.where("positive_label = 1"), "model_name")
     names = small_table(scored.sparkSession, zip(scores), struct(model_name=TEXT))
     sizes = ["test_rows", "meetings", "tp", "fp", "fn", "tn"]
     return (
-        names.join(judged.withColumnRenamed("leads", "test_rows"), "model_name", "left")
+        names.join(assessed.withColumnRenamed("leads", "test_rows"), "model_name", "left")
         .fillna(0, sizes)
         .select("model_name", *sizes, F.round("auc", 3).alias("auc"))
     )

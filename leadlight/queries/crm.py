@@ -14,7 +14,12 @@ from leadlight.operators.features import features_when_first_scored
 from leadlight.operators.leads import Cohort, cohort_leads, live_leads
 from leadlight.operators.marketing import channel_funnel, credit_campaigns
 from leadlight.operators.sketches import campaign_reach, heavy_companies
-from leadlight.operators.touches import attach_touches, name_touches, with_first_and_last_campaign
+from leadlight.operators.touches import (
+    TOUCH_FEATURES,
+    attach_touches,
+    name_touches,
+    with_first_and_last_campaign,
+)
 from leadlight.plans import features as jobs
 from leadlight.queries import AS_OF
 from leadlight.runtime import scratch_folder
@@ -115,7 +120,8 @@ def point_in_time_features(
     spark: SparkSession, data_dir: str, cohort: Cohort = COHORT
 ) -> DataFrame:
     """Touch and company features from only what was known a day after each lead arrived."""
-    return features_when_first_scored(read_crm(spark, data_dir), cohort)
+    known = features_when_first_scored(read_crm(spark, data_dir), cohort)
+    return known.select("lead_id", "meeting", *TOUCH_FEATURES, "nth_contact", *COMPANY_ATTRIBUTES)
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str, cohort: Cohort = COHORT) -> DataFrame:

@@ -236,7 +236,8 @@ WITH verdicts AS (
     FROM crm_leads
     UNION ALL
     SELECT 'campaign_members', unnest(['repeated', 'no_date', 'unknown_lead', 'unknown_campaign']),
-           count(*) - unnest([count(DISTINCT m.id), count(m.created_date), count(l.id), count(c.id)]),
+           count(*)
+           - unnest([count(DISTINCT m.id), count(m.created_date), count(l.id), count(c.id)]),
            count(*)
     FROM campaign_members m
     LEFT JOIN crm_leads l ON l.id = lead_id LEFT JOIN campaigns c ON c.id = campaign_id

@@ -1,4 +1,4 @@
-"""Queries that judge the trial models' predictions against the outcomes in the CRM."""
+"""Queries that assess the trial models' predictions against the outcomes in the CRM."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Queries that fit, tune, save and judge the four classifiers."""
+"""Queries that fit, tune, save and assess the four classifiers."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ from leadlight.models.store import ModelStore
 from leadlight.models.svm import SupportVectorMachine
 from leadlight.models.tree import COMPLEXITY, DecisionTree
 from leadlight.operators.encoding import Vocabulary, complete_rows, is_complete
-from leadlight.operators.features import lead_features
+from leadlight.operators.features import features_when_first_scored, lead_features
 from leadlight.operators.leads import Cohort, local_month
 from leadlight.operators.sampling import FOLDS, IS_TRAIN, holdout_rows, train_rows, with_split
 from leadlight.operators.selection import FeatureCorrelations
@@ -95,6 +95,17 @@ def bayes_time_backtest(spark: SparkSession, data_dir: str, cohort: Cohort = COH
     return validation.backtest(materialize(features), cohort.local_months).drop("accuracy")
 
 
+def bayes_leakage_check(spark: SparkSession, data_dir: str, cohort: Cohort = COHORT) -> DataFrame:
+    """Holdout quality with and without hindsight; the gap is what live scoring won't deliver."""
+    crm = read_crm(spark, data_dir)
+    hindsight, first_scored = together(
+        spark,
+        lambda: materialize(lead_features(crm, cohort)),
+        lambda: materialize(features_when_first_scored(crm, cohort)),
+    )
+    return validation.compare_feature_sets({"hindsight": hindsight, "first_scored": first_scored})
+
+
 def bayes_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three predictors that moved each new lead's score the most."""
     model = NaiveBayes.fit(train_rows(with_split(training_leads(spark, data_dir))))
@@ -102,7 +113,7 @@ def bayes_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
-    """Save the naive Bayes model and one step of the elastic net, load both, and score new leads."""
+    """Save naive Bayes and one step of the elastic net, load both, and score the new leads."""
     rows = training_leads(spark, data_dir)
     store, [[fit]] = together(
         spark,

@@ -1,7 +1,15 @@
 """The naive Bayes queries in plain DuckDB SQL, with no thought for scale, for the tests."""
 
-from leadlight.queries.crm_sql import COHORT_OUTCOMES, LEAD_FEATURE_TABLE
-from leadlight.queries.preparation_sql import SPLIT_LEADS, TEXT_PREDICTORS, cells_of, sql_type
+from leadlight.operators.companies import COMPANY_ATTRIBUTES
+from leadlight.operators.touches import TOUCH_FEATURES
+from leadlight.queries.crm_sql import COHORT_OUTCOMES, LEAD_FEATURE_TABLE, POINT_IN_TIME_FEATURES
+from leadlight.queries.preparation_sql import (
+    SPLIT_LEADS,
+    TEXT_PREDICTORS,
+    cells_of,
+    split_of,
+    sql_type,
+)
 from leadlight.schema import DEPLOYED_PREDICTORS, PREDICTORS
 
 TRAIN_LEADS = f"FROM ({SPLIT_LEADS}) WHERE split_name = 'train'"
@@ -103,36 +111,59 @@ effects AS (
     SELECT lead_id, predictor, shown_value, sum(if(label = 1, log_factor, -log_factor)) AS effect
     FROM factors GROUP BY ALL HAVING count(*) = 2)
 SELECT lead_id,
-       (row_number() OVER (PARTITION BY lead_id ORDER BY round(abs(effect), 9) DESC, predictor))::INT
-           AS place,
+       (row_number() OVER (
+           PARTITION BY lead_id ORDER BY round(abs(effect), 9) DESC, predictor))::INT AS place,
        predictor, shown_value, effect
 FROM effects QUALIFY place <= 3
 """
 
 _FOLDED = """
-SELECT *, (('0x' || right(md5('111:' || lead_id), 8))::BIGINT % 5)::INT AS judged FROM training_leads
+SELECT *, (('0x' || right(md5('111:' || lead_id), 8))::BIGINT % 5)::INT AS assessed
+FROM training_leads
 """
 _OTHER_FOLDS = f"""
-SELECT * REPLACE (unnest([f FOR f IN range(5) IF f != judged]) AS judged) FROM ({_FOLDED})
+SELECT * REPLACE (unnest([f FOR f IN range(5) IF f != assessed]) AS assessed) FROM ({_FOLDED})
 """
 BAYES_CROSS_VALIDATION = f"""
-{bayes_of(_OTHER_FOLDS, _FOLDED, model="judged")}
-SELECT judged AS fold, train_rows, count(*) AS test_rows, sum(meeting)::BIGINT AS meetings,
+{bayes_of(_OTHER_FOLDS, _FOLDED, model="assessed")}
+SELECT assessed AS fold, train_rows, count(*) AS test_rows, sum(meeting)::BIGINT AS meetings,
        avg((predicted = meeting)::INT) AS accuracy, {RANK_SUM_AUC} AS auc
-FROM (SELECT *, {ranked_by("round(score, 9)", "judged")} FROM scores) GROUP BY ALL
+FROM (SELECT *, {ranked_by("round(score, 9)", "assessed")} FROM scores) GROUP BY ALL
 """
 
 _MONTHLY = f"""
-SELECT f.*, local_month AS judged
+SELECT f.*, local_month AS assessed
 FROM ({LEAD_FEATURE_TABLE}) f JOIN ({COHORT_OUTCOMES}) USING (lead_id)
 """
 _EARLIER_MONTHS = f"""
-SELECT leads.* REPLACE (local_month AS judged) FROM ({_MONTHLY}) leads
-JOIN (SELECT DISTINCT local_month FROM ({COHORT_OUTCOMES})) ON leads.judged < local_month
+SELECT leads.* REPLACE (local_month AS assessed) FROM ({_MONTHLY}) leads
+JOIN (SELECT DISTINCT local_month FROM ({COHORT_OUTCOMES})) ON leads.assessed < local_month
 """
 BAYES_TIME_BACKTEST = f"""
-{bayes_of(_EARLIER_MONTHS, _MONTHLY, model="judged")}
-SELECT judged AS local_month, train_rows, count(*) AS test_rows, sum(meeting)::BIGINT AS meetings,
+{bayes_of(_EARLIER_MONTHS, _MONTHLY, model="assessed")}
+SELECT assessed AS local_month, train_rows, count(*) AS test_rows, sum(meeting)::BIGINT AS meetings,
        avg(score) AS mean_score, {RANK_SUM_AUC} AS auc
-FROM (SELECT *, {ranked_by("round(score, 9)", "judged")} FROM scores) GROUP BY ALL
+FROM (SELECT *, {ranked_by("round(score, 9)", "assessed")} FROM scores) GROUP BY ALL
+"""
+
+
+def _holdout_quality(name: str, features: str) -> str:
+    split = f"FROM ({split_of(features)}) WHERE split_name ="
+    return f"""
+    {bayes_of(f"{split} 'train'", f"{split} 'test'")}
+    SELECT '{name}' AS feature_set, train_rows, count(*) AS test_rows,
+           sum(meeting)::BIGINT AS meetings, avg((predicted = meeting)::INT) AS accuracy,
+           avg(score) AS mean_score, {RANK_SUM_AUC} AS auc
+    FROM (SELECT *, {ranked_by("round(score, 9)", "train_rows")} FROM scores) GROUP BY train_rows
+    """
+
+
+_FIRST_SCORED_FEATURES = f"""
+FROM (SELECT * EXCLUDE (meeting, nth_contact, {", ".join(TOUCH_FEATURES + COMPANY_ATTRIBUTES)})
+      FROM ({LEAD_FEATURE_TABLE}))
+JOIN ({POINT_IN_TIME_FEATURES}) USING (lead_id)
+"""
+QUALITY_WITH_AND_WITHOUT_HINDSIGHT = f"""
+({_holdout_quality("hindsight", LEAD_FEATURE_TABLE)})
+UNION ALL ({_holdout_quality("first_scored", _FIRST_SCORED_FEATURES)})
 """

@@ -24,7 +24,7 @@ def stream_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         model_name=DEPLOYED_MODEL,
         quarantine=f"{folder}/quarantine",
     )
-    replay(spark, data_dir, "scoring_feed", job)
+    replay(spark, data_dir, "scoring_feed", job, deliveries_per_run=(2, 1, 0))
     return StoredTable(spark, f"{folder}/scores").read()
 
 

@@ -145,11 +145,13 @@ def require_schema(found: T.StructType, declared: T.StructType, table: str) -> N
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = []
     for field in declared:
-        wanted = field.dataType.simpleString()
-        if field.name not in types:
+        kind, wanted = types.get(field.name), field.dataType.simpleString()
+        # A timestamp with a zone reads as its UTC time, which is what the declared one holds.
+        fits = kind == wanted or (kind, wanted) == ("timestamp", "timestamp_ntz")
+        if kind is None:
             problems.append(f"column {field.name} is missing")
-        elif types[field.name] != wanted:
-            problems.append(f"column {field.name} is {types[field.name]}, not {wanted}")
+        elif not fits:
+            problems.append(f"column {field.name} is {kind}, not {wanted}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
 

@@ -1,15 +1,35 @@
 """The feed of leads to score: one JSON object per record, as the reporting tool delivers it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlight.functions.expressions import compiled_apart
 from leadlight.functions.parsing import KEY_PREFIX, integer_sql, json_object
-from leadlight.operators.skew import last_per_key
+from leadlight.operators.skew import last_per_key, over_groups, position
+from leadlight.runtime import materialize
 from leadlight.schema import FEATURE_TABLE, PREDICTORS, TEXT, struct
+from leadlight.sources.lines import read_numbered_lines
+from leadlight.sources.tables import is_parquet, read_path
 
 RECORD_FIELDS = ("lead_id", *PREDICTORS)
 
 
+def read_feed(spark: SparkSession, location: str) -> DataFrame:
+    """The feed from a .parquet table, or from a folder of the reporting tool's JSON files.
+
+    A line of such a file holds one record or a list of them. Records count as fetched when their
+    file was written, and are numbered in that order, so new files don't renumber old ones.
+    """
+    if is_parquet(location):
+        return read_path(spark, location, "scoring_feed", spread=True)
+    payloads = F.coalesce(F.from_json("line", "array<string>"), F.array("line"))
+    lines = read_numbered_lines(spark, location).where("trim(line) != ''")
+    records = lines.select("*", F.posexplode(payloads).alias("item", "payload")).drop("line")
+    order = ["written_at", "file_name", "line_no", "item"]
+    numbered = over_groups(materialize(records), [], order, feed_id=position())
+    return numbered.selectExpr("feed_id", "written_at AS fetched_at", "payload")
+
+
 def parse_feed(feed: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
     """Type every record as a lead with 35 predictors, with a `reason` if it must be rejected.
 
@@ -24,9 +44,10 @@ def parse_feed(feed: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
     def typed(name: str) -> str:
         text = f"coalesce(record.`{prefix}{name}`, record.{name})"
         kind = FEATURE_TABLE[name].dataType
-        return f"{text if kind == TEXT else integer_sql(text, kind)} AS {name}"
+        return text if kind == TEXT else integer_sql(text, kind)
 
-    leads = parsed.selectExpr("*", *map(typed, RECORD_FIELDS))
+    lead_id = compiled_apart(F.expr(typed("lead_id"))).alias("lead_id")
+    leads = parsed.select("*", lead_id, *(F.expr(f"{typed(p)} AS {p}") for p in PREDICTORS))
     reason = (
         F.when(F.isnull("payload"), "no payload")
         .when(F.isnull("record"), "not a complete JSON object")

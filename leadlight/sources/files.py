@@ -24,6 +24,12 @@ def size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    filesystem, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file, never over an existing one."""
     filesystem, destination = locate(spark, target)

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from leadlight.sources import files
 
+# A table that only gathers unseen rows is rewritten as one part once it has this many.
+MAX_GATHERED_PARTS = 64
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it."""
@@ -116,6 +119,14 @@ class StoredTable:
         part = self.stage(rows)
         if not (part.is_empty and self.exists):
             self.commit(part)
+        if len(self.parts) >= MAX_GATHERED_PARTS:
+            self.replace(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """Folders of old versions and of stopped jobs; they may go while no job uses the table."""
+        written = {f"data/{name}" for name in files.names_in(self.spark, f"{self.path}/data")}
+        unused = written - set(self._manifest["parts"].values())
+        return [f"{self.path}/{folder}" for folder in sorted(unused)] if self.exists else []
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"

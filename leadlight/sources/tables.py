@@ -1,9 +1,11 @@
 """Parquet input tables read under their declared schemas, and plain Parquet output."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from leadlight.runtime import together
 from leadlight.schema import TABLES, require_schema
 from leadlight.sources import files
 
@@ -11,6 +13,10 @@ CRM_TABLES = ("crm_leads", "campaign_members", "campaigns")
 
 # Below this many bytes per core, a table has too few row groups to keep every core busy.
 SPREAD_BYTES_PER_CORE = 8 << 20
+# Fewer bytes than this are not worth a task.
+SPREAD_BYTES_PER_TASK = 64 << 10
+# Spark leaves one of these in a folder that it finished, or was stopped while writing.
+OUTPUT_MARKS = ("_SUCCESS", "_temporary")
 
 
 class Crm(NamedTuple):
@@ -26,6 +32,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a location that may hold text files names a Parquet table instead."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read Parquet at `path` under the declared schema of the table `name`.
 
@@ -34,9 +45,10 @@ def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False
     """
     rows = spark.read.schema(TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    few_files = spread and len(rows.inputFiles()) < cores
-    if few_files and files.size(spark, path) < cores * SPREAD_BYTES_PER_CORE:
-        return rows.repartition(cores)
+    if spread and len(rows.inputFiles()) < cores:
+        size = files.size(spark, path)
+        if SPREAD_BYTES_PER_TASK < size < cores * SPREAD_BYTES_PER_CORE:
+            return rows.repartition(min(cores, size // SPREAD_BYTES_PER_TASK + 1))
     return rows
 
 
@@ -52,8 +64,11 @@ def read_crm(spark: SparkSession, folder: str) -> Crm:
 
 def read_checked_crm(spark: SparkSession, folder: str) -> Crm:
     """Like `read_crm`, but stop on a missing or mistyped column, which would read as null."""
-    for name in CRM_TABLES:
+
+    def check(name: str) -> None:
         require_schema(spark.read.parquet(table_path(folder, name)).schema, TABLES[name], name)
+
+    together(spark, *(partial(check, name) for name in CRM_TABLES))
     return read_crm(spark, folder)
 
 
@@ -61,7 +76,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier run's output at `path`, and refuses anything else."""
     spark = rows.sparkSession
     if files.exists(spark, path):
-        is_output = any(files.exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_temporary"))
+        is_output = any(files.exists(spark, f"{path}/{mark}") for mark in OUTPUT_MARKS)
         if not is_output and files.size(spark, path):
             raise FileExistsError(f"{path} holds files that no Spark job wrote")
     return rows.write.mode("overwrite")

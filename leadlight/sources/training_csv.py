@@ -2,14 +2,15 @@
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.functions.parsing import DECIMAL, INTEGER, column_name, header_name
-from leadlight.runtime import materialize, small_table
+from leadlight.runtime import small_table
 from leadlight.schema import FEATURE_TABLE, INT, LABELS, TEXT, SchemaError, struct
-from leadlight.sources.tables import read_path, replacing
+from leadlight.sources.lines import read_numbered_lines
+from leadlight.sources.tables import is_parquet, read_path, replacing
 
 MISSING = "NA"
 ROWS_PER_FILE = 1_000_000
@@ -60,28 +61,10 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, export: str) -> DataFrame:
-    """The `file_name`, `line_no` and `line` of a CSV folder, or of a .parquet archive of one.
-
-    Large files are read in blocks by many tasks; a line's number is its place in its block plus
-    the sizes of the blocks before.
-    """
-    if export.endswith(".parquet"):
+    """The `file_name`, `line_no` and `line` of a CSV folder, or of a .parquet archive of one."""
+    if is_parquet(export):
         return read_path(spark, export, "training_csv", spread=True)
-    lines = materialize(
-        spark.read.text(export, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.withColumn("shift", last_line_no - F.col("last_serial"))
-    numbered = lines.join(shifts, ["file_name", "block"])
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")
+    return read_numbered_lines(spark, export).drop("written_at")
 
 
 def header_columns(lines: DataFrame) -> list[str] | None:
@@ -119,10 +102,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~labelled, "a label is not 0 or 1")
         .otherwise("junk in a numeric cell")
     )
-    judged = _with_cells(lines, FEATURE_TABLE).select(
+    assessed = _with_cells(lines, FEATURE_TABLE).select(
         "file_name", "line_no", *names, "line", reason.alias("reason")
     )
-    return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    return assessed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from leadlight.sources.replies import ENTRY_ORDER, accepted_entries, parse_repli
 from leadlight.sources.stored import StoredTable
 from leadlight.streaming.sinks import RunningSummary, follow
 
+DAILY_STATE_PARTITIONS = 4
+
 
 def _merge_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("lead_id").agg(
@@ -31,6 +33,7 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+FEED_SCORES = RunningSummary(lambda scores: scores)
 LATEST_SCORES = RunningSummary(_merge_entries)
 TOUCH_SUMMARY = RunningSummary(touches.merge_touch_totals)
 COMPANY_PROFILES = RunningSummary(companies.merge_company_totals)
@@ -45,22 +48,22 @@ def score_arriving_leads(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append one score per usable feed record, even if the record is delivered again later."""
-    model = store.load(model_name)
+    scored = store.load(model_name).score(parse_feed(feed))
+    records = scored.select("feed_id", "lead_id", "fetched_at", "score", "reason", "payload")
 
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
-        with cached(parse_feed(rows)) as parsed:
-            rejected = rejected_records(parsed)
+        with cached(rows):
+            rejected = rejected_records(rows)
             StoredTable(rows.sparkSession, quarantine).append_unseen(rejected, "feed_id")
-            scored = model.score(accepted_records(parsed))
-            scores = scored.select("feed_id", "lead_id", "fetched_at", "score").distinct()
+            scores = accepted_records(rows).distinct()
             if table.exists:
-                # Ids rise with time, so Parquet's statistics skip nearly all earlier scores.
-                lowest = parsed.agg(F.min("feed_id")).first()[0]
+                # Ids rise with time, so Parquet's statistics skip most earlier scores.
+                lowest = rows.agg(F.min("feed_id")).first()[0]
                 known = table.read().where(F.col("feed_id") >= lowest)
                 scores = scores.join(known, "feed_id", "left_anti")
-            table.append(scores, delivery=delivery)
+            FEED_SCORES.upsert(scores, table, delivery)
 
-    return follow(feed, output, take, interval)
+    return follow(records, output, take, interval)
 
 
 def keep_latest_scores(
@@ -69,16 +72,16 @@ def keep_latest_scores(
     """Keep each lead's newest replied score; an older reply that comes late never wins."""
 
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
-        with cached(parse_replies(rows)) as parsed:
-            quarantine_entries(parsed, quarantine)
-            entries = accepted_entries(parsed).select(
+        with cached(rows):
+            quarantine_entries(rows, quarantine)
+            entries = accepted_entries(rows).select(
                 "lead_id",
                 F.struct(*ENTRY_ORDER, "score").alias("newest"),
                 F.lit(1).alias("times_scored"),
             )
             LATEST_SCORES.upsert(_merge_entries(entries), table, delivery)
 
-    return follow(replies, output, take, interval)
+    return follow(parse_replies(replies), output, take, interval)
 
 
 def read_latest_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,4 +150,11 @@ def monitor_score_log(log: DataFrame, output: str, interval: str | None = None)
     def take(days: DataFrame, table: StoredTable, delivery: int) -> None:
         table.replace(days, delivery=delivery)
 
-    return follow(daily_volumes(log), output, take, interval, output_mode="complete")
+    # A stream copies the session's settings as it starts, and keeps a state file per partition.
+    settings, partitions = log.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(partitions)
+    settings.set(partitions, DAILY_STATE_PARTITIONS)
+    try:
+        return follow(daily_volumes(log), output, take, interval, output_mode="complete")
+    finally:
+        settings.set(partitions, usual)

@@ -1,7 +1,6 @@
 """Running a stored table through a streaming job, to backfill the job's output."""
 
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +30,12 @@ def replay(
     size = files.size(spark, table_path(data_dir, name))
     per_delivery = max(MIN_FILES_PER_DELIVERY, size // deliveries // BYTES_PER_FILE)
     folder = scratch_folder(spark, "replay")
-    rows = read_table(spark, data_dir, name)
-    rows.repartition(deliveries * per_delivery).write.parquet(f"{folder}/waiting")
-    waiting = sorted(spark.read.schema(rows.schema).parquet(f"{folder}/waiting").inputFiles())
+    rows = read_table(spark, data_dir, name).repartition(deliveries * per_delivery)
+    rows.write.parquet(f"{folder}/waiting")
+    waiting = [f for f in files.names_in(spark, f"{folder}/waiting") if f.endswith(".parquet")]
 
     for count in deliveries_per_run:
         arriving, waiting = waiting[: count * per_delivery], waiting[count * per_delivery :]
-        for path in map(unquote, arriving):
-            files.move(spark, path, f"{folder}/inbox/{path.rpartition('/')[2]}")
+        for file in arriving:
+            files.move(spark, f"{folder}/waiting/{file}", f"{folder}/inbox/{file}")
         start(read_stream(spark, f"{folder}/inbox", name, per_delivery)).awaitTermination()

@@ -32,8 +32,9 @@ LEAD_CHOICES = {
     "company_type": [None, None, None, "", "Private"],
     "number_of_employees": [None] * 12 + ["1-10", "11-50"],
     "title": [
-        *(None, "", "Co-Founder & CEO", "CEO & President", "Founder & President", "Ceo", "A|President"),
-        *("\npresident", "Vice president", "DIRECTOR", "Director", "Chief technical Officer", "svp"),
+        *(None, "", "Co-Founder & CEO", "CEO & President", "Founder & President", "Ceo"),
+        *("A|President", "\npresident", "Vice president", "DIRECTOR", "Director", "svp"),
+        "Chief technical Officer",
     ],
     "department": [None, "", "SALES", "Sales ", "ÉTUDES"],
     "country": [None, None, "", "US", "Jerusalem", "Vatican", "can\n", "Indiana", "ÖSTERREICH"],
@@ -42,7 +43,10 @@ LEAD_CHOICES = {
     "state": [None, None, "", "CA", "ny\n", "é1", "California"],
     "inferred_state": [None, None, None, "Tx", "tx "],
     "tracked_state": [None, None, None, "wa", "07"],
-    "postal_code": [None, "", "95060\n", "2134", "📊 95060-123", "sw1a\t1aa", "１２３４５", "10001-1234"],
+    "postal_code": [
+        *(None, "", "95060\n", "2134", "10001-1234"),
+        *("📊 95060-123", "sw1a\t1aa", "１２３４５"),
+    ],
     "inferred_postal_code": [None, None, None, "94107", "k1a 0b1", "7030"],
     "lead_group": [None, "Inbound", "inbound", "Inbound "],
     "form_fillout": TRUTHS,

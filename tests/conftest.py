@@ -34,7 +34,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """Input tables with enough rows to judge models and sketches by."""
+    """Input tables with enough rows to assess models and sketches by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -79,9 +79,9 @@ def alike(found: object, wanted: object) -> bool:
     return found == wanted
 
 
-def assert_same_rows(found: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same_rows(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Assert equal columns and rows, in any row order."""
-    assert found.columns == wanted.schema.names
+    assert found.schema.names == wanted.schema.names
     found_rows, wanted_rows = tuples(found), tuples(wanted)
     for found_row, wanted_row in zip(found_rows, wanted_rows):
         assert alike(found_row, wanted_row), f"{found_row} != {wanted_row}"
@@ -94,11 +94,16 @@ def pairwise_auc(scores: pd.Series, labels: pd.Series) -> float:
     return float((np.sign(ones[:, None] - zeros) + 1).mean() / 2)
 
 
+def seeded_hash(lead_id: str) -> str:
+    """The hash that decides a lead's split and fold."""
+    return hashlib.md5(f"111:{lead_id}".encode()).hexdigest()
+
+
 def training_frame(data_dir: str) -> pd.DataFrame:
     """The training leads by id, with blank text for null and the marks `train` and `complete`."""
     leads = pd.read_parquet(f"{data_dir}/training_leads.parquet").set_index("lead_id")
     leads[TEXT_COLUMNS] = leads[TEXT_COLUMNS].fillna("")
-    hashes = leads.index.to_series().map(lambda i: hashlib.md5(f"111:{i}".encode()).hexdigest())
+    hashes = leads.index.to_series().map(seeded_hash)
     return leads.assign(
         train=hashes.rank() <= len(leads) * 4 // 5,
         complete=leads[NUMERIC_COLUMNS].notna().all(axis=1),

@@ -1,7 +1,5 @@
 """The elastic net against a dense local solver and against MLlib."""
 
-import hashlib
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,7 +12,7 @@ from leadlight.models.tuning import coefficient_table
 from leadlight.operators import blocks
 from leadlight.operators.encoding import Vocabulary
 from leadlight.queries import models, models_sql
-from tests.support import NUMERIC_COLUMNS, TEXT_COLUMNS, run_sql, training_frame
+from tests.support import NUMERIC_COLUMNS, TEXT_COLUMNS, run_sql, seeded_hash, training_frame
 
 
 def encode(leads, fitted):
@@ -59,7 +57,7 @@ def minimisers(x, y, mixing, penalty):
 
 
 def fold_deviances(x, y, mixing, penalty):
-    fold = np.array([int(hashlib.md5(f"111:{i}".encode()).hexdigest()[-8:], 16) % 5 for i in x.index])
+    fold = np.array([int(seeded_hash(lead_id)[-8:], 16) % 5 for lead_id in x.index])
     deviances = []
     for held in (fold == number for number in range(5)):
         weights = minimisers(x[~held], y[~held], mixing, penalty)
@@ -111,8 +109,9 @@ def test_mixing_search_reports_each_chosen_step(spark, awkward_data):
         path = penalties(x, y, mixing)
         chosen = path[[row.chosen_step]]
         assert row.top_penalty == pytest.approx(path[0])
-        assert row.mean_deviance == pytest.approx(fold_deviances(x, y, mixing, chosen).mean(), 0.005)
-        assert abs(row.nonzero_features - np.count_nonzero(minimisers(x, y, mixing, chosen)[1:])) <= 1
+        deviances, weights = fold_deviances(x, y, mixing, chosen), minimisers(x, y, mixing, chosen)
+        assert row.mean_deviance == pytest.approx(deviances.mean(), rel=0.005)
+        assert abs(row.nonzero_features - np.count_nonzero(weights[1:])) <= 1
 
 
 def test_saved_models_score_new_leads(spark, awkward_data):

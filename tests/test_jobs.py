@@ -16,7 +16,7 @@ from leadlight.schema import SchemaError
 from leadlight.sources.model_server import ModelServer
 from leadlight.sources.score_log import ScoreLog
 from leadlight.sources.stored import StoredTable
-from leadlight.sources.tables import read_table
+from leadlight.sources.tables import read_checked_crm, read_table
 from tests.support import (
     assert_same_rows,
     pairwise_auc,
@@ -38,7 +38,7 @@ def store(spark, awkward_data, tmp_path_factory):
 def feed_of(spark, *records):
     """A feed with a record per (lead id, day and hour in January)."""
     rows = [
-        {"feed_id": n, "fetched_at": datetime(2025, 1, *at), "payload": json.dumps({"lead_id": lead})}
+        {"feed_id": n, "fetched_at": datetime(2025, 1, *at), "payload": f'{{"lead_id": "{lead}"}}'}
         for n, (lead, *at) in enumerate(records)
     ]
     return table(spark, "scoring_feed", rows)
@@ -52,6 +52,14 @@ def test_a_missing_or_mistyped_crm_column_stops_the_snapshot(spark, tmp_path):
     assert not (tmp_path / "snapshot").exists()
 
 
+def test_crm_times_with_a_zone_are_read_as_utc(spark, tmp_path):
+    folder = write_tables(tmp_path, crm_leads=[{"id": "a", "created_date": AS_OF}])
+    leads = pq.read_table(f"{folder}/crm_leads.parquet")
+    zoned = leads["created_date"].cast(pa.timestamp("us", "UTC"))
+    pq.write_table(leads.set_column(1, "created_date", zoned), f"{folder}/crm_leads.parquet")
+    assert read_checked_crm(spark, folder).leads.first().created_date == AS_OF
+
+
 def test_the_monthly_merge_is_all_or_nothing_and_repeatable(spark, awkward_data, tmp_path):
     folder = str(tmp_path)
     old = features.build_feature_table(spark, awkward_data, folder, COHORT.earlier(1))
@@ -91,8 +99,8 @@ def test_the_training_job_stores_its_reports_and_models(spark, small_data, tmp_p
     firsts = f"""FROM ({preparation_sql.ACCEPTED_CSV_LINES})
                  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY file_name, line_no) = 1"""
     split = f"FROM ({preparation_sql.split_of(firsts)}) WHERE split_name ="
-    train, judged = f"{split} 'train'", f"{split} 'test' AND {preparation_sql.IS_COMPLETE}"
-    bayes = run_sql(f"{models_sql.bayes_of(train, judged)} FROM scores", small_data).to_pandas()
+    train, assessed = f"{split} 'train'", f"{split} 'test' AND {preparation_sql.IS_COMPLETE}"
+    bayes = run_sql(f"{models_sql.bayes_of(train, assessed)} FROM scores", small_data).to_pandas()
     sizes = (run_sql(train, small_data).num_rows, len(bayes), bayes["meeting"].sum())
     assert [row.model_name for row in compared] == ["bayes", "enet", "svm", "tree"]
     for row in compared:
@@ -148,7 +156,8 @@ def test_a_restarted_crm_run_reuses_its_stages_and_logs_once(spark, awkward_data
     wanted = run_sql(scoring_sql.NEWER_LEAD_SCORES, awkward_data)
     for _ in range(2):
         assert_same_rows(run(str(tmp_path / "never-read")), wanted)
-    assert ScoreLog(spark, str(tmp_path / "log")).read().count() == history.count() + wanted.num_rows
+    logged = ScoreLog(spark, str(tmp_path / "log")).read()
+    assert logged.count() == history.count() + wanted.num_rows
 
 
 def test_remote_scoring_logs_answers_and_keeps_failures(spark, tmp_path):
@@ -186,7 +195,8 @@ def test_overlapping_reply_loads_add_each_reply_once(spark, awkward_data, tmp_pa
 
 
 def test_writing_back_the_same_replies_changes_no_score(spark, awkward_data, tmp_path):
-    inputs = [read_table(spark, awkward_data, n) for n in ("scoring_replies", "crm_leads", "score_log")]
+    names = ("scoring_replies", "crm_leads", "score_log")
+    inputs = [read_table(spark, awkward_data, name) for name in names]
     first, second = (
         replies.write_back_scores(*inputs, StoredTable(spark, str(tmp_path))) for _ in range(2)
     )

@@ -28,7 +28,9 @@ def test_the_cohort_filter_and_column_choice_reach_the_scan(session, small_data)
 
 def test_the_feature_table_shuffles_leads_by_company_once(session, small_data):
     plan = physical_plan(lead_features(read_crm(session, small_data), crm.COHORT))
-    assert len(re.findall(r"hashpartitioning\(company_key#\d+, _slice", plan)) == 1
+    shuffled = re.findall(r"hashpartitioning\(company_key#\d+, _slice.*\n(.*)", plan)
+    summaries = [source for source in shuffled if "partial_min_by" in source]
+    assert (len(shuffled) - len(summaries), len(summaries)) == (1, 1)
     assert not re.search(r"hashpartitioning\(company_key#\d+, \d", plan)
     assert "partial_min" in plan
 
@@ -57,3 +59,20 @@ def test_the_feed_is_parsed_once_per_record(session, small_data):
 def test_no_step_runs_in_one_task_or_over_all_pairs(session, small_data, query):
     plan = physical_plan(query(session, small_data))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda spark, folder: lead_features(read_crm(spark, folder), crm.COHORT),
+        models.bayes_holdout_scores,
+        models.bayes_score_reasons,
+        preparation.design_matrix,
+    ],
+)
+def test_wide_stages_stay_small_enough_for_the_jvm_to_compile(spark, small_data, query):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+    explained = query(plain, small_data)._jdf.queryExecution()
+    code = spark._jvm.PythonSQLUtils.explainString(explained, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000

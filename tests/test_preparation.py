@@ -26,7 +26,8 @@ def leads(spark, count):
 
 
 @pytest.mark.parametrize(
-    ("count", "share", "train"), [(0, 0.8, 0), (1, 0.8, 0), (11, 0.8, 8), (100, 0.29, 29), (5, 1, 5)]
+    ("count", "share", "train"),
+    [(0, 0.8, 0), (1, 0.8, 0), (11, 0.8, 8), (100, 0.29, 29), (5, 1, 5)],
 )
 def test_the_split_has_exactly_its_share(spark, count, share, train):
     assert sampling.train_rows(sampling.with_split(leads(spark, count), share)).count() == train

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with that SQL on ordinary and awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leadlight.queries import (
@@ -58,6 +60,7 @@ STATED_IN_SQL = {
     models.bayes_opportunity_scores: models_sql.BAYES_OPPORTUNITY_SCORES,
     models.bayes_cross_validation: models_sql.BAYES_CROSS_VALIDATION,
     models.bayes_time_backtest: models_sql.BAYES_TIME_BACKTEST,
+    models.bayes_leakage_check: models_sql.QUALITY_WITH_AND_WITHOUT_HINDSIGHT,
     models.bayes_score_reasons: models_sql.BAYES_SCORE_REASONS,
     evaluation.classify_predictions: evaluation_sql.CLASSIFIED_PREDICTIONS,
     evaluation.confusion_statistics: evaluation_sql.CONFUSION_STATISTICS,
@@ -89,10 +92,27 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results. They run side by side, as small queries mostly wait on plans."""
+
+    def run(query, data_dir):
+        return query(spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["data"]): pool.submit(
+            run, case["query"], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])
-def test_query_matches_its_sql(spark, request, data, query):
-    data_dir = request.getfixturevalue(data)
-    wanted = run_sql(STATED_IN_SQL[query], data_dir)
+def test_query_matches_its_sql(request, results, data, query):
+    wanted = run_sql(STATED_IN_SQL[query], request.getfixturevalue(data))
     assert wanted.num_rows > 0
-    assert_same_rows(query(spark, data_dir), wanted)
+    assert_same_rows(results[query, data].result(), wanted)

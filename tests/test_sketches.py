@@ -1,10 +1,14 @@
 """Estimates stay within their stated bounds of the exact values."""
 
+from itertools import product
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from leadlight.operators.sketches import TIER_PERCENTS
+from leadlight.operators.sketches import TIER_PERCENTS, heavy_companies
 from leadlight.queries import crm, crm_sql, evaluation, evaluation_sql, monitoring
+from leadlight.sources.tables import read_table
 from tests.support import run_sql, tuples
 
 
@@ -38,7 +42,7 @@ def test_monthly_quantiles(spark, data_dir):
                WHERE created_at IS NOT NULL AND score BETWEEN 0 AND 1 GROUP BY ALL"""
     months = {month: np.array(scores) for month, scores in tuples(run_sql(valid, data_dir))}
     found = monitoring.approx_score_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(m, p) for m in sorted(months) for p in TIER_PERCENTS]
+    assert sorted(row[:2] for row in found) == sorted(product(months, TIER_PERCENTS))
     for month, percent, count, score in found:
         scores = months[month]
         assert count == len(scores) and score in scores
@@ -46,7 +50,15 @@ def test_monthly_quantiles(spark, data_dir):
         assert (scores <= score).sum() >= (percent / 100 - 0.001) * count - 1
 
 
+def test_a_sample_misses_no_heavy_company(spark, large_data):
+    leads = read_table(spark, large_data, "crm_leads")
+    copies = leads.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    exact = tuples(run_sql(crm_sql.HEAVY_COMPANIES, large_data))
+    assert tuples(heavy_companies(copies)) == [(name, 10 * n, 10 * of) for name, n, of in exact]
+
+
 def test_campaign_reach(spark, data_dir):
     exact = tuples(run_sql(crm_sql.EXACT_CAMPAIGN_REACH, data_dir))
     wanted = {row[:3]: pytest.approx(row[3:], rel=0.03) for row in exact}
-    assert {row[:3]: row[3:] for row in tuples(crm.approx_campaign_reach(spark, data_dir))} == wanted
+    found = tuples(crm.approx_campaign_reach(spark, data_dir))
+    assert {row[:3]: row[3:] for row in found} == wanted

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import random
 import urllib.error
 import urllib.request
@@ -14,7 +15,7 @@ from leadlight.queries import models_sql, scoring
 from leadlight.schema import PREDICTORS, SchemaError
 from leadlight.sources import training_csv
 from leadlight.sources.database import ScoreTable, in_memory_table
-from leadlight.sources.feed import accepted_records, parse_feed, rejected_records
+from leadlight.sources.feed import accepted_records, parse_feed, read_feed, rejected_records
 from leadlight.sources.model_server import HttpTransport, ModelServer
 from leadlight.sources.replies import accepted_entries, parse_replies, rejected_entries
 from leadlight.sources.stored import StoredTable
@@ -105,6 +106,24 @@ def test_bad_feed_records_are_rejected_with_a_reason(spark):
     ]
 
 
+def test_json_files_become_a_feed_in_the_order_they_were_written(spark, tmp_path):
+    # A listed report, then records line by line with a made-up damaged one.
+    reports = {
+        "z.json": '[{"lead_report.lead_id": "a", "vp": 0}, {"lead_id": "b"}]',
+        "a.json": '{"lead_id": "a", "vp": 1}\n\n[{"lead_id": "c"\n',
+    }
+    for hour, (name, text) in enumerate(reports.items()):
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (0, 3600 * (hour + 1)))
+    parsed = parse_feed(read_feed(spark, str(tmp_path)))
+    assert tuples(parsed.selectExpr("feed_id", "hour(fetched_at)", "lead_id", "vp", "reason")) == [
+        (1, 1, "a", 0, None),
+        (2, 1, "b", None, None),
+        (3, 2, "a", 1, None),
+        (4, 2, None, None, "not a complete JSON object"),
+    ]
+
+
 def test_a_bad_entry_spares_its_neighbours(spark):
     # Damaged replies made up for the test.
     mixed = reply_body(("a", "0.5"), ("b", 1e-3)).replace("[", '[{"id": 1, "id": 2}, ', 1)

@@ -45,6 +45,9 @@ def test_a_stop_before_the_commit_leaves_the_old_table(spark, tmp_path):
     assert ids(reopened.read()) == [0, 1, 2]
     assert ids(reopened.replace(old.selectExpr("id + 10 AS id"))) == [10, 11, 12]
     assert ids(old) == [0, 1, 2]
+    unused = reopened.unused_folders()
+    assert len(unused) == 2
+    assert not any(folder in file for folder in unused for file in reopened.read().inputFiles())
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -61,6 +64,14 @@ def test_unseen_keys_are_appended_once(spark, tmp_path):
     assert (ids(stored.read()), stored.version) == ([0, 1, 2, 3], 2)
 
 
+def test_many_gathered_parts_become_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadlight.sources.stored.MAX_GATHERED_PARTS", 3)
+    stored = StoredTable(spark, str(tmp_path))
+    for size in range(1, 5):
+        stored.append_unseen(spark.range(size), "id")
+    assert (ids(stored.read()), len(stored.parts)) == ([0, 1, 2, 3], 2)
+
+
 def test_plain_output_replaces_only_earlier_output(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path / "report"))
     assert ids(write_table(spark.range(1), str(tmp_path / "report"))) == [0]

@@ -71,7 +71,8 @@ def test_a_record_delivered_again_is_scored_and_quarantined_once(spark, deliver,
 
     def run(*feed_ids):
         payloads = {1: json.dumps({"lead_id": "a"}), 2: None, 3: json.dumps({"lead_id": "a"})}
-        stream = deliver("scoring_feed", *({"feed_id": n, "payload": payloads[n]} for n in feed_ids))
+        records = [{"feed_id": n, "payload": payloads[n]} for n in feed_ids]
+        stream = deliver("scoring_feed", *records)
         jobs.score_arriving_leads(stream, output, store, "m", quarantine).awaitTermination()
 
     run(3, 3, 2)
@@ -85,7 +86,8 @@ def test_a_record_delivered_again_is_scored_and_quarantined_once(spark, deliver,
 def test_the_model_is_usable_after_every_delivery(spark, deliver, output):
     store = ModelStore(spark, output)
     new_lead = table(spark, "training_leads", [{"lead_id": "new", "state": "tx"}])
-    for lead, wanted in [({"meeting": 1, "state": "ca"}, 1), ({"meeting": 0, "state": "tx"}, 1 / 1001)]:
+    for meeting, state, wanted in [(1, "ca", 1), (0, "tx", 1 / 1001)]:
+        lead = {"meeting": meeting, "state": state}
         jobs.keep_bayes_model(deliver("training_leads", lead), store, "m").awaitTermination()
         assert store.load("m").score(new_lead).first().score == pytest.approx(wanted)
 

@@ -90,7 +90,8 @@ def test_the_described_rules_give_the_counts_and_the_holdout_scores(spark, awkwa
     assert pruning[1].leaves == (len(nodes) + 1) // 2 and pruning[-1].leaves == 1
     assert pruning[1][4:] == (len(scored), sum(row.predicted != row.meeting for row in scored))
     for own in pruning:
-        costs = [1000 * r.train_errors + own.cp_per_mille * r.root_errors * r.leaves for r in pruning]
+        leaf_cost = own.cp_per_mille * own.root_errors
+        costs = [1000 * row.train_errors + leaf_cost * row.leaves for row in pruning]
         assert costs[pruning.index(own)] == min(costs)
 
 
