@@ -22,8 +22,8 @@ from leadlight.sources.database import ScoreTable
 from leadlight.sources.feed import read_feed
 from leadlight.sources.model_server import HttpTransport, ModelServer
 from leadlight.sources.score_log import ScoreLog
-from leadlight.sources.stored import StoredTable
-from leadlight.sources.tables import read_path, read_table, write_table
+from leadlight.sources.stored import StoredTable, write_table
+from leadlight.sources.tables import read_path, read_table
 from leadlight.sources.training_csv import write_export
 from leadlight.streaming import jobs as streams
 from leadlight.streaming.sinks import read_stream
@@ -57,6 +57,7 @@ OPTIONS = {
     "replies": {"help": "Parquet table of model server replies"},
     "runs": {"help": "number of monthly runs (default: 6)", "type": int, "default": 6},
     "table": {"help": "folder of the stored table"},
+    "unused": {"help": "list those of old versions", "action": "store_true", "default": False},
     "url": {"help": "address of the model server or the database"},
     "user": {"help": f"database user; set the password in {PASSWORD_VARIABLE}", "default": None},
 }
@@ -214,7 +215,7 @@ def stream_monitor(spark, inbox, table, interval):
 
 @command
 def report(spark, query, data, output, as_of):
-    """Run a ready-made query and store its result as Parquet."""
+    """Run a ready-made query and store its result."""
     module, _, name = query.partition(".")
     run = getattr(importlib.import_module(f"leadlight.queries.{module}"), name)
     times = {"cohort": Cohort(as_of), "run_time": as_of}
@@ -223,9 +224,10 @@ def report(spark, query, data, output, as_of):
 
 
 @command
-def list_unused(spark, table):
-    """List a stored table's folders that only old versions or stopped jobs used."""
-    for folder in StoredTable(spark, table).unused_folders():
+def list_folders(spark, table, unused):
+    """List the folders that hold a stored table's current files, for other tools to read."""
+    stored = StoredTable(spark, table)
+    for folder in stored.unused_folders() if unused else stored.folders():
         print(folder)
 
 

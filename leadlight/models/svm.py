@@ -100,7 +100,7 @@ def _solve(blocks: Blocks, landmarks: np.ndarray, cost: float) -> np.ndarray:
         point = trials[:, 0]
         gradient = ridge * point + cost * basis.T @ slope
         step = -np.linalg.solve(np.eye(len(point)) + cost * basis.T @ curvature @ basis, gradient)
-        if width == CORNER_WIDTHS[-1] and -gradient @ step <= TOLERANCE * objectives[0]:
+        if width == CORNER_WIDTHS[-1] and -gradient @ step <= TOLERANCE * (1 + objectives[0]):
             return basis @ point
     raise RuntimeError(f"the support-vector machine did not converge in {MAX_NEWTON_STEPS} steps")
 

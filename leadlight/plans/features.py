@@ -15,8 +15,8 @@ from leadlight.operators.quality import crm_quality
 from leadlight.operators.touches import attach_touches, name_touches
 from leadlight.runtime import materialize, together
 from leadlight.schema import FEATURE_TABLE
-from leadlight.sources.stored import StoredTable
-from leadlight.sources.tables import CRM_TABLES, Crm, read_checked_crm, table_path, write_table
+from leadlight.sources.stored import StoredTable, write_table
+from leadlight.sources.tables import CRM_TABLES, Crm, read_checked_crm, table_path
 
 
 def snapshot_crm(spark: SparkSession, crm_folder: str, output: str) -> DataFrame:
@@ -32,8 +32,7 @@ def build_feature_table(
     spark: SparkSession, crm_folder: str, output: str, cohort: Cohort
 ) -> DataFrame:
     """Store the cohort's feature table at `output`, in place of any earlier one."""
-    features = lead_features(read_checked_crm(spark, crm_folder), cohort)
-    return StoredTable(spark, output).replace(features)
+    return write_table(lead_features(read_checked_crm(spark, crm_folder), cohort), output)
 
 
 def advance_feature_table(

@@ -18,8 +18,7 @@ from leadlight.sources.feed import accepted_records, newest_records, parse_feed,
 from leadlight.sources.model_server import LEADS_PER_MESSAGE, ModelServer, pack_requests
 from leadlight.sources.replies import accepted_entries, parse_replies, rejected_entries
 from leadlight.sources.score_log import ScoreLog, batch_name
-from leadlight.sources.stored import StagedPart, StoredTable
-from leadlight.sources.tables import replacing
+from leadlight.sources.stored import StagedPart, StoredTable, write_table
 
 
 def load_feed(feed: DataFrame, quarantine: str) -> DataFrame:
@@ -143,7 +142,7 @@ def write_requests(
     leads = materialize(newest_records(load_feed(feed, quarantine)))
     # Bodies are too long for Parquet's reading batches, so they go to a row-wise checkpoint.
     messages = checkpoint(pack_requests(leads, batch_name(batch_no), size))
-    replacing(messages.select("body"), folder).text(folder)
+    write_table(messages.select("body"), folder, format="text")
     return messages
 
 
@@ -171,7 +170,7 @@ def score_remotely(
         "body",
     )
     parsed = materialize(parse_replies(replies))
-    StoredTable(feed.sparkSession, f"{folder}/rejected_replies").replace(rejected_entries(parsed))
+    write_table(rejected_entries(parsed), f"{folder}/rejected_replies")
     scores = accepted_entries(parsed).selectExpr(
         "lead_id", "score", "batch_no", "received_at AS created_at"
     )

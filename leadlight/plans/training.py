@@ -23,8 +23,15 @@ from leadlight.operators.selection import Feature, FeatureCorrelations, scale_re
 from leadlight.operators.skew import first_per_key
 from leadlight.runtime import materialize, small_table, together
 from leadlight.schema import TEXT, struct
-from leadlight.sources.tables import write_table
-from leadlight.sources.training_csv import accepted_lines, parse_lines, read_lines, rejected_lines
+from leadlight.sources.stored import StoredTable, write_table
+from leadlight.sources.tables import is_parquet
+from leadlight.sources.training_csv import (
+    accepted_lines,
+    parse_lines,
+    read_export,
+    read_lines,
+    rejected_lines,
+)
 
 DEPLOYED_MODEL = "bayes"
 
@@ -45,6 +52,17 @@ def load_training_export(spark: SparkSession, export: str, quarantine: str) -> D
     return accepted_lines(parsed)
 
 
+def exported_leads(spark: SparkSession, export: str, quarantine: str) -> DataFrame:
+    """One feature row per lead of a CSV export: its first by file name, then by line.
+
+    An export that this library wrote needs no vetting, and may have line breaks in its cells.
+    """
+    if not is_parquet(export) and StoredTable(spark, export).exists:
+        return read_export(spark, export)
+    rows = load_training_export(spark, export, quarantine)
+    return first_per_key(rows, ["lead_id"], ["file_name", "line_no"]).drop("file_name", "line_no")
+
+
 def selected_matrix(split: DataFrame, selected: Sequence[Feature]) -> DataFrame:
     """Each complete lead with its selected, standardised `features`."""
     features = standardized(selected).alias("features")
@@ -72,11 +90,9 @@ def train_and_compare(spark: SparkSession, export: str, output: str) -> DataFram
     quarantine, the feature and correlation reports, the two deployable models, and each model's
     confusion statistics and ROC points. Returns one row per model.
     """
-    rows = load_training_export(spark, export, f"{output}/quarantine")
-    leads = first_per_key(rows, ["lead_id"], ["file_name", "line_no"])
-    split = with_split(materialize(leads.drop("file_name", "line_no", "opportunity")))
+    leads = materialize(exported_leads(spark, export, f"{output}/quarantine").drop("opportunity"))
+    split, vocabulary = together(spark, partial(with_split, leads), partial(Vocabulary.fit, leads))
     train = train_rows(split)
-    vocabulary = Vocabulary.fit(split)
     store = ModelStore(spark, f"{output}/models")
 
     def bayes() -> Scorer:

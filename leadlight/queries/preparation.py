@@ -10,7 +10,8 @@ from leadlight.operators.selection import FeatureCorrelations, variance_report
 from leadlight.plans.training import load_training_export, write_selected_matrices
 from leadlight.runtime import scratch_folder
 from leadlight.schema import DEPLOYED_PREDICTORS
-from leadlight.sources.tables import read_table, table_path, write_table
+from leadlight.sources.stored import write_table
+from leadlight.sources.tables import read_table, table_path
 from leadlight.sources.training_csv import profile_columns, read_export, read_lines, write_export
 
 

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder lies at `path`."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     filesystem, location = locate(spark, path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlight.runtime import materialize
+from leadlight.sources.stored import current_folders
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +15,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     written_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
     lines = materialize(
-        spark.read.text(folder, lineSep="\n").select(
+        spark.read.text(current_folders(spark, folder), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             written_at.alias("written_at"),
             F.col("_metadata.file_block_start").alias("block"),

@@ -1,4 +1,4 @@
-"""Parquet tables whose changes appear all at once or not at all.
+"""Tables whose changes appear all at once or not at all.
 
 Spark writes each new part into a folder of its own. A numbered manifest then names the parts
 that make up the table, with the notes that a job needs to resume. A job that stops before its
@@ -38,11 +38,15 @@ class StagedPart:
 
 
 class StoredTable:
-    """The table at `path` as of its newest manifest. It is created by its first commit."""
+    """The table at `path` as of its newest manifest. It is created by its first commit.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Its files are Parquet, unless `options` for Spark's reader and writer name another `format`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **options: Any):
         self.spark = spark
         self.path = path
+        self._options = {"format": "parquet", **options}
         self._lock = threading.Lock()
         self.version = self._newest_version()
         self._manifest = {"parts": {}, "notes": {}}
@@ -64,14 +68,17 @@ class StoredTable:
         """What earlier commits noted; a note lasts until a commit sets it anew."""
         return self._manifest["notes"]
 
+    def folders(self, parts: Iterable[str] | None = None) -> list[str]:
+        """Where the files of the named parts, or of all, lie."""
+        names = self.parts if parts is None else parts
+        return [f"{self.path}/{self._manifest['parts'][name]}" for name in names]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts, or of all. Later commits don't affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         schema = StructType.fromJson(self._manifest["schema"])
-        names = self.parts if parts is None else parts
-        folders = [f"{self.path}/{self._manifest['parts'][name]}" for name in names]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.load(self.folders(parts), schema=schema, **self._options)
 
     def stage(self, rows: DataFrame, **aggregates: Column) -> StagedPart:
         """Write `rows` where readers don't see them yet, taking `aggregates` in the same pass."""
@@ -79,7 +86,7 @@ class StoredTable:
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
-        observed.write.parquet(f"{self.path}/{folder}")
+        observed.write.save(f"{self.path}/{folder}", **self._options)
         measured = dict(observation.get)
         return StagedPart(folder, rows.schema, not measured.pop("_rows"), measured)
 
@@ -124,9 +131,8 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and of stopped jobs; they may go while no job uses the table."""
-        written = {f"data/{name}" for name in files.names_in(self.spark, f"{self.path}/data")}
-        unused = written - set(self._manifest["parts"].values())
-        return [f"{self.path}/{folder}" for folder in sorted(unused)] if self.exists else []
+        names = files.names_in(self.spark, f"{self.path}/data") if self.exists else []
+        return sorted({f"{self.path}/data/{name}" for name in names} - set(self.folders()))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
@@ -141,3 +147,14 @@ class StoredTable:
         while not absent(beyond):
             beyond *= 2
         return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+
+
+def write_table(rows: DataFrame, path: str, **options: Any) -> DataFrame:
+    """Make `rows` the whole content of the stored table at `path`, and return them as stored."""
+    return StoredTable(rows.sparkSession, path, **options).replace(rows)
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """What to read for an input location: a stored table's current folders, or else the path."""
+    stored = StoredTable(spark, path).folders() if files.is_folder(spark, path) else []
+    return stored or [path]

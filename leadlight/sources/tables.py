@@ -1,13 +1,14 @@
-"""Parquet input tables read under their declared schemas, and plain Parquet output."""
+"""Parquet input tables read under their declared schemas."""
 
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.runtime import together
 from leadlight.schema import TABLES, require_schema
 from leadlight.sources import files
+from leadlight.sources.stored import current_folders
 
 CRM_TABLES = ("crm_leads", "campaign_members", "campaigns")
 
@@ -15,8 +16,6 @@ CRM_TABLES = ("crm_leads", "campaign_members", "campaigns")
 SPREAD_BYTES_PER_CORE = 8 << 20
 # Fewer bytes than this are not worth a task.
 SPREAD_BYTES_PER_TASK = 64 << 10
-# Spark leaves one of these in a folder that it finished, or was stopped while writing.
-OUTPUT_MARKS = ("_SUCCESS", "_temporary")
 
 
 class Crm(NamedTuple):
@@ -38,15 +37,16 @@ def is_parquet(path: str) -> bool:
 
 
 def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read Parquet at `path` under the declared schema of the table `name`.
+    """Read plain or stored Parquet at `path` under the declared schema of the table `name`.
 
     With `spread`, a small table is dealt out to all cores, which pays off before costly
     parsing. A large one already scans in parallel and is never shuffled for this.
     """
-    rows = spark.read.schema(TABLES[name]).parquet(path)
+    folders = current_folders(spark, path)
+    rows = spark.read.schema(TABLES[name]).parquet(*folders)
     cores = spark.sparkContext.defaultParallelism
     if spread and len(rows.inputFiles()) < cores:
-        size = files.size(spark, path)
+        size = sum(files.size(spark, folder) for folder in folders)
         if SPREAD_BYTES_PER_TASK < size < cores * SPREAD_BYTES_PER_CORE:
             return rows.repartition(min(cores, size // SPREAD_BYTES_PER_TASK + 1))
     return rows
@@ -66,23 +66,8 @@ def read_checked_crm(spark: SparkSession, folder: str) -> Crm:
     """Like `read_crm`, but stop on a missing or mistyped column, which would read as null."""
 
     def check(name: str) -> None:
-        require_schema(spark.read.parquet(table_path(folder, name)).schema, TABLES[name], name)
+        found = spark.read.parquet(*current_folders(spark, table_path(folder, name)))
+        require_schema(found.schema, TABLES[name], name)
 
     together(spark, *(partial(check, name) for name in CRM_TABLES))
     return read_crm(spark, folder)
-
-
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier run's output at `path`, and refuses anything else."""
-    spark = rows.sparkSession
-    if files.exists(spark, path):
-        is_output = any(files.exists(spark, f"{path}/{mark}") for mark in OUTPUT_MARKS)
-        if not is_output and files.size(spark, path):
-            raise FileExistsError(f"{path} holds files that no Spark job wrote")
-    return rows.write.mode("overwrite")
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store `rows` as Parquet in place of an earlier run's, and return them as stored."""
-    replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

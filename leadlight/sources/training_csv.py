@@ -10,7 +10,8 @@ from leadlight.functions.parsing import DECIMAL, INTEGER, column_name, header_na
 from leadlight.runtime import small_table
 from leadlight.schema import FEATURE_TABLE, INT, LABELS, TEXT, SchemaError, struct
 from leadlight.sources.lines import read_numbered_lines
-from leadlight.sources.tables import is_parquet, read_path, replacing
+from leadlight.sources.stored import current_folders, write_table
+from leadlight.sources.tables import is_parquet, read_path
 
 MISSING = "NA"
 ROWS_PER_FILE = 1_000_000
@@ -25,14 +26,17 @@ NUMBER_CELL = f'(?>[+-]?[0-9]++|{MISSING}|"(?:[+-]?[0-9]++|{MISSING})?"|)'
 
 def write_export(features: DataFrame, folder: str) -> None:
     """Write a feature table as CSV files with report headers, in place of an earlier export."""
-    titled = features.toDF(*map(header_name, features.columns))
-    replacing(titled, folder).options(**QUOTING, maxRecordsPerFile=ROWS_PER_FILE).csv(
+    write_table(
+        features.toDF(*map(header_name, features.columns)),
         folder,
+        format="csv",
+        maxRecordsPerFile=ROWS_PER_FILE,
         header=True,
         lineSep="\n",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **QUOTING,
     )
 
 
@@ -43,7 +47,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType = FEATURE_T
     """
     titled = struct(**{header_name(field.name): field.dataType for field in schema})
     rows = spark.read.options(**QUOTING).csv(
-        folder,
+        current_folders(spark, folder),
         titled,
         header=True,
         enforceSchema=False,

@@ -56,5 +56,5 @@ def test_build_publish_and_score(spark, run, small_data, tmp_path, capsys):
 def test_a_report_follows_the_given_time(spark, run, small_data, tmp_path):
     places = f"--data {small_data} --output {tmp_path}"
     run(f"report --query crm.cohort_outcomes {places} --as-of 2025-03-15")
-    months = spark.read.parquet(str(tmp_path)).selectExpr("string(max(local_month))")
+    months = StoredTable(spark, str(tmp_path)).read().selectExpr("string(max(local_month))")
     assert months.first()[0] == "2024-11-01"

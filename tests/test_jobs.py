@@ -15,7 +15,7 @@ from leadlight.queries.crm import COHORT
 from leadlight.schema import SchemaError
 from leadlight.sources.model_server import ModelServer
 from leadlight.sources.score_log import ScoreLog
-from leadlight.sources.stored import StoredTable
+from leadlight.sources.stored import StoredTable, current_folders
 from leadlight.sources.tables import read_checked_crm, read_table
 from tests.support import (
     assert_same_rows,
@@ -52,6 +52,14 @@ def test_a_missing_or_mistyped_crm_column_stops_the_snapshot(spark, tmp_path):
     assert not (tmp_path / "snapshot").exists()
 
 
+def test_a_repeated_snapshot_can_stand_in_for_the_crm(spark, awkward_data, small_data, tmp_path):
+    for crm_folder in (small_data, awkward_data):
+        features.snapshot_crm(spark, crm_folder, str(tmp_path))
+    copies, originals = (read_checked_crm(spark, str(at)) for at in (tmp_path, awkward_data))
+    for copy, original in zip(copies, originals):
+        assert_same_rows(copy, original)
+
+
 def test_crm_times_with_a_zone_are_read_as_utc(spark, tmp_path):
     folder = write_tables(tmp_path, crm_leads=[{"id": "a", "created_date": AS_OF}])
     leads = pq.read_table(f"{folder}/crm_leads.parquet")
@@ -109,7 +117,7 @@ def test_the_training_job_stores_its_reports_and_models(spark, small_data, tmp_p
     assert compared[0].auc == round(pairwise_auc(bayes["score"], bayes["meeting"]), 3)
 
     for report in ("quarantine", "features", "correlations", "confusion", "roc"):
-        assert spark.read.parquet(str(output / report)).count() > 0
+        assert StoredTable(spark, str(output / report)).read().count() > 0
     saved = ModelStore(spark, str(output / "models"))
     leads = read_table(spark, small_data, "training_leads")
     assert all(saved.load(name).score(leads).count() for name in ("bayes", "enet"))
@@ -178,7 +186,7 @@ def test_remote_scoring_logs_answers_and_keeps_failures(spark, tmp_path):
     assert tuples(logged) == [("a", 0.25, 1, AS_OF), ("b", 0.25, 1, AS_OF)]
     [failure] = StoredTable(spark, str(tmp_path / "batch-1/rejected_replies")).read().collect()
     assert (failure.reply_id, failure.text) == (3, "busy")
-    assert spark.read.json(str(tmp_path / "batch-1/requests")).count() == 3
+    assert spark.read.json(current_folders(spark, f"{tmp_path}/batch-1/requests")).count() == 3
 
 
 def test_overlapping_reply_loads_add_each_reply_once(spark, awkward_data, tmp_path):

@@ -11,6 +11,7 @@ from datetime import datetime
 import pytest
 
 from leadlight.plans.replies import load_database
+from leadlight.plans.training import exported_leads
 from leadlight.queries import models_sql, scoring
 from leadlight.schema import PREDICTORS, SchemaError
 from leadlight.sources import training_csv
@@ -47,7 +48,8 @@ def test_any_text_survives_the_export(spark, tmp_path):
     training_csv.write_export(features, str(tmp_path))
     wanted = features.replace(["", "NA"], None)
     assert_same_rows(training_csv.read_export(spark, str(tmp_path)), wanted)
-    headers = {path.read_text().partition("\n")[0] for path in tmp_path.glob("*.csv")}
+    assert_same_rows(exported_leads(spark, str(tmp_path), f"{tmp_path}/quarantine"), wanted)
+    headers = {path.read_text().partition("\n")[0] for path in tmp_path.rglob("*.csv")}
     assert headers == {csv_header()}
 
 

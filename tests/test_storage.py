@@ -9,8 +9,7 @@ import pytest
 from leadlight.runtime import CHECKPOINT_SETTING, materialize, shared_folder
 from leadlight.sources import files
 from leadlight.sources.score_log import ScoreLog
-from leadlight.sources.stored import ConcurrentWriteError, StoredTable
-from leadlight.sources.tables import write_table
+from leadlight.sources.stored import ConcurrentWriteError, StoredTable, write_table
 from tests.support import frame, stopping_at, table, tuples
 
 
@@ -72,13 +71,12 @@ def test_many_gathered_parts_become_one(spark, tmp_path, monkeypatch):
     assert (ids(stored.read()), len(stored.parts)) == ([0, 1, 2, 3], 2)
 
 
-def test_plain_output_replaces_only_earlier_output(spark, tmp_path):
-    write_table(spark.range(5), str(tmp_path / "report"))
-    assert ids(write_table(spark.range(1), str(tmp_path / "report"))) == [0]
+def test_a_rerun_replaces_the_table_and_removes_no_file(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        write_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    write_table(spark.range(5), str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    assert ids(write_table(spark.range(1), str(tmp_path))) == [0]
+    assert before < set(tmp_path.rglob("*"))
 
 
 def test_the_log_numbers_on_from_its_history(spark, tmp_path):

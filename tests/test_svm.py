@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadlight.models.svm import SupportVectorMachine
 from tests.support import frame
@@ -58,3 +59,9 @@ def test_rows_that_cannot_be_told_apart_get_the_majority(spark, features, labels
     rows = frame(spark, SCHEMA, [(n, label, features) for n, label in enumerate(labels)])
     scored = SupportVectorMachine.fit(rows).score(rows).collect()
     assert {row.predicted for row in scored} == {labels[0]}
+
+
+@pytest.mark.parametrize("size", [1, 3, 50])
+def test_rows_of_one_label_all_get_it(spark, size):
+    rows = ring(spark, size, seed=4)[2].withColumn("meeting", F.lit(0))
+    assert SupportVectorMachine.fit(rows).score(rows).where("score > -0.5").isEmpty()
