@@ -31,19 +31,22 @@ def sql_text(text: str) -> str:
 
 def constant(value: list | dict, kind: str) -> Column:
     """A nested constant of the SQL type `kind`, handed to Spark in one piece and parsed once."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+    return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
 
 
 def look_up(key: Column, mapping: Mapping[str, object], kind: str) -> Column:
     """The value of a text key in a constant mapping, or null.
 
-    Spark searches a map entry by entry, so the mapping is divided by checksum into short ones.
+    Spark would search one long list entry by entry, so the keys are divided up by checksum.
     """
-    buckets = [{} for _ in range(len(mapping) // 4 + 1)]
+    buckets = [{"keys": [], "values": []} for _ in range(len(mapping) // 4 + 1)]
     for text, value in mapping.items():
-        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
-    number = (F.crc32(key) % len(buckets)).cast("int")
-    return F.try_element_at(F.get(constant(buckets, f"array<map<string, {kind}>>"), number), key)
+        bucket = buckets[zlib.crc32(text.encode()) % len(buckets)]
+        bucket["keys"].append(text)
+        bucket["values"].append(value)
+    listed = constant(buckets, f"array<struct<keys: array<string>, values: array<{kind}>>>")
+    own = F.get(listed, (F.crc32(key) % len(buckets)).cast("int"))
+    return F.get(own["values"], (F.array_position(own["keys"], key) - 1).cast("int"))
 
 
 def compiled_apart(wide: Column) -> Column:

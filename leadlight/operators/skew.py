@@ -10,11 +10,11 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leadlight.functions.expressions import once
+from leadlight.functions.expressions import look_up, once
 
 # The sample has this many rows per shuffle task, within fixed bounds. That caps what is
 # collected and broadcast, however large the input is.
@@ -23,9 +23,6 @@ MIN_SAMPLE_ROWS = 1_000
 MAX_SAMPLE_ROWS = 20_000
 # A key is hot if the sample holds it this often.
 HOT_SAMPLE_ROWS = 4
-# Salts are hashed to tasks, so many per task even out the load.
-SALTS_PER_TASK = 16
-MAX_SALTS = 4_096
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -134,13 +131,16 @@ def over_groups(
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per `key`, where null matches null.
 
-    Rows of a hot key are dealt out over all tasks, and its one lookup row is copied to each.
+    A hot key gets one salt per sampled row. Its rows are dealt out over those, and its lookup row
+    is copied to each, so the lookup grows by no more than the sample's size.
     """
-    salts = min(MAX_SALTS, SALTS_PER_TASK * _shuffle_tasks(rows))
     keyed = rows.withColumn("_key", _key_hash([key]))
-    is_hot = _has_key_of(_sample_hot_rows(keyed))
+    hot_rows = _sample_hot_rows(keyed)
+    times_drawn = Counter(str(row["_key"]) for row in hot_rows)
+    salts = look_up(F.col("_key").cast("string"), times_drawn, "int")
+    is_hot = _has_key_of(hot_rows)
     # The partition number parts identical copies, and unlike rand() it is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = (
         lookup.withColumn("_key", _key_hash([key]))
@@ -184,10 +184,10 @@ def _pick(
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    spark = rows.sparkSession
+def _sample_size(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    wanted = SAMPLE_ROWS_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
+    return min(max(wanted, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -196,8 +196,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _sample_hot_rows(keyed: DataFrame, *columns: Column) -> list[Row]:
     """`_key` and `columns` for those rows of a bounded sample whose key is hot."""
-    wanted = SAMPLE_ROWS_PER_TASK * _shuffle_tasks(keyed)
-    wanted = min(max(wanted, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
+    wanted = _sample_size(keyed.sparkSession)
     share = wanted / max(wanted, keyed.count())
     sample = keyed.sample(share, seed=0).select("_key", *columns).collect()
     times = Counter(row["_key"] for row in sample)

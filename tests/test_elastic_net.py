@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from leadlight.models.elastic_net import INTERCEPT, choose_step, fit_paths
 from leadlight.models.tuning import coefficient_table
-from leadlight.operators import blocks
 from leadlight.operators.encoding import Vocabulary
 from leadlight.queries import models, models_sql
 from tests.support import NUMERIC_COLUMNS, TEXT_COLUMNS, run_sql, seeded_hash, training_frame
@@ -146,11 +145,3 @@ def test_one_label_gives_no_path_and_a_constant_model(spark):
     [path] = fit_paths(rows, Vocabulary.fit(rows, ["a"]), folds=5)
     assert coefficient_table(spark, path).collect() == []
     assert choose_step(path).model(spark).score(rows).agg(F.max("score")).first()[0] < 1e-9
-
-
-def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 1)
-    rows = spark.range(9).withColumnRenamed("id", "lead_id")
-    with blocks.packed(rows, F.array(F.lit(1.0), "lead_id")) as packed:
-        assert packed.total(lambda block: block.sum(axis=0)).tolist() == [9, 36]

@@ -127,7 +127,7 @@ def test_headers_and_column_names_convert_both_ways():
 
 
 def test_odd_text_survives_as_a_constant(spark):
-    levels = {level: n for n, level in enumerate(LEVELS) if level is not None}
+    levels = {level: n for n, level in enumerate([*LEVELS, "x" * 60_000]) if level is not None}
     assert_maps(spark, lambda key: look_up(key, levels, "int"), {**levels, "new": None, None: None})
     assert list(spark.range(1).selectExpr(*map(sql_text, levels)).first()) == list(levels)
 

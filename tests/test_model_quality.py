@@ -1,9 +1,10 @@
-"""Held-out accuracy of the iterative models, measured against naive Bayes on the same leads."""
+"""Held-out accuracy of the iterative models, and that the holdout really is held out."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadlight.queries import models
-from tests.support import pairwise_auc, training_frame
+from tests.support import assert_same_rows, pairwise_auc, training_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +29,17 @@ def test_holdout_auc_keeps_up_with_naive_bayes(spark, large_data, bayes, query,
     assert pairwise_auc(scored["score"], scored["meeting"]) >= baseline - allowance
     if query is not models.svm_holdout_scores:
         assert scored["score"].mean() == pytest.approx(holdout["meeting"].mean(), abs=0.02)
+
+
+@pytest.mark.parametrize(
+    "query", [models.enet_holdout_scores, models.svm_holdout_scores, models.tree_holdout_scores]
+)
+def test_holdout_labels_and_opportunities_move_no_score(spark, awkward_data, tmp_path, query):
+    is_train = training_frame(awkward_data)["train"]
+    leads = pq.read_table(f"{awkward_data}/training_leads.parquet").to_pylist()
+    for lead in leads:
+        lead["opportunity"] ^= 1
+        lead["meeting"] ^= not is_train[lead["lead_id"]]
+    flipped = write_tables(tmp_path, training_leads=reversed(leads))
+    before, after = (query(spark, folder).drop("meeting") for folder in (awkward_data, flipped))
+    assert_same_rows(after, before)
