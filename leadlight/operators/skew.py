@@ -23,6 +23,9 @@ MIN_SAMPLE_ROWS = 1_000
 MAX_SAMPLE_ROWS = 20_000
 # A key is hot if the sample holds it this often.
 HOT_SAMPLE_ROWS = 4
+# The most that a lookup table may hold to be broadcast, counting a fixed overhead per row.
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 64
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -152,6 +155,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted.join(copies, same, how).drop("_key", "_salt", "_copy", "_match")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner-join a table with one row per non-null `key`: by broadcast if small, else salted."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    return salted_join(rows, lookup, key)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in `order`. Every task reduces its own rows before the shuffle."""
     return _pick(rows, keys, order, F.min_by)

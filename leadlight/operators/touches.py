@@ -8,18 +8,15 @@ and summaries of separate deliveries can be merged.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.operators.skew import salted_join
+from leadlight.operators.skew import lookup_join, salted_join
 
 TOUCH_FEATURES = ("campaign_touches", "first_campaign", "last_campaign")
 
 
 def name_touches(members: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Give each touch its `campaign_name`. Touches of unknown campaigns vanish.
-
-    Spark broadcasts the campaigns while they are small, and shuffles with skew splitting beyond.
-    """
+    """Give each touch its `campaign_name`. Touches of unknown campaigns vanish."""
     names = campaigns.selectExpr("id AS campaign_id", "name AS campaign_name")
-    return members.join(names, "campaign_id")
+    return lookup_join(members, names, "campaign_id")
 
 
 def touch_totals(touches: DataFrame) -> DataFrame:

@@ -93,23 +93,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     if found not in (None, names):
         raise SchemaError(f"the export's columns are {found}, not {names}")
 
-    # The CSV reader takes digits of any script, so a pattern vouches for the line as well.
+    # Only lines that a pattern vouches for reach the CSV reader, which forgives stray quotes,
+    # takes digits of any script and fails outright on a flood of commas.
     shapes = [
         LABEL_CELL if field.name in LABELS else CELL if field.dataType == TEXT else NUMBER_CELL
         for field in FEATURE_TABLE
     ]
-    is_clean = F.col("line").rlike(rf"^{','.join(shapes)}\z") & F.isnull("unreadable")
-    labelled = F.expr(" AND ".join(f"({label} IN (0, 1)) IS TRUE" for label in LABELS))
+    line = F.col("line")
+    vetted = lines.withColumn("is_clean", line.rlike(rf"^{','.join(shapes)}\z"))
+    typed = _with_cells(vetted, F.when(F.col("is_clean"), line), FEATURE_TABLE)
+    is_typed = F.col("is_clean") & F.isnull("unreadable")
     reason = (
-        F.when(is_clean, F.when(F.isnull("lead_id"), "no lead id"))
+        F.when(is_typed, F.when(F.isnull("lead_id"), "no lead id"))
         .when(~_has_cells(len(names)), f"not {len(names)} well-formed cells")
-        .when(~labelled, "a label is not 0 or 1")
+        .when(~line.rlike(f"^{CELL},{LABEL_CELL},{LABEL_CELL},"), "a label is not 0 or 1")
         .otherwise("junk in a numeric cell")
     )
-    assessed = _with_cells(lines, FEATURE_TABLE).select(
-        "file_name", "line_no", *names, "line", reason.alias("reason")
-    )
-    return assessed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    assessed = typed.select("file_name", "line_no", *names, line, reason.alias("reason"))
+    return assessed.withColumn("line", F.when(F.isnotnull("reason"), line))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -126,8 +127,9 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     """Per column of an export: its name, the narrowest type of all its cells, and their counts."""
     names = header_columns(lines) or FEATURE_TABLE.names
     numbers = [str(number) for number in range(1, len(names) + 1)]
+    well_formed = lines.where(_has_cells(len(names)))
     cells = (
-        _with_cells(lines.where(_has_cells(len(names))), struct(**dict.fromkeys(numbers, TEXT)))
+        _with_cells(well_formed, F.col("line"), struct(**dict.fromkeys(numbers, TEXT)))
         .unpivot([], numbers, "column_no", "cell")
         .groupBy(F.col("column_no").cast("int"), "cell")
         .count()
@@ -153,15 +155,15 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     return profile.select("column_no", "column_name", inferred_type, *counts)
 
 
-def _with_cells(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each line after a header with its cells, and with `unreadable` set if one defies its type."""
+def _with_cells(lines: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Each line after a header with the cells of `text`; `unreadable` if one defies its type."""
     options = {
         **QUOTING,
         "nullValue": MISSING,
         "emptyValue": MISSING,
         "columnNameOfCorruptRecord": "unreadable",
     }
-    cells = F.from_csv("line", f"{schema.toDDL()}, unreadable STRING", options)
+    cells = F.from_csv(text, f"{schema.toDDL()}, unreadable STRING", options)
     # A generator keeps later filters from being pushed down and splitting each line again.
     return lines.where("line_no > 1").select("*", F.inline(F.array(cells)))
 

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from leadlight import cli
+from leadlight.sources.database import in_memory_table
 from leadlight.sources.score_log import ScoreLog
 from leadlight.sources.stored import StoredTable
 
@@ -58,3 +59,36 @@ def test_a_report_follows_the_given_time(spark, run, small_data, tmp_path):
     run(f"report --query crm.cohort_outcomes {places} --as-of 2025-03-15")
     months = StoredTable(spark, str(tmp_path)).read().selectExpr("string(max(local_month))")
     assert months.first()[0] == "2024-11-01"
+
+
+@pytest.mark.parametrize(
+    ("command", "arriving", "options"),
+    [
+        ("stream-replies", "scoring_replies", "--quarantine {tmp}/rejected --table {tmp}/kept"),
+        ("stream-touches", "campaign_members", "--data {data} --table {tmp}/kept"),
+        ("stream-companies", "crm_leads", "--table {tmp}/kept"),
+        ("stream-monitor", "score_log", "--table {tmp}/kept"),
+        ("stream-model", "training_leads", "--models {tmp} --model kept"),
+    ],
+)
+def test_streams_drain_their_inbox(spark, run, small_data, tmp_path, command, arriving, options):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{small_data}/{arriving}.parquet", tmp_path / "inbox")
+    run(f"{command} --inbox {tmp_path}/inbox {options.format(tmp=tmp_path, data=small_data)}")
+    assert StoredTable(spark, f"{tmp_path}/kept").read().count() > 0
+
+
+def test_replies_reach_the_log_the_current_scores_and_the_database(
+    spark, run, small_data, tmp_path, capsys
+):
+    replies, log = f"--replies {small_data}/scoring_replies.parquet", f"--log {tmp_path}/log"
+    quarantine, database = f"--quarantine {tmp_path}/rejected", in_memory_table(spark)
+    run(f"load-replies {replies} {log} {quarantine}")
+    run(f"load-database {replies} --url '{database.url}' {quarantine}")
+    assert database.read(spark).count() == ScoreLog(spark, f"{tmp_path}/log").read().count() > 0
+
+    run(f"write-back {replies} --data {small_data} {log} --table {tmp_path}/current")
+    capsys.readouterr()
+    run(f"list-folders --table {tmp_path}/current")
+    current = spark.read.parquet(*capsys.readouterr().out.split())
+    assert current.count() == current.select("lead_id").distinct().count() > 0

@@ -85,6 +85,17 @@ def test_salted_join_spreads_identical_copies(spark):
     assert largest_task_share(skew.salted_join(copies, copies.distinct(), "key")) < 0.3
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+@pytest.mark.parametrize("limit", [skew.MAX_BROADCAST_BYTES, 1_000])
+def test_a_lookup_is_broadcast_only_while_it_is_small(rows, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    sizes = rows.groupBy("key").count().where("key != '2'")
+    joined, plain = skew.lookup_join(rows, sizes, "key"), rows.join(sizes, "key")
+    assert ("BroadcastExchange" in physical_plan(joined)) == (limit > 1_000)
+    assert_same_rows(joined.select(plain.columns), plain)
+    assert largest_task_share(joined) < 0.2
+
+
 @pytest.mark.parametrize("count", [3, 2_000])
 def test_top_rows_per_group(rows, count):
     place = F.row_number().over(Window.partitionBy("key").orderBy("time", "id"))

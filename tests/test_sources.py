@@ -69,9 +69,11 @@ def test_bad_lines_are_rejected_with_a_reason(spark):
     # Damaged lines made up for the test.
     reasons = {
         "": "not 38 well-formed cells",
+        "," * 30_000: "not 38 well-formed cells",
         csv_line(LEAD, state='"open'): "not 38 well-formed cells",
         csv_line(LEAD, lead_id="NA"): "no lead id",
         csv_line(LEAD, meeting="2"): "a label is not 0 or 1",
+        csv_line(LEAD, meeting="+1"): "a label is not 0 or 1",
         csv_line(LEAD, cto="1x"): "junk in a numeric cell",
         csv_line(LEAD, cto="3000000000"): "junk in a numeric cell",
     }
