@@ -1,5 +1,6 @@
 """Parquet input tables read under their declared schemas."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -36,22 +37,30 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read plain or stored Parquet at `path` under the declared schema of the table `name`.
+def spread_if_small(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Deal out a small table, read from `folders`, to all cores; that pays before costly parsing.
 
-    With `spread`, a small table is dealt out to all cores, which pays off before costly
-    parsing. A large one already scans in parallel and is never shuffled for this.
+    A large one already scans in parallel and is never shuffled for this.
     """
-    folders = current_folders(spark, path)
-    rows = spark.read.schema(TABLES[name]).parquet(*folders)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores:
+    if len(rows.inputFiles()) < cores:
         size = sum(files.size(spark, folder) for folder in folders)
         if SPREAD_BYTES_PER_TASK < size < cores * SPREAD_BYTES_PER_CORE:
             return rows.repartition(min(cores, size // SPREAD_BYTES_PER_TASK + 1))
     return rows
 
 
+def read_path(spark: SparkSession, path: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read plain or stored Parquet at `path` under the declared schema of the table `name`.
+
+    With `spread`, a small table is dealt out to all cores.
+    """
+    folders = current_folders(spark, path)
+    rows = spark.read.schema(TABLES[name]).parquet(*folders)
+    return spread_if_small(rows, folders) if spread else rows
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read the table `name` from a folder of input tables."""
     return read_path(spark, table_path(folder, name), name, spread=spread)
