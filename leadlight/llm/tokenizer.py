@@ -37,8 +37,6 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-# Every Unicode space starts with one of these bytes, unless it is ASCII.
-_SPACE_LEADS = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -135,9 +133,12 @@ def _stops_after_letters(data: np.ndarray) -> np.ndarray:
 
 
 def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
-    """Cut before the last white space of a run, and after it too if it is a line break."""
-    last_space = is_space(data) & ~np.roll(_SPACE_LEADS[data], -1)
-    return last_space | np.roll(last_space & (data == ord("\n")), 1) | _stops_after_letters(data)
+    """Cut before a run of white space, and after it too if it is a single line break."""
+    # These bytes lead the Unicode spaces of one, two and three bytes, among other characters.
+    one, two, three = data <= ord(" "), data == 0xC2, data - 0xE1 < 3
+    opens_run = is_space(data) & ~(np.roll(one, 1) | np.roll(two, 2) | np.roll(three, 3))
+    opens_line = np.roll(opens_run & (data == ord("\n")), 1) & ~(one | two | three)
+    return opens_run | opens_line | _stops_after_letters(data)
 
 
 def _word_level_cuts(data: np.ndarray) -> np.ndarray:
