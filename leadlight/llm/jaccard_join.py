@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.components import connected_components
 from leadlight.llm.shingle_sets import SIGNATURE_WORDS, ShingleSets
-from leadlight.llm.staging import (
-    Workspace,
-    broadcast_if_small,
-    named_in,
-    release_shuffles,
-    texts_of,
-)
+from leadlight.llm.staging import Workspace, broadcast_if_small, named_in, texts_of
 from leadlight.runtime import materialize
 
 # A large bucket is searched in tiles of about this many members, each under its own join key.
@@ -169,7 +163,6 @@ class _PrefixJoin:
             .agg(F.min("token").alias("token"))
             .select("token")
         )
-        release_shuffles(postings.sparkSession)
         entries = postings.join(broadcast_if_small(buckets), "token")
         traits = distinct_sets.select("doc_id", "size", "signature").distinct()
         return self._work.table(entries.join(traits, "doc_id").distinct())

@@ -38,13 +38,7 @@ from leadlight.llm.compact_windows import (
     join_intervals,
     similar_passages,
 )
-from leadlight.llm.staging import (
-    Workspace,
-    broadcast_if_small,
-    named_in,
-    release_shuffles,
-    texts_of,
-)
+from leadlight.llm.staging import Workspace, broadcast_if_small, named_in, texts_of
 from leadlight.llm.words import hash_windows, shingles, split_words
 from leadlight.runtime import materialize
 
@@ -97,7 +91,6 @@ class PassageSearch:
         with Workspace(spark) as work:
             matched = _match_first_holders(work.table(texts.mapInArrow(self._windows, _WINDOWS)), work)
             candidates = work.table(matched.mapInArrow(self._candidates, _CANDIDATES))
-            release_shuffles(spark)
             compared = self._with_tokens(candidates, texts, work)
             verdicts = work.table(compared.mapInArrow(self._verdicts, _VERDICTS))
             runs = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("firsts", "ends")))
@@ -233,7 +226,6 @@ def _match_first_holders(windows: DataFrame, work: Workspace) -> DataFrame:
         .where(F.col("holder.doc_id") != F.col("last_id"))
         .drop("last_id")
     )
-    release_shuffles(windows.sparkSession)
     root = F.col("root")
     window = F.struct(
         F.col("holder.doc_id").alias("source"),

@@ -9,6 +9,7 @@ from leadlight.runtime import scratch_folder
 from leadlight.sources import files
 
 MAX_BROADCAST_BYTES = 64 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Workspace:
@@ -31,21 +32,22 @@ class Workspace:
         filesystem.delete(own_folder, True)
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, into Parquet."""
+        """Compute `rows` once, into Parquet, and free the shuffle files that it took.
+
+        Spark would keep those until the JVM collects the plan, so the disks would have to hold
+        all steps at once. The setting that frees them affects neither plans nor results.
+        """
         self._tables += 1
-        path = f"{self._folder}/{self._tables}"
-        rows.write.parquet(path)
+        path, settings = f"{self._folder}/{self._tables}", self._spark.conf
+        usual = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            settings.set(SHUFFLE_CLEANUP, usual)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished jobs before the next large one starts.
-
-    It does so only once the JVM has collected their plans, by default every half hour.
-    """
-    spark._jvm.System.gc()
-
-
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Mark a stored table for broadcast if it measures under the limit; else joins shuffle it."""
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
