@@ -2,7 +2,7 @@
 
 It is multiple-instance learning: a logistic model scores each sentence, and a document is toxic
 unless all its sentences are harmless, which is their noisy-or. One insult in a long text is
-therefore not diluted, and training finds out by itself which sentences explain a label.
+therefore enough, and training finds out by itself which sentences explain a label.
 """
 
 from dataclasses import dataclass
@@ -29,9 +29,14 @@ from leadlight.llm.training import in_draw_order, labelled_sample, logistic
 from leadlight.llm.words import hash_spans, is_space, lower_case, runs_of
 
 # Besides whole words, their first so many bytes are features, which covers unseen inflections.
-STEM_BYTES = (4, 5, 6)
-# Before training, a sentence has these log-odds of being toxic.
-START_BIAS = -8.0
+STEM_BYTES = (4, 5, 6, 7)
+# A sentence's prior odds fall with this power of its document's sentences. Long documents are
+# only a little more often toxic, so each of their sentences must be less often so.
+LENGTH_POWER = 0.7
+# In screening, a document counts with at most this many sentences per feature, and a feature
+# needs this log-likelihood ratio.
+SENTENCES_PER_DOCUMENT = 3
+MIN_EVIDENCE = 5.0
 
 _SCORES = (
     "doc_id long, score double, n_sentences long, "
@@ -53,7 +58,8 @@ class Sentences(NamedTuple):
         """A sentence ends at a line break, or at ".", "!" or "?" before white space."""
         data, bounds = flat_bytes(texts)
         data = lower_case(data)
-        words = runs_of((data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127), data, bounds)
+        in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
+        words = runs_of(in_word, data, bounds)
         stop = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
         breaks = np.flatnonzero((data == ord("\n")) | (stop & np.roll(is_space(data), -1)))
         opens = np.zeros(len(words.starts) + 1, bool)
@@ -83,7 +89,7 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are `bias` plus the `weights` of the `vocabulary` features it has."""
+    """A sentence's log-odds: its prior, plus the `weights` of its features in `vocabulary`."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -98,19 +104,19 @@ class ToxicityModel:
         max_documents: int = 30_000,
         max_bytes: int = 64 << 20,
         max_features: int = 20_000,
-        penalty: float = 0.3,
+        penalty: float = 30.0,
     ) -> "ToxicityModel":
         """Learn from `labels` (`doc_id`, `label`), on a sample within the two given bounds.
 
         Spark picks the `max_features` features that lean most to toxic documents, and only their
-        occurrences are collected. The L1 `penalty` then leaves few of them a weight. Without
-        toxic examples, the model scores every text near 0.
+        occurrences are collected. Each weight's ridge is `penalty` over its squared evidence, so
+        chance finds stay small. Without any such feature, scores follow the share of toxic labels.
         """
         with Workspace(documents.sparkSession) as work:
             sample = labelled_sample(texts_of(documents), labels, work, max_documents, max_bytes)
-            vocabulary = _screen_features(sample, max_features)
+            vocabulary, evidence = _screen_features(sample, max_features)
             bags = in_draw_order(_bags(sample, vocabulary))
-        weights, bias = _fit_noisy_or(bags, len(vocabulary), penalty)
+        weights, bias = _fit_noisy_or(bags, penalty / evidence**2)
         return cls(vocabulary[weights > 0], weights[weights > 0], bias)
 
     def score(self, documents: DataFrame, sentence_cutoff: float = 0.3) -> DataFrame:
@@ -126,7 +132,8 @@ class ToxicityModel:
                 sentences = Sentences.of(batch["text"])
                 sentence, feature = sentences.cells(self.vocabulary)
                 text = owners(sentences.offsets)
-                log_odds = self.bias + np.bincount(sentence, self.weights[feature], len(text))
+                prior = self.bias + _length_term(np.diff(sentences.offsets))
+                log_odds = prior[text] + np.bincount(sentence, self.weights[feature], len(text))
                 hazard = np.bincount(text, np.logaddexp(0, log_odds), len(batch))
 
                 chances = logistic(log_odds)
@@ -134,8 +141,9 @@ class ToxicityModel:
                 data, bounds = flat_bytes(batch["text"])
                 characters = offsets_of(data & 0xC0 != 0x80)
                 origin = characters[bounds[text[found]]]
-                span = (characters[at[found]] - origin for at in (sentences.starts, sentences.ends))
-                spans = pa.StructArray.from_arrays([*span, chances[found]], ["start", "end", "score"])
+                span = [characters[at[found]] - origin for at in (sentences.starts, sentences.ends)]
+                fields = ["start", "end", "score"]
+                spans = pa.StructArray.from_arrays([*span, chances[found]], fields)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
@@ -148,19 +156,25 @@ class ToxicityModel:
         return texts_of(documents).mapInArrow(score, _SCORES)
 
 
-def _screen_features(sample: DataFrame, count: int) -> np.ndarray:
-    """The features of at least two toxic documents with the highest log-likelihood ratios."""
+def _length_term(sentences: np.ndarray) -> np.ndarray:
+    return -LENGTH_POWER * np.log(np.maximum(sentences, 1))
+
+
+def _screen_features(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most telling features of two or more toxic documents, and the evidence for each."""
 
     def tally(batches: Batches) -> Batches:
         for batch in slices(batches):
             sentences = Sentences.of(batch["text"])
-            coded = pa.array(sentences.features).dictionary_encode()
-            text = owners(sentences.offsets)[sentences.feature_sentence]
-            pairs = np.sort((text << 32) | coded.indices.to_numpy())
-            pairs = pairs[run_starts(pairs)]
-            feature, toxic = pairs & 0xFFFFFFFF, batch["label"].to_numpy()[pairs >> 32] == 1
-            counts = (np.bincount(feature[own], minlength=len(coded.dictionary)) for own in (toxic, ~toxic))
-            yield pa.record_batch([coded.dictionary, *counts], ["feature", "toxic", "clean"])
+            seen = pc.unique(sentences.features).to_numpy()
+            sentence, feature = sentences.cells(seen)
+            pairs = (owners(sentences.offsets)[sentence] << 32) | feature
+            pairs, uses = np.unique(pairs, return_counts=True)
+            feature, label = pairs & 0xFFFFFFFF, batch["label"].to_numpy()[pairs >> 32]
+            uses = np.minimum(uses, SENTENCES_PER_DOCUMENT)
+            tallies = {"documents": label, "toxic": uses * label, "clean": uses * (1 - label)}
+            sums = {name: np.bincount(feature, own).astype(int) for name, own in tallies.items()}
+            yield pa.record_batch({"feature": seen, **sums})
 
     # Long documents hold more features, so the rate to beat is the toxic share of all text.
     size = F.octet_length("text")
@@ -170,14 +184,17 @@ def _screen_features(sample: DataFrame, count: int) -> np.ndarray:
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0)
     chosen = (
         sample.select("text", "label")
-        .mapInArrow(tally, "feature long, toxic long, clean long")
+        .mapInArrow(tally, "feature long, documents long, toxic long, clean long")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic >= 2) & (share > (1 + rate) / 2))
-        .orderBy(F.desc(toxic * F.log(share / rate) + against), "feature")
+        .agg(*(F.sum(name).alias(name) for name in ("documents", "toxic", "clean")))
+        .where((F.col("documents") >= 2) & (share > rate))
+        .select("feature", (toxic * F.log(share / rate) + against).alias("evidence"))
+        .where(F.col("evidence") > MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "feature")
         .limit(count)
+        .toArrow()
     )
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
+    return chosen["feature"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _bags(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -203,7 +220,7 @@ def _bags(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 
 def _fit_noisy_or(
-    bags: dict[str, pa.Array], features: int, penalty: float, steps: int = 400
+    bags: dict[str, pa.Array], ridge: np.ndarray, steps: int = 200
 ) -> tuple[np.ndarray, float]:
     """Maximise the labels' likelihood under the noisy-or, with non-negative weights.
 
@@ -215,22 +232,25 @@ def _fit_noisy_or(
     cell_feature, cell_bag = bags["feature"].flatten().to_numpy(), owners(offsets)
     opens = run_starts(cell_bag, cell_sentence.to_numpy())
     cell_sentence, bag = np.cumsum(opens) - 1, cell_bag[opens]
-    plain = bags["size"].to_numpy() - np.bincount(bag, minlength=len(toxic))
-
-    weights, bias = np.zeros(features), START_BIAS
-    for _ in range(steps):
-        log_odds = bias + np.bincount(cell_sentence, weights[cell_feature], len(bag))
-        hazard = np.bincount(bag, np.logaddexp(0, log_odds), len(toxic))
-        hazard = hazard + plain * np.logaddexp(0, bias)
-        # Expectation: given its document's label, how likely is each sentence to be toxic?
-        blame = toxic / np.maximum(-np.expm1(-hazard), 1e-12)
-        chance, plain_chance = logistic(log_odds), plain * logistic(bias)
-        blamed = chance * blame[bag]
-        # Maximisation: move each weight by the log ratio of blamed to predicted sentences.
-        wanted = np.bincount(cell_feature, (blamed * (1 - chance))[cell_sentence], features)
-        unwanted = np.bincount(cell_feature, (chance * (1 - blamed))[cell_sentence], features)
-        step = np.log((wanted + 1e-9) / (np.maximum(unwanted, 0) + penalty))
-        weights = np.maximum(weights + 0.2 * np.maximum(step, -2), 0)
-        expected = blamed.sum() + plain_chance @ blame + 1
-        bias += 0.2 * np.log(expected / (chance.sum() + plain_chance.sum() + 1))
+    sizes = bags["size"].to_numpy()
+    plain = sizes - np.bincount(bag, minlength=len(sizes))
+
+    def per_feature(of_sentences: np.ndarray) -> np.ndarray:
+        return np.bincount(cell_feature, of_sentences[cell_sentence], len(ridge))
+
+    weights, bias = np.zeros(len(ridge)), -6.0
+    for _ in range(steps if len(sizes) else 0):
+        prior = bias + _length_term(sizes)
+        log_odds = prior[bag] + np.bincount(cell_sentence, weights[cell_feature], len(bag))
+        hazard = plain * np.logaddexp(0, prior)
+        hazard += np.bincount(bag, np.logaddexp(0, log_odds), len(sizes))
+        chance = logistic(log_odds)
+        expected = plain * logistic(prior) + np.bincount(bag, chance, len(sizes))
+        # The gradient is a pull from toxic documents, strongest where no sentence explains the
+        # label yet, less a push from clean ones. Each step follows the log of their ratio.
+        unexplained = toxic * (1 / np.maximum(-np.expm1(-hazard), 1e-12) - 1)
+        pull = per_feature(chance * unexplained[bag]) + 1e-12
+        push = per_feature(chance * ~toxic[bag]) + ridge * (weights + 0.01)
+        weights = np.maximum(weights + 0.1 * np.log(pull / push).clip(-2, 2), 0)
+        bias += 0.2 * np.log((expected @ unexplained + 0.5) / (expected @ ~toxic + 0.5))
     return weights, float(bias)
