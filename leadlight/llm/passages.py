@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +42,9 @@ from leadlight.llm.staging import Workspace, broadcast_if_small, named_in, texts
 from leadlight.llm.words import hash_windows, shingles, split_words
 from leadlight.runtime import materialize
 
-_WINDOWS = "doc_id long, min_hash long, function byte, root int, before int, after int, tied boolean"
+_WINDOWS = (
+    "doc_id long, min_hash long, function byte, root int, before int, after int, tied boolean"
+)
 _CANDIDATES = "doc_id long, source_id long, shift long, first long, end long"
 _VERDICTS = (
     "doc_id long, source_id long, firsts array<long>, ends array<long>, "
@@ -84,24 +86,24 @@ class PassageSearch:
     def repeats(self, documents: DataFrame) -> DataFrame:
         """The words `first_word` up to `end_word` of `doc_id` that repeat the earlier `source_id`.
 
-        Words are numbered from 0. Spans of one document may overlap.
+        Words are numbered from 0. Spans that touch are merged, under the source of the first.
         """
         spark = documents.sparkSession
         texts = texts_of(documents).where(F.isnotnull("doc_id"))
         with Workspace(spark) as work:
-            matched = _match_first_holders(work.table(texts.mapInArrow(self._windows, _WINDOWS)), work)
+            windows = work.table(texts.mapInArrow(self._windows, _WINDOWS))
+            matched = _match_first_holders(windows, work)
             candidates = work.table(matched.mapInArrow(self._candidates, _CANDIDATES))
             compared = self._with_tokens(candidates, texts, work)
             verdicts = work.table(compared.mapInArrow(self._verdicts, _VERDICTS))
             runs = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("firsts", "ends")))
-            return materialize(
-                runs.union(_copies_among_failed(verdicts, work)).select(
-                    "doc_id",
-                    F.col("firsts").alias("first_word"),
-                    (F.col("ends") + self.min_words - 1).alias("end_word"),
-                    "source_id",
-                )
+            spans = runs.union(_copies_among_failed(verdicts, work)).select(
+                "doc_id",
+                F.col("firsts").alias("first_word"),
+                (F.col("ends") + self.min_words - 1).alias("end_word"),
+                "source_id",
             )
+            return materialize(_merged(spans))
 
     def _windows(self, batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -167,7 +169,8 @@ class PassageSearch:
             .withColumn("source", stretch(F.col("first") + F.col("shift"), MAX_DRIFT))
             .drop("all")
             .join(tokens, "doc_id")
-            .select("doc_id", "source_id", "first", "source", stretch(F.col("first"), 0).alias("own"))
+            .withColumn("own", stretch(F.col("first"), 0))
+            .select("doc_id", "source_id", "first", "source", "own")
         )
 
     def _verdicts(self, batches: Batches) -> Batches:
@@ -205,8 +208,8 @@ def remove_repeated_passages(
     `doc_id` pass unchanged, and repeated rows are cut alike.
     """
     span = F.struct("first_word", "end_word", "source_id")
-    spans = F.sort_array(F.collect_set(span)).alias("removed")
-    cuts = materialize(search.repeats(documents).groupBy("doc_id").agg(spans))
+    spans = F.sort_array(F.collect_list(span)).alias("removed")
+    cuts = search.repeats(documents).groupBy("doc_id").agg(spans)
     added = StructType.fromDDL(_ADDED)
     rows = documents.drop(*added.names)
     marked = rows.join(broadcast_if_small(cuts, 48 + 48 * F.size("removed")), "doc_id", "left")
@@ -253,19 +256,31 @@ def _copies_among_failed(verdicts: DataFrame, work: Workspace) -> DataFrame:
     return copies.select("doc_id", "source_id", "failed", F.col("failed") + 1)
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join each document's spans that overlap or touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("first_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("first_word") > reach)
+        .withColumn("island", F.count_if("after_gap").over(in_order))
+        .groupBy("doc_id", "island")
+        .agg(
+            F.min(F.struct("first_word", "source_id")).alias("first"),
+            F.max("end_word").alias("end_word"),
+        )
+        .select("doc_id", "first.first_word", "end_word", "first.source_id")
+    )
+
+
 def _cut(batches: Batches) -> Batches:
-    """Merge each text's sorted spans, and take them out with the white space that follows."""
+    """Take each text's `removed` spans out, with the white space that follows them."""
     for batch in slices(batches):
         words, bounds = split_words(batch["text"]), flat_bytes(batch["text"])[1]
         spans, offsets = flat_list(batch["removed"])
-        first, end, source = (field.to_numpy() for field in spans.flatten())
+        first, end, _ = (field.to_numpy() for field in spans.flatten())
         text, n_words = owners(offsets), np.diff(words.offsets)
-        text, first, end, source = (v[end <= n_words[text]] for v in (text, first, end, source))
-
-        reach = np.maximum.accumulate((text << 32) + end)
-        opens = (text << 32) + first > np.append(-1, reach)[:-1]
-        text, first, source = text[opens], first[opens], source[opens]
-        end = reach[np.roll(opens, -1)] & 0xFFFFFFFF
+        # Only if two different texts share an id can a span lie beyond the text.
+        text, first, end = (column[end <= n_words[text]] for column in (text, first, end))
         offsets = np.searchsorted(text, np.arange(len(bounds)))
 
         word_starts = np.append(words.starts, len(words.data))
@@ -273,12 +288,12 @@ def _cut(batches: Batches) -> Batches:
         cut_to = np.minimum(word_starts[words.offsets[text] + end], bounds[text + 1])
         kept_from = np.sort(np.append(bounds[:-1], cut_to))
         kept_to = np.sort(np.append(bounds[1:], cut_from))
-        kept = join_rows(cut_spans(words.data, kept_from, kept_to), offsets + np.arange(len(bounds)))
+        stretches = cut_spans(words.data, kept_from, kept_to)
+        kept = join_rows(stretches, offsets + np.arange(len(bounds)))
         rows = pa.array(np.arange(len(kept)), mask=np.asarray(batch["text"].is_null()))
 
         columns = dict(zip(batch.schema.names[:-1], batch.columns))
         columns["text"] = kept.take(rows).view(pa.string())
         columns["n_words"] = n_words
         columns["n_removed_words"] = np.diff(offsets_of(end - first)[offsets])
-        merged = pa.StructArray.from_arrays([first, end, source], spans.type.names)
-        yield pa.record_batch({**columns, "removed": list_column(merged, offsets)})
+        yield pa.record_batch({**columns, "removed": list_column(*flat_list(batch["removed"]))})
