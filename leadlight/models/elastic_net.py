@@ -2,7 +2,8 @@
 
 Three mixings, eight penalties and five folds with a refit make 144 models. MLlib would scan the
 data a few dozen times for each. Here every scan takes the loss and gradient of all unfinished
-models at once, so the whole search costs as many scans as its slowest model.
+models at once, so the whole search costs as many scans as its slowest model. With very many
+levels the models are fitted in groups, so that the optimiser's memory stays bounded.
 
 The path follows Friedman, Hastie and Tibshirani (2010).
 """
@@ -11,6 +12,7 @@ import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ from leadlight.schema import DOUBLE, TEXT, require_columns, struct
 MIXING = 0.2
 STEPS = range(8)
 INTERCEPT = "(intercept)"
+# The coefficients that are optimised at once. Each takes about 300 bytes with its history.
+COEFFICIENTS_PER_GROUP = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -129,9 +133,10 @@ def fit_paths(
         raise ValueError("a mixing value must lie strictly between 0 and 1")
     layout = _Layout.of(vocabulary)
     fold = fold_number(folds, seed) if folds else F.lit(0)
-    numbers = F.concat(F.array(label, fold).cast("array<double>"), vocabulary.codes())
+    coded, codes = vocabulary.coded(complete_rows(rows, vocabulary.predictors))
+    numbers = F.concat(F.array(label, fold).cast("array<double>"), codes)
 
-    with packed(complete_rows(rows, vocabulary.predictors), numbers, layout.pack) as blocks:
+    with packed(coded, numbers, layout.pack) as blocks:
         samples = _describe_samples(blocks, layout, folds)
         pull = np.abs(samples[0].covariance * samples[0].scale).max()
         grid = [(mixing, step, pull / mixing / 2**step) for mixing in mixings for step in steps]
@@ -147,7 +152,11 @@ def fit_paths(
 
 @dataclass(frozen=True)
 class _Layout:
-    """How a block stores the design matrix: dense numbers, and one column index per text."""
+    """How a block stores the design matrix: dense numbers, and one column index per text.
+
+    A block lists the `columns` that it has and indexes into those, so its work doesn't grow with
+    the number of levels.
+    """
 
     dense_width: int
     first_columns: np.ndarray
@@ -161,26 +170,30 @@ class _Layout:
     def pack(self, matrix: np.ndarray) -> dict[str, np.ndarray]:
         label, fold, *_ = columns = matrix.T
         numbers, levels = np.split(columns[2:], [self.dense_width - 1])
+        dummies = (np.nan_to_num(levels) + self.first_columns[:, None]).astype(np.intp)
+        present = np.union1d(np.arange(self.dense_width), dummies)
         return {
             "label": label.copy(),
             "fold": fold.astype(np.int16),
             "dense": np.vstack([np.ones_like(label), numbers]),
-            "dummies": (np.nan_to_num(levels) + self.first_columns[:, None]).astype(np.int32, "C"),
+            "columns": present,
+            "dummies": np.searchsorted(present, dummies).astype(np.int32, "C"),
         }
 
     def margins(self, block: dict[str, np.ndarray], weights: np.ndarray) -> np.ndarray:
         """Per model and row: the features times the model's weights."""
+        weights = weights.take(block["columns"], axis=1)
         margins = weights[:, : self.dense_width] @ block["dense"]
         for columns in block["dummies"]:
             margins += weights.take(columns, axis=1)
         return margins
 
     def feature_sums(self, block: dict[str, np.ndarray], row_weights: np.ndarray) -> np.ndarray:
-        """Per model and feature: the feature's sum under the model's weights for the rows."""
+        """Per model and column of the block: its sum under the model's weights for the rows."""
         columns, texts = block["dummies"].ravel().astype(np.intp), len(block["dummies"])
-        sums = np.empty((len(row_weights), self.width))
+        sums = np.empty((len(row_weights), len(block["columns"])))
         for model, weights in enumerate(row_weights):
-            sums[model] = np.bincount(columns, np.tile(weights, texts), self.width)
+            sums[model] = np.bincount(columns, np.tile(weights, texts), sums.shape[1])
         sums[:, : self.dense_width] = row_weights @ block["dense"].T
         return sums
 
@@ -207,7 +220,8 @@ def _describe_samples(blocks: Blocks, layout: _Layout, folds: int) -> list[_Samp
         inside = (block["fold"] != left_out).astype(float)
         return np.stack([layout.feature_sums(block, w) for w in (inside, inside * block["label"])])
 
-    totals, positive_totals = blocks.total(sums)
+    shape = (2, len(left_out), layout.width)
+    totals, positive_totals = blocks.total(sums, shape, itemgetter("columns"))
     rows = totals[:, :1]
     mean, positive_mean = totals / rows.clip(1), positive_totals / rows.clip(1)
     dense_mean = mean[:, : layout.dense_width]
@@ -217,7 +231,7 @@ def _describe_samples(blocks: Blocks, layout: _Layout, folds: int) -> list[_Samp
         return np.einsum("sfr,sr->sf", deviations**2, block["fold"] != left_out)
 
     variance = mean * (1 - mean)
-    variance[:, : layout.dense_width] = blocks.total(squares) / rows.clip(1)
+    variance[:, : layout.dense_width] = blocks.total(squares, dense_mean.shape) / rows.clip(1)
     variance[:, layout.first_columns] = 0
     scale = np.divide(1, np.sqrt(variance), out=np.zeros_like(variance), where=variance > 0)
     covariance = positive_mean - mean * positive_mean[:, :1]
@@ -234,7 +248,17 @@ def _fit_grid(
     """Per grid point and sample: the weights on the original scale, and the held-out deviance."""
     if not blocks.row_count:
         return np.zeros((len(grid), 1, layout.width)), np.zeros((len(grid), 1))
-    pairs = list(itertools.product(grid, samples))
+    at_once = max(1, COEFFICIENTS_PER_GROUP // layout.width)
+    groups = itertools.batched(itertools.product(grid, samples), at_once)
+    fitted = [_fit_group(blocks, layout, pairs) for pairs in groups]
+    weights, deviances = map(np.concatenate, zip(*fitted))
+    return weights.reshape(len(grid), len(samples), -1), deviances.reshape(len(grid), -1)
+
+
+def _fit_group(
+    blocks: Blocks, layout: _Layout, pairs: Sequence[tuple[tuple[float, int, float], _Sample]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for some pairs of a grid point and a sample, which share their scans."""
     mixing, _, penalty = np.array([point for point, _ in pairs]).T[:, :, None]
     left_out, rows, rate = np.array([(s.without_fold, s.rows, s.rate) for _, s in pairs]).T
     mean = np.array([sample.mean for _, sample in pairs])
@@ -254,17 +278,17 @@ def _fit_grid(
             loss = softplus - block["label"] * margin
             residual = (np.exp(margin - softplus) - block["label"]) * inside
             losses = [(loss * inside).sum(axis=1), (loss * ~inside).sum(axis=1)]
-            return np.column_stack([*losses, layout.feature_sums(block, residual)])
+            return np.column_stack([layout.feature_sums(block, residual), *losses])
 
-        totals = blocks.total(measure)
-        slope = totals[:, 2:] / rows[models, None]
+        shape = (len(models), layout.width + 2)
+        totals = blocks.total(measure, shape, lambda block: np.append(block["columns"], [-2, -1]))
+        slope = totals[:, :-2] / rows[models, None]
         gradient = (slope - slope[:, :1] * mean[models]) * scale[models]
         gradient[:, 0] = slope[:, 0]
-        return totals[:, 0] / rows[models], gradient, totals[:, 1]
+        return totals[:, -2] / rows[models], gradient, totals[:, -1]
 
     start = np.zeros_like(mean)
     start[:, 0] = np.log(rate.clip(1e-12) / (1 - rate).clip(1e-12))
     best, held_out = minimize(evaluate, start, penalty * mixing, penalty * (1 - mixing))
-    weights = unstandardized(best, np.arange(len(pairs)))
     deviances = 2 * held_out / (blocks.row_count - rows).clip(1)
-    return weights.reshape(len(grid), len(samples), -1), deviances.reshape(len(grid), -1)
+    return unstandardized(best, np.arange(len(pairs))), deviances

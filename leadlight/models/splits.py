@@ -1,37 +1,46 @@
-"""Counting a tree level's rows on Spark, and choosing each node's split from those counts."""
+"""Choosing the splits of a tree's open nodes on Spark.
 
-import itertools
-from collections.abc import Callable, Sequence
+Rows are counted per node, predictor and exact value. Numbers are then searched by running sums,
+and each text predictor's levels in a task per node. Only the best rules leave the executors.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from leadlight.operators.blocks import Blocks
-from leadlight.schema import DOUBLE, LONG, struct
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from leadlight.operators.blocks import MAX_ROWS_PER_TASK, Blocks
+from leadlight.operators.skew import (
+    group_sum,
+    over_groups,
+    over_small_groups,
+    running_sum,
+    top_per_group,
+)
+from leadlight.runtime import checkpoint
+from leadlight.schema import BOOLEAN, DOUBLE, LONG, struct
 
 MIN_ROWS_PER_SIDE = 7
 
-# Picks the rows of a block to count: their codes (a row per predictor), nodes and 0/1 targets.
-Selection = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-class ValueCounts(NamedTuple):
-    """A node's rows and positives for each value of one predictor, in ascending order."""
-
-    column: int
-    is_text: bool
-    values: np.ndarray
-    rows: np.ndarray
-    positives: np.ndarray
-
-
-class NodeCounts(NamedTuple):
-    """A node's rows and positives, in all and per predictor."""
-
-    rows: int
-    positives: int
-    predictors: list[ValueCounts]
+_COUNTS = struct(node=LONG, column=LONG, value=DOUBLE, rows=LONG, positives=LONG)
+_CANDIDATES = struct(
+    node=LONG,
+    column=LONG,
+    threshold=DOUBLE,
+    levels=ArrayType(LONG),
+    flipped=BOOLEAN,
+    merit=DOUBLE,
+    left_rows=LONG,
+    left_positives=LONG,
+    right_rows=LONG,
+    right_positives=LONG,
+)
 
 
 class Rule(NamedTuple):
@@ -51,105 +60,190 @@ class Rule(NamedTuple):
         return np.where(np.isnan(values), np.nan, matches != self.flipped)
 
 
-def count_values(blocks: Blocks, select: Selection, first_text: int) -> dict[int, NodeCounts]:
-    """Count the selected rows per node, predictor and known value, in one Spark job.
+class Candidate(NamedTuple):
+    """A rule, its merit, and the (rows, positives) that do and don't match it."""
 
-    Predictors from the column `first_text` on are text. The result has at most a count per node
-    and level or binned number, however many rows there are.
-    """
-    schema = struct(node=LONG, target=LONG, column=LONG, value=DOUBLE, rows=LONG)
-    histogram = (
-        blocks.to_rows(lambda block: _tally(*select(block)), schema)
-        .groupBy("node", "column", "value")
-        .agg(F.sum("rows"), F.sum(F.col("rows") * F.col("target")))
-        .toArrow()
-        .sort_by([(name, "ascending") for name in ("node", "column", "value")])
-    )
-    node, column, *counted = (cells.to_numpy() for cells in histogram.columns)
-    starts = np.flatnonzero(np.diff(node, prepend=0) | np.diff(column, prepend=0))
-    runs = zip(starts, *(np.split(cells, starts[1:]) for cells in counted))
-    counts = {}
-    for number, of_node in itertools.groupby(runs, key=lambda run: int(node[run[0]])):
-        *predictors, total = [
-            ValueCounts(int(column[start]), column[start] >= first_text, *run)
-            for start, *run in of_node
-        ]
-        counts[number] = NodeCounts(int(total.rows[0]), int(total.positives[0]), predictors)
-    return counts
-
-
-def best_gini_split(predictors: Sequence[ValueCounts]) -> tuple[Rule, bool] | None:
-    """The split that lowers impurity most, and whether its left side is the larger; or None.
-
-    For two classes, the best division of unordered levels is a cut through their order by rate.
-    The larger side of such a division goes right, where unseen levels go too.
+    rule: Rule
+    merit: float
+    left: tuple[int, int]
+    right: tuple[int, int]
+
+
+class CodedRows(NamedTuple):
+    """A block of training rows. Row r has the value `values[cells[c, r]]` for predictor c."""
+
+    labels: np.ndarray
+    folds: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
+    column_of_value: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "CodedRows":
+        """From a matrix whose columns are the label, the fold and the predictors."""
+        labels, folds, *predictors = matrix.T
+        distinct, places = zip(*(np.unique(own, return_inverse=True) for own in predictors))
+        sizes = np.array([len(own) for own in distinct])
+        cells = (places + (sizes.cumsum() - sizes)[:, None]).astype(np.int32)
+        columns = np.repeat(np.arange(len(sizes)), sizes)
+        return cls(labels == 1, folds.astype(np.int16), cells, np.concatenate(distinct), columns)
+
+
+# For each node to search: its key, its rows in the block, and which of those count as positive.
+Selection = Callable[[CodedRows], Iterable[tuple[int, np.ndarray, np.ndarray]]]
+
+
+class Criterion(NamedTuple):
+    """What makes a rule good: as SQL over a cut's counts, and as a search over a text's levels.
+
+    `divide` takes the levels' rows and positives, and gives the merit, the levels and `flipped`.
     """
-    best_gain, best = 0.0, None
-    for counts in predictors:
-        key = counts.positives / counts.rows if counts.is_text else counts.values
-        order = np.argsort(key, kind="stable")
-        left, right = _sides(counts.rows[order])
-        left_positives, right_positives = _sides(counts.positives[order])
-        rate_gap = left_positives / left - right_positives / right
-        gain = left * right / (left + right) * rate_gap**2
-        gain[np.minimum(left, right) < MIN_ROWS_PER_SIDE] = 0
-        if gain.max(initial=0) <= best_gain:
-            continue
-        cut = int(gain.argmax())
-        best_gain, left_is_larger = gain[cut], bool(left[cut] > right[cut])
-        if counts.is_text:
-            smaller_side = order[cut + 1 :] if left_is_larger else order[: cut + 1]
-            best = Rule(counts.column, levels=_levels(counts.values[smaller_side])), False
-        else:
-            best = Rule(counts.column, float(counts.values[cut])), left_is_larger
-    return best
 
+    merit: str
+    flipped: str
+    divide: Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, bool]]
 
-def best_surrogates(predictors: Sequence[ValueCounts], went_left: int, rows: int) -> list[Rule]:
-    """Each predictor's closest imitation of a split, best first, where positives went left.
 
-    An imitation counts only if it agrees with more rows than sending all to the larger side.
+def purest_division(rows: np.ndarray, positives: np.ndarray) -> tuple[float, np.ndarray, bool]:
+    """The smaller side of the allowed division of levels that lowers impurity most.
+
+    For two classes the best division is a cut through the levels' order by rate. If that leaves
+    a side too small, the best allowed one may instead be a short end of that order topped up
+    with any one level, or a handful of small levels.
     """
-    left_is_larger = 2 * went_left > rows
-    found = []
-    for counts in predictors:
-        lefts, rights = counts.positives, counts.rows - counts.positives
-        if counts.is_text:
-            minority = rights > lefts if left_is_larger else lefts > rights
-            rule = Rule(counts.column, None, _levels(counts.values[minority]), left_is_larger)
-            found.append((np.maximum(lefts, rights).sum(), rule))
-        elif len(counts.values) > 1:
-            (low_lefts, high_lefts), (low_rights, high_rights) = _sides(lefts), _sides(rights)
-            agreement = np.stack([low_lefts + high_rights, low_rights + high_lefts])
-            flipped, cut = np.unravel_index(agreement.argmax(), agreement.shape)
-            rule = Rule(counts.column, float(counts.values[cut]), flipped=bool(flipped))
-            found.append((agreement.max(), rule))
-    found.sort(key=lambda entry: -entry[0])
-    return [rule for agreeing, rule in found if agreeing > max(went_left, rows - went_left)]
-
-
-def _tally(codes: np.ndarray, nodes: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-    """Count one block's rows per node, target, column and known value.
-
-    A column of zeros after the predictors gives each node's totals.
+    total, all_positives = rows.sum(), positives.sum()
+
+    def gain(left: np.ndarray, ones: np.ndarray, least: int = MIN_ROWS_PER_SIDE) -> np.ndarray:
+        right = total - left
+        rate_gap = ones / np.maximum(left, 1) - (all_positives - ones) / np.maximum(right, 1)
+        return (np.minimum(left, right) >= least) * left / total * right * rate_gap**2
+
+    order = np.argsort(positives / rows, kind="stable")
+    cuts = rows[order].cumsum(), positives[order].cumsum()
+    sides = [order[: gain(*cuts).argmax() + 1]]
+    if gain(*cuts, least=1).max() > gain(*cuts).max():
+        for ranked, sign in ((order, -1), (order[::-1], 1)):
+            sides += _richest_handfuls(ranked, rows, sign * positives)
+            for size in range(np.searchsorted(rows[ranked].cumsum(), MIN_ROWS_PER_SIDE) + 1):
+                end, rest = np.split(ranked, [size])
+                topped = gain(rows[end].sum() + rows[rest], positives[end].sum() + positives[rest])
+                sides.append(np.append(end, rest[topped == topped.max(initial=0)][:1]))
+    gains = [gain(rows[side].sum(), positives[side].sum()) for side in sides]
+    chosen = np.isin(np.arange(len(rows)), sides[np.argmax(gains)])
+    return max(gains), chosen if 2 * rows[chosen].sum() <= total else ~chosen, False
+
+
+def closest_division(rows: np.ndarray, lefts: np.ndarray) -> tuple[float, np.ndarray, bool]:
+    """Send each level where most of its rows went, naming those that go against the majority."""
+    rights = rows - lefts
+    left_is_larger = bool(lefts.sum() > rights.sum())
+    minority = rights > lefts if left_is_larger else lefts > rights
+    return np.maximum(lefts, rights).sum(), minority, left_is_larger
+
+
+# The fall in Gini impurity.
+PURITY = Criterion(
+    f"""if(least(left_rows, right_rows) < {MIN_ROWS_PER_SIDE}, 0D,
+           left_rows / (left_rows + right_rows) * right_rows
+           * pow(left_positives / left_rows - right_positives / right_rows, 2))""",
+    "false",
+    purest_division,
+)
+# The rows on which a stand-in agrees with a split, whose left side counts as positive.
+_AGREEING = "left_positives + right_rows - right_positives"
+_DISAGREEING = "right_positives + left_rows - left_positives"
+AGREEMENT = Criterion(
+    f"double(greatest({_AGREEING}, {_DISAGREEING}))",
+    f"{_DISAGREEING} > {_AGREEING}",
+    closest_division,
+)
+
+
+def best_rules(
+    blocks: Blocks, select: Selection, first_text: int, criterion: Criterion, most: int = 1
+) -> dict[int, list[Candidate]]:
+    """Per selected node: the best rule of each of its `most` best predictors, best first.
+
+    Predictors from the column `first_text` on are text. Rules without merit are left out.
     """
-    # One 64-bit key holds the node, the target and the bits of the single-precision value.
-    groups = (2 * nodes + (targets == 1)).astype(np.uint64) << 32
-    found = []
-    for column, values in enumerate([*codes, np.zeros(len(nodes), np.float32)]):
-        keys = groups | values.view(np.uint32)
-        keys, rows = np.unique(keys[~np.isnan(values)], return_counts=True)
-        found.append((keys, np.full(len(keys), column), rows))
-    keys, columns, rows = map(np.concatenate, zip(*found))
-    node, target = np.divmod((keys >> 32).astype(np.int64), 2)
-    return [node, target, columns, keys.astype(np.uint32).view(np.float32).astype(float), rows]
-
-
-def _sides(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The totals before and after each cut between two values."""
-    before = np.cumsum(counts, dtype=float)
-    return before[:-1], before[-1] - before[:-1]
-
-
-def _levels(values: np.ndarray) -> tuple[int, ...]:
-    return tuple(sorted(values.astype(int).tolist()))
+    numbers = _count_values(blocks, select, slice(first_text))
+    levels = _count_values(blocks, select, slice(first_text, None))
+    candidates = (
+        _best_cuts(numbers, criterion, blocks.row_count)
+        .union(_best_divisions(levels, criterion))
+        .where("merit > 0")
+        .withColumn("demerit", -F.col("merit"))
+    )
+    found = defaultdict(list)
+    best = top_per_group(candidates, ["node"], ["demerit", "column"], most).collect()
+    for row in sorted(best, key=lambda row: row.place):
+        rule = Rule(row.column, row.threshold, tuple(row.levels or ()), row.flipped)
+        sides = (row.left_rows, row.left_positives), (row.right_rows, row.right_positives)
+        found[row.node].append(Candidate(rule, row.merit, *sides))
+    return found
+
+
+def _count_values(blocks: Blocks, select: Selection, columns: slice) -> DataFrame:
+    """The selected `rows` and `positives` per `node`, `column` and known `value`."""
+
+    def tally(fields: tuple) -> list[np.ndarray]:
+        block = CodedRows(*fields)
+        found, known = [], ~np.isnan(block.values)
+        for node, rows, is_positive in select(block):
+            cells = block.cells[columns, rows]
+            counts = np.bincount(cells.ravel(), minlength=len(known))
+            positives = np.bincount(cells[:, is_positive].ravel(), minlength=len(known))
+            seen = np.flatnonzero(counts * known)
+            per_value = (block.column_of_value, block.values, counts, positives)
+            found.append([np.full(len(seen), node), *(own[seen] for own in per_value)])
+        return [np.concatenate(parts) for parts in zip(*found)]
+
+    sums = (F.sum(name).alias(name) for name in ("rows", "positives"))
+    return blocks.to_rows(tally, _COUNTS).groupBy("node", "column", "value").agg(*sums)
+
+
+def _best_cuts(counts: DataFrame, criterion: Criterion, row_count: int) -> DataFrame:
+    """The best threshold per node and numeric predictor."""
+    keys = ["node", "column"]
+    sums = {f"left_{name}": running_sum(name) for name in ("rows", "positives")}
+    sums |= {f"all_{name}": group_sum(name) for name in ("rows", "positives")}
+    if row_count <= MAX_ROWS_PER_TASK:
+        summed = over_small_groups(counts, keys, ["value"], **sums)
+    else:
+        summed = over_groups(checkpoint(counts), keys, ["value"], **sums)
+    cuts = summed.where("left_rows < all_rows").selectExpr(
+        "*",
+        "all_rows - left_rows AS right_rows",
+        "all_positives - left_positives AS right_positives",
+        "value AS threshold",
+        "NULL AS levels",
+    )
+    rated = cuts.selectExpr("*", f"{criterion.flipped} AS flipped", f"{criterion.merit} AS merit")
+    ranked = rated.withColumn("demerit", -F.col("merit"))
+    return top_per_group(ranked, keys, ["demerit", "value"], 1).select(_CANDIDATES.names)
+
+
+def _best_divisions(counts: DataFrame, criterion: Criterion) -> DataFrame:
+    """The best set of levels per node and text predictor."""
+    schema = to_arrow_schema(_CANDIDATES)
+
+    def divide(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        levels, rows, positives = (own.to_numpy() for own in group.sort_by("value").columns[2:])
+        merit, chosen, flipped = criterion.divide(rows, positives)
+        sides = [own[side].sum() for side in (chosen, ~chosen) for own in (rows, positives)]
+        cells = [*key, None, levels[chosen].astype(np.int64), flipped, float(merit), *sides]
+        return pa.table([[cell] for cell in cells], schema=schema)
+
+    return counts.groupBy("node", "column").applyInArrow(divide, _CANDIDATES)
+
+
+def _richest_handfuls(ranked: np.ndarray, rows: np.ndarray, worth: np.ndarray) -> list[np.ndarray]:
+    """For each size that a side of small levels may need, the levels of most `worth`."""
+    limit, best = 2 * (MIN_ROWS_PER_SIDE - 1), {0: (0, [])}
+    for size in range(1, MIN_ROWS_PER_SIDE):
+        for level in ranked[rows[ranked] == size][: limit // size]:
+            for held, (value, members) in list(best.items()):
+                grown = (value + worth[level], [*members, level])
+                if held + size <= limit:
+                    best[held + size] = max(best.get(held + size, grown), grown)
+    return [np.array(members) for held, (_, members) in best.items() if held >= MIN_ROWS_PER_SIDE]

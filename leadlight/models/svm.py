@@ -121,5 +121,6 @@ def _scan(
         return np.concatenate([losses, -(sign[:, 0] * push[:, 0]) @ design, curvature.ravel()])
 
     size, count = trials.shape
-    losses, slope, curvature = np.split(blocks.total(measure), [count, count + size])
+    totals = blocks.total(measure, (count + size + size * size,))
+    losses, slope, curvature = np.split(totals, [count, count + size])
     return losses, slope, curvature.reshape(size, size)

@@ -1,28 +1,39 @@
 """A Gini classification tree with cost-complexity pruning and surrogate splits.
 
 The method is that of Breiman, Friedman, Olshen and Stone (1984); MLlib's tree has neither of the
-last two. The tree grows a level per Spark job, which routes the rows to the open nodes and counts
-labels per node, predictor and value.
+last two. The tree grows a level per Spark job, which routes the rows to the open nodes and finds
+each one's best split. The trees of a cross-validation share those jobs.
 
 A node is split only while the pruned tree could still keep the split. That takes more errors
 than one leaf costs, so at most 1 / complexity nodes of a level split, whatever the data's size.
 The result is the same as growing the whole tree and then pruning it.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from leadlight.functions.expressions import look_up
 from leadlight.functions.scores import classify
-from leadlight.models.splits import Rule, best_gini_split, best_surrogates, count_values
-from leadlight.operators.blocks import Blocks, packed, with_computed
-from leadlight.operators.encoding import Vocabulary
+from leadlight.models.splits import (
+    AGREEMENT,
+    PURITY,
+    Candidate,
+    CodedRows,
+    Rule,
+    Selection,
+    best_rules,
+)
+from leadlight.operators.blocks import Blocks, packed
+from leadlight.operators.encoding import Vocabulary, level_of
+from leadlight.operators.sampling import fold_number
 from leadlight.runtime import small_table
 from leadlight.schema import DOUBLE, LONG, TEXT, struct
 
@@ -31,11 +42,11 @@ MIN_ROWS_TO_SPLIT = 20
 MAX_DEPTH = 30
 ROOT = 1
 
-# Numbers are counted at this precision, which bounds a predictor's candidate thresholds. Whole
-# numbers up to 2,048 stay exact.
-SIGNIFICANT_BITS = 11
 # Large blocks repeat more values, which leaves fewer counts to shuffle.
 ROWS_PER_BLOCK = 10_000
+# Among several trees, node k of tree t has the key t * KEYS_PER_TREE + k. Tree 0 learns from all
+# rows, and tree t from those outside fold t - 1.
+KEYS_PER_TREE = 2 ** (MAX_DEPTH + 1)
 
 
 class Node(NamedTuple):
@@ -82,18 +93,24 @@ class DecisionTree:
         surrogates: int = 0,
     ) -> "DecisionTree":
         """Grow and prune a tree. Each split on a number gets up to `surrogates` stand-ins."""
-        if complexity <= 0:
-            raise ValueError("the complexity must be positive; it bounds the size of the tree")
-
-        def pack(matrix: np.ndarray) -> np.ndarray:
-            labels, numbers, levels = np.split(matrix.T, [1, 1 + len(vocabulary.numeric)])
-            return np.vstack([labels, _binned(numbers), levels]).astype(np.float32, "C")
-
-        numbers = F.array_prepend(vocabulary.codes(), F.col(label).cast("double"))
-        with packed(rows, numbers, pack, ROWS_PER_BLOCK) as blocks:
-            nodes = _grow(blocks, len(vocabulary.numeric), complexity, surrogates)
+        with _coded_blocks(rows, vocabulary, label, F.lit(0)) as blocks:
+            [nodes] = _grow(blocks, 1, len(vocabulary.numeric), complexity, surrogates)
         return cls(vocabulary, nodes).pruned(complexity)
 
+    @classmethod
+    def fit_with_folds(
+        cls,
+        rows: DataFrame,
+        vocabulary: Vocabulary,
+        folds: int,
+        label: str = "meeting",
+        complexity: float = COMPLEXITY,
+    ) -> list["DecisionTree"]:
+        """The tree of all rows, then for each fold the tree of the rows outside it."""
+        with _coded_blocks(rows, vocabulary, label, fold_number(folds)) as blocks:
+            forest = _grow(blocks, 1 + folds, len(vocabulary.numeric), complexity, 0)
+        return [cls(vocabulary, nodes).pruned(complexity) for nodes in forest]
+
     @property
     def leaves(self) -> list[int]:
         """The numbers of the nodes that don't split."""
@@ -105,23 +122,48 @@ class DecisionTree:
             number //= 2
         return number
 
-    def pruned(self, complexity: float) -> "DecisionTree":
+    @property
+    def errors(self) -> int:
+        """The training rows that the tree gets wrong."""
+        return sum(self.nodes[leaf].errors for leaf in self.leaves)
+
+    def pruned(self, complexity: float | Fraction) -> "DecisionTree":
         """The smallest subtree that minimises errors + complexity * root errors * leaves."""
         return replace(self, nodes=_prune(self.nodes, complexity))
 
+    def subtrees(self, lowest: float) -> Iterator[tuple[Fraction, "DecisionTree"]]:
+        """Each distinct pruned tree from complexity `lowest` up, with the least that gives it."""
+        complexity = Fraction(str(lowest))
+        while True:
+            tree = self.pruned(complexity)
+            yield complexity, tree
+            if len(tree.nodes) == 1:
+                return
+            below = {leaf: (tree.nodes[leaf].errors, 1) for leaf in tree.leaves}
+            savings = []
+            for number in sorted(tree.nodes.keys() - below.keys(), reverse=True):
+                errors, leaves = map(sum, zip(below[2 * number], below[2 * number + 1]))
+                below[number] = errors, leaves
+                savings.append(Fraction(tree.nodes[number].errors - errors, leaves - 1))
+            complexity = min(savings) / tree.nodes[ROOT].errors
+
+    def leaf(self, number: int = ROOT) -> Column:
+        """The leaf that a row reaches from the given node. It reads only the predictors it uses."""
+        node = self.nodes[number]
+        if not node.rules:
+            return F.lit(number).cast("long")
+        goes_left = F.coalesce(*map(self._goes_left, node.rules), F.lit(node.larger_is_left))
+        return F.when(goes_left, self.leaf(2 * number)).otherwise(self.leaf(2 * number + 1))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the predictors by the leaf's `node`, probability `score` and `predicted`."""
-        nodes = self.nodes
-
-        def place(matrix: np.ndarray) -> list[np.ndarray]:
-            reached = _route(nodes, matrix.T)
-            leaves, leaf_of_row = np.unique(reached, return_inverse=True)
-            shares = np.array([nodes[leaf].probability for leaf in leaves], dtype=float)
-            return [reached, shares[leaf_of_row]]
-
-        coded = rows.withColumn("codes", self.vocabulary.codes()).drop(*self.vocabulary.predictors)
-        scored = with_computed(coded, "codes", place, struct(node=LONG, score=DOUBLE))
-        return scored.withColumn("predicted", classify(F.col("score")))
+        shares = {str(leaf): self.nodes[leaf].probability for leaf in self.leaves}
+        return (
+            rows.withColumn("node", self.leaf())
+            .drop(*self.vocabulary.predictors)
+            .withColumn("score", look_up(F.col("node").cast("string"), shares, "double"))
+            .withColumn("predicted", classify(F.col("score")))
+        )
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per node, with the `threshold` or `left_levels` that send a row to the left."""
@@ -149,66 +191,124 @@ class DecisionTree:
         )
         return small_table(spark, records, schema)
 
+    def _goes_left(self, rule: Rule) -> Column:
+        """Whether a rule sends a row to the left; null if its number is missing."""
+        predictor = self.vocabulary.predictors[rule.column]
+        if rule.threshold is None:
+            named = {self.vocabulary.levels[predictor][n]: True for n in rule.levels}
+            matches = look_up(level_of(predictor), named, "boolean").isNotNull()
+        else:
+            matches = F.expr(f"nanvl(double(`{predictor}`), NULL)") <= rule.threshold
+        return ~matches if rule.flipped else matches
+
+
+Forest = Sequence[dict[int, Node]]
+
 
-def _grow(blocks: Blocks, first_text: int, complexity: float, surrogates: int) -> dict[int, Node]:
+def _coded_blocks(
+    rows: DataFrame, vocabulary: Vocabulary, label: str, fold: Column
+) -> AbstractContextManager[Blocks]:
+    coded, codes = vocabulary.coded(rows)
+    numbers = F.concat(F.array(label, fold).cast("array<double>"), codes)
+    return packed(coded, numbers, lambda matrix: tuple(CodedRows.of(matrix)), ROWS_PER_BLOCK)
+
+
+def _grow(
+    blocks: Blocks, trees: int, first_text: int, complexity: float, surrogates: int
+) -> Forest:
     """Split level by level, for as long as pruning could keep any of the new splits."""
-    nodes, frontier = {ROOT: Node()}, [ROOT]
-
-    def labelled(block: np.ndarray) -> tuple[np.ndarray, ...]:
-        reached = _route(nodes, block[1:])
-        is_open = np.isin(reached, frontier)
-        return block[1:, is_open], reached[is_open], block[0, is_open]
-
-    while frontier:
-        counts = count_values(blocks, labelled, first_text)
-        nodes |= {number: Node(of.rows, of.positives) for number, of in counts.items()}
-        hopeful = _prune(nodes, complexity, growing=frontier)
-        split = {}
-        for number in sorted(counts.keys() & hopeful.keys()):
-            node = nodes[number]
-            allowed = node.rows >= MIN_ROWS_TO_SPLIT and number < 2**MAX_DEPTH
-            could_pay = node.errors > _leaf_cost(nodes, complexity)
-            if allowed and could_pay and (found := best_gini_split(counts[number].predictors)):
-                rule, larger_is_left = found
-                split[number] = node._replace(rules=(rule,), larger_is_left=larger_is_left)
-        if surrogates:
-            split |= _with_surrogates(blocks, first_text, nodes, split, surrogates)
-        frontier = [child for number in split for child in (2 * number, 2 * number + 1)]
-        nodes |= split | dict.fromkeys(frontier, Node())
-    return nodes
-
-
-def _with_surrogates(
-    blocks: Blocks, first_text: int, nodes: dict[int, Node], split: dict[int, Node], most: int
-) -> dict[int, Node]:
-    """Give each new split on a number the rules that best imitate it on the rows it can place."""
-    own = {n: node.rules[0] for n, node in split.items() if node.rules[0].column < first_text}
-    if not own:
+    if complexity <= 0:
+        raise ValueError("the complexity must be positive; it bounds the size of the tree")
+    forest = [{ROOT: Node()} for _ in range(trees)]
+    frontier = uncounted = [tree * KEYS_PER_TREE + ROOT for tree in range(trees)]
+    while True:
+        _count_nodes(blocks, forest, uncounted)
+        if not (hopeful := _worth_splitting(forest, frontier, complexity)):
+            return forest
+        splits = best_rules(blocks, _rows_at(forest, hopeful), first_text, PURITY)
+        stand_ins = _surrogates(blocks, forest, splits, first_text, surrogates)
+
+        frontier, uncounted = [], []
+        for key, [split] in splits.items():
+            tree, number = divmod(key, KEYS_PER_TREE)
+            node, left, right = forest[tree][number], Node(*split.left), Node(*split.right)
+            own = (split.rule, *stand_ins.get(key, ()))
+            forest[tree][number] = node._replace(rules=own, larger_is_left=left.rows > right.rows)
+            forest[tree].update({2 * number: left, 2 * number + 1: right})
+            frontier += [key + number, key + number + 1]
+            if left.rows + right.rows < node.rows:
+                uncounted += frontier[-2:]
+
+
+def _worth_splitting(forest: Forest, frontier: Sequence[int], complexity: float) -> set[int]:
+    """The new leaves that may be split, and whose split the pruned tree could keep."""
+    keys = set()
+    for tree, nodes in enumerate(forest):
+        growing = {key % KEYS_PER_TREE for key in frontier if key // KEYS_PER_TREE == tree}
+        for number in growing & _prune(nodes, complexity, growing).keys():
+            allowed = nodes[number].rows >= MIN_ROWS_TO_SPLIT and number < 2**MAX_DEPTH
+            if allowed and nodes[number].errors > _leaf_cost(nodes, complexity):
+                keys.add(tree * KEYS_PER_TREE + number)
+    return keys
+
+
+def _rows_at(forest: Forest, keys: Collection[int]) -> Selection:
+    """Selects the training rows of the given leaves, with their labels."""
+
+    def select(block: CodedRows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for tree in {key // KEYS_PER_TREE for key in keys}:
+            for leaf, rows in _route(forest[tree], block, np.flatnonzero(block.folds != tree - 1)):
+                if (key := tree * KEYS_PER_TREE + leaf) in keys:
+                    yield key, rows, block.labels[rows]
+
+    return select
+
+
+def _count_nodes(blocks: Blocks, forest: Forest, keys: Sequence[int]) -> None:
+    """Count the rows of leaves that no split has counted: roots, and where numbers are missing."""
+    select = _rows_at(forest, keys)
+
+    def count(block: tuple) -> np.ndarray:
+        counts = np.zeros((len(keys), 2))
+        for key, rows, labels in select(CodedRows(*block)):
+            counts[keys.index(key)] = len(rows), labels.sum()
+        return counts
+
+    for key, counts in zip(keys, blocks.total(count, (len(keys), 2)) if keys else ()):
+        forest[key // KEYS_PER_TREE][key % KEYS_PER_TREE] = Node(*map(int, counts))
+
+
+def _surrogates(
+    blocks: Blocks, forest: Forest, splits: dict[int, list[Candidate]], first_text: int, most: int
+) -> dict[int, list[Rule]]:
+    """For each new split on a number, the rules that best imitate it on the rows it can place.
+
+    An imitation counts only if it agrees with more rows than sending all to the larger side.
+    """
+    rules = {key: own.rule for key, [own] in splits.items() if own.rule.column < first_text}
+    larger_sides = {key: max(own.left[0], own.right[0]) for key, [own] in splits.items()}
+    if not (most and rules):
         return {}
+    at_leaves = _rows_at(forest, rules)
 
-    def placed(block: np.ndarray) -> tuple[np.ndarray, ...]:
-        codes = block[1:]
-        reached = _route(nodes, codes)
-        went_left = np.full(len(reached), np.nan)
-        for number, rule in own.items():
-            went_left[reached == number] = rule.goes_left(codes[rule.column, reached == number])
-        known = ~np.isnan(went_left)
-        return codes[:, known], reached[known], went_left[known]
+    def placed(block: CodedRows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for key, rows, _ in at_leaves(block):
+            left = rules[key].goes_left(block.values[block.cells[rules[key].column, rows]])
+            yield key, rows[~np.isnan(left)], left[~np.isnan(left)] == 1
 
-    backed = {}
-    for number, counts in count_values(blocks, placed, first_text).items():
-        others = [of for of in counts.predictors if of.column != own[number].column]
-        stand_ins = best_surrogates(others, counts.positives, counts.rows)[:most]
-        backed[number] = split[number]._replace(rules=(own[number], *stand_ins))
-    return backed
+    found = {}
+    for key, imitations in best_rules(blocks, placed, first_text, AGREEMENT, most + 1).items():
+        others = (other for other in imitations if other.rule.column != rules[key].column)
+        found[key] = [other.rule for other in others if other.merit > larger_sides[key]][:most]
+    return found
 
 
-def _leaf_cost(nodes: dict[int, Node], complexity: float) -> Fraction:
+def _leaf_cost(nodes: dict[int, Node], complexity: float | Fraction) -> Fraction:
     return Fraction(str(complexity)) * nodes[ROOT].errors
 
 
 def _prune(
-    nodes: dict[int, Node], complexity: float, growing: Collection[int] = ()
+    nodes: dict[int, Node], complexity: float | Fraction, growing: Collection[int] = ()
 ) -> dict[int, Node]:
     """The cheapest subtree. Leaves that are still `growing` are credited with a perfect split."""
     leaf_cost = _leaf_cost(nodes, complexity)
@@ -225,27 +325,18 @@ def _prune(
     return best(ROOT)[1]
 
 
-def _route(nodes: dict[int, Node], codes: np.ndarray) -> np.ndarray:
-    """The number of the leaf that each row reaches, given a row of `codes` per predictor."""
-    reached = np.empty(codes.shape[1], dtype=np.int64)
-    waiting = [(ROOT, np.arange(len(reached)))]
-    while waiting:
-        number, rows = waiting.pop()
-        node = nodes[number]
-        if not node.rules:
-            reached[rows] = number
-            continue
-        left = np.full(len(rows), np.nan)
-        for rule in node.rules:
-            undecided = np.isnan(left)
-            if undecided.any():
-                left[undecided] = rule.goes_left(codes[rule.column, rows[undecided]])
-        left = np.where(np.isnan(left), node.larger_is_left, left == 1)
-        waiting += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
-    return reached
-
-
-def _binned(numbers: np.ndarray) -> np.ndarray:
-    """Each number raised to the next with SIGNIFICANT_BITS, so thresholds hold for raw values."""
-    fraction, exponent = np.frexp(numbers)
-    return np.ldexp(np.ceil(fraction * 2**SIGNIFICANT_BITS), exponent - SIGNIFICANT_BITS)
+def _route(
+    nodes: dict[int, Node], block: CodedRows, rows: np.ndarray, number: int = ROOT
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf below a node, and which of the node's rows reach it."""
+    node = nodes[number]
+    if not node.rules:
+        yield number, rows
+        return
+    left = np.full(len(rows), np.nan)
+    for rule in node.rules:
+        undecided = np.isnan(left)
+        left[undecided] = rule.goes_left(block.values[block.cells[rule.column, rows[undecided]]])
+    left = np.where(np.isnan(left), node.larger_is_left, left == 1)
+    yield from _route(nodes, block, rows[left], 2 * number)
+    yield from _route(nodes, block, rows[~left], 2 * number + 1)

@@ -1,6 +1,8 @@
 """Tables that help to choose the elastic net's penalty and mixing, and the tree's pruning."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from leadlight.models.elastic_net import PathStep, choose_step
 from leadlight.models.tree import ROOT, DecisionTree
+from leadlight.operators.encoding import Vocabulary
+from leadlight.operators.sampling import fold_number
 from leadlight.runtime import small_table
 from leadlight.schema import BOOLEAN, DOUBLE, INT, LONG, TEXT, struct
 
@@ -73,19 +77,14 @@ def pruning_table(
     records = []
     for complexity in complexities:
         pruned = tree.pruned(complexity)
-        holdout_errors = sum(
-            rows
-            for node, truth, rows in reached
-            if pruned.nodes[pruned.leaf_above(node)].majority != truth
-        )
         records.append(
             (
                 round(1000 * complexity),
                 len(pruned.leaves),
                 pruned.nodes[ROOT].errors,
-                sum(pruned.nodes[leaf].errors for leaf in pruned.leaves),
+                pruned.errors,
                 sum(rows for _, _, rows in reached),
-                holdout_errors,
+                _errors(pruned, reached),
             )
         )
     schema = struct(
@@ -97,3 +96,57 @@ def pruning_table(
         test_errors=LONG,
     )
     return small_table(holdout.sparkSession, records, schema)
+
+
+def cross_validate_pruning(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    label: str = "meeting",
+    folds: int = 10,
+    lowest: float = 0.01,
+) -> DataFrame:
+    """The cross-validated errors of each nested subtree, and the one-standard-error choice.
+
+    A subtree is best over a range of complexities, so each fold's tree is pruned at the geometric
+    middle of that range. All trees grow in the same jobs, and one more assesses them.
+    """
+    whole, *partial = DecisionTree.fit_with_folds(rows, vocabulary, folds, label, lowest)
+    leaf = F.coalesce(*(F.when(F.col("fold") == n, tree.leaf()) for n, tree in enumerate(partial)))
+    counts = rows.withColumn("fold", fold_number(folds)).groupBy("fold", leaf.alias("node"), label)
+    reached = [[] for _ in partial]
+    for fold, *count in counts.count().collect():
+        reached[fold].append(count)
+
+    size = whole.nodes[ROOT].rows
+    complexities, subtrees = zip(*whole.subtrees(lowest))
+    middles = [*(sqrt(low * high) for low, high in pairwise(complexities)), 1.0]
+    errors = [
+        sum(_errors(tree.pruned(middle), own) for tree, own in zip(partial, reached))
+        for middle in middles
+    ]
+    std_errors = [sqrt(wrong * (1 - wrong / max(size, 1))) for wrong in errors]
+    good_enough = min(errors) + std_errors[errors.index(min(errors))]
+    fewest = min(len(tree.leaves) for tree, wrong in zip(subtrees, errors) if wrong <= good_enough)
+    records = [
+        (len(tree.leaves), float(at), size, tree.errors, wrong, spread, len(tree.leaves) == fewest)
+        for at, tree, wrong, spread in zip(complexities, subtrees, errors, std_errors)
+    ]
+    schema = struct(
+        leaves=INT,
+        complexity=DOUBLE,
+        train_rows=LONG,
+        train_errors=LONG,
+        cv_errors=LONG,
+        std_error=DOUBLE,
+        chosen=BOOLEAN,
+    )
+    return small_table(rows.sparkSession, records if size else [], schema)
+
+
+def _errors(pruned: DecisionTree, reached: Iterable[Sequence[int]]) -> int:
+    """A pruned tree's errors, from counts of rows per leaf of the larger tree and true label."""
+    return sum(
+        rows
+        for node, truth, rows in reached
+        if pruned.nodes[pruned.leaf_above(node)].majority != truth
+    )

@@ -10,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.runtime import cached
@@ -19,6 +20,9 @@ ROWS_PER_BLOCK = 2_500
 MAX_ROWS_PER_TASK = 500_000
 # No task, nor the application itself, receives many more partial sums than this.
 FAN_IN = 64
+# Partial sums travel in pieces of this many cells, and are collected only once they are few.
+CELLS_PER_PIECE = 1 << 17
+MAX_COLLECTED_CELLS = 1 << 22
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -51,13 +55,42 @@ class Blocks:
     row_count: int
     tasks: int
 
-    def total(self, measure: Callable[[Any], np.ndarray]) -> np.ndarray:
-        """The sum of `measure` over all blocks: one scan, added up in a tree of tasks."""
-        sums, tasks = _sum_per_task(self.table, measure), self.tasks
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            sums = _sum_per_task(sums.repartition(tasks), np.asarray)
-        return sum(_unpack(sums.toArrow().to_batches()))
+    def total(
+        self,
+        measure: Callable[[Any], np.ndarray],
+        shape: tuple[int, ...],
+        columns: Callable[[Any], np.ndarray | slice] = lambda block: slice(None),
+    ) -> np.ndarray:
+        """The sum of `measure` over all blocks, in one scan.
+
+        A block may measure only its own `columns` of the last axis. Each task fills one array,
+        and large or many arrays are added up piece by piece on the executors, so that the
+        application receives a single copy.
+        """
+        cells = math.prod(shape)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for block in _unpack(batches):
+                sums[..., columns(block)] += measure(block)
+            for start in range(0, cells, CELLS_PER_PIECE):
+                piece = sums.ravel()[start : start + CELLS_PER_PIECE]
+                yield _as_batch(piece).append_column("start", [start])
+
+        def merge(pieces: pa.Table) -> pa.Table:
+            merged = _as_batch(sum(_unpack(pieces.to_batches())))
+            return pieces[:1].set_column(0, "block", merged["block"])
+
+        sums = self.table.mapInArrow(add_up, "block binary, start long")
+        sums, copies = sums.withColumn("copy", F.spark_partition_id()), self.tasks
+        while copies > min(FAN_IN, max(1, MAX_COLLECTED_CELLS // cells)):
+            copies = math.ceil(copies / FAN_IN)
+            siblings = sums.withColumn("copy", F.col("copy") % copies).groupBy("start", "copy")
+            sums = siblings.applyInArrow(merge, sums.schema)
+        pieces, total = sums.toArrow(), np.zeros(cells)
+        for start, piece in zip(pieces["start"].to_pylist(), _unpack(pieces.to_batches())):
+            total[start : start + len(piece)] += piece
+        return total.reshape(shape)
 
     def to_rows(
         self, columns: Callable[[Any], Sequence[np.ndarray]], schema: StructType
@@ -105,10 +138,3 @@ def _as_batch(block: Any) -> pa.RecordBatch:
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
-
-
-def _sum_per_task(table: DataFrame, measure: Callable[[Any], np.ndarray]) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_batch(sum(map(measure, _unpack(batches))))
-
-    return table.mapInArrow(add_up, table.schema)

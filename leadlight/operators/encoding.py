@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.expressions import compiled_apart, constant, look_up
 from leadlight.operators.skew import over_groups, position
-from leadlight.runtime import checkpoint
-from leadlight.schema import PREDICTORS, split_by_type
+from leadlight.runtime import checkpoint, materialize, small_table
+from leadlight.schema import DOUBLE, PREDICTORS, TEXT, split_by_type, struct
 
-# The most levels that a model with a coefficient or a branch per level may have.
-MAX_MODEL_LEVELS = 200_000
 # A table of up to this many levels travels with the plan; a larger one is joined.
 MAX_INLINE_LEVELS = 20_000
 
@@ -120,7 +118,7 @@ def look_up_levels(
     is joined, with Spark splitting the partitions of frequent levels.
     """
     keyed = table.select("predictor", F.concat_ws("=", *by, "level").alias("_level"), value)
-    own = {name: F.concat_ws("=", *by, _level_of(name)) for name in text}
+    own = {name: F.concat_ws("=", *by, level_of(name)) for name in text}
     entries = keyed.take(MAX_INLINE_LEVELS + 1)
     if len(entries) <= MAX_INLINE_LEVELS:
         kind = keyed.schema[value].dataType.simpleString()
@@ -144,11 +142,9 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> "Vocabulary":
-        """Collect the levels; more than MAX_MODEL_LEVELS of them raise ValueError."""
+        """Collect every level. There are as many as such a model has coefficients."""
         numeric, text = split_by_type(rows, predictors)
-        found = _distinct_levels(rows, text).take(MAX_MODEL_LEVELS + 1)
-        if len(found) > MAX_MODEL_LEVELS:
-            raise ValueError(f"over {MAX_MODEL_LEVELS} levels: leave out id-like text predictors")
+        found = zip(*_distinct_levels(rows, text).toArrow().to_pydict().values())
         levels = {name: [] for name in text}
         for predictor, level in sorted(found):
             levels[predictor].append(level)
@@ -159,16 +155,27 @@ class Vocabulary:
         """The numeric predictors, then the text ones."""
         return [*self.numeric, *self.levels]
 
-    def codes(self) -> Column:
-        """A double per predictor: its number, or its level's position, null if unseen."""
-        positions = [
-            look_up(_level_of(name), {level: n for n, level in enumerate(levels)}, "double")
-            for name, levels in self.levels.items()
-        ]
-        return compiled_apart(F.concat(values_of(self.numeric), F.array(*positions)))
-
+    def coded(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows, and a double per predictor for them: its number, or its level's position.
 
-def _level_of(predictor: str) -> Column:
+        An unseen level gives null. Few levels travel with the plan, and many are joined.
+        """
+        positions = {
+            name: {level: float(n) for n, level in enumerate(levels)}
+            for name, levels in self.levels.items()
+        }
+        if sum(map(len, positions.values())) <= MAX_INLINE_LEVELS:
+            found = (look_up(level_of(name), own, "double") for name, own in positions.items())
+            return rows, compiled_apart(F.concat(values_of(self.numeric), F.array(*found)))
+        records = ((name, *entry) for name, own in positions.items() for entry in own.items())
+        schema = struct(predictor=TEXT, level=TEXT, position=DOUBLE)
+        table = materialize(small_table(rows.sparkSession, records, schema))
+        joined = look_up_levels(rows, table, list(positions), "position")
+        return joined, F.concat(values_of(self.numeric), "positions")
+
+
+def level_of(predictor: str) -> Column:
+    """A row's level for one text predictor."""
     return F.expr(f"coalesce(`{predictor}`, '')")
 
 

@@ -16,11 +16,11 @@ from pyspark.sql.types import ArrayType
 
 from leadlight.functions.expressions import look_up, once
 
-# The sample has this many rows per shuffle task, within fixed bounds. That caps what is
-# collected and broadcast, however large the input is.
+# The sample has this many rows per task, and at least one for every so many rows of input.
+# What is collected and broadcast thus grows like Spark's own list of tasks, and slices don't grow.
 SAMPLE_ROWS_PER_TASK = 16
 MIN_SAMPLE_ROWS = 1_000
-MAX_SAMPLE_ROWS = 20_000
+ROWS_PER_SLICE = 2_000_000
 # A key is hot if the sample holds it this often.
 HOT_SAMPLE_ROWS = 4
 # The most that a lookup table may hold to be broadcast, counting a fixed overhead per row.
@@ -106,8 +106,7 @@ def over_groups(
     place = F.struct("_key", *order)
     cuts = _sample_hot_rows(keyed, F.to_json(place).alias("place"))
     if not cuts and keys:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: m.within(window) for name, m in measures.items()})
+        return over_small_groups(rows, keys, order, **measures)
 
     is_hot = _has_key_of(cuts)
     sliced = keyed.withColumn("_slice", F.when(is_hot, _cuts_passed(keyed, place, cuts)))
@@ -131,6 +130,14 @@ def over_groups(
     )
 
 
+def over_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """The same as `over_groups` by a plain window, for groups that are known to fit a task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: m.within(window) for name, m in measures.items()})
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per `key`, where null matches null.
 
@@ -155,12 +162,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted.join(copies, same, how).drop("_key", "_salt", "_copy", "_match")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Inner-join a table with one row per non-null `key`: by broadcast if small, else salted."""
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table measures small enough to be sent to every executor."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key)
-    return salted_join(rows, lookup, key)
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", is_small: bool | None = None
+) -> DataFrame:
+    """Join a table with one row per non-null `key`: by broadcast if small, else salted.
+
+    The table is measured, unless the caller passes what `fits_broadcast` said of it.
+    """
+    if fits_broadcast(lookup) if is_small is None else is_small:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -195,10 +212,10 @@ def _pick(
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
-def _sample_size(spark: SparkSession) -> int:
+def _sample_size(spark: SparkSession, rows: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = SAMPLE_ROWS_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
-    return min(max(wanted, MIN_SAMPLE_ROWS), MAX_SAMPLE_ROWS)
+    return max(wanted, MIN_SAMPLE_ROWS, rows // ROWS_PER_SLICE)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -207,8 +224,9 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _sample_hot_rows(keyed: DataFrame, *columns: Column) -> list[Row]:
     """`_key` and `columns` for those rows of a bounded sample whose key is hot."""
-    wanted = _sample_size(keyed.sparkSession)
-    share = wanted / max(wanted, keyed.count())
+    rows = keyed.count()
+    wanted = _sample_size(keyed.sparkSession, rows)
+    share = wanted / max(wanted, rows)
     sample = keyed.sample(share, seed=0).select("_key", *columns).collect()
     times = Counter(row["_key"] for row in sample)
     return [row for row in sample if times[row["_key"]] >= HOT_SAMPLE_ROWS]

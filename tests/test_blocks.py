@@ -1,5 +1,6 @@
 """Cached training blocks: summing over many tasks, and rebuilding them after a loss."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from leadlight.operators import blocks
@@ -14,12 +15,25 @@ def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 1)
     with numbered_rows(spark, 9) as packed:
-        assert packed.total(lambda block: block.sum(axis=0)).tolist() == [9, 36]
+        assert packed.total(lambda block: block.sum(axis=0), (2,)).tolist() == [9, 36]
+
+
+def test_a_large_sum_arrives_as_one_copy_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_PIECE", 4)
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_CELLS", 10)
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 2)
+    received, kind = [], type(spark.range(0))
+    collect = kind.toArrow
+    monkeypatch.setattr(kind, "toArrow", lambda own: received.append(collect(own)) or received[-1])
+    with numbered_rows(spark, 9) as packed:
+        total = packed.total(np.transpose, (2, 9), lambda block: block[:, 1].astype(int))
+    assert total.tolist() == [[1] * 9, list(range(9))]
+    assert [len(pieces) for pieces in received] == [5]
 
 
 def test_lost_blocks_are_rebuilt_as_they_were(spark):
     with numbered_rows(spark, 9_000) as packed:
-        first_rows = packed.total(lambda block: block[0]).tolist()
+        first_rows = packed.total(lambda block: block[0], (2,)).tolist()
         for cache in list(spark._jsc.getPersistentRDDs()):
             spark._jsc.sc().env().blockManager().master().removeRdd(cache, True)
-        assert packed.total(lambda block: block[0]).tolist() == first_rows
+        assert packed.total(lambda block: block[0], (2,)).tolist() == first_rows

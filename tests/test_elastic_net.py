@@ -7,10 +7,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from leadlight.models import elastic_net
+from leadlight.models.bayes import NaiveBayes
 from leadlight.models.elastic_net import INTERCEPT, choose_step, fit_paths
+from leadlight.models.store import ModelStore
 from leadlight.models.tuning import coefficient_table
 from leadlight.operators.encoding import Vocabulary
 from leadlight.queries import models, models_sql
+from leadlight.sources.tables import read_table
 from tests.support import NUMERIC_COLUMNS, TEXT_COLUMNS, run_sql, seeded_hash, training_frame
 
 
@@ -123,7 +127,31 @@ def test_saved_models_score_new_leads(spark, awkward_data):
     assert found["is_complete"].tolist() == margins.notna().tolist()
     wanted = (1 / (1 + np.exp(-margins))).tolist()
     assert found["enet_score"].tolist() == pytest.approx(wanted, abs=0.02, nan_ok=True)
-    assert found["bayes_score"].between(0, 1).all()
+    by_sql = f"{models_sql.bayes_of(models_sql.TRAIN_LEADS, models_sql.NEW_LEADS)} FROM scores"
+    bayes = run_sql(by_sql, awkward_data).to_pandas().set_index("lead_id").loc[new.index]
+    assert found["bayes_score"].tolist() == pytest.approx(bayes["score"].tolist(), abs=1e-9)
+
+
+def test_saving_and_loading_moves_no_score(spark, awkward_data, tmp_path):
+    rows = read_table(spark, awkward_data, "training_leads")
+    store = ModelStore(spark, str(tmp_path))
+    [[fit]] = fit_paths(rows, Vocabulary.fit(rows), steps=[3])
+    for model in (fit.model(spark), NaiveBayes.fit(rows)):
+        store.save("m", model)
+        before, after = (own.score(rows).toPandas()["score"] for own in (model, store.load("m")))
+        assert after.tolist() == pytest.approx(before.tolist(), abs=1e-9, nan_ok=True)
+
+
+def test_every_one_of_very_many_levels_gets_its_coefficient(spark, monkeypatch):
+    monkeypatch.setattr(elastic_net, "COEFFICIENTS_PER_GROUP", 300_000)
+    rows = spark.range(230_000).selectExpr(
+        "string(id) AS lead_id",
+        "if(id < 20000, 'hot', string(id)) AS g",
+        "int(pmod(hash(id), 10) < if(id < 20000, 9, 2)) AS meeting",
+    )
+    [[top, fit]] = fit_paths(rows, Vocabulary.fit(rows, ["g"]), steps=[0, 1])
+    assert len(fit.weights) == 210_002 and not top.weights[1:].round(6).any()
+    assert {name for name, own in fit.coefficients().items() if own > 0} == {"ghot"}
 
 
 def test_coefficients_agree_with_mllib(spark):

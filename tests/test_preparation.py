@@ -51,10 +51,13 @@ def test_new_rows_encode_under_the_fitted_levels(spark, monkeypatch, inline_limi
     assert tuples(cells) == [("4", "gc", 1.0), ("5", "x", 7.0)]
 
 
-def test_a_model_refuses_more_levels_than_it_can_hold(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_MODEL_LEVELS", 10)
-    with pytest.raises(ValueError, match="over 10 levels"):
-        encoding.Vocabulary.fit(leads(spark, 11), ["lead_id"])
+@pytest.mark.parametrize("inline_limit", [encoding.MAX_INLINE_LEVELS, 0])
+def test_levels_get_the_same_codes_inline_and_joined(spark, monkeypatch, inline_limit):
+    monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", inline_limit)
+    rows = frame(spark, "x int, g string", [(1, "b"), (2, None), (3, "a"), (4, "unseen")])
+    coded, codes = encoding.Vocabulary.fit(rows.where("x < 4"), ["g", "x"]).coded(rows)
+    found = sorted(row[0] for row in coded.select(codes).collect())
+    assert found == [[1, 2], [2, 0], [3, 1], [4, None]]
 
 
 def test_the_variance_filter_passes_one_in_twenty(spark):

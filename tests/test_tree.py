@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from leadlight.models import splits
 from leadlight.models.tree import ROOT, DecisionTree
+from leadlight.models.tuning import cross_validate_pruning
 from leadlight.operators.encoding import Vocabulary
+from leadlight.operators.sampling import fold_number
 from leadlight.queries import models
-from tests.support import frame, training_frame, tuples
+from tests.support import frame, physical_plan, training_frame, tuples
 
 
 def impurity(labels):
@@ -95,14 +98,61 @@ def test_the_described_rules_give_the_counts_and_the_holdout_scores(spark, awkwa
         assert costs[pruning.index(own)] == min(costs)
 
 
-def test_thresholds_among_large_numbers_hold_for_the_raw_values(spark):
-    rows = spark.range(20_000).selectExpr(
-        "string(id) AS lead_id", "id * 1001 AS x", "int(id > 12345) AS meeting"
+@pytest.mark.parametrize("rows_per_task", [1, 1_000_000])
+def test_moving_a_predictor_moves_only_the_threshold(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(splits, "MAX_ROWS_PER_TASK", rows_per_task)
+    for shift in (0, 10**12):
+        rows = spark.range(2_000).selectExpr(
+            "string(id) AS lead_id", f"id % 400 + {shift} AS x", "int(id % 400 >= 200) AS meeting"
+        )
+        tree = DecisionTree.fit(rows, Vocabulary.fit(rows, ["x"]))
+        assert (tree.nodes[ROOT].rules[0].threshold, tree.errors) == (199 + shift, 0)
+        assert tuples(tree.score(rows).groupBy("node").count()) == [(2, 1_000), (3, 1_000)]
+    assert "Arrow" not in physical_plan(tree.score(rows))
+
+
+def test_a_side_that_is_too_small_is_topped_up(spark):
+    cells = [("a", 1)] * 6 + [("b", 1)] + [("b", 0)] * 999 + [("c", 0)] * 2
+    numbered = [(str(n), *cell) for n, cell in enumerate(cells)]
+    rows = frame(spark, "lead_id string, g string, meeting int", numbered)
+    tree = DecisionTree.fit(rows, Vocabulary.fit(rows, ["g"]))
+    assert (tree.describe(spark).first().left_levels, tree.errors) == (["a", "c"], 3)
+
+
+def test_the_division_of_levels_is_the_best_of_all_allowed_subsets():
+    rng = np.random.default_rng(0)
+    for _ in range(500):
+        rows = rng.choice([1, 2, 3, 4, 5, 6, 8, 15, 200], rng.integers(2, 9))
+        positives = rng.binomial(rows, rng.choice([0.02, 0.3, 0.95], len(rows)))
+        subsets = np.arange(2 ** len(rows))[:, None] >> np.arange(len(rows)) & 1
+        subsets = subsets[np.minimum(subsets @ rows, (1 - subsets) @ rows) >= 7]
+        purity = sum((side @ positives) ** 2 / (side @ rows) for side in (subsets, 1 - subsets))
+        best = np.max(purity - positives.sum() ** 2 / rows.sum(), initial=0)
+        assert rows.sum() < 20 or splits.purest_division(rows, positives)[0] == pytest.approx(best)
+
+
+def test_cross_validation_equals_fitting_each_fold_apart(spark):
+    rows = spark.range(600).selectExpr(
+        "string(id) AS lead_id",
+        "id % 30 AS x",
+        "int(pmod(hash(id), 10) < if(x < 10, 9, if(x < 25, 1, 7))) AS meeting",
     )
-    tree = DecisionTree.fit(rows, Vocabulary.fit(rows, ["x"]))
-    reached = dict(tuples(tree.score(rows).groupBy("node").count()))
-    assert reached == {leaf: tree.nodes[leaf].rows for leaf in (2, 3)}
-    assert sum(tree.nodes[leaf].errors for leaf in tree.leaves) <= 10
+    vocabulary = Vocabulary.fit(rows, ["x"])
+    found = sorted(cross_validate_pruning(rows, vocabulary, folds=2, lowest=0.1).collect())
+    assert [row.leaves for row in found] == [1, 2, 3] and found[-1].complexity == 0.1
+    for smaller, larger in zip(found, found[1:]):
+        saved = smaller.train_errors - larger.train_errors
+        assert smaller.complexity == pytest.approx(saved / found[0].train_errors)
+
+    middles = [1, *((a.complexity * b.complexity) ** 0.5 for a, b in zip(found, found[1:]))]
+    wrong = np.zeros(3)
+    for fold in range(2):
+        tree = DecisionTree.fit(rows.where(fold_number(2) != fold), vocabulary, complexity=0.1)
+        scored = (tree.pruned(at).score(rows.where(fold_number(2) == fold)) for at in middles)
+        wrong += [own.where("predicted != meeting").count() for own in scored]
+    assert [row.cv_errors for row in found] == wrong.tolist()
+    assert [row.std_error for row in found] == pytest.approx(np.sqrt(wrong * (1 - wrong / 600)))
+    assert [row.chosen for row in found] == [False, False, True]
 
 
 def test_missing_numbers_follow_the_best_surrogate_that_a_row_has(spark):
