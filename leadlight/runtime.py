@@ -1,6 +1,5 @@
 """The Spark session, and the shared folder where jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,14 +47,13 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Where that is unset, it is a folder in the warehouse, which executors share as well.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="leadlight-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(configured or f"{warehouse}/leadlight-scratch")
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

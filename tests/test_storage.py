@@ -105,9 +105,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert written and all(path.startswith(folder) for path in written)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(session)
+def test_without_the_setting_the_shared_folder_is_in_the_warehouse():
+    session, folders = Mock(), [None]
+    session.conf.get.side_effect = {"spark.sql.warehouse.dir": "hdfs:/warehouse"}.get
+    session.sparkContext.getCheckpointDir.side_effect = lambda: folders[-1]
+    session.sparkContext.setCheckpointDir.side_effect = folders.append
+    assert shared_folder(session) == "hdfs:/warehouse/leadlight-scratch"
