@@ -13,11 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlight.models.store import ModelStore
 from leadlight.operators.leads import Cohort
 from leadlight.plans import features as feature_jobs
+from leadlight.plans import remote as remote_jobs
 from leadlight.plans import replies as reply_jobs
 from leadlight.plans import scoring as scoring_jobs
-from leadlight.plans.training import DEPLOYED_MODEL, publish_bayes, train_and_compare
+from leadlight.plans import training as training_jobs
+from leadlight.plans.training import DEPLOYED_MODEL, publish_bayes
 from leadlight.runtime import build_session
-from leadlight.schema import LABELS
+from leadlight.schema import DEPLOYED_PREDICTORS, LABELS
+from leadlight.sources.catalog import CatalogTables
 from leadlight.sources.database import ScoreTable
 from leadlight.sources.feed import read_feed
 from leadlight.sources.model_server import HttpTransport, ModelServer
@@ -40,13 +43,17 @@ def utc_moment(text: str) -> datetime:
 # An option without a default is required.
 OPTIONS = {
     "as_of": {"help": "the run's time (default: now)", "type": utc_moment, "default": "now"},
+    "bayes": {"help": "naive Bayes's predictors", "nargs": "+", "default": DEPLOYED_PREDICTORS},
     "csv": {"help": "folder of the CSV export"},
     "data": {"help": "folder of input tables, each NAME.parquet"},
+    "database": {"help": "catalog database with the CRM tables and score_log"},
+    "exclude": {"help": "columns that are no predictors", "nargs": "*", "default": LABELS},
     "feed": {"help": "leads to score: a folder of JSON files, or a .parquet table of records"},
     "history": {"help": "Parquet table with an older score log"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "interval": {"help": "keep running, such as '1 minute' (default: drain once)", "default": None},
-    "label": {"help": "what to predict", "choices": LABELS, "default": "meeting"},
+    "key": {"help": "the column that identifies a lead", "default": "lead_id"},
+    "label": {"help": "the 0/1 column to predict (default: meeting)", "default": "meeting"},
     "log": {"help": "folder of the score log"},
     "model": {"help": f"model name (default: {DEPLOYED_MODEL})", "default": DEPLOYED_MODEL},
     "models": {"help": "folder of saved models"},
@@ -55,8 +62,10 @@ OPTIONS = {
     "query": {"help": "MODULE.FUNCTION in leadlight.queries, such as crm.company_keys"},
     "replace": {"help": "rebuild stored months too", "action": "store_true", "default": False},
     "replies": {"help": "Parquet table of model server replies"},
+    "reports": {"help": "folder of report files, each one JSON array"},
     "runs": {"help": "number of monthly runs (default: 6)", "type": int, "default": 6},
     "table": {"help": "folder of the stored table"},
+    "unanswered": {"help": "share of leads that may get no score", "type": float, "default": 0.0},
     "unused": {"help": "list those of old versions", "action": "store_true", "default": False},
     "url": {"help": "address of the model server or the database"},
     "user": {"help": f"database user; set the password in {PASSWORD_VARIABLE}", "default": None},
@@ -105,9 +114,21 @@ def export_csv(spark, table, csv):
 
 
 @command
-def train(spark, csv, output):
+def train(spark, csv, output, label):
     """Fit and compare four classifiers on a CSV export."""
-    return train_and_compare(spark, csv, output)
+    return training_jobs.train_and_compare(spark, csv, output, label)
+
+
+@command
+def train_inferred(spark, csv, output, key, label, exclude, bayes):
+    """Fit and compare four classifiers on whatever columns a CSV export has."""
+    return training_jobs.train_on_any_columns(spark, csv, output, key, label, exclude, bayes)
+
+
+@command
+def refresh_model(spark, data, models, model, as_of):
+    """Refit the saved model on the latest cohort, and replace it only if that ranks better."""
+    return training_jobs.refresh_model(spark, data, Cohort(as_of), ModelStore(spark, models), model)
 
 
 @command
@@ -145,10 +166,25 @@ def score_crm(spark, data, output, log, as_of):
 
 
 @command
-def score_remotely(spark, feed, url, log, output, as_of):
-    """Have an outside model server score the feed."""
+def rescore(spark, database, models, model, as_of):
+    """Score a catalog database's due leads, and append to its log table."""
+    tables, store = CatalogTables.in_database(database), ModelStore(spark, models)
+    return scoring_jobs.rescore_due_leads(spark, tables, store, model, as_of)
+
+
+@command
+def load_reports(spark, reports, table, quarantine):
+    """Store the typed leads of a folder of JSON reports."""
+    return write_table(scoring_jobs.load_reports(spark, reports, quarantine), table)
+
+
+@command
+def score_remotely(spark, feed, url, log, output, as_of, unanswered):
+    """Have an outside model server score the feed; run again, it sends only unanswered leads."""
     records, server = read_feed(spark, feed), ModelServer(HttpTransport(url))
-    return scoring_jobs.score_remotely(records, server, ScoreLog(spark, log), output, as_of)
+    return remote_jobs.score_remotely(
+        records, server, ScoreLog(spark, log), output, as_of, max_unanswered_share=unanswered
+    )
 
 
 @command
@@ -223,6 +259,12 @@ def report(spark, query, data, output, as_of):
     return write_table(run(spark, data, **wanted), output)
 
 
+@command
+def compact(spark, table):
+    """Rewrite a stored table's many parts as one, while no job writes to it."""
+    StoredTable(spark, table).compact()
+
+
 @command
 def list_folders(spark, table, unused):
     """List the folders that hold a stored table's current files, for other tools to read."""

@@ -1,8 +1,10 @@
 """Strict readings of JSON documents, integers and report column names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from leadlight.functions.expressions import once
 
@@ -30,10 +32,34 @@ def json_object(text: Column, schema: StructType) -> Column:
     """The text as a struct if it is exactly one complete JSON object, else null.
 
     On its own, `from_json` ignores whatever follows the first value and gives a struct of nulls
-    for broken text. Reading the text as the first of two list items exposes both.
+    for broken text. Reading the text as the first of two list items exposes both. The second
+    holds the text's hash, which no text can supply itself.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), STRICT_JSON)
-    return once(items, lambda pair: F.when(F.size(pair) == 2, pair[0]))
+    end = StructField("end of text", StringType())
+
+    def parse(own: Column, mark: Column) -> Column:
+        listed = F.concat(F.lit("["), own, F.lit(f',{{"{end.name}":"'), mark, F.lit('"}]'))
+        return F.from_json(listed, ArrayType(StructType([*schema, end])), STRICT_JSON)
+
+    return _first_of_two(text, parse, lambda second: second[end.name])
+
+
+def json_items(text: Column) -> Column:
+    """The JSON text of each item if the text is exactly one complete JSON array, else null."""
+
+    def parse(own: Column, mark: Column) -> Column:
+        listed = F.concat(F.lit("["), own, F.lit(',["'), mark, F.lit('"]]'))
+        return F.from_json(listed, "array<array<string>>", STRICT_JSON)
+
+    def requoted(item: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(item)
+
+    def keep_strings(items: Column) -> Column:
+        # A string item has lost its quotes by now, and one that holds an object could pass for it.
+        values = F.when(text.rlike(r'"\s*\{'), F.from_json(text, "array<variant>"))
+        return F.coalesce(F.zip_with(items, values, requoted), items)
+
+    return once(_first_of_two(text, parse, lambda second: F.get(second, 0)), keep_strings)
 
 
 def integer_sql(text: str, kind: DataType) -> str:
@@ -43,3 +69,15 @@ def integer_sql(text: str, kind: DataType) -> str:
     """
     only_digits = f"btrim({text}, '+-0123456789') = ''"
     return f"CASE WHEN {only_digits} THEN try_cast({text} AS {kind.simpleString()}) END"
+
+
+def _first_of_two(
+    text: Column, parse: Callable[[Column, Column], Column], mark_of: Callable[[Column], Column]
+) -> Column:
+    def read(both: Column) -> Column:
+        def first(pair: Column) -> Column:
+            return F.when(mark_of(F.get(pair, 1)) == both[1], F.get(pair, 0))
+
+        return once(parse(both[0], both[1]), first)
+
+    return once(once(text, lambda own: F.array(own, F.md5(own))), read)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from leadlight.models.bayes import NaiveBayes
 from leadlight.operators.evaluation import area_under_curve, count_by_score
 from leadlight.operators.sampling import FOLDS, SEED, fold_number, train_condition
+from leadlight.runtime import small_table
+from leadlight.schema import TEXT, struct
 
 # Scores that agree to this many decimals count as tied, so that float noise can't order them.
 TIE_DECIMALS = 9
@@ -38,6 +40,31 @@ def compare_feature_sets(tables: Mapping[str, DataFrame], label: str = "meeting"
     return _assess(models, rows.where(~is_train))
 
 
+def compare_on_holdout(models: Mapping[str, NaiveBayes], holdout: DataFrame) -> DataFrame:
+    """Per `model_role`: the rows that model was fitted on, and how it scores the same holdout."""
+    scores = (
+        model.score(holdout).select(F.lit(role).alias("model_role"), "score", model.label)
+        for role, model in models.items()
+    )
+    scored = reduce(DataFrame.union, scores).toDF("model_role", "score", "label")
+    tied = F.rint(F.col("score") * 10**TIE_DECIMALS)
+    counts = count_by_score(scored, ["model_role"], tied, "label", score_sum=F.col("score"))
+    sizes = (F.when(F.col("model_role") == role, models[role].training_rows()) for role in models)
+    return (
+        small_table(holdout.sparkSession, zip(models), struct(model_role=TEXT))
+        .join(area_under_curve(counts, ["model_role"], "score_sum"), "model_role", "left")
+        .select(
+            "model_role",
+            F.coalesce(*sizes).alias("train_rows"),
+            F.col("leads").alias("test_rows"),
+            "meetings",
+            (F.col("score_sum") / F.col("leads")).alias("mean_score"),
+            "auc",
+        )
+        .fillna(0, ["train_rows", "test_rows", "meetings"])
+    )
+
+
 def _assess(models: NaiveBayes, rows: DataFrame) -> DataFrame:
     counts = count_by_score(
         models.score(rows),

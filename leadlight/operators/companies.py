@@ -33,11 +33,14 @@ def with_company_features(
 ) -> DataFrame:
     """Number contacts within their company and overwrite `attributes` with its earliest values.
 
-    Contacts without a company key form one company. Without `look_ahead`, a contact gets values
-    only from itself and from earlier contacts.
+    Contacts without a company key form one company, and undated ones come last. Without
+    `look_ahead`, a contact gets values only from itself and from earlier contacts.
     """
     earliest = {name: first_known(name, look_ahead=look_ahead) for name in attributes}
-    return over_groups(rows, ["company_key"], CONTACT_ORDER, nth_contact=position(), **earliest)
+    marked = rows.withColumn("undated", F.isnull("created_date"))
+    order = ["undated", *CONTACT_ORDER]
+    numbered = over_groups(marked, ["company_key"], order, nth_contact=position(), **earliest)
+    return numbered.drop("undated")
 
 
 def company_totals(rows: DataFrame) -> DataFrame:
@@ -57,10 +60,10 @@ def merge_company_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("company_key").agg(F.sum("leads").alias("leads"), *earliest)
 
 
-def company_profiles(totals: DataFrame) -> DataFrame:
-    """Per company: `leads`, `first_lead_id` and its earliest known attributes."""
-    values = [f"{name}.value AS {name}" for name in COMPANY_ATTRIBUTES]
-    return totals.selectExpr("company_key", "leads", "first_lead.lead_id AS first_lead_id", *values)
+def with_company_profile(totals: DataFrame) -> DataFrame:
+    """Turn each company's totals into its `first_lead_id` and its earliest known attributes."""
+    values = {name: F.col(f"{name}.value") for name in COMPANY_ATTRIBUTES}
+    return totals.withColumns({"first_lead_id": F.col("first_lead.lead_id"), **values})
 
 
 def roll_up_companies(leads: DataFrame, scores: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The feature table: one row per lead, with two labels and 35 predictors."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from leadlight.functions.expressions import compiled_apart
 from leadlight.functions.titles import title_function, title_seniority
 from leadlight.operators import leads as lead
 from leadlight.operators.companies import contacts, with_company_features
-from leadlight.operators.leads import Cohort, cohort_leads
+from leadlight.operators.leads import Cohort, cohort_leads, live_leads
 from leadlight.operators.touches import attach_touches, early_touches, name_touches
+from leadlight.runtime import materialize
 from leadlight.schema import FEATURE_TABLE
 from leadlight.sources.tables import Crm
 
@@ -35,14 +38,36 @@ def lead_features(crm: Crm, cohort: Cohort, extra: Sequence[Column] = ()) -> Dat
     Companies are formed from cohort leads only, while touches count whatever their date. Both
     can postdate the meeting; `features_when_first_scored` is the version that sees no future.
     """
-    leads = with_company_features(own_features(cohort_leads(crm.leads, cohort)))
-    touched = attach_touches(leads, name_touches(crm.members, crm.campaigns))
-    return touched.select(*FEATURE_TABLE.names, *extra)
+    leads = with_company_features(materialize(own_features(cohort_leads(crm.leads, cohort))))
+    return _with_touches(leads, crm).select(*FEATURE_TABLE.names, *extra)
+
+
+def features_before_companies(crm: Crm, cohorts: Sequence[Cohort]) -> DataFrame:
+    """What the feature tables of several cohorts share, computed once: cleaning and touches."""
+    in_any = reduce(or_, (cohort.contains(F.col("created_date")) for cohort in cohorts))
+    return materialize(_with_touches(own_features(live_leads(crm.leads).where(in_any)), crm))
+
+
+def cohort_features(shared: DataFrame, cohort: Cohort) -> DataFrame:
+    """One cohort's 38 columns, from `features_before_companies`."""
+    leads = shared.where(cohort.contains(F.col("created_date")))
+    return with_company_features(leads).select(FEATURE_TABLE.names)
+
+
+def current_features(crm: Crm, chosen: DataFrame) -> DataFrame:
+    """Add the 38 columns to the `chosen` leads, with companies formed from every live lead."""
+    leads = with_company_features(materialize(own_features(live_leads(crm.leads))))
+    features = _with_touches(leads.join(chosen, "lead_id"), crm)
+    return features.select(*chosen.columns, *FEATURE_TABLE.names[1:])
 
 
 def features_when_first_scored(crm: Crm, cohort: Cohort, hours: int = 24) -> DataFrame:
     """The 38 columns, with touches and companies as they stood `hours` after each lead came in."""
-    leads = own_features(cohort_leads(crm.leads, cohort))
+    leads = materialize(own_features(cohort_leads(crm.leads, cohort)))
     touches = early_touches(name_touches(crm.members, crm.campaigns), leads, hours)
-    known = attach_touches(with_company_features(leads, look_ahead=False), touches)
+    known = attach_touches(with_company_features(leads, look_ahead=False), touches, crm.campaigns)
     return known.select(FEATURE_TABLE.names)
+
+
+def _with_touches(leads: DataFrame, crm: Crm) -> DataFrame:
+    return attach_touches(leads, name_touches(crm.members, crm.campaigns), crm.campaigns)

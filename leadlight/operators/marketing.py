@@ -14,7 +14,8 @@ def credit_campaigns(crm: Crm, cohort: Cohort) -> DataFrame:
     outcomes = cohort_leads(crm.leads, cohort).select(
         lead.lead_id(), lead.meeting(), lead.opportunity()
     )
-    credits = attach_touches(outcomes, name_touches(crm.members, crm.campaigns)).selectExpr(
+    touches = name_touches(crm.members, crm.campaigns)
+    credits = attach_touches(outcomes, touches, crm.campaigns).selectExpr(
         "stack(2, 'first', first_campaign, 'last', last_campaign) AS (touch_rule, campaign_name)",
         "meeting",
         "opportunity",

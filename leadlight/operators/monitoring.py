@@ -134,7 +134,7 @@ def batch_quality(leads: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def daily_volumes(log: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """Per UTC day of a log, stored or streaming: its rows, bad rows and the level of scores."""
+    """Per UTC day of a log: its rows, bad rows and the level of scores."""
     score = F.when(F.isnotnull("lead_id") & is_probability(F.col("score")), F.col("score"))
     return (
         log.where(F.isnotnull("created_at"))
@@ -148,6 +148,15 @@ def daily_volumes(log: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     )
 
 
+def merge_daily_volumes(volumes: DataFrame) -> DataFrame:
+    """Reduce several rows of `daily_volumes` per day to one."""
+    scores = F.col("log_rows") - F.col("bad_rows")
+    return volumes.groupBy("score_date").agg(
+        *(F.sum(name).alias(name) for name in ("log_rows", "bad_rows", "above_cutoff")),
+        F.try_divide(F.sum(scores * F.col("mean_score")), F.sum(scores)).alias("mean_score"),
+    )
+
+
 def population_stability(
     training: DataFrame, new_leads: DataFrame, predictors: Sequence[str] = PREDICTORS
 ) -> DataFrame:

@@ -1,14 +1,14 @@
 """Campaign touches, summed up per lead.
 
-First and last campaigns are minima and maxima of (time, id, name) records rather than windows.
+First and last campaigns are minima and maxima of (time, id, campaign) records rather than windows.
 Those reduce inside each task, so a lead with millions of touches costs no more than any other,
-and summaries of separate deliveries can be merged.
+and summaries of separate deliveries can be merged. Names, which may be long, are added afterwards.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.operators.skew import lookup_join, salted_join
+from leadlight.operators.skew import fits_broadcast, lookup_join, salted_join
 
 TOUCH_FEATURES = ("campaign_touches", "first_campaign", "last_campaign")
 
@@ -26,7 +26,7 @@ def touch_totals(touches: DataFrame) -> DataFrame:
     """
     undated = F.isnull("created_date").alias("undated")
     touch = F.when(
-        F.isnotnull("campaign_name"), F.struct(undated, "created_date", "id", "campaign_name")
+        F.isnotnull("campaign_name"), F.struct(undated, "created_date", "id", "campaign_id")
     )
     return touches.groupBy("lead_id").agg(
         F.count("*").alias("campaign_touches"),
@@ -44,30 +44,33 @@ def merge_touch_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def touch_features(totals: DataFrame) -> DataFrame:
-    """Per lead: `campaign_touches`, `first_campaign` and `last_campaign`, from its totals."""
-    return totals.selectExpr(
-        "lead_id",
-        "campaign_touches",
-        "first_touch.campaign_name AS first_campaign",
-        "last_touch.campaign_name AS last_campaign",
-    )
+def name_campaigns(totals: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add `first_campaign` and `last_campaign` to rows that have a lead's touch totals."""
+    is_small = fits_broadcast(campaigns)
+    for end in ("first", "last"):
+        names = campaigns.selectExpr("id AS campaign_id", f"name AS {end}_campaign")
+        keyed = totals.withColumn("campaign_id", F.col(f"{end}_touch.campaign_id"))
+        totals = lookup_join(keyed, names, "campaign_id", "left", is_small).drop("campaign_id")
+    return totals
 
 
-def attach_touches(leads: DataFrame, touches: DataFrame) -> DataFrame:
+def attach_touches(leads: DataFrame, touches: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add the three touch features to each lead; all are null for a lead without touches."""
     totals = touch_totals(touches.where(F.isnotnull("lead_id")))
-    return leads.join(touch_features(totals), "lead_id", "left")
+    named = name_campaigns(leads.join(totals, "lead_id", "left"), campaigns)
+    return named.drop("first_touch", "last_touch")
 
 
-def with_first_and_last_campaign(touches: DataFrame) -> DataFrame:
-    """Put the lead's first and last campaign beside every named touch.
+def with_first_and_last_campaign(members: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Put the lead's first and last campaign beside every touch of a known campaign.
 
     Touches without a lead count as one lead.
     """
-    campaigns = touch_features(touch_totals(touches)).drop("campaign_touches")
+    touches = name_touches(members, campaigns)
+    named = name_campaigns(touch_totals(touches), campaigns)
+    ends = named.select("lead_id", "first_campaign", "last_campaign")
     rows = touches.selectExpr("id AS member_id", "lead_id", "campaign_name")
-    return salted_join(rows, campaigns, "lead_id", "left")
+    return salted_join(rows, ends, "lead_id", "left")
 
 
 def early_touches(touches: DataFrame, leads: DataFrame, hours: int) -> DataFrame:

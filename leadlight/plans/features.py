@@ -1,20 +1,16 @@
 """Jobs that copy the CRM, and that build, advance and rebuild the stored feature table."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.operators.changes import apply_changes, compare_versions, find_changes
-from leadlight.operators.companies import with_company_features
-from leadlight.operators.features import lead_features, own_features
-from leadlight.operators.leads import Cohort, live_leads
+from leadlight.operators.features import cohort_features, features_before_companies, lead_features
+from leadlight.operators.leads import Cohort
 from leadlight.operators.quality import crm_quality
-from leadlight.operators.touches import attach_touches, name_touches
 from leadlight.runtime import materialize, together
-from leadlight.schema import FEATURE_TABLE
 from leadlight.sources.stored import StoredTable, write_table
 from leadlight.sources.tables import CRM_TABLES, Crm, read_checked_crm, table_path
 
@@ -35,6 +31,21 @@ def build_feature_table(
     return write_table(lead_features(read_checked_crm(spark, crm_folder), cohort), output)
 
 
+def build_missing_tables(
+    spark: SparkSession, crm_folder: str, tables: Sequence[StoredTable], cohorts: Sequence[Cohort]
+) -> list[DataFrame]:
+    """Each cohort's feature table. Those not stored yet share one pass over the touches."""
+    missing = {table: cohort for table, cohort in zip(tables, cohorts) if not table.exists}
+    if missing:
+        shared = features_before_companies(read_checked_crm(spark, crm_folder), [*missing.values()])
+
+        def build(table: StoredTable) -> None:
+            table.replace(cohort_features(shared, missing[table]))
+
+        together(spark, *(partial(build, table) for table in missing))
+    return [table.read() for table in tables]
+
+
 def advance_feature_table(
     spark: SparkSession, crm_folder: str, table_folder: str, cohort: Cohort
 ) -> DataFrame:
@@ -76,16 +87,11 @@ def rebuild_feature_history(
     if not unfinished:
         return history.read()
 
-    crm = read_checked_crm(spark, crm_folder)
-    created = F.col("created_date")
-    leads = live_leads(crm.leads).where(reduce(or_, (c.contains(created) for c in unfinished)))
-    touches = name_touches(crm.members, crm.campaigns)
-    shared = materialize(attach_touches(own_features(leads), touches))
+    shared = features_before_companies(read_checked_crm(spark, crm_folder), unfinished)
 
     def build(cohort: Cohort) -> None:
-        features = with_company_features(shared.where(cohort.contains(created)))
         month = F.lit(cohort.run_month).alias("snapshot_month")
-        history.append(features.select(month, *FEATURE_TABLE.names), str(cohort.run_month))
+        history.append(cohort_features(shared, cohort).select(month, "*"), str(cohort.run_month))
 
     together(spark, *(partial(build, cohort) for cohort in unfinished), at_once=3)
     return history.read()

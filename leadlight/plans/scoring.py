@@ -2,32 +2,50 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.expressions import utc_time
 from leadlight.models.store import Model, ModelStore
+from leadlight.operators.features import current_features
 from leadlight.operators.leads import Cohort
+from leadlight.operators.monitoring import due_for_scoring
 from leadlight.operators.skew import last_per_key
-from leadlight.plans.features import build_feature_table
+from leadlight.plans.features import build_missing_tables
 from leadlight.plans.training import DEPLOYED_MODEL, publish_bayes
-from leadlight.runtime import checkpoint, materialize, together
+from leadlight.runtime import checkpoint, materialize
+from leadlight.schema import LABELS
+from leadlight.sources.catalog import CatalogTables
 from leadlight.sources.feed import accepted_records, newest_records, parse_feed, rejected_records
-from leadlight.sources.model_server import LEADS_PER_MESSAGE, ModelServer, pack_requests
-from leadlight.sources.replies import accepted_entries, parse_replies, rejected_entries
+from leadlight.sources.files import replace_folder
+from leadlight.sources.model_server import LEADS_PER_MESSAGE, pack_requests
+from leadlight.sources.reports import parse_reports, rejected_items
 from leadlight.sources.score_log import ScoreLog, batch_name
-from leadlight.sources.stored import StagedPart, StoredTable, write_table
+from leadlight.sources.stored import StagedPart, StoredTable
+
+
+def quarantine_records(parsed: DataFrame, quarantine: str) -> None:
+    """Add rejected feed records to the quarantine, unless they are there."""
+    table = StoredTable(parsed.sparkSession, quarantine)
+    table.append_unseen(rejected_records(parsed), "feed_id", "origin")
 
 
 def load_feed(feed: DataFrame, quarantine: str) -> DataFrame:
-    """Parse the feed once, and add rejected records to the quarantine unless they are there."""
+    """Parse the feed once, and quarantine its rejected records."""
     parsed = materialize(parse_feed(feed))
-    StoredTable(feed.sparkSession, quarantine).append_unseen(rejected_records(parsed), "feed_id")
+    quarantine_records(parsed, quarantine)
     return parsed
 
 
+def load_reports(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """The usable items of a folder of JSON reports. Broken files and bad items are quarantined."""
+    parsed = materialize(parse_reports(spark, folder))
+    rejected = rejected_items(parsed)
+    StoredTable(spark, quarantine).append_unseen(rejected, *rejected.columns)
+    return accepted_records(parsed)
+
+
 def score_batch(model: Model, leads: DataFrame, batch_no: int, run_time: datetime) -> DataFrame:
     """Each lead's score, stamped with the run's number and time."""
     return model.score(leads).select(
@@ -64,19 +82,10 @@ def score_new_crm_leads(
     finished, and the batch enters the log once. Returns that batch.
     """
     run = f"crm-{cohort.as_of:%Y%m%dT%H%M%S}"
-
-    def features(name: str, period: Cohort) -> DataFrame:
-        table = StoredTable(spark, f"{work_folder}/{run}/{name}")
-        if table.exists:
-            return table.read()
-        return build_feature_table(spark, crm_folder, table.path, period)
-
     if run not in log.table.parts:
-        training, newer = together(
-            spark,
-            partial(features, "training_features", cohort),
-            partial(features, "scoring_features", cohort.newer()),
-        )
+        periods = {"training_features": cohort, "scoring_features": cohort.newer()}
+        tables = [StoredTable(spark, f"{work_folder}/{run}/{name}") for name in periods]
+        training, newer = build_missing_tables(spark, crm_folder, tables, list(periods.values()))
         store = ModelStore(spark, f"{work_folder}/{run}/models")
         if not store.table(DEPLOYED_MODEL).exists:
             publish_bayes(training, store)
@@ -85,6 +94,27 @@ def score_new_crm_leads(
     return log.read([run]).select("lead_id", "score", "batch_no", "created_at")
 
 
+def rescore_due_leads(
+    spark: SparkSession,
+    tables: CatalogTables,
+    store: ModelStore,
+    model_name: str,
+    run_time: datetime,
+) -> DataFrame:
+    """Score the catalog's live leads that are unscored or touched since, as the log's next batch.
+
+    Returns that batch as the log table holds it, with each lead's `reason` and `nth_contact`.
+    """
+    crm, model, log = tables.read_crm(spark), store.load(model_name), tables.read_log(spark)
+    last_id, last_batch_no = (last or 0 for last in log.agg(F.max("id"), F.max("batch_no")).first())
+    due = due_for_scoring(crm.leads, crm.members, log).select("lead_id", "reason")
+    leads = materialize(current_features(crm, due).drop(*LABELS))
+    tables.append_to_log(score_batch(model, leads, last_batch_no + 1, run_time), last_id + 1)
+
+    batch = tables.read_log(spark).where(F.col("batch_no") == last_batch_no + 1).drop("id")
+    return leads.select("lead_id", "reason", "nth_contact").join(batch, "lead_id")
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One UTC day's scores, waiting to enter the log as one numbered batch."""
@@ -138,40 +168,14 @@ def catch_up(
 def write_requests(
     feed: DataFrame, batch_no: int, folder: str, quarantine: str, size: int = LEADS_PER_MESSAGE
 ) -> DataFrame:
-    """Write a batch's request messages as one JSON document per line, and return them."""
+    """Write the request messages for each lead's newest feed record, and return them."""
     leads = materialize(newest_records(load_feed(feed, quarantine)))
+    return write_messages(leads, batch_no, folder, size)
+
+
+def write_messages(leads: DataFrame, batch_no: int, folder: str, size: int) -> DataFrame:
+    """Fill a plain folder with the leads' requests, one JSON document per line; return them."""
     # Bodies are too long for Parquet's reading batches, so they go to a row-wise checkpoint.
     messages = checkpoint(pack_requests(leads, batch_name(batch_no), size))
-    write_table(messages.select("body"), folder, format="text")
+    replace_folder(leads.sparkSession, folder, messages.select("body").write.text)
     return messages
-
-
-def score_remotely(
-    feed: DataFrame,
-    server: ModelServer,
-    log: ScoreLog,
-    work_folder: str,
-    run_time: datetime,
-    size: int = LEADS_PER_MESSAGE,
-) -> DataFrame:
-    """Have an outside server score the feed as the next batch, and return what was logged.
-
-    Requests, and replies that stay unusable after retrying, are kept under `work_folder`.
-    """
-    batch_no = log.next_batch_no
-    folder = f"{work_folder}/{batch_name(batch_no)}"
-    messages = write_requests(
-        feed, batch_no, f"{folder}/requests", f"{work_folder}/rejected_records", size
-    )
-    replies = server.send(messages).select(
-        F.col("message_no").alias("reply_id"),
-        F.lit(batch_no).cast("long").alias("batch_no"),
-        utc_time(run_time).alias("received_at"),
-        "body",
-    )
-    parsed = materialize(parse_replies(replies))
-    write_table(rejected_entries(parsed), f"{folder}/rejected_replies")
-    scores = accepted_entries(parsed).selectExpr(
-        "lead_id", "score", "batch_no", "received_at AS created_at"
-    )
-    return log.append(scores).select(*scores.columns)

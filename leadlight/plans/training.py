@@ -1,4 +1,4 @@
-"""Jobs that fit models: publishing the deployed one, and comparing all four."""
+"""Jobs that fit models: publishing and refreshing the deployed one, and comparing all four."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
@@ -11,6 +11,7 @@ from leadlight.models.elastic_net import choose_step, fit_paths
 from leadlight.models.store import ModelStore
 from leadlight.models.svm import SupportVectorMachine
 from leadlight.models.tree import DecisionTree
+from leadlight.models.validation import compare_on_holdout
 from leadlight.operators.encoding import Vocabulary, complete_rows
 from leadlight.operators.evaluation import (
     area_under_curve,
@@ -18,17 +19,29 @@ from leadlight.operators.evaluation import (
     count_by_score,
     roc_curve,
 )
+from leadlight.operators.features import lead_features
+from leadlight.operators.leads import Cohort
 from leadlight.operators.sampling import FOLDS, IS_TRAIN, holdout_rows, train_rows, with_split
 from leadlight.operators.selection import Feature, FeatureCorrelations, scale_report, standardized
 from leadlight.operators.skew import first_per_key
 from leadlight.runtime import materialize, small_table, together
-from leadlight.schema import TEXT, struct
-from leadlight.sources.stored import StoredTable, write_table
-from leadlight.sources.tables import is_parquet
+from leadlight.schema import (
+    DEPLOYED_PREDICTORS,
+    LABELS,
+    PREDICTORS,
+    TEXT,
+    SchemaError,
+    split_by_type,
+    struct,
+)
+from leadlight.sources.stored import write_table
+from leadlight.sources.tables import read_checked_crm
 from leadlight.sources.training_csv import (
     accepted_lines,
+    parse_inferred,
     parse_lines,
-    read_export,
+    plain_name,
+    profile_columns,
     read_lines,
     rejected_lines,
 )
@@ -45,28 +58,46 @@ def publish_bayes(
     store.save(name, NaiveBayes.fit(train_rows(with_split(features)), label))
 
 
+def refresh_model(
+    spark: SparkSession, crm_folder: str, cohort: Cohort, store: ModelStore, name: str
+) -> DataFrame:
+    """Fit a candidate on the cohort, and save it under `name` only if it beats the model there.
+
+    Both are judged by AUC on the cohort's holdout; a tie or a missing AUC keeps the current one.
+    Returns a row per model, which tells whether it is now `deployed`.
+    """
+    current = store.load(name)
+    split = with_split(materialize(lead_features(read_checked_crm(spark, crm_folder), cohort)))
+    models, train = {"current": current}, train_rows(split)
+    if not train.isEmpty():
+        models["candidate"] = NaiveBayes.fit(train, current.label, current.numeric + current.text)
+    report = materialize(compare_on_holdout(models, holdout_rows(split)))
+    areas = {row.model_role: row.auc for row in report.dropna(subset="auc").collect()}
+    winner = "candidate" if len(areas) == 2 and areas["candidate"] > areas["current"] else "current"
+    if winner == "candidate":
+        store.save(name, models[winner])
+    return report.withColumn("deployed", F.col("model_role") == winner)
+
+
 def load_training_export(spark: SparkSession, export: str, quarantine: str) -> DataFrame:
     """The feature rows of a CSV export. Rejected lines are stored with their place and reason."""
-    parsed = materialize(parse_lines(read_lines(spark, export)))
-    write_table(rejected_lines(parsed), quarantine)
-    return accepted_lines(parsed)
+    return _vetted(parse_lines(read_lines(spark, export)), quarantine)
 
 
 def exported_leads(spark: SparkSession, export: str, quarantine: str) -> DataFrame:
-    """One feature row per lead of a CSV export: its first by file name, then by line.
-
-    An export that this library wrote needs no vetting, and may have line breaks in its cells.
-    """
-    if not is_parquet(export) and StoredTable(spark, export).exists:
-        return read_export(spark, export)
-    rows = load_training_export(spark, export, quarantine)
-    return first_per_key(rows, ["lead_id"], ["file_name", "line_no"]).drop("file_name", "line_no")
+    """One feature row per lead of a CSV export, whoever wrote it: its first by file, then line."""
+    return _first_per_lead(load_training_export(spark, export, quarantine))
 
 
-def selected_matrix(split: DataFrame, selected: Sequence[Feature]) -> DataFrame:
+def selected_matrix(
+    split: DataFrame,
+    selected: Sequence[Feature],
+    label: str = "meeting",
+    predictors: Sequence[str] = PREDICTORS,
+) -> DataFrame:
     """Each complete lead with its selected, standardised `features`."""
     features = standardized(selected).alias("features")
-    return complete_rows(split).select("lead_id", "split_name", "meeting", features)
+    return complete_rows(split, predictors).select("lead_id", "split_name", label, features)
 
 
 def write_selected_matrices(features: DataFrame, output: str) -> DataFrame:
@@ -83,68 +114,131 @@ def write_selected_matrices(features: DataFrame, output: str) -> DataFrame:
     return train.union(test)
 
 
-def train_and_compare(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Fit four meeting classifiers on a CSV export, and compare them on one holdout.
+def train_and_compare(
+    spark: SparkSession, export: str, output: str, label: str = "meeting"
+) -> DataFrame:
+    """Fit four classifiers on a CSV export of the feature table, and compare them on one holdout.
 
     `export` is a folder of CSV files, or a .parquet archive of their lines. Under `output` go the
     quarantine, the feature and correlation reports, the two deployable models, and each model's
     confusion statistics and ROC points. Returns one row per model.
     """
-    leads = materialize(exported_leads(spark, export, f"{output}/quarantine").drop("opportunity"))
-    split, vocabulary = together(spark, partial(with_split, leads), partial(Vocabulary.fit, leads))
+    leads = exported_leads(spark, export, f"{output}/quarantine")
+    summary = _fit_all(leads, label, PREDICTORS, DEPLOYED_PREDICTORS, output)
+    return write_table(summary, f"{output}/comparison")
+
+
+def train_on_any_columns(
+    spark: SparkSession,
+    export: str,
+    output: str,
+    key: str = "lead_id",
+    label: str = "meeting",
+    excluded: Sequence[str] = LABELS,
+    bayes_predictors: Sequence[str] = DEPLOYED_PREDICTORS,
+) -> DataFrame:
+    """`train_and_compare` for an export with any columns, named by its header and typed by cells.
+
+    Every column with a value is a predictor, except `key`, `label` and the `excluded`. Naive Bayes
+    takes those of `bayes_predictors` that exist. One junk cell makes a column categorical, which
+    the stored `schema` shows.
+    """
+    lines, key, label = read_lines(spark, export), plain_name(key), plain_name(label)
+    profile = sorted(write_table(profile_columns(lines), f"{output}/schema").collect())
+    types = {plain_name(column.column_name): column.inferred_type for column in profile}
+    if len(types) < len(profile) or not {key, label} <= types.keys():
+        raise SchemaError(f"the export needs distinct columns, with {key} and {label} among them")
+    unused = {key, "lead_id", label, *map(plain_name, excluded)}
+    predictors = [name for name, kind in types.items() if name not in unused and kind != "empty"]
+    for_bayes = [name for name in map(plain_name, bayes_predictors) if name in predictors]
+
+    rows = _vetted(parse_inferred(lines, types, key, label), f"{output}/quarantine")
+    leads = _first_per_lead(rows.withColumn("lead_id", F.col(key)))
+    summary = _fit_all(leads, label, predictors, for_bayes, output)
+    offered = zip(("numeric", "text"), *(split_by_type(leads, p) for p in (for_bayes, predictors)))
+    is_bayes = F.col("model_name") == "bayes"
+    sizes = [
+        F.when(is_bayes, len(own)).otherwise(len(every)).alias(f"{kind}_predictors")
+        for kind, own, every in offered
+    ]
+    summary = summary.select("model_name", *sizes, *summary.columns[1:])
+    return write_table(summary.withColumnRenamed("meetings", "positives"), f"{output}/comparison")
+
+
+def compare_models(
+    scores: Mapping[str, DataFrame], output: str, label: str = "meeting"
+) -> DataFrame:
+    """Store each named model's confusion statistics and ROC points; return its counts and AUC."""
+    named = (rows.withColumn("model_name", F.lit(name)) for name, rows in scores.items())
+    scored = reduce(DataFrame.unionByName, named)
+    counts = count_by_score(scored, ["model_name"], F.col("score"), label)
+    confusion, _, areas = together(
+        scored.sparkSession,
+        lambda: write_table(confusion_matrix(scored, label=label), f"{output}/confusion"),
+        lambda: write_table(roc_curve(counts), f"{output}/roc"),
+        lambda: area_under_curve(counts, ["model_name"]),
+    )
+    assessed = areas.join(confusion.where("positive_label = 1"), "model_name")
+    names = small_table(scored.sparkSession, zip(scores), struct(model_name=TEXT))
+    sizes = ["test_rows", "meetings", "tp", "fp", "fn", "tn"]
+    return (
+        names.join(assessed.withColumnRenamed("leads", "test_rows"), "model_name", "left")
+        .fillna(0, sizes)
+        .select("model_name", *sizes, F.round("auc", 3).alias("auc"))
+    )
+
+
+def _vetted(parsed: DataFrame, quarantine: str) -> DataFrame:
+    parsed = materialize(parsed)
+    write_table(rejected_lines(parsed), quarantine)
+    return accepted_lines(parsed)
+
+
+def _first_per_lead(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["lead_id"], ["file_name", "line_no"]).drop("file_name", "line_no")
+
+
+def _fit_all(
+    leads: DataFrame, label: str, predictors: Sequence[str], for_bayes: Sequence[str], output: str
+) -> DataFrame:
+    """Split the leads, fit the four models side by side, and judge them on complete test rows."""
+    spark, leads = leads.sparkSession, materialize(leads.select("lead_id", label, *predictors))
+    split, vocabulary = together(
+        spark, partial(with_split, leads), partial(Vocabulary.fit, leads, predictors)
+    )
     train = train_rows(split)
-    store = ModelStore(spark, f"{output}/models")
+    types = dict(leads.select(*predictors).dtypes)
+    save = partial(ModelStore(spark, f"{output}/models").save, label=label, predictor_types=types)
 
     def bayes() -> Scorer:
-        model = NaiveBayes.fit(train)
-        store.save("bayes", model)
+        model = NaiveBayes.fit(train, label, for_bayes)
+        save("bayes", model)
         return model.score
 
     def enet() -> Scorer:
-        [path] = fit_paths(train, vocabulary, folds=FOLDS)
+        [path] = fit_paths(train, vocabulary, label, folds=FOLDS)
         model = choose_step(path).model(spark)
-        store.save("enet", model)
+        save("enet", model)
         return model.score
 
     def tree() -> Scorer:
-        return DecisionTree.fit(complete_rows(train), vocabulary).score
+        return DecisionTree.fit(complete_rows(train, predictors), vocabulary, label).score
 
     def svm() -> Scorer:
-        correlations = FeatureCorrelations.fit(split, where=IS_TRAIN)
+        correlations = FeatureCorrelations.fit(split, predictors, IS_TRAIN)
         selected = correlations.select()
         write_table(correlations.significance(), f"{output}/correlations")
         write_table(scale_report(spark, selected), f"{output}/features")
-        model = SupportVectorMachine.fit(selected_matrix(train, selected))
-        return lambda rows: model.score(selected_matrix(rows, selected))
+        matrix = partial(selected_matrix, selected=selected, label=label, predictors=predictors)
+        model = SupportVectorMachine.fit(matrix(train), label)
+        return lambda rows: model.score(matrix(rows))
 
     def holdout_scores(fit: Callable[[], Scorer]) -> DataFrame:
-        scored = fit()(complete_rows(holdout_rows(split)))
-        return materialize(scored.select("meeting", "score", "predicted"))
+        scored = fit()(complete_rows(holdout_rows(split), predictors))
+        return materialize(scored.select(label, "score", "predicted"))
 
     fits = {"bayes": bayes, "enet": enet, "tree": tree, "svm": svm}
     scores = together(spark, *(partial(holdout_scores, fit) for fit in fits.values()))
-    comparison = compare_models(dict(zip(fits, scores)), output)
+    comparison = compare_models(dict(zip(fits, scores)), output, label)
     train_size = F.lit(train.count()).cast("long").alias("train_rows")
-    summary = comparison.select("model_name", train_size, *comparison.columns[1:])
-    return write_table(summary, f"{output}/comparison")
-
-
-def compare_models(scores: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """Store each named model's confusion statistics and ROC points; return its counts and AUC."""
-    named = (rows.withColumn("model_name", F.lit(name)) for name, rows in scores.items())
-    scored = reduce(DataFrame.unionByName, named)
-    counts = count_by_score(scored, ["model_name"], F.col("score"))
-    confusion, _, areas = together(
-        scored.sparkSession,
-        lambda: write_table(confusion_matrix(scored), f"{output}/confusion"),
-        lambda: write_table(roc_curve(counts), f"{output}/roc"),
-        lambda: area_under_curve(counts, ["model_name"]),
-    )
-    assessed = areas.join(confusion.where("positive_label = 1"), "model_name")
-    names = small_table(scored.sparkSession, zip(scores), struct(model_name=TEXT))
-    sizes = ["test_rows", "meetings", "tp", "fp", "fn", "tn"]
-    return (
-        names.join(assessed.withColumnRenamed("leads", "test_rows"), "model_name", "left")
-        .fillna(0, sizes)
-        .select("model_name", *sizes, F.round("auc", 3).alias("auc"))
-    )
+    return comparison.select("model_name", train_size, *comparison.columns[1:])

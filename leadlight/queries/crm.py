@@ -93,14 +93,14 @@ def touch_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every touch of a known campaign, beside its lead's first and last campaign."""
     members = read_table(spark, data_dir, "campaign_members")
     campaigns = read_table(spark, data_dir, "campaigns")
-    return with_first_and_last_campaign(name_touches(members, campaigns))
+    return with_first_and_last_campaign(members, campaigns)
 
 
 def lead_touch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live lead's number of touches and its first and last campaign."""
     crm = read_crm(spark, data_dir)
     leads = live_leads(crm.leads).select(lead.lead_id())
-    return attach_touches(leads, name_touches(crm.members, crm.campaigns))
+    return attach_touches(leads, name_touches(crm.members, crm.campaigns), crm.campaigns)
 
 
 def company_contact_order(spark: SparkSession, data_dir: str, cohort: Cohort = COHORT) -> DataFrame:

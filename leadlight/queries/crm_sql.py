@@ -1,10 +1,8 @@
 """The CRM queries in plain DuckDB SQL, with no thought for scale. The tests compare with these."""
 
-from leadlight.functions.referrers import CHANNEL_RULES
-from leadlight.functions.titles import FUNCTION_WORDS
-from leadlight.operators.companies import COMPANY_ATTRIBUTES
 from leadlight.schema import FEATURE_TABLE
 
+COMPANY_ATTRIBUTES = ("postal_code", "state", "country", "company_type", "number_of_employees")
 LOCAL_MONTH = """
 date_trunc('month', timezone('America/Los_Angeles', timezone('UTC', created_date)))::DATE
 """
@@ -49,11 +47,20 @@ _SENIORITY = ", ".join(
 )
 TITLE_SENIORITY_FLAGS = f"SELECT id AS lead_id, {_SENIORITY} FROM crm_leads"
 
-_FUNCTIONS = ", ".join(
-    f"regexp_matches(lower(title), '{'|'.join(words)}')::INT AS {name}"
-    for name, words in FUNCTION_WORDS.items()
-)
-TITLE_FUNCTION_FLAGS = f"SELECT id AS lead_id, {_FUNCTIONS} FROM crm_leads"
+TITLE_FUNCTION_FLAGS = """
+SELECT id AS lead_id,
+       contains(words, 'director')::INT AS director,
+       contains(words, 'scientist')::INT AS data_scientict,
+       contains(words, 'analyst')::INT AS analyst,
+       regexp_matches(words, 'engineer|developer')::INT AS engineer_developer,
+       contains(words, 'consultant')::INT AS consultant,
+       contains(words, 'product')::INT AS product,
+       contains(words, 'architect')::INT AS architect,
+       contains(words, 'manager')::INT AS manager,
+       contains(words, 'technology')::INT AS technology,
+       contains(words, 'intelligence')::INT AS business_intelligence
+FROM (SELECT id, lower(title) AS words FROM crm_leads)
+"""
 
 _PLACES = """
 SELECT *, lower(coalesce(country, inferred_country, tracked_country)) AS land,
@@ -85,10 +92,17 @@ SELECT id AS lead_id, coalesce(
 FROM ({_PLACES})
 """
 
-_CHANNELS = " ".join(
-    f"WHEN contains(referrer_url, '{fragment}') THEN '{channel}'"
-    for fragment, channel in CHANNEL_RULES
-)
+# URL fragments and their channels, in order of precedence.
+_CHANNELS = """
+WHEN contains(referrer_url, 'google') THEN 'Google'
+WHEN contains(referrer_url, 'ownsite') THEN 'Ownsite'
+WHEN contains(referrer_url, 'quora') THEN 'Quora'
+WHEN contains(referrer_url, 'aws') THEN 'AWS'
+WHEN contains(referrer_url, 'linkedin') THEN 'LinkedIn'
+WHEN contains(referrer_url, 'techcrunch') THEN 'Techcrunch'
+WHEN contains(referrer_url, 'snowplowanalytics') THEN 'Snowplow'
+WHEN contains(referrer_url, 'getapp') THEN 'Getapp'
+"""
 REFERRER_CHANNEL = f"""
 SELECT id AS lead_id,
        CASE {_CHANNELS} ELSE if(referrer_url IS NULL, 'Unknown', 'Other') END AS original_referrer
@@ -183,6 +197,7 @@ COMPANY_BACKFILL = f"SELECT lead_id, {_ATTRIBUTES} FROM ({_company_features(IN_C
 
 LEAD_FEATURE_TABLE = _feature_table(IN_COHORT)
 
+LIVE_LEAD_FEATURES = _feature_table("true")
 NEWER_LEAD_FEATURES = _feature_table(AFTER_COHORT)
 
 FEATURE_HISTORY = " UNION ALL ".join(_snapshot(f"2025-0{month}-01") for month in range(3, 9))

@@ -18,8 +18,10 @@ from leadlight.operators.selection import FeatureCorrelations
 from leadlight.plans.training import (
     DEPLOYED_MODEL,
     publish_bayes,
+    refresh_model,
     selected_matrix,
     train_and_compare,
+    train_on_any_columns,
 )
 from leadlight.queries.crm import COHORT
 from leadlight.queries.preparation import training_leads
@@ -172,6 +174,12 @@ def tree_pruning_table(
     return tuning.pruning_table(tree, holdout, complexities)
 
 
+def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nested subtree's ten-fold error, for choosing where to prune without the holdout."""
+    split, vocabulary = _split_and_vocabulary(spark, data_dir)
+    return tuning.cross_validate_pruning(train_rows(complete_rows(split)), vocabulary)
+
+
 def tree_holdout_scores(
     spark: SparkSession, data_dir: str, complexity: float = COMPLEXITY
 ) -> DataFrame:
@@ -205,3 +213,18 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job on the archived CSV export, and compare its four models."""
     export = table_path(data_dir, "training_csv")
     return train_and_compare(spark, export, scratch_folder(spark, "training"))
+
+
+def train_on_inferred_columns(
+    spark: SparkSession, data_dir: str, label: str = "opportunity"
+) -> DataFrame:
+    """The same job with names and types taken from the export itself, for a chosen label."""
+    export = table_path(data_dir, "training_csv")
+    return train_on_any_columns(spark, export, scratch_folder(spark, "training"), label=label)
+
+
+def model_refresh_promotion(
+    spark: SparkSession, data_dir: str, cohort: Cohort = COHORT
+) -> DataFrame:
+    """Challenge the deployed model with one fitted on the CRM's cohort; the better one is saved."""
+    return refresh_model(spark, data_dir, cohort, published_store(spark, data_dir), DEPLOYED_MODEL)

@@ -1,8 +1,11 @@
 """The naive Bayes queries in plain DuckDB SQL, with no thought for scale, for the tests."""
 
-from leadlight.operators.companies import COMPANY_ATTRIBUTES
-from leadlight.operators.touches import TOUCH_FEATURES
-from leadlight.queries.crm_sql import COHORT_OUTCOMES, LEAD_FEATURE_TABLE, POINT_IN_TIME_FEATURES
+from leadlight.queries.crm_sql import (
+    COHORT_OUTCOMES,
+    COMPANY_ATTRIBUTES,
+    LEAD_FEATURE_TABLE,
+    POINT_IN_TIME_FEATURES,
+)
 from leadlight.queries.preparation_sql import (
     SPLIT_LEADS,
     TEXT_PREDICTORS,
@@ -159,7 +162,8 @@ def _holdout_quality(name: str, features: str) -> str:
 
 
 _FIRST_SCORED_FEATURES = f"""
-FROM (SELECT * EXCLUDE (meeting, nth_contact, {", ".join(TOUCH_FEATURES + COMPANY_ATTRIBUTES)})
+FROM (SELECT * EXCLUDE (meeting, nth_contact, campaign_touches, first_campaign, last_campaign,
+                        {", ".join(COMPANY_ATTRIBUTES)})
       FROM ({LEAD_FEATURE_TABLE}))
 JOIN ({POINT_IN_TIME_FEATURES}) USING (lead_id)
 """
@@ -167,3 +171,21 @@ QUALITY_WITH_AND_WITHOUT_HINDSIGHT = f"""
 ({_holdout_quality("hindsight", LEAD_FEATURE_TABLE)})
 UNION ALL ({_holdout_quality("first_scored", _FIRST_SCORED_FEATURES)})
 """
+
+_COHORT_SIDE = f"FROM ({split_of(LEAD_FEATURE_TABLE)}) WHERE split_name ="
+
+
+def _cohort_quality(role: str, train: str) -> str:
+    return f"""
+    {bayes_of(train, f"{_COHORT_SIDE} 'test'")}
+    SELECT '{role}' AS model_role, train_rows, count(*) AS test_rows,
+           sum(meeting)::BIGINT AS meetings, avg(score) AS mean_score, {RANK_SUM_AUC} AS auc
+    FROM (SELECT *, {ranked_by("round(score, 9)", "train_rows")} FROM scores) GROUP BY train_rows
+    """
+
+
+CURRENT_AGAINST_CANDIDATE = f"""
+SELECT *, row_number() OVER (ORDER BY auc DESC, model_role DESC) = 1 AS deployed
+FROM (({_cohort_quality("current", TRAIN_LEADS)})
+      UNION ALL ({_cohort_quality("candidate", f"{_COHORT_SIDE} 'train'")}))
+"""

@@ -1,8 +1,13 @@
 """The scoring jobs' results in plain DuckDB SQL, with no thought for scale, for the tests."""
 
-from leadlight.queries.crm_sql import LEAD_FEATURE_TABLE, LIVE_OUTCOMES, NEWER_LEAD_FEATURES
+from leadlight.queries.crm_sql import (
+    LEAD_FEATURE_TABLE,
+    LIVE_LEAD_FEATURES,
+    LIVE_OUTCOMES,
+    NEWER_LEAD_FEATURES,
+)
 from leadlight.queries.models_sql import FEED_RECORDS, NEW_LEADS, TRAIN_LEADS, bayes_of
-from leadlight.queries.monitoring_sql import CURRENT_SCORES
+from leadlight.queries.monitoring_sql import CURRENT_SCORES, LEADS_DUE_FOR_SCORING
 from leadlight.queries.preparation_sql import split_of
 
 RUN_TIME = "TIMESTAMP '2025-08-15 12:00'"
@@ -47,6 +52,13 @@ NEWER_LEAD_SCORES = f"""
 SELECT lead_id, score, {NEXT_BATCH_NO} AS batch_no, {RUN_TIME} AS created_at FROM scores
 """
 
+_DUE_FEATURES = f"FROM ({LIVE_LEAD_FEATURES}) JOIN ({LEADS_DUE_FOR_SCORING}) USING (lead_id)"
+DUE_LEAD_SCORES = f"""
+{bayes_of(TRAIN_LEADS, _DUE_FEATURES)}
+SELECT lead_id, reason, nth_contact, score, {NEXT_BATCH_NO} AS batch_no, {RUN_TIME} AS created_at
+FROM scores
+"""
+
 BATCHES_AFTER_REPLY_LOAD = f"""
 WITH log AS (
     FROM score_log

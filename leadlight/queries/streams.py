@@ -12,6 +12,7 @@ from leadlight.sources.stored import StoredTable
 from leadlight.sources.tables import read_table
 from leadlight.streaming import jobs
 from leadlight.streaming.replay import replay
+from leadlight.streaming.sinks import read_summary
 
 
 def stream_feed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def stream_reply_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.keep_latest_scores, output=f"{folder}/scores", quarantine=f"{folder}/quarantine"
     )
     replay(spark, data_dir, "scoring_replies", job)
-    return jobs.read_latest_scores(spark, f"{folder}/scores")
+    return read_summary(spark, f"{folder}/scores")
 
 
 def stream_touch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +45,14 @@ def stream_touch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     campaigns = read_table(spark, data_dir, "campaigns")
     job = partial(jobs.keep_touch_summary, output=output, campaigns=campaigns)
     replay(spark, data_dir, "campaign_members", job)
-    return jobs.read_touch_summary(spark, output)
+    return read_summary(spark, output)
 
 
 def stream_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's lead count and earliest attributes, kept current as leads arrive."""
     output = scratch_folder(spark, "company-profiles")
     replay(spark, data_dir, "crm_leads", partial(jobs.keep_company_profiles, output=output))
-    return jobs.read_company_profiles(spark, output)
+    return read_summary(spark, output)
 
 
 def stream_bayes_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """What each stream must end up with, as batch DuckDB SQL over the whole table, for the tests."""
 
-from leadlight.operators.companies import COMPANY_ATTRIBUTES
-from leadlight.queries.crm_sql import LIVE_CONTACTS, TOUCH_SUMMARY
+from leadlight.queries.crm_sql import COMPANY_ATTRIBUTES, LIVE_CONTACTS, TOUCH_SUMMARY
 from leadlight.queries.models_sql import FEED_RECORDS, TRAIN_LEADS, bayes_of
 from leadlight.queries.scoring_sql import REPLY_SCORES
 

@@ -1,6 +1,8 @@
 """The feed of leads to score: one JSON object per record, as the reporting tool delivers it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.expressions import compiled_apart
@@ -12,13 +14,16 @@ from leadlight.sources.lines import read_numbered_lines
 from leadlight.sources.tables import is_parquet, read_path
 
 RECORD_FIELDS = ("lead_id", *PREDICTORS)
+# What only the quarantine keeps of a parsed record.
+REJECT_DETAILS = ("origin", "reason", "payload")
 
 
 def read_feed(spark: SparkSession, location: str) -> DataFrame:
     """The feed from a .parquet table, or from a folder of the reporting tool's JSON files.
 
     A line of such a file holds one record or a list of them. Records count as fetched when their
-    file was written, and are numbered in that order, so new files don't renumber old ones.
+    file was written, and are numbered in that order, so new files don't renumber old ones. Their
+    `origin` is the file, line and item.
     """
     if is_parquet(location):
         return read_path(spark, location, "scoring_feed", spread=True)
@@ -27,19 +32,37 @@ def read_feed(spark: SparkSession, location: str) -> DataFrame:
     records = lines.select("*", F.posexplode(payloads).alias("item", "payload")).drop("line")
     order = ["written_at", "file_name", "line_no", "item"]
     numbered = over_groups(materialize(records), [], order, feed_id=position())
-    return numbered.selectExpr("feed_id", "written_at AS fetched_at", "payload")
+    origin = "concat_ws(':', file_name, line_no, item + 1) AS origin"
+    return numbered.selectExpr("feed_id", "written_at AS fetched_at", "payload", origin)
 
 
 def parse_feed(feed: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
-    """Type every record as a lead with 35 predictors, with a `reason` if it must be rejected.
+    """`parse_records` for the feed. Records that come from a table have a null `origin`."""
+    origin = F.col("origin") if "origin" in feed.columns else F.lit(None).cast(TEXT)
+    records = feed.select("feed_id", "fetched_at", origin.alias("origin"), "payload")
+    return parse_records(records, prefix)
+
+
+def keep_number_texts(json: Column, prefix: str = KEY_PREFIX) -> Column:
+    """Quote fractions in text fields, which the parser would respell: 1.50 must stay 1.50."""
+    names = "|".join(name for name in RECORD_FIELDS if FEATURE_TABLE[name].dataType == TEXT)
+    fraction = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0"
+    field = rf'("(?:{re.escape(prefix)})?(?:{names})"\s*:\s*)({fraction})(?=\s*[,}}])'
+    quoted = F.regexp_replace(json, field, '$1"$2"')
+    return F.when(json.rlike(r":\s*+(?:-|\d++[.eE])"), quoted).otherwise(json)
+
+
+def parse_records(records: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
+    """Type every `payload` as a lead with 35 predictors, with a `reason` if it must be rejected.
 
     Keys count with or without `prefix`. All values are read as text first, so that one bad
     number becomes null and leaves the rest of its record usable.
     """
     keys = [start + name for name in RECORD_FIELDS for start in (prefix, "")]
-    record = json_object(F.col("payload"), struct(**dict.fromkeys(keys, TEXT)))
+    document = keep_number_texts(F.col("payload"), prefix)
+    record = json_object(document, struct(**dict.fromkeys(keys, TEXT)))
     # A generator keeps later filters from being pushed down and parsing each payload again.
-    parsed = feed.withColumn("record", F.explode(F.array(record)))
+    parsed = records.withColumn("record", F.explode(F.array(record)))
 
     def typed(name: str) -> str:
         text = f"coalesce(record.`{prefix}{name}`, record.{name})"
@@ -54,20 +77,19 @@ def parse_feed(feed: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
         .when(F.isnull("lead_id") | (F.col("lead_id") == ""), "no lead id")
     )
     payload = F.when(reason.isNotNull(), F.col("payload"))
-    return leads.select(
-        "feed_id", "fetched_at", *RECORD_FIELDS, reason.alias("reason"), payload.alias("payload")
-    )
+    others = records.drop("payload").columns
+    return leads.select(*others, *RECORD_FIELDS, reason.alias("reason"), payload.alias("payload"))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The usable records among parsed ones; those delivered twice are still there twice."""
-    return parsed.where(F.isnull("reason")).drop("reason", "payload")
+    return parsed.where(F.isnull("reason")).drop(*REJECT_DETAILS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The parsed records that belong in quarantine, each once."""
     rejected = parsed.where(F.isnotnull("reason"))
-    return rejected.select("feed_id", "fetched_at", "reason", "payload").distinct()
+    return rejected.select("feed_id", "fetched_at", *REJECT_DETAILS).distinct()
 
 
 def newest_records(parsed: DataFrame) -> DataFrame:

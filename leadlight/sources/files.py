@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,8 +37,30 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location)
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new folder of plain files, and put that in the place of `folder`.
+
+    Nothing is deleted: an earlier output stays beside it as FOLDER.replaced-ID. A folder that
+    holds anything but the files of a Spark job is refused.
+    """
+    folder, run = folder.rstrip("/"), uuid.uuid4().hex
+    is_taken = exists(spark, folder)
+    if is_taken and not all(name.startswith(("part-", "_")) for name in names_in(spark, folder)):
+        raise FileExistsError(f"{folder} holds other files than an earlier output")
+    write(f"{folder}.draft-{run}")
+    if is_taken:
+        move(spark, folder, f"{folder}.replaced-{run}")
+    move(spark, f"{folder}.draft-{run}", folder)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, never over an existing one."""
+    """Rename a file or folder, never over an existing one."""
     filesystem, destination = locate(spark, target)
     if filesystem.exists(destination):
         raise FileExistsError(target)

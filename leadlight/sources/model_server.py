@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,13 @@ ANSWER = struct(message_no=LONG, attempts=INT, http_status=INT, body=TEXT)
 Transport = Callable[[str], tuple[int, str]]
 
 
+class Server(Protocol):
+    """Whatever answers batch requests."""
+
+    def send(self, messages: DataFrame) -> DataFrame:
+        """From each `message_no`, `attempt` and `body`: its `message_no` and the reply's `body`."""
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Posts JSON to the batch address of a served model."""

@@ -9,7 +9,7 @@ import bisect
 import json
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,18 +35,15 @@ class StagedPart:
     schema: StructType
     is_empty: bool
     measured: dict[str, Any]
+    divisions: Mapping[str, str] | None = None
 
 
 class StoredTable:
-    """The table at `path` as of its newest manifest. It is created by its first commit.
+    """The Parquet table at `path` as of its newest manifest. It is created by its first commit."""
 
-    Its files are Parquet, unless `options` for Spark's reader and writer name another `format`.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, **options: Any):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._options = {"format": "parquet", **options}
         self._lock = threading.Lock()
         self.version = self._newest_version()
         self._manifest = {"parts": {}, "notes": {}}
@@ -77,18 +74,26 @@ class StoredTable:
         """The rows of the named parts, or of all. Later commits don't affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(self._manifest["schema"])
-        return self.spark.read.load(self.folders(parts), schema=schema, **self._options)
+        reader = self.spark.read.schema(StructType.fromJson(self._manifest["schema"]))
+        return reader.parquet(*self.folders(parts), recursiveFileLookup=True)
+
+    def stage(self, rows: DataFrame, by: str | None = None, **aggregates: Column) -> StagedPart:
+        """Write `rows` where readers don't see them yet, taking `aggregates` in the same pass.
 
-    def stage(self, rows: DataFrame, **aggregates: Column) -> StagedPart:
-        """Write `rows` where readers don't see them yet, taking `aggregates` in the same pass."""
+        With `by`, each value of that column becomes a part of its own, named BY=VALUE.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
-        observed.write.save(f"{self.path}/{folder}", **self._options)
+        observed.write.parquet(f"{self.path}/{folder}", partitionBy=by)
         measured = dict(observation.get)
-        return StagedPart(folder, rows.schema, not measured.pop("_rows"), measured)
+        is_empty = not measured.pop("_rows")
+        if by is None:
+            return StagedPart(folder, rows.schema, is_empty, measured)
+        names = files.names_in(self.spark, f"{self.path}/{folder}")
+        divisions = {name: f"{folder}/{name}" for name in names if name.startswith(f"{by}=")}
+        return StagedPart(folder, rows.drop(by).schema, is_empty, measured, divisions)
 
     def commit(
         self, part: StagedPart, name: str | None = None, drop: Iterable[str] = (), **notes: Any
@@ -97,8 +102,9 @@ class StoredTable:
         with self._lock:
             dropped = set(drop)
             kept = {key: at for key, at in self._manifest["parts"].items() if key not in dropped}
+            whole = {name or f"commit-{self.version + 1}": part.folder}
             manifest = {
-                "parts": {**kept, name or f"commit-{self.version + 1}": part.folder},
+                "parts": {**kept, **(whole if part.divisions is None else part.divisions)},
                 "notes": {**self.notes, **notes},
                 "schema": part.schema.jsonValue(),
             }
@@ -119,20 +125,26 @@ class StoredTable:
         self.commit(self.stage(rows), drop=self.parts, **notes)
         return self.read()
 
-    def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose `key` the table doesn't hold yet, so that a repeat adds nothing."""
+    def compact(self) -> None:
+        """Rewrite all parts as one, which makes a long history of appends quicker to read."""
+        self.replace(self.read())
+
+    def append_unseen(self, rows: DataFrame, *keys: str) -> None:
+        """Add the rows whose `keys` the table doesn't hold yet, so that a repeat adds nothing."""
         if self.exists:
-            rows = rows.join(self.read().select(key).distinct(), key, "left_anti")
+            held = self.read().select(F.struct(*keys).alias("_held")).distinct()
+            rows = rows.join(held, F.struct(*keys) == F.col("_held"), "left_anti")
         part = self.stage(rows)
         if not (part.is_empty and self.exists):
             self.commit(part)
         if len(self.parts) >= MAX_GATHERED_PARTS:
-            self.replace(self.read())
+            self.compact()
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and of stopped jobs; they may go while no job uses the table."""
         names = files.names_in(self.spark, f"{self.path}/data") if self.exists else []
-        return sorted({f"{self.path}/data/{name}" for name in names} - set(self.folders()))
+        used = {folder.split("/")[1] for folder in self._manifest["parts"].values()}
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
@@ -149,9 +161,9 @@ class StoredTable:
         return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
 
 
-def write_table(rows: DataFrame, path: str, **options: Any) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the whole content of the stored table at `path`, and return them as stored."""
-    return StoredTable(rows.sparkSession, path, **options).replace(rows)
+    return StoredTable(rows.sparkSession, path).replace(rows)
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:

@@ -1,6 +1,8 @@
 """The CSV export that training reads: writing it, reading it line by line, and profiling it."""
 
 import csv
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from pyspark.sql.types import StructType
 from leadlight.functions.parsing import DECIMAL, INTEGER, column_name, header_name
 from leadlight.runtime import small_table
 from leadlight.schema import FEATURE_TABLE, INT, LABELS, TEXT, SchemaError, struct
+from leadlight.sources.files import replace_folder
 from leadlight.sources.lines import read_numbered_lines
-from leadlight.sources.stored import current_folders, write_table
 from leadlight.sources.tables import is_parquet, read_path
 
 MISSING = "NA"
@@ -22,14 +24,16 @@ QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 CELL = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 LABEL_CELL = '(?:[01]|"[01]")'
 NUMBER_CELL = f'(?>[+-]?[0-9]++|{MISSING}|"(?:[+-]?[0-9]++|{MISSING})?"|)'
+# Columns that reading and training add to rows. An inferred column of such a name gets a suffix.
+RESERVED_NAMES = frozenset(
+    "file_name line_no line reason unreadable split_name predictor level value counted features "
+    "effects coefficients positions node score predicted model_name".split()
+)
 
 
 def write_export(features: DataFrame, folder: str) -> None:
-    """Write a feature table as CSV files with report headers, in place of an earlier export."""
-    write_table(
-        features.toDF(*map(header_name, features.columns)),
-        folder,
-        format="csv",
+    """Fill a plain folder with CSV files under report headers, in place of an earlier export."""
+    writer = features.toDF(*map(header_name, features.columns)).write.options(
         maxRecordsPerFile=ROWS_PER_FILE,
         header=True,
         lineSep="\n",
@@ -38,6 +42,7 @@ def write_export(features: DataFrame, folder: str) -> None:
         ignoreTrailingWhiteSpace=False,
         **QUOTING,
     )
+    replace_folder(features.sparkSession, folder, writer.csv)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType = FEATURE_TABLE) -> DataFrame:
@@ -47,7 +52,7 @@ def read_export(spark: SparkSession, folder: str, schema: StructType = FEATURE_T
     """
     titled = struct(**{header_name(field.name): field.dataType for field in schema})
     rows = spark.read.options(**QUOTING).csv(
-        current_folders(spark, folder),
+        folder,
         titled,
         header=True,
         enforceSchema=False,
@@ -113,6 +118,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return assessed.withColumn("line", F.when(F.isnotnull("reason"), line))
 
 
+def plain_name(column: str) -> str:
+    """An inferred column's name in a form that is safe in expressions."""
+    return re.sub(r"\W", "_", column) + "_" * (column in RESERVED_NAMES or not column)
+
+
+def parse_inferred(lines: DataFrame, types: Mapping[str, str], key: str, label: str) -> DataFrame:
+    """Type every line by the profiled `types` of all its columns, with any `reason` to reject it.
+
+    Integer and decimal columns become doubles. Only the id and the label can reject a line.
+    """
+    is_formed = F.col("_is_formed")
+    formed = lines.withColumn("_is_formed", _has_cells(len(types)))
+    as_text = struct(**dict.fromkeys(types, TEXT))
+    cells = _with_cells(formed, F.when(is_formed, F.col("line")), as_text)
+    reason = (
+        F.when(~is_formed, f"not {len(types)} well-formed cells")
+        .when(F.isnull(key), "no lead id")
+        .when(F.isnull(label) | ~F.col(label).isin("0", "1"), "the label is not 0 or 1")
+    )
+    kinds = {name: "double" for name, kind in types.items() if kind in ("integer", "decimal")}
+    kinds |= {key: "string", label: "int"}
+    typed = (F.col(name).try_cast(kinds.get(name, "string")).alias(name) for name in types)
+    line = F.when(reason.isNotNull(), F.col("line")).alias("line")
+    return cells.select("file_name", "line_no", *typed, line, reason.alias("reason"))
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The feature rows among parsed lines, each with its `file_name` and `line_no`."""
     return parsed.where(F.isnull("reason")).drop("line", "reason")

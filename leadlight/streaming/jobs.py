@@ -1,4 +1,4 @@
-"""The streaming jobs, and readers for the tables they keep.
+"""The streaming jobs.
 
 No row is ever too late: every summary is made of sums, minima and maxima, which come out the
 same in any order of arrival. State that grows with the leads lives in the stored tables, not in
@@ -6,8 +6,9 @@ executor memory.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,29 +16,16 @@ from leadlight.models.bayes import NaiveBayes, gather_statistics, merge_statisti
 from leadlight.models.store import ModelStore
 from leadlight.operators import companies, touches
 from leadlight.operators.leads import live_leads
-from leadlight.operators.monitoring import daily_volumes
+from leadlight.operators.monitoring import daily_volumes, merge_daily_volumes
 from leadlight.plans.replies import quarantine_entries
+from leadlight.plans.scoring import quarantine_records
 from leadlight.runtime import cached
 from leadlight.schema import DEPLOYED_PREDICTORS, split_by_type
-from leadlight.sources.feed import accepted_records, parse_feed, rejected_records
+from leadlight.sources.feed import REJECT_DETAILS, accepted_records, parse_feed
 from leadlight.sources.replies import ENTRY_ORDER, accepted_entries, parse_replies
 from leadlight.sources.stored import StoredTable
 from leadlight.streaming.sinks import RunningSummary, follow
 
-DAILY_STATE_PARTITIONS = 4
-
-
-def _merge_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("lead_id").agg(
-        F.max("newest").alias("newest"), F.sum("times_scored").alias("times_scored")
-    )
-
-
-FEED_SCORES = RunningSummary(lambda scores: scores)
-LATEST_SCORES = RunningSummary(_merge_entries)
-TOUCH_SUMMARY = RunningSummary(touches.merge_touch_totals)
-COMPANY_PROFILES = RunningSummary(companies.merge_company_totals)
-
 
 def score_arriving_leads(
     feed: DataFrame,
@@ -47,21 +35,23 @@ def score_arriving_leads(
     quarantine: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append one score per usable feed record, even if the record is delivered again later."""
+    """Append one score per usable feed record, even if the record is delivered again later.
+
+    Each delivery adds a part and rewrites nothing. Compact the table between runs.
+    """
     scored = store.load(model_name).score(parse_feed(feed))
-    records = scored.select("feed_id", "lead_id", "fetched_at", "score", "reason", "payload")
+    records = scored.select("feed_id", "lead_id", "fetched_at", "score", *REJECT_DETAILS)
 
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
         with cached(rows):
-            rejected = rejected_records(rows)
-            StoredTable(rows.sparkSession, quarantine).append_unseen(rejected, "feed_id")
+            quarantine_records(rows, quarantine)
             scores = accepted_records(rows).distinct()
             if table.exists:
                 # Ids rise with time, so Parquet's statistics skip most earlier scores.
                 lowest = rows.agg(F.min("feed_id")).first()[0]
                 known = table.read().where(F.col("feed_id") >= lowest)
                 scores = scores.join(known, "feed_id", "left_anti")
-            FEED_SCORES.upsert(scores, table, delivery)
+            table.append(scores, delivery=delivery)
 
     return follow(records, output, take, interval)
 
@@ -71,6 +61,14 @@ def keep_latest_scores(
 ) -> StreamingQuery:
     """Keep each lead's newest replied score; an older reply that comes late never wins."""
 
+    def merge(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("lead_id").agg(
+            F.max("newest").alias("newest"), F.sum("times_scored").alias("times_scored")
+        )
+
+    columns = ["score", "batch_no", "times_scored"]
+    summary = RunningSummary("lead_id", columns, merge, lambda rows: rows.select("*", "newest.*"))
+
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
         with cached(rows):
             quarantine_entries(rows, quarantine)
@@ -79,51 +77,43 @@ def keep_latest_scores(
                 F.struct(*ENTRY_ORDER, "score").alias("newest"),
                 F.lit(1).alias("times_scored"),
             )
-            LATEST_SCORES.upsert(_merge_entries(entries), table, delivery)
+            summary.upsert(merge(entries), table, delivery)
 
     return follow(parse_replies(replies), output, take, interval)
 
 
-def read_latest_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per lead: its newest `score` and `batch_no`, and `times_scored`."""
-    stored = LATEST_SCORES.read(spark, folder)
-    return stored.select("lead_id", "newest.score", "newest.batch_no", "times_scored")
-
-
 def keep_touch_summary(
     members: DataFrame, output: str, campaigns: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each lead's touch count and its first and last campaign."""
+    named = partial(touches.name_campaigns, campaigns=campaigns)
+    summary = RunningSummary("lead_id", touches.TOUCH_FEATURES, touches.merge_touch_totals, named)
 
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
-        named = touches.name_touches(rows.where(F.isnotnull("lead_id")), campaigns)
-        TOUCH_SUMMARY.upsert(touches.touch_totals(named), table, delivery)
+        known = touches.name_touches(rows.where(F.isnotnull("lead_id")), campaigns)
+        summary.upsert(touches.touch_totals(known), table, delivery)
 
     return follow(members, output, take, interval)
 
 
-def read_touch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per lead: `campaign_touches`, `first_campaign` and `last_campaign`."""
-    return touches.touch_features(TOUCH_SUMMARY.read(spark, folder))
-
-
 def keep_company_profiles(
     leads: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each company's count of live, dated leads and its earliest known attributes."""
     contacts = companies.contacts(live_leads(leads).dropna(subset=["company", "created_date"]))
+    summary = RunningSummary(
+        "company_key",
+        ["leads", "first_lead_id", *companies.COMPANY_ATTRIBUTES],
+        companies.merge_company_totals,
+        companies.with_company_profile,
+    )
 
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
-        COMPANY_PROFILES.upsert(companies.company_totals(rows), table, delivery)
+        summary.upsert(companies.company_totals(rows), table, delivery)
 
     return follow(contacts, output, take, interval)
 
 
-def read_company_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per company: `leads`, `first_lead_id` and its earliest known attributes."""
-    return companies.company_profiles(COMPANY_PROFILES.read(spark, folder))
-
-
 def keep_bayes_model(
     leads: DataFrame,
     store: ModelStore,
@@ -145,16 +135,12 @@ def keep_bayes_model(
 
 
 def monitor_score_log(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the log's daily volumes. There is a row of state per day, so Spark holds it itself."""
+    """Keep the log's daily volumes, in a table that has just a row per day."""
 
-    def take(days: DataFrame, table: StoredTable, delivery: int) -> None:
+    def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
+        days = daily_volumes(rows)
+        if table.exists:
+            days = merge_daily_volumes(table.read().union(days))
         table.replace(days, delivery=delivery)
 
-    # A stream copies the session's settings as it starts, and keeps a state file per partition.
-    settings, partitions = log.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(partitions)
-    settings.set(partitions, DAILY_STATE_PARTITIONS)
-    try:
-        return follow(daily_volumes(log), output, take, interval, output_mode="complete")
-    finally:
-        settings.set(partitions, usual)
+    return follow(log, output, take, interval)

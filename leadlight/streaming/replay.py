@@ -3,16 +3,14 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlight.runtime import scratch_folder
 from leadlight.sources import files
-from leadlight.sources.tables import read_table, table_path
+from leadlight.sources.tables import read_table
 from leadlight.streaming.sinks import read_stream
 
-BYTES_PER_FILE = 64 << 20
-MIN_FILES_PER_DELIVERY = 4
-
 
 def replay(
     spark: SparkSession,
@@ -24,18 +22,20 @@ def replay(
     """Deliver the table `name`, in no particular order, to the job that `start` starts.
 
     For each run, that many deliveries arrive; the job is started, takes them and stops. The next
-    run resumes from its checkpoint.
+    run resumes from its checkpoint. Every task deals its own rows out to a folder per delivery,
+    which arrives in a single rename.
     """
-    deliveries = sum(deliveries_per_run)
-    size = files.size(spark, table_path(data_dir, name))
-    per_delivery = max(MIN_FILES_PER_DELIVERY, size // deliveries // BYTES_PER_FILE)
     folder = scratch_folder(spark, "replay")
-    rows = read_table(spark, data_dir, name).repartition(deliveries * per_delivery)
-    rows.write.parquet(f"{folder}/waiting")
-    waiting = [f for f in files.names_in(spark, f"{folder}/waiting") if f.endswith(".parquet")]
-
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    delivery = F.monotonically_increasing_id() % sum(deliveries_per_run)
+    rows = read_table(spark, data_dir, name).withColumn("delivery", delivery)
+    rows.write.parquet(waiting, partitionBy="delivery")
+    due = [own for own in files.names_in(spark, waiting) if own.startswith("delivery=")]
+    most_files = max((len(files.names_in(spark, f"{waiting}/{own}")) for own in due), default=1)
+
+    files.create_folder(spark, inbox)
     for count in deliveries_per_run:
-        arriving, waiting = waiting[: count * per_delivery], waiting[count * per_delivery :]
-        for file in arriving:
-            files.move(spark, f"{folder}/waiting/{file}", f"{folder}/inbox/{file}")
-        start(read_stream(spark, f"{folder}/inbox", name, per_delivery)).awaitTermination()
+        arriving, due = due[:count], due[count:]
+        for own in arriving:
+            files.move(spark, f"{waiting}/{own}", f"{inbox}/{own}")
+        start(read_stream(spark, inbox, name, most_files)).awaitTermination()

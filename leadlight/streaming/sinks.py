@@ -5,21 +5,25 @@ last delivery it took in the same commit as the rows, and keeps the stream's che
 folder, where the two can't drift apart.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadlight.runtime import cached
 from leadlight.schema import TABLES
 from leadlight.sources.stored import StoredTable
 
+ROWS_PER_BUCKET = 1_000_000
+
 
 def read_stream(
     spark: SparkSession, inbox: str, name: str, files_per_delivery: int | None = None
 ) -> DataFrame:
     """The Parquet files arriving in `inbox`, under the declared schema of the table `name`."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     return reader.parquet(inbox)
@@ -30,7 +34,6 @@ def follow(
     folder: str,
     take: Callable[[DataFrame, StoredTable, int], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `take(rows, table, delivery)` for each delivery that the table at `folder` lacks.
 
@@ -42,14 +45,10 @@ def follow(
         table = StoredTable(rows.sparkSession, folder)
         if delivery > table.notes.get("delivery", -1):
             take(rows, table, delivery)
-        else:
-            # Stateful steps upstream advance only if their output is read.
-            rows.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(take_once)
+        stream.writeStream.foreachBatch(take_once)
         .option("checkpointLocation", f"{folder}/_stream")
         .trigger(**trigger)
         .start()
@@ -58,24 +57,47 @@ def follow(
 
 @dataclass(frozen=True)
 class RunningSummary:
-    """A table with one row per key, where `merge` reduces several rows of a key to one.
+    """A stored table with one row per `key`, which any Parquet reader can use as it is.
+
+    `merge` reduces several rows of totals per key to one, and `present` adds the `columns` that
+    readers want. The totals stay beside those, in the column `totals`, for later deliveries.
 
-    An upsert doesn't rewrite the whole table. Like carries in binary counting, every second
-    delivery is merged with the part before it, every fourth with two parts, and so on. After n
-    deliveries a row was rewritten at most log n times, and a reader merges at most log n parts.
+    Keys are hashed into buckets, each a part of the table, and an upsert rewrites only the buckets
+    that it touches. Their number doubles as the table grows.
     """
 
+    key: str
+    columns: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-
-    def upsert(self, summary: DataFrame, table: StoredTable, delivery: int) -> None:
-        """Take in one delivery's summary, which has one row per key."""
-        taken = table.notes.get("deliveries", 0) + 1
-        absorbed = table.parts[taken.bit_count() - 1 :]
-        if absorbed:
-            summary = self.merge(table.read(absorbed).unionByName(summary))
-        table.commit(table.stage(summary), drop=absorbed, delivery=delivery, deliveries=taken)
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The current row of every key."""
-        table = StoredTable(spark, folder)
-        return table.read() if len(table.parts) == 1 else self.merge(table.read())
+    present: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, totals: DataFrame, table: StoredTable, delivery: int) -> None:
+        """Take in one delivery's totals, which have one row per key."""
+        with cached(totals):
+            before = table.notes.get("buckets", 1)
+            size = max(table.notes.get("estimated_rows", 0), totals.count())
+            buckets = max(before, 1 << (size // ROWS_PER_BUCKET).bit_length())
+            bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets)).alias("bucket")
+
+            touched = table.parts
+            if 1 < buckets == before and all(name.startswith("bucket=") for name in touched):
+                hit = {f"bucket={row.bucket}" for row in totals.select(bucket).distinct().collect()}
+                touched = [name for name in touched if name in hit]
+            merged = totals
+            if touched:
+                stored = table.read(touched).select(self.key, "totals.*")
+                merged = self.merge(stored.unionByName(totals))
+
+            kept = F.struct(*totals.drop(self.key).columns)
+            rows = self.present(merged.withColumn("totals", kept))
+            rows = rows.select(self.key, *self.columns, "totals", bucket)
+            gathered = rows.repartition("bucket") if buckets > 1 else rows
+            staged = table.stage(gathered, by="bucket", written=F.count("*"))
+        estimate = staged.measured["written"] * buckets // max(len(staged.divisions), 1)
+        notes = {"delivery": delivery, "buckets": buckets, "estimated_rows": estimate}
+        table.commit(staged, drop=touched, **notes)
+
+
+def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored `RunningSummary` without its bookkeeping column."""
+    return StoredTable(spark, folder).read().drop("totals")

@@ -9,13 +9,15 @@ import pytest
 
 from leadlight.models.bayes import NaiveBayes
 from leadlight.models.store import ModelStore
-from leadlight.plans import features, replies, scoring, training
+from leadlight.operators import touches
+from leadlight.plans import features, remote, replies, scoring, training
 from leadlight.queries import AS_OF, crm_sql, models_sql, preparation_sql, scoring_sql
 from leadlight.queries.crm import COHORT
+from leadlight.queries.scoring import copied_catalog
 from leadlight.schema import SchemaError
 from leadlight.sources.model_server import ModelServer
 from leadlight.sources.score_log import ScoreLog
-from leadlight.sources.stored import StoredTable, current_folders
+from leadlight.sources.stored import StoredTable
 from leadlight.sources.tables import read_checked_crm, read_table
 from tests.support import (
     assert_same_rows,
@@ -168,25 +170,91 @@ def test_a_restarted_crm_run_reuses_its_stages_and_logs_once(spark, awkward_data
     assert logged.count() == history.count() + wanted.num_rows
 
 
-def test_remote_scoring_logs_answers_and_keeps_failures(spark, tmp_path):
-    tried = set()
-
-    def transport(body):
-        # A made-up server that is busy at first, and never manages lead "c".
-        [request] = json.loads(body)["requests"]
-        if request["id"] == "c" or body not in tried:
-            tried.add(body)
-            return 503, "busy"
-        entry = {"id": request["id"], "result": {"Probability_1": 0.25}}
-        return 200, json.dumps({"responses": [entry]})
-
-    feed, log = feed_of(spark, ("a", 1), ("b", 1), ("c", 1)), ScoreLog(spark, str(tmp_path / "log"))
-    server = ModelServer(transport, first_pause_seconds=0)
-    logged = scoring.score_remotely(feed, server, log, str(tmp_path), AS_OF, size=1)
-    assert tuples(logged) == [("a", 0.25, 1, AS_OF), ("b", 0.25, 1, AS_OF)]
-    [failure] = StoredTable(spark, str(tmp_path / "batch-1/rejected_replies")).read().collect()
-    assert (failure.reply_id, failure.text) == (3, "busy")
-    assert spark.read.json(current_folders(spark, f"{tmp_path}/batch-1/requests")).count() == 3
+def test_a_crm_run_sums_up_the_touches_once(spark, awkward_data, tmp_path, monkeypatch):
+    calls, totals = [], touches.touch_totals
+    monkeypatch.setattr(touches, "touch_totals", lambda rows: calls.append(1) or totals(rows))
+    log = ScoreLog(spark, str(tmp_path / "log"))
+    scoring.score_new_crm_leads(spark, awkward_data, str(tmp_path / "work"), log, COHORT)
+    assert len(calls) == 1
+
+
+def test_a_remote_batch_is_logged_whole_and_a_rerun_sends_only_the_rest(spark, tmp_path):
+    def run(probability, refused=None, omitted=None):
+        tried = set()
+
+        def transport(body):
+            # A made-up server that is busy at first, and fails two leads in different ways.
+            ids = [request["id"] for request in json.loads(body)["requests"]]
+            if refused in ids or body not in tried:
+                tried.add(body)
+                return 503, "busy"
+            result = {"Probability_1": probability}
+            entries = [{"id": own, "result": result} for own in [*ids, "stray"] if own != omitted]
+            return 200, json.dumps({"responses": entries})
+
+        server, log = ModelServer(transport, 2, 0), ScoreLog(spark, str(tmp_path / "log"))
+        feed = feed_of(spark, ("a", 1), ("b", 1), ("c", 1))
+        return remote.score_remotely(feed, server, log, str(tmp_path), AS_OF, size=2, sendings=1)
+
+    with pytest.raises(remote.IncompleteBatchError, match="2 leads"):
+        run(0.25, refused="c", omitted="b")
+    assert not ScoreLog(spark, str(tmp_path / "log")).table.exists
+    assert tuples(StoredTable(spark, f"{tmp_path}/batch-1/unanswered").read()) == [("b",), ("c",)]
+    failures = StoredTable(spark, f"{tmp_path}/batch-1/replies").read().dropna(subset="reason")
+    assert tuples(failures.select("reply_id", "text")) == [(2, "busy")]
+
+    wanted = [("a", 0.25, 1, 1, AS_OF), ("b", 0.75, 2, 1, AS_OF), ("c", 0.75, 2, 1, AS_OF)]
+    assert tuples(run(0.75)) == wanted
+    assert ScoreLog(spark, str(tmp_path / "log")).read().count() == 3
+    resent = spark.read.json(f"{tmp_path}/batch-1/requests-2").select("requests.id")
+    assert tuples(resent) == [(["b", "c"],)]
+
+
+def test_training_takes_whatever_columns_an_export_has(spark, tmp_path):
+    lines = ["Score,Won,Lead Report Deal.Size,Unused,Ref,Seats,Leak"]
+    lines += [f"s{n % 3},{int(n % 9 > 4)},{n % 9}.5,,r{n},{n or 'junk'},1" for n in range(200)]
+    lines += ["s0,7,1.5,,bad,1,1", "s0,1,1.5,,r0,1,1", "too,few"]
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export/leads.csv").write_text("\n".join(lines))
+    columns = ("ref", "won", ["leak"], ["deal.size", "gone"])
+    job = (spark, f"{tmp_path}/export", str(tmp_path), *columns)
+    found = {row.model_name: row for row in training.train_on_any_columns(*job).collect()}
+    assert (found["bayes"][1:5], found["tree"][1:5]) == ((1, 0, 160, 40), (1, 2, 160, 40))
+    assert all(row.auc > 0.95 for row in found.values()) and len(found) == 4
+    assert StoredTable(spark, f"{tmp_path}/quarantine").read().count() == 2
+    notes = ModelStore(spark, f"{tmp_path}/models").table("enet").notes
+    assert (notes["label"], notes["predictor_types"]["seats"]) == ("won", "string")
+
+
+def test_only_a_better_candidate_is_promoted(spark, small_data, tmp_path):
+    def refresh(crm_folder):
+        report = training.refresh_model(spark, crm_folder, COHORT, saved, "m")
+        return dict(tuples(report.select("model_role", "deployed"))), saved.table("m").version
+
+    saved = ModelStore(spark, str(tmp_path / "models"))
+    saved.save("m", NaiveBayes.fit(table(spark, "training_leads", [{"meeting": 0}])))
+    assert refresh(write_tables(tmp_path / "empty")) == ({"current": True}, 1)
+    assert refresh(small_data) == ({"current": False, "candidate": True}, 2)
+    assert refresh(small_data) == ({"current": True, "candidate": False}, 2)
+
+
+def test_rescoring_in_the_catalog_creates_the_log_and_then_only_appends(spark, store, tmp_path):
+    leads = [{"id": name, "is_deleted": False} for name in "ab"]
+    touch = {"id": "t", "lead_id": "b", "created_date": datetime(2025, 8, 16)}
+    folder = write_tables(tmp_path, crm_leads=leads, campaign_members=[touch])
+    tables = copied_catalog(spark, folder)
+    tables = tables._replace(score_log=f"{tables.score_log}_new")
+
+    def run(names, day):
+        batch = scoring.rescore_due_leads(spark, names, store, "bayes", datetime(2025, 8, day))
+        return tuples(batch.select("lead_id", "reason", "nth_contact", "batch_no"))
+
+    assert run(tables, 15) == [("a", "never_scored", 1, 1), ("b", "never_scored", 2, 1)]
+    assert run(tables, 17) == [("b", "touched_since", 2, 2)]
+    assert spark.table(tables.score_log).select("id").distinct().count() == 3
+    for wrong in ("absent", tables.score_log):
+        with pytest.raises(SchemaError, match=wrong):
+            run(tables._replace(campaigns=wrong), 18)
 
 
 def test_overlapping_reply_loads_add_each_reply_once(spark, awkward_data, tmp_path):

@@ -33,6 +33,8 @@ def test_the_feature_table_shuffles_leads_by_company_once(session, small_data):
     assert (len(shuffled) - len(summaries), len(summaries)) == (1, 1)
     assert not re.search(r"hashpartitioning\(company_key#\d+, \d", plan)
     assert "partial_min" in plan
+    assert "md5" not in plan, "the company key is computed once, before this plan"
+    assert not re.search(r"partial_min\(.*campaign_name, campaign_name", plan)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, compared with that SQL on ordinary and awkward data."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -84,6 +85,8 @@ STATED_IN_SQL = {
     scoring.lead_score_writeback: scoring_sql.MERGED_CURRENT_SCORES,
     scoring.score_table_database_load: scoring_sql.DATABASE_ROWS_PER_LEAD,
     streams.stream_feed_scoring: streams_sql.FEED_RECORD_SCORES,
+    models.model_refresh_promotion: models_sql.CURRENT_AGAINST_CANDIDATE,
+    scoring.catalog_rescoring_run: scoring_sql.DUE_LEAD_SCORES,
     streams.stream_reply_latest_scores: streams_sql.LATEST_REPLY_SCORES,
     streams.stream_touch_summary: streams_sql.TOUCHES_PER_LEAD,
     streams.stream_company_profiles: streams_sql.COMPANY_PROFILES,
@@ -106,6 +109,7 @@ def results(spark, request):
             run, case["query"], request.getfixturevalue(case["data"])
         )
         for case in cases
+        if case["data"] == "awkward_data" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 

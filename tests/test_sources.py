@@ -11,6 +11,7 @@ from datetime import datetime
 import pytest
 
 from leadlight.plans.replies import load_database
+from leadlight.plans.scoring import load_feed, load_reports
 from leadlight.plans.training import exported_leads
 from leadlight.queries import models_sql, scoring
 from leadlight.schema import PREDICTORS, SchemaError
@@ -48,11 +49,24 @@ def test_any_text_survives_the_export(spark, tmp_path):
     training_csv.write_export(features, str(tmp_path))
     wanted = features.replace(["", "NA"], None)
     assert_same_rows(training_csv.read_export(spark, str(tmp_path)), wanted)
-    assert_same_rows(exported_leads(spark, str(tmp_path), f"{tmp_path}/quarantine"), wanted)
     headers = {path.read_text().partition("\n")[0] for path in tmp_path.rglob("*.csv")}
     assert headers == {csv_header()}
 
 
+def test_an_export_is_plain_csv_that_training_vets_like_any_other(spark, tmp_path):
+    folder, quarantine = tmp_path / "export", str(tmp_path / "quarantine")
+    leads = [LEAD, LEAD | {"meeting": 0}, LEAD | {"lead_id": "b", "meeting": 7}]
+    for _ in range(2):
+        training_csv.write_export(table(spark, "training_leads", leads).coalesce(1), str(folder))
+    assert spark.read.csv(str(folder), header=True, recursiveFileLookup=True).count() == 3
+    assert tuples(exported_leads(spark, str(folder), quarantine).select(*LEAD)) == [("a", 1, 0)]
+    assert tuples(StoredTable(spark, quarantine).read().select("line_no")) == [(4,)]
+
+    (folder / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        training_csv.write_export(table(spark, "training_leads", leads), str(folder))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 3_000)]
     (tmp_path / "unix.csv").write_text("\n".join(lines) + "\n")
@@ -110,6 +124,50 @@ def test_bad_feed_records_are_rejected_with_a_reason(spark):
     ]
 
 
+def test_a_payload_is_exactly_one_object_and_keeps_its_digits(spark):
+    # Payloads made up for the test; the first two are the tails of lists.
+    payloads = [
+        '{"lead_id":"a"},{"lead_id":"b"}]',
+        '{"lead_id":"a"},null] junk',
+        '{"lead_id": 12345678901234567890.5, "lead_report.state": 1.50, "country": "x: 1.0"}',
+    ]
+    rows = [{"feed_id": n, "payload": payload} for n, payload in enumerate(payloads)]
+    found = accepted_records(parse_feed(table(spark, "scoring_feed", rows)))
+    wanted = [("12345678901234567890.5", "1.50", "x: 1.0")]
+    assert tuples(found.select("lead_id", "state", "country")) == wanted
+
+
+def test_a_second_feed_folder_loses_no_rejected_record(spark, tmp_path):
+    for name in ("one", "two", "two"):
+        (tmp_path / name).mkdir(exist_ok=True)
+        (tmp_path / name / "feed.json").write_text("made-up junk")
+        load_feed(read_feed(spark, str(tmp_path / name)), f"{tmp_path}/quarantine")
+    origins = [row.origin for row in StoredTable(spark, f"{tmp_path}/quarantine").read().collect()]
+    assert sorted(own[-17:] for own in origins) == ["one/feed.json:1:1", "two/feed.json:1:1"]
+
+
+def test_reports_span_lines_and_a_broken_one_is_rejected_whole(spark, tmp_path):
+    # Reports made up for the test, most of them damaged.
+    items = [{"lead_report.lead_id": "a", "vp": "1"}, 7, None, '{"lead_id": "x"}', {}]
+    reports = {
+        "good one.json": json.dumps([*items, {"lead_id": "a"}], indent=2),
+        "none.json": " [\n] ",
+        "cut.json": '[{"lead_id": "b"}',
+        "twice.json": '[{"lead_id": "b"}], []',
+        "object.json": '{"lead_id": "b"}',
+        "zero bytes.json": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in reports.items():
+        (tmp_path / "in" / name).write_text(text)
+    found = load_reports(spark, f"{tmp_path}/in", f"{tmp_path}/quarantine")
+    wanted = [("good one", 1, "a", 1), ("good one", 6, "a", None)]
+    assert tuples(found.select("report_name", "item_no", "lead_id", "vp")) == wanted
+    rejected = StoredTable(spark, f"{tmp_path}/quarantine").read().select("report_name", "item_no")
+    whole = {(name, None) for name in ("cut", "twice", "object", "zero bytes")}
+    assert set(tuples(rejected)) == whole | {("good one", n) for n in (2, 3, 4, 5)}
+
+
 def test_json_files_become_a_feed_in_the_order_they_were_written(spark, tmp_path):
     # A listed report, then records line by line with a made-up damaged one.
     reports = {
@@ -142,6 +200,15 @@ def test_a_bad_entry_spares_its_neighbours(spark):
     ]
 
 
+def test_a_reply_is_exactly_one_object_whose_other_fields_are_ignored(spark):
+    # Replies made up for the test: the tail of a list, and an entry with a repeated key.
+    good = reply_body(("a", 0.5))
+    bodies = [good + ',{"responses":[]}]', good.replace('"result"', '"note":1,"note":2,"result"')]
+    rows = [{"reply_id": n, "batch_no": 1, "body": body} for n, body in enumerate(bodies)]
+    parsed = parse_replies(table(spark, "scoring_replies", rows))
+    assert tuples(accepted_entries(parsed)) == [(1, 1, 1, "a", 0.5, None)]
+
+
 def test_request_messages_give_back_their_leads_in_order(spark, awkward_data):
     leads = run_sql(models_sql.NEW_LEADS, awkward_data).sort_by("lead_id").to_pylist()
     messages = sorted(scoring.scoring_request_messages(spark, awkward_data, size=7).collect())

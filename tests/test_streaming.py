@@ -8,8 +8,8 @@ import pytest
 
 from leadlight.models.bayes import NaiveBayes
 from leadlight.models.store import ModelStore
-from leadlight.sources.stored import StoredTable
-from leadlight.streaming import jobs
+from leadlight.sources.stored import StoredTable, current_folders
+from leadlight.streaming import jobs, sinks
 from leadlight.streaming.sinks import read_stream
 from tests.support import Stopped, arrow_table, stopping_at, table, tuples
 
@@ -58,10 +58,29 @@ def test_touches_count_once_across_stops_and_a_late_one_becomes_first(spark, del
     run_until_killed_after_a_commit(lambda: start(7))
     with stopping_at(StoredTable, "commit"):
         start(5).awaitTermination()
-    for day, parts in [(2, 1), (6, 2), (3, 2), (1, 3)]:
+    for day in (2, 6, 3, 1):
         start(day).awaitTermination()
-        assert len(StoredTable(spark, output).parts) == parts
-    assert tuples(jobs.read_touch_summary(spark, output)) == [("a", 7, "day 1", "day 7")]
+    assert tuples(sinks.read_summary(spark, output)) == [("a", 7, "day 1", "day 7")]
+
+
+def test_a_summary_is_stored_with_one_row_per_key_and_spares_other_buckets(
+    spark, deliver, output, monkeypatch
+):
+    monkeypatch.setattr(sinks, "ROWS_PER_BUCKET", 8)
+
+    def run(companies, day):
+        known = {"is_deleted": False, "created_date": datetime(2025, 1, day), "id": f"day {day}"}
+        leads = [known | {"company": f"firm {n}"} for n in companies]
+        jobs.keep_company_profiles(deliver("crm_leads", *leads), output).awaitTermination()
+        return current_folders(spark, output)
+
+    assert len(run(range(5), 5)) == 1
+    before, after = run(range(30), 6), run([0], 1)
+    assert len(after) == 4 and len(set(before) & set(after)) == 3
+    stored = [row for folder in after for row in pq.read_table(folder).to_pylist()]
+    assert len({row["company_key"] for row in stored}) == len(stored)
+    wanted = [(1, "day 6")] * 25 + [(2, "day 5")] * 4 + [(3, "day 1")]
+    assert sorted((row["leads"], row["first_lead_id"]) for row in stored) == wanted
 
 
 def test_a_record_delivered_again_is_scored_and_quarantined_once(spark, deliver, output, tmp_path):
@@ -76,8 +95,10 @@ def test_a_record_delivered_again_is_scored_and_quarantined_once(spark, deliver,
         jobs.score_arriving_leads(stream, output, store, "m", quarantine).awaitTermination()
 
     run(3, 3, 2)
+    [first_part] = current_folders(spark, output)
     run(1, 2, 3)
     run()
+    assert first_part in current_folders(spark, output)
     scores = StoredTable(spark, output)
     assert (tuples(scores.read()), scores.version) == ([(n, "a", None, 0.5) for n in (1, 3)], 2)
     assert StoredTable(spark, quarantine).read().count() == 1
