@@ -11,6 +11,13 @@ from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
+def data_folder(name: str) -> str:
+    """A data set under TEST_DATA_DIR. Without that variable, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in an unusual time zone, which no result may depend on."""
@@ -29,13 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """Input tables of a few hundred rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Input tables with enough rows to assess models and sketches by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -43,3 +43,9 @@ def test_holdout_labels_and_opportunities_move_no_score(spark, awkward_data, tmp
     flipped = write_tables(tmp_path, training_leads=reversed(leads))
     before, after = (query(spark, folder).drop("meeting") for folder in (awkward_data, flipped))
     assert_same_rows(after, before)
+
+
+def test_the_training_job_keeps_every_model_near_naive_bayes(spark, large_data):
+    auc = {row[0]: row.auc for row in models.train_and_compare_models(spark, large_data).collect()}
+    assert auc["enet"] >= auc["bayes"] > 0.65
+    assert auc["svm"] >= auc["bayes"] - 0.05 and auc["tree"] >= auc["bayes"] - 0.08
