@@ -3,18 +3,22 @@
 Token ids travel as binary values of little-endian unsigned 32-bit integers.
 """
 
+import codecs
 import json
+import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
-from leadlight.llm.arrays import binary_column, flat_bytes, flat_list, join_rows, list_column
+from leadlight.llm.arrays import binary_column, flat_bytes, join_rows, list_column
 from leadlight.llm.words import is_space, lower_case
 
 ID_BYTES = 4
@@ -37,6 +41,20 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+# A piece of Latin-1 letters is one word to either vocabulary, and is already in normal form.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell these unprintable bytes as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+
+class _Family(NamedTuple):
+    """Where a kind of tokenizer always ends a token, and what it makes of a plain word."""
+
+    cuts: Callable[[np.ndarray], np.ndarray]
+    normalize: Callable[[str], str]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -57,7 +75,11 @@ class TaskTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._find_cuts = _safe_cuts(json.loads(definition))
+        if isinstance(self._library.model, models.BPE):
+            # Its own small cache would only repeat ours, and outlives the task in a reused worker.
+            self._library.model._resize_cache(0)
+        self._merge = self._library.model.tokenize
+        self._family = _family_of(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -65,8 +87,8 @@ class TaskTokenizer:
         """The ids of each text, given as text or UTF-8 bytes. Null counts as empty."""
         data, bounds = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        if self._find_cuts and len(data):
-            cuts[:-1] = self._find_cuts(data)
+        if self._family and len(data):
+            cuts[:-1] = self._family.cuts(data)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = binary_column(data, cuts).dictionary_encode()
@@ -77,16 +99,21 @@ class TaskTokenizer:
         if self._known_bytes > MAX_MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        texts = [pieces[at].decode() for at in new]
-        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        ids, offsets = flat_list(pa.array([one.ids for one in encodings], pa.list_(pa.uint32())))
-        packed = binary_column(ids.to_numpy(), offsets).to_numpy(zero_copy_only=False)
-        for at, own in zip(new, packed):
-            found[at] = self._known[pieces[at]] = own
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, texts)) + ids.nbytes
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            piece = pieces[at]
+            ids = self._ids(piece.decode())
+            found[at] = self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            self._known_bytes += _BYTES_PER_ENTRY + len(piece) + ID_BYTES * len(ids)
         return pa.array(found, pa.binary())
 
+    def _ids(self, piece: str) -> list[int]:
+        """A plain word goes straight to the library's merges, which is over twice as fast."""
+        if self._family and _PLAIN_WORD.fullmatch(piece):
+            word = self._family.normalize(piece).encode()
+            spelling, _ = codecs.charmap_decode(word, "strict", _BYTE_SPELLINGS)
+            return [token.id for token in self._merge(spelling)]
+        return self._library.encode(piece, add_special_tokens=False).ids
+
 
 class TaskDecoder:
     """Gives the text that the library gives for ids, special tokens included."""
@@ -108,22 +135,23 @@ class TaskDecoder:
         return pa.array(self._library.decode_batch(rows, skip_special_tokens=False), pa.string())
 
 
-def _safe_cuts(definition: dict) -> Callable[[np.ndarray], np.ndarray] | None:
-    """A function that marks bytes before which this tokenizer always ends a token, if known."""
+def _family_of(definition: dict) -> _Family | None:
+    """The tokenizer's family, if it is a known one and no added token can hide among words."""
     if definition["model"].get("dropout") or any(
         set(token["content"]) & set(" \t\n\v\f\r.,")
+        or token["content"].isalpha()
         or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
         for token in definition["added_tokens"]
     ):
         return None
     steps = definition["normalizer"], definition["pre_tokenizer"]
     if steps == (None, {**_BYTE_LEVEL, "use_regex": True}):
-        return _byte_level_cuts
+        return _Family(_byte_level_cuts, str)
     if steps == (
         {"type": "Sequence", "normalizers": _WORD_NORMALIZERS},
         {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, {**_BYTE_LEVEL, "use_regex": False}]},
     ):
-        return _word_level_cuts
+        return _Family(_word_level_cuts, lambda word: word.lstrip().lower())
     return None
 
 
