@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from leadlight.llm import __main__ as command_line
 from leadlight.llm import queries, queries_sql
 from leadlight.runtime import materialize
 from tests.llm.corpora import by_id, changed, prose, sentences, words_of
@@ -42,6 +43,12 @@ def test_a_query_matches_its_sql(spark, small_data, query):
     assert_same_rows(query(spark, small_data).select(wanted.column_names), wanted)
 
 
+def test_the_command_line_stores_a_querys_result(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["exact-top-k", "--data", small_data, "--output", f"{tmp_path}/found"])
+    assert set(pq.read_table(f"{tmp_path}/found")["rank"].to_pylist()) == {1, 2, 3, 4, 5}
+
+
 def test_token_digests_match_the_library(spark, small_data, byte_vocabulary, word_vocabulary):
     texts, library = texts_in(small_data), Tokenizer.from_file(word_vocabulary)
     found = by_id(queries.bpe_round_trip(spark, small_data))
