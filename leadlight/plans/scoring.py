@@ -111,8 +111,9 @@ def rescore_due_leads(
     leads = materialize(current_features(crm, due).drop(*LABELS))
     tables.append_to_log(score_batch(model, leads, last_batch_no + 1, run_time), last_id + 1)
 
-    batch = tables.read_log(spark).where(F.col("batch_no") == last_batch_no + 1).drop("id")
-    return leads.select("lead_id", "reason", "nth_contact").join(batch, "lead_id")
+    batch = tables.read_log(spark).where(F.col("batch_no") == last_batch_no + 1)
+    logged = batch.select("lead_id", "score", "batch_no", "created_at")
+    return leads.select("lead_id", "reason", "nth_contact").join(logged, "lead_id")
 
 
 @dataclass(frozen=True)
