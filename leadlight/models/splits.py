@@ -1,11 +1,12 @@
 """Choosing the splits of a tree's open nodes on Spark.
 
-Rows are counted per node, predictor and exact value. Numbers are then searched by running sums,
-and each text predictor's levels in a task per node. Only the best rules leave the executors.
+Rows are counted per node, predictor and exact value. Tasks then search numbers by running sums
+and text by its levels' rates. Only the best rules leave the executors.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from leadlight.operators.blocks import MAX_ROWS_PER_TASK, Blocks
-from leadlight.operators.skew import (
-    group_sum,
-    over_groups,
-    over_small_groups,
-    running_sum,
-    top_per_group,
-)
+from leadlight.operators.skew import group_sum, over_groups, position, running_sum, top_per_group
 from leadlight.runtime import checkpoint
 from leadlight.schema import BOOLEAN, DOUBLE, LONG, struct
 
@@ -94,16 +89,37 @@ Selection = Callable[[CodedRows], Iterable[tuple[int, np.ndarray, np.ndarray]]]
 
 
 class Criterion(NamedTuple):
-    """What makes a rule good: as SQL over a cut's counts, and as a search over a text's levels.
+    """What makes a rule good.
 
-    `divide` takes the levels' rows and positives, and gives the merit, the levels and `flipped`.
+    `rate` takes the rows and positives left and right of cuts, and gives their merits and whether
+    they are flipped. `divide` takes those of levels, and gives a merit, levels and the flip.
     """
 
-    merit: str
-    flipped: str
+    rate: Callable[..., tuple[np.ndarray, np.ndarray]]
     divide: Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, bool]]
 
 
+def purity(
+    left: np.ndarray,
+    left_ones: np.ndarray,
+    right: np.ndarray,
+    right_ones: np.ndarray,
+    least: int = MIN_ROWS_PER_SIDE,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The fall in Gini impurity, or 0 if a side has under `least` rows. No cut is flipped."""
+    rate_gap = left_ones / np.maximum(left, 1) - right_ones / np.maximum(right, 1)
+    gain = (np.minimum(left, right) >= least) * left / (left + right) * right * rate_gap**2
+    return gain, np.zeros_like(gain, bool)
+
+
+def agreement(
+    low: np.ndarray, low_lefts: np.ndarray, high: np.ndarray, high_lefts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows on which a cut, flipped if that is better, agrees with a split."""
+    straight, flipped = low_lefts + high - high_lefts, high_lefts + low - low_lefts
+    return np.maximum(straight, flipped), flipped > straight
+
+
 def purest_division(rows: np.ndarray, positives: np.ndarray) -> tuple[float, np.ndarray, bool]:
     """The smaller side of the allowed division of levels that lowers impurity most.
 
@@ -114,9 +130,7 @@ def purest_division(rows: np.ndarray, positives: np.ndarray) -> tuple[float, np.
     total, all_positives = rows.sum(), positives.sum()
 
     def gain(left: np.ndarray, ones: np.ndarray, least: int = MIN_ROWS_PER_SIDE) -> np.ndarray:
-        right = total - left
-        rate_gap = ones / np.maximum(left, 1) - (all_positives - ones) / np.maximum(right, 1)
-        return (np.minimum(left, right) >= least) * left / total * right * rate_gap**2
+        return purity(left, ones, total - left, all_positives - ones, least)[0]
 
     order = np.argsort(positives / rows, kind="stable")
     cuts = rows[order].cumsum(), positives[order].cumsum()
@@ -141,22 +155,8 @@ def closest_division(rows: np.ndarray, lefts: np.ndarray) -> tuple[float, np.nda
     return np.maximum(lefts, rights).sum(), minority, left_is_larger
 
 
-# The fall in Gini impurity.
-PURITY = Criterion(
-    f"""if(least(left_rows, right_rows) < {MIN_ROWS_PER_SIDE}, 0D,
-           left_rows / (left_rows + right_rows) * right_rows
-           * pow(left_positives / left_rows - right_positives / right_rows, 2))""",
-    "false",
-    purest_division,
-)
-# The rows on which a stand-in agrees with a split, whose left side counts as positive.
-_AGREEING = "left_positives + right_rows - right_positives"
-_DISAGREEING = "right_positives + left_rows - left_positives"
-AGREEMENT = Criterion(
-    f"double(greatest({_AGREEING}, {_DISAGREEING}))",
-    f"{_DISAGREEING} > {_AGREEING}",
-    closest_division,
-)
+PURITY = Criterion(purity, purest_division)
+AGREEMENT = Criterion(agreement, closest_division)
 
 
 def best_rules(
@@ -166,75 +166,83 @@ def best_rules(
 
     Predictors from the column `first_text` on are text. Rules without merit are left out.
     """
-    numbers = _count_values(blocks, select, slice(first_text))
-    levels = _count_values(blocks, select, slice(first_text, None))
-    candidates = (
-        _best_cuts(numbers, criterion, blocks.row_count)
-        .union(_best_divisions(levels, criterion))
-        .where("merit > 0")
-        .withColumn("demerit", -F.col("merit"))
-    )
+    counts = blocks.to_rows(partial(_tally, select), _COUNTS)
+
+    def search(group: pa.Table) -> pa.Table:
+        return _search(group, first_text, criterion)[:most]
+
+    if blocks.row_count <= MAX_ROWS_PER_TASK:
+        best = counts.groupBy("node").applyInArrow(search, _CANDIDATES)
+    else:
+        stretches = _in_stretches(counts, first_text).groupBy("node", "column", "stretch")
+        rated = stretches.applyInArrow(search, _CANDIDATES).withColumn("demerit", -F.col("merit"))
+        by_column = top_per_group(rated, ["node", "column"], ["demerit", "threshold"], 1)
+        best = top_per_group(by_column, ["node"], ["demerit", "column"], most)
+
     found = defaultdict(list)
-    best = top_per_group(candidates, ["node"], ["demerit", "column"], most).collect()
-    for row in sorted(best, key=lambda row: row.place):
+    for row in sorted(best.collect(), key=lambda row: (-row.merit, row.column)):
         rule = Rule(row.column, row.threshold, tuple(row.levels or ()), row.flipped)
         sides = (row.left_rows, row.left_positives), (row.right_rows, row.right_positives)
         found[row.node].append(Candidate(rule, row.merit, *sides))
     return found
 
 
-def _count_values(blocks: Blocks, select: Selection, columns: slice) -> DataFrame:
-    """The selected `rows` and `positives` per `node`, `column` and known `value`."""
-
-    def tally(fields: tuple) -> list[np.ndarray]:
-        block = CodedRows(*fields)
-        found, known = [], ~np.isnan(block.values)
-        for node, rows, is_positive in select(block):
-            cells = block.cells[columns, rows]
-            counts = np.bincount(cells.ravel(), minlength=len(known))
-            positives = np.bincount(cells[:, is_positive].ravel(), minlength=len(known))
-            seen = np.flatnonzero(counts * known)
-            per_value = (block.column_of_value, block.values, counts, positives)
-            found.append([np.full(len(seen), node), *(own[seen] for own in per_value)])
-        return [np.concatenate(parts) for parts in zip(*found)]
-
-    sums = (F.sum(name).alias(name) for name in ("rows", "positives"))
-    return blocks.to_rows(tally, _COUNTS).groupBy("node", "column", "value").agg(*sums)
-
-
-def _best_cuts(counts: DataFrame, criterion: Criterion, row_count: int) -> DataFrame:
-    """The best threshold per node and numeric predictor."""
-    keys = ["node", "column"]
-    sums = {f"left_{name}": running_sum(name) for name in ("rows", "positives")}
-    sums |= {f"all_{name}": group_sum(name) for name in ("rows", "positives")}
-    if row_count <= MAX_ROWS_PER_TASK:
-        summed = over_small_groups(counts, keys, ["value"], **sums)
-    else:
-        summed = over_groups(checkpoint(counts), keys, ["value"], **sums)
-    cuts = summed.where("left_rows < all_rows").selectExpr(
-        "*",
-        "all_rows - left_rows AS right_rows",
-        "all_positives - left_positives AS right_positives",
-        "value AS threshold",
-        "NULL AS levels",
-    )
-    rated = cuts.selectExpr("*", f"{criterion.flipped} AS flipped", f"{criterion.merit} AS merit")
-    ranked = rated.withColumn("demerit", -F.col("merit"))
-    return top_per_group(ranked, keys, ["demerit", "value"], 1).select(_CANDIDATES.names)
-
-
-def _best_divisions(counts: DataFrame, criterion: Criterion) -> DataFrame:
-    """The best set of levels per node and text predictor."""
-    schema = to_arrow_schema(_CANDIDATES)
-
-    def divide(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        levels, rows, positives = (own.to_numpy() for own in group.sort_by("value").columns[2:])
-        merit, chosen, flipped = criterion.divide(rows, positives)
-        sides = [own[side].sum() for side in (chosen, ~chosen) for own in (rows, positives)]
-        cells = [*key, None, levels[chosen].astype(np.int64), flipped, float(merit), *sides]
-        return pa.table([[cell] for cell in cells], schema=schema)
-
-    return counts.groupBy("node", "column").applyInArrow(divide, _CANDIDATES)
+def _tally(select: Selection, fields: tuple) -> list[np.ndarray]:
+    """One block's selected rows and positives per node, column and known value."""
+    block = CodedRows(*fields)
+    found, known = [], ~np.isnan(block.values)
+    for node, rows, is_positive in select(block):
+        cells = block.cells[:, rows]
+        counts = np.bincount(cells.ravel(), minlength=len(known))
+        positives = np.bincount(cells[:, is_positive].ravel(), minlength=len(known))
+        seen = np.flatnonzero(counts * known)
+        per_value = (block.column_of_value, block.values, counts, positives)
+        found.append([np.full(len(seen), node), *(own[seen] for own in per_value)])
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _in_stretches(counts: DataFrame, first_text: int) -> DataFrame:
+    """Add up the counts, and cut each number's values into stretches that fit a task.
+
+    Every value gets the sums up to it and over all values, so a stretch can be searched alone.
+    """
+    names = ("rows", "positives")
+    totals = counts.groupBy("node", "column", "value").agg(*(F.sum(n).alias(n) for n in names))
+    sums = {f"left_{name}": running_sum(name) for name in names}
+    sums |= {f"all_{name}": group_sum(name) for name in names}
+    summed = over_groups(checkpoint(totals), ["node", "column"], ["value"], nth=position(), **sums)
+    is_number = F.col("column") < first_text
+    return summed.withColumn("stretch", F.when(is_number, F.expr(f"nth DIV {MAX_ROWS_PER_TASK}")))
+
+
+def _search(counts: pa.Table, first_text: int, criterion: Criterion) -> pa.Table:
+    """The best rule for each column in one node's counts, best first."""
+    keys = ["column", "value"]
+    measures = [name for name in counts.column_names if name.endswith(("rows", "positives"))]
+    summed = counts.group_by(keys, use_threads=False).aggregate([(n, "sum") for n in measures])
+    summed = summed.sort_by([(key, "ascending") for key in keys])
+    columns, starts = np.unique(summed["column"].to_numpy(), return_index=True)
+    parts = (np.split(own.to_numpy(), starts[1:]) for own in summed.columns[1:])
+
+    found = []
+    for column, values, rows, positives, *carried in zip(columns, *parts):
+        if column >= first_text:
+            merit, chosen, flipped = criterion.divide(rows, positives)
+            sides = [own[side].sum() for side in (chosen, ~chosen) for own in (rows, positives)]
+            found.append((column, None, values[chosen].astype(int), flipped, float(merit), *sides))
+            continue
+        left = carried[:2] or [rows.cumsum(), positives.cumsum()]
+        whole = carried[2:] or [rows.sum(), positives.sum()]
+        sides = np.array([*left, whole[0] - left[0], whole[1] - left[1]])
+        merits, flips = criterion.rate(*sides)
+        merits = np.where(sides[2] > 0, merits, 0.0)
+        cut = merits.argmax()
+        found.append((column, values[cut], None, flips[cut], merits[cut], *sides[:, cut]))
+
+    node = counts["node"][0].as_py()
+    records = [dict(zip(_CANDIDATES.names, (node, *own))) for own in found]
+    best = sorted((own for own in records if own["merit"] > 0), key=lambda own: -own["merit"])
+    return pa.Table.from_pylist(best, to_arrow_schema(_CANDIDATES))
 
 
 def _richest_handfuls(ranked: np.ndarray, rows: np.ndarray, worth: np.ndarray) -> list[np.ndarray]:

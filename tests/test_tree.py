@@ -98,7 +98,7 @@ def test_the_described_rules_give_the_counts_and_the_holdout_scores(spark, awkwa
         assert costs[pruning.index(own)] == min(costs)
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 1_000_000])
+@pytest.mark.parametrize("rows_per_task", [30, 1_000_000])
 def test_moving_a_predictor_moves_only_the_threshold(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(splits, "MAX_ROWS_PER_TASK", rows_per_task)
     for shift in (0, 10**12):
