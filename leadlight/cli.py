@@ -261,7 +261,7 @@ def report(spark, query, data, output, as_of):
 
 @command
 def compact(spark, table):
-    """Rewrite a stored table's many parts as one, while no job writes to it."""
+    """Rewrite a stored table's many appends as one part, while no job writes to it."""
     StoredTable(spark, table).compact()
 
 

@@ -21,6 +21,8 @@ from leadlight.sources import files
 
 # A table that only gathers unseen rows is rewritten as one part once it has this many.
 MAX_GATHERED_PARTS = 64
+# How the name of a part begins if its job gave it none.
+UNNAMED = "commit-"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -102,7 +104,7 @@ class StoredTable:
         with self._lock:
             dropped = set(drop)
             kept = {key: at for key, at in self._manifest["parts"].items() if key not in dropped}
-            whole = {name or f"commit-{self.version + 1}": part.folder}
+            whole = {name or f"{UNNAMED}{self.version + 1}": part.folder}
             manifest = {
                 "parts": {**kept, **(whole if part.divisions is None else part.divisions)},
                 "notes": {**self.notes, **notes},
@@ -126,8 +128,10 @@ class StoredTable:
         return self.read()
 
     def compact(self) -> None:
-        """Rewrite all parts as one, which makes a long history of appends quicker to read."""
-        self.replace(self.read())
+        """Rewrite plain appends as one part. Named parts tell jobs what is done, and stay."""
+        appended = [name for name in self.parts if name.startswith(UNNAMED)]
+        if len(appended) > 1:
+            self.commit(self.stage(self.read(appended)), drop=appended)
 
     def append_unseen(self, rows: DataFrame, *keys: str) -> None:
         """Add the rows whose `keys` the table doesn't hold yet, so that a repeat adds nothing."""

@@ -80,7 +80,7 @@ class RunningSummary:
             bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets)).alias("bucket")
 
             touched = table.parts
-            if 1 < buckets == before and all(name.startswith("bucket=") for name in touched):
+            if 1 < buckets == before:
                 hit = {f"bucket={row.bucket}" for row in totals.select(bucket).distinct().collect()}
                 touched = [name for name in touched if name in hit]
             merged = totals

@@ -99,6 +99,15 @@ def test_the_log_numbers_on_from_its_history(spark, tmp_path):
         log.import_history(table(spark, "score_log", history))
 
 
+def test_compacting_joins_plain_appends_and_keeps_named_parts(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    for number, name in enumerate([None, "may", None]):
+        stored.append(spark.range(number, number + 1), name, delivery=number)
+    stored.compact()
+    assert (stored.parts, stored.notes) == (["may", "commit-4"], {"delivery": 2})
+    assert tuples(stored.read()) == [(0,), (1,), (2,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
     written = materialize(spark.range(3)).inputFiles()
