@@ -54,15 +54,17 @@ class RobustCovariance:
 
     def fit(self, points: DataFrame, work: Workspace, min_points: int = 1) -> DataFrame:
         """The `center` and `precision` of every stratum that has at least `min_points` points."""
+
+        def measured(estimates: DataFrame) -> DataFrame:
+            return points.join(broadcast_if_small(estimates, self.row_bytes), "stratum")
+
         estimates = work.table(self._start(points, min_points))
-        fits = broadcast_if_small(estimates, self.row_bytes) is not estimates
-        lookup = F.broadcast if fits else lambda table: table
         for _ in range(self.max_steps):
-            estimates = work.table(self._concentrate(points.join(lookup(estimates), "stratum")))
+            estimates = work.table(self._concentrate(measured(estimates)))
             if estimates.where(F.col("previous") - F.col("log_det") > TOLERANCE).isEmpty():
                 break
         limit = chi_square_quantile(REWEIGHTED_SHARE, len(self.floors))
-        inliers = points.join(lookup(estimates), "stratum").where(self.distance() <= limit)
+        inliers = measured(estimates).where(self.distance() <= limit)
         sums = inliers.groupBy("stratum", "log_det").agg(*self._moments())
         return work.table(self._estimate(sums, REWEIGHTED_SHARE).drop("previous"))
 

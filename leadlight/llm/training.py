@@ -19,9 +19,12 @@ def labelled_sample(
     document with both labels has 1.
     """
     draw = F.xxhash64("doc_id").alias("draw")
+    known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
+    known = known.where(F.col("label").isin(0, 1))
+    # Only low draws can make it, so the others need not be shuffled or sorted.
+    chance = (4 * max_documents + 100) / max(known.count(), 1)
     drawn = (
-        labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
-        .where(F.col("label").isin(0, 1))
+        known.where(draw / 2.0**64 + 0.5 <= chance)
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"), draw)
         .orderBy("draw")
