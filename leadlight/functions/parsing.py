@@ -35,13 +35,14 @@ def json_object(text: Column, schema: StructType) -> Column:
     for broken text. Reading the text as the first of two list items exposes both. The second
     holds the text's hash, which no text can supply itself.
     """
-    end = StructField("end of text", StringType())
+    end = StructField("_end_of_text", StringType())
 
     def parse(own: Column, mark: Column) -> Column:
         listed = F.concat(F.lit("["), own, F.lit(f',{{"{end.name}":"'), mark, F.lit('"}]'))
         return F.from_json(listed, ArrayType(StructType([*schema, end])), STRICT_JSON)
 
-    return _first_of_two(text, parse, lambda second: second[end.name])
+    record = _first_of_two(text, parse, lambda second: second[end.name])
+    return once(record, lambda own: own.dropFields(end.name))
 
 
 def json_items(text: Column) -> Column:
