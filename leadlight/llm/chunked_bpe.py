@@ -15,12 +15,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from leadlight.llm.arrays import Batches, owners, slices
 from leadlight.llm.chunking import Chunks, join_chunk_ids
-from leadlight.llm.staging import Workspace, broadcast_if_small, texts_of
+from leadlight.llm.staging import Workspace, sieve, texts_of
 from leadlight.llm.tokenizer import TaskDecoder, TaskTokenizer, share_tokenizer
 from leadlight.runtime import materialize
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 512) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 512
+) -> DataFrame:
     """Per row: `doc_id`, the text's `ids`, and how many of its `n_chunks` were `n_reused`.
 
     The ids are exactly those of the `tokenizers` file for the whole text, as little-endian
@@ -37,9 +39,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, chunk_bytes: int
             .where(F.col("uses") > 1)
         )
         shared = materialize(_encode_at_first_holder(recurring, texts, definition, chunk_bytes))
-        uses = materialize(
-            places.join(recurring, "digest", "left_semi").select("doc_id", "digest").distinct()
-        )
+        used = places.join(recurring, "digest", "left_semi")
+        uses = materialize(used.repartition("doc_id").distinct())
 
     def assemble(batches: Batches) -> Batches:
         tokenizer = TaskTokenizer(definition.value)
@@ -59,12 +60,10 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, chunk_bytes: int
                 }
             )
 
-    # Texts without a shared chunk stay where they are read, as long as the others' ids are few.
-    users = broadcast_if_small(uses.select("doc_id").distinct())
     listed = F.collect_list(F.struct("digest", "ids")).alias("shared")
     deliveries = uses.join(shared, "digest").groupBy("doc_id").agg(listed)
-    supplied = texts.join(users, "doc_id", "left_semi").join(deliveries, "doc_id", "left")
-    rows = supplied.unionByName(texts.join(users, "doc_id", "left_anti"), allowMissingColumns=True)
+    supplied, others = sieve(texts, uses, "doc_id")
+    rows = supplied.join(deliveries, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     return rows.mapInArrow(assemble, "doc_id long, ids binary, n_chunks long, n_reused long")
 
 
@@ -111,5 +110,5 @@ def _encode_at_first_holder(
             yield pa.record_batch({"digest": digests.take(wanted), "ids": ids})
 
     orders = recurring.groupBy("doc_id").agg(F.collect_list("digest").alias("wanted"))
-    holders = texts.join(broadcast_if_small(orders, 48 + 24 * F.size("wanted")), "doc_id")
+    holders = sieve(texts, recurring, "doc_id")[0].join(orders, "doc_id")
     return holders.distinct().mapInArrow(encode, "digest binary, ids binary")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.components import connected_components
 from leadlight.llm.shingle_sets import SIGNATURE_WORDS, ShingleSets
-from leadlight.llm.staging import Workspace, broadcast_if_small, named_in, texts_of
+from leadlight.llm.staging import Workspace, broadcast_if_small, sieve, texts_of
 from leadlight.runtime import materialize
 
 # A large bucket is searched in tiles of about this many members, each under its own join key.
@@ -126,8 +126,8 @@ class _PrefixJoin:
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Intersect the prefix filters of all orders, then keep the pairs that truly link."""
         candidates = self._work.table(candidates)
-        involved = named_in(self._texts, candidates, "left_id", "right_id").distinct()
-        sides = self._work.table(self._sets.with_prefixes(involved, self._orders))
+        involved, _ = sieve(self._texts, candidates, "left_id", "right_id")
+        sides = self._work.table(self._sets.with_prefixes(involved.distinct(), self._orders))
 
         def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
             pairs = pairs.select("left_id", "right_id")
@@ -153,7 +153,8 @@ class _PrefixJoin:
 
     def _bucket_entries(self) -> DataFrame:
         """A row per member of each bucket. Of buckets with the same members, the first suffices."""
-        distinct_sets = named_in(self._profiles, self._representatives, "representative_id")
+        firsts = self._representatives.select(F.col("representative_id").alias("doc_id"))
+        distinct_sets = self._work.table(self._profiles.join(firsts, "doc_id", "left_semi"))
         postings = distinct_sets.select("doc_id", F.posexplode("prefix").alias("position", "token"))
         buckets = self._work.table(
             postings.groupBy("token")

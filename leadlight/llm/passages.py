@@ -38,7 +38,7 @@ from leadlight.llm.compact_windows import (
     join_intervals,
     similar_passages,
 )
-from leadlight.llm.staging import Workspace, broadcast_if_small, named_in, texts_of
+from leadlight.llm.staging import Workspace, join_sparse, sieve, texts_of
 from leadlight.llm.words import hash_windows, shingles, split_words
 from leadlight.runtime import materialize
 
@@ -162,7 +162,7 @@ class PassageSearch:
             start = 4 * (first + margin - extra).cast("int") + 1
             return F.rpad(F.substring("all", start, size), size, F.lit(b"\0"))
 
-        involved = named_in(texts, candidates, "doc_id", "source_id")
+        involved, _ = sieve(texts, candidates, "doc_id", "source_id")
         tokens = work.table(involved.mapInArrow(tokenise, "doc_id long, all binary").distinct())
         return (
             candidates.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
@@ -212,9 +212,7 @@ def remove_repeated_passages(
     cuts = search.repeats(documents).groupBy("doc_id").agg(spans)
     added = StructType.fromDDL(_ADDED)
     rows = documents.drop(*added.names)
-    marked = rows.join(broadcast_if_small(cuts, 48 + 48 * F.size("removed")), "doc_id", "left")
-    marked = marked.select(rows["*"], "removed")
-    return marked.mapInArrow(_cut, StructType([*rows.schema, *added]))
+    return join_sparse(rows, cuts).mapInArrow(_cut, StructType([*rows.schema, *added]))
 
 
 def _match_first_holders(windows: DataFrame, work: Workspace) -> DataFrame:

@@ -9,6 +9,8 @@ from leadlight.runtime import scratch_folder
 from leadlight.sources import files
 
 MAX_BROADCAST_BYTES = 64 << 20
+# The most 64-bit words in a sieve's bitmap; a prime, so that patterns in the ids don't pile up.
+SIEVE_WORDS = 2_097_143
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,16 +50,29 @@ class Workspace:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, row_bytes: int = 32) -> DataFrame:
     """Mark a stored table for broadcast if it measures under the limit; else joins shuffle it."""
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored
 
 
-def named_in(rows: DataFrame, stored: DataFrame, *id_columns: str) -> DataFrame:
-    """The rows whose `doc_id` occurs in any of the given columns of a stored table."""
-    ids = stored.select(F.explode(F.array(*id_columns)).alias("doc_id"))
-    return rows.join(broadcast_if_small(ids.distinct()), "doc_id", "left_semi")
+def sieve(rows: DataFrame, named: DataFrame, *id_columns: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` may occur in the given columns, and those whose surely doesn't.
+
+    The rows are not shuffled: the ids travel as a bitmap of bounded size. Beyond some 130 million
+    documents ids share bits, which lets more rows into the first part but never loses one.
+    """
+    ids = named.select(F.explode(F.array(*id_columns)).alias("doc_id"))
+    word = F.expr(f"pmod(shiftright(bigint(doc_id), 6), {SIEVE_WORDS})")
+    bit = F.expr("shiftleft(1L, int(bigint(doc_id) & 63))")
+    bitmap = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
+def join_sparse(rows: DataFrame, some: DataFrame, how: str = "left") -> DataFrame:
+    """A left or anti join on `doc_id` that shuffles only the rows which may have a partner."""
+    marked, others = sieve(rows, some, "doc_id")
+    return others.unionByName(marked.join(some, "doc_id", how), allowMissingColumns=True)
 
 
 def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leadlight.llm import staging
 from leadlight.llm.arrays import flat_bytes
 from leadlight.llm.chunked_bpe import decode_documents, encode_documents
 from leadlight.llm.chunking import Chunks, join_chunk_ids
@@ -67,11 +66,7 @@ def test_a_passage_is_cut_alike_wherever_it_starts():
     assert len(alone) > 50 and set(alone[2:]) <= set(moved.to_pylist())
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1 << 20])
-def test_documents_reuse_shared_chunks_and_stay_exact(
-    spark, monkeypatch, word_vocabulary, max_broadcast
-):
-    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", max_broadcast)
+def test_documents_reuse_shared_chunks_and_stay_exact(spark, word_vocabulary):
     shared = sentences(prose(0, 400))
     texts = [f"{sentences(prose(n, 9 * n))} {shared} end {n}" for n in range(1, 9)]
     texts += [sentences(prose(50, 400)), *ODD_TEXTS]

@@ -51,6 +51,7 @@ def drifting_copies():
 @pytest.mark.parametrize("width, threshold, max_broadcast", [(3, 0.9, 1 << 20), (5, 0.8, 0)])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, max_broadcast):
     monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", max_broadcast)
+    monkeypatch.setattr(staging, "SIEVE_WORDS", max_broadcast + 1)
     monkeypatch.setattr(jaccard_join, "TILE_MEMBERS", 4)
     texts = drifting_copies()
     sets = [shingle_set(text, width) for text in texts]

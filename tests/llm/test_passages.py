@@ -39,7 +39,7 @@ def test_every_passage_lies_in_exactly_one_window_with_its_min_hash(texts, lengt
 
 def test_exact_repeats_are_removed_just_as_brute_force_finds_them(spark, monkeypatch):
     """Texts are patched from overlapping parts of a few sources, some of them periodic."""
-    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(staging, "SIEVE_WORDS", 1)
     draw = random.Random(3)
     sources = [prose(n, 90) for n in range(4)] + [["echo"] * 90, prose(9, 7) * 13]
     texts = []
@@ -86,6 +86,15 @@ def test_near_repeats_go_while_short_and_original_text_stays(spark):
         assert (found[n].text, found[n].removed) == (texts[n], [])
 
 
+def test_nearly_all_lone_passages_at_the_threshold_are_found(spark):
+    """One changed word in the middle of fifty leaves a similarity of 41 / 51."""
+    passages = [prose(n, 50) for n in range(500)]
+    passages += [changed(words, [25], n) for n, words in enumerate(passages)]
+    texts = [prose(1000 + n, 30) + words + prose(3000 + n, 30) for n, words in enumerate(passages)]
+    found = {row.doc_id for row in PassageSearch().repeats(documents(spark, texts)).collect()}
+    assert min(found) >= 500 and len(found) >= 0.95 * 500
+
+
 def test_hostile_and_empty_tables(hostile, no_documents):
     rows = remove_repeated_passages(hostile).collect()
     assert sorted(row.doc_id for row in rows if row.n_removed_words) == [2, 2]

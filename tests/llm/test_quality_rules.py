@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadlight.llm import staging
 from leadlight.llm.quality_rules import judge_structure
 from leadlight.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from leadlight.llm.staging import Workspace
@@ -35,7 +36,8 @@ def test_chi_square_quantiles_match_the_printed_table():
     assert chi_square_quantile(1 - 1e-6, 2) == pytest.approx(-2 * np.log(1e-6), abs=1e-6)
 
 
-def test_estimates_ignore_outliers_that_only_the_correlation_reveals(spark):
+def test_estimates_ignore_outliers_that_only_the_correlation_reveals(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
     random = np.random.default_rng(0)
     covariance = np.array([[1, 0.9, 0], [0.9, 1, 0], [0, 0, 4]])
     clean = random.multivariate_normal([0, 0, 0], covariance, 2_000)
