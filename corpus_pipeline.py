@@ -19,24 +19,24 @@ from leadlight.llm.queries import (
     read_corpus_table,
     vocabulary_path,
 )
-from leadlight.llm.staging import named_in
+from leadlight.llm.staging import join_sparse
 from leadlight.runtime import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and outliers of their language and source."""
-    return _keep(docs, judge_structure(docs).where("kept"))
+    return _without(docs, judge_structure(docs).where(~F.col("kept")))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the raw corpus, which still has the junk."""
     scores = fit_quality_model(spark, sf_dir).score(docs)
-    return _keep(docs, materialize(scores.where(F.col("score") >= GOOD_FROM)))
+    return _without(docs, materialize(scores.where(F.col("score") < GOOD_FROM)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at 80% shared five-word shingles."""
-    return _keep(docs, similarity_classes(docs).where(F.col("doc_id") == F.col("component_id")))
+    return _without(docs, similarity_classes(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of the chosen documents. A row without a `doc_id` can't be chosen, and goes."""
-    return named_in(docs, chosen, "doc_id").select(docs["*"])
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the rejected documents. A row without a `doc_id` can get no verdict, and goes too."""
+    return join_sparse(docs.where(F.isnotnull("doc_id")), rejected.select("doc_id"), "left_anti")
