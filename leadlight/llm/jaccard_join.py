@@ -75,6 +75,8 @@ class _PrefixJoin:
             .groupBy("digest")
             .agg(F.min("doc_id").alias("representative_id"))
         )
+        repeats = self._profiles.groupBy("doc_id").count().where(F.col("count") > 1)
+        self._has_repeated_rows = not repeats.isEmpty()
         self._entries = self._bucket_entries()
 
     def members(self) -> DataFrame:
@@ -126,15 +128,19 @@ class _PrefixJoin:
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Intersect the prefix filters of all orders, then keep the pairs that truly link."""
         candidates = self._work.table(candidates)
+        if candidates.isEmpty():
+            return candidates.withColumn("similarity", F.lit(1.0))
         involved, _ = sieve(self._texts, candidates, "left_id", "right_id")
-        sides = self._work.table(self._sets.with_prefixes(involved.distinct(), self._orders))
+        involved = involved.distinct() if self._has_repeated_rows else involved
+        sides = self._work.table(self._sets.with_prefixes(involved, self._orders))
 
         def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-            pairs = pairs.select("left_id", "right_id")
+            joined = pairs
             for side in ("left", "right"):
+                own, _ = sieve(sides.select("doc_id", *columns), pairs, f"{side}_id")
                 names = (f"{side}_{name}" for name in ("id", *columns))
-                pairs = pairs.join(sides.select("doc_id", *columns).toDF(*names), f"{side}_id")
-            return pairs
+                joined = joined.join(own.toDF(*names), f"{side}_id")
+            return joined
 
         def share_enough(left: Column, right: Column) -> Column:
             # A common token lies in both prefixes, or beyond the one that ends first.
@@ -143,7 +149,8 @@ class _PrefixJoin:
             return self._links(F.size(F.array_intersect(left, right)) + beyond, sizes[0] + sizes[1])
 
         by_order = F.zip_with("left_prefixes", "right_prefixes", share_enough)
-        survivors = with_both(candidates, "size", "prefixes").where(F.array_min(by_order))
+        passed = with_both(candidates, "size", "prefixes").where(F.array_min(by_order))
+        survivors = self._work.table(passed.select("left_id", "right_id"))
         common, united = F.col("common"), F.col("united")
         return self._work.table(
             self._sets.overlaps(with_both(survivors, "text"))
