@@ -18,6 +18,8 @@ from leadlight.llm.staging import Workspace, broadcast_if_small
 
 # Distances are ordered in this many bins per factor of e, so that no group is ever sorted.
 BINS_PER_LOG_UNIT = 64
+# The starting quartiles are read off a grid with this many steps per floor.
+STEPS_PER_FLOOR = 4
 # Concentration ends when no group's log-determinant falls by more than this.
 TOLERANCE = 0.01
 # The last step takes in all points that a normal distribution would cover to this share.
@@ -89,15 +91,21 @@ class RobustCovariance:
     def _start(self, points: DataFrame, min_points: int) -> DataFrame:
         """Begin at the medians, with spreads from the nearer quartile, which outliers move last."""
         axes = range(len(self.floors))
-        quartiles = (F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in axes)
-        variance = [
-            f"pow(least(q{i}[1] - q{i}[0], q{i}[2] - q{i}[1]) / 0.6745, 2) + {sql_double(floor**2)}"
-            for i, floor in enumerate(self.floors)
-        ]
+        steps = [floor / STEPS_PER_FLOOR for floor in self.floors]
+        grid = F.array(*(F.rint(F.col(f"x{i}") / step) * step for i, step in enumerate(steps)))
+        quartiles = (
+            F.expr(f"percentile(if(axis = {i}, x, NULL), array(0.25, 0.5, 0.75), count) AS q{i}")
+            for i in axes
+        )
+        spreads = (f"least(q{i}[1] - q{i}[0], q{i}[2] - q{i}[1]) / 0.6745" for i in axes)
+        variance = [f"pow({own}, 2) + {sql_double(at**2)}" for own, at in zip(spreads, self.floors)]
         diagonal = (f"1 / ({variance[i]})" if i == j else "0D" for i, j in self._cells)
         return (
-            points.groupBy("stratum")
-            .agg(F.count("*").alias("n"), *quartiles)
+            points.select("stratum", F.posexplode(grid).alias("axis", "x"))
+            .groupBy("stratum", "axis", "x")
+            .count()
+            .groupBy("stratum")
+            .agg((F.sum("count") / len(axes)).alias("n"), *quartiles)
             .where(F.col("n") >= min_points)
             .selectExpr(
                 "stratum",
