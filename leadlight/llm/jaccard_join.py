@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.components import connected_components
 from leadlight.llm.shingle_sets import SIGNATURE_WORDS, ShingleSets
-from leadlight.llm.staging import Workspace, broadcast_if_small, sieve, texts_of
+from leadlight.llm.staging import Workspace, broadcast_if_small, join_sparse, sieve, texts_of
 from leadlight.runtime import materialize
 
 # A large bucket is searched in tiles of about this many members, each under its own join key.
@@ -70,25 +70,13 @@ class _PrefixJoin:
         self._texts = texts_of(documents).where(F.isnotnull("doc_id"))
         self._sets = ShingleSets.fit(self._texts, width, self._threshold)
         self._profiles = work.table(self._sets.profiles(self._texts))
-        self._representatives = work.table(
-            self._profiles.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("representative_id"))
-        )
-        repeats = self._profiles.groupBy("doc_id").count().where(F.col("count") > 1)
-        self._has_repeated_rows = not repeats.isEmpty()
+        self._members = work.table(_group_equal_sets(self._profiles, work))
+        self._has_repeated_rows = not self._members.where(F.col("rows") > 1).isEmpty()
         self._entries = self._bucket_entries()
 
     def members(self) -> DataFrame:
         """Each document's `n_shingles` and `representative_id`."""
-        return (
-            self._profiles.join(self._representatives, "digest", "left")
-            .groupBy("doc_id")
-            .agg(
-                F.max("size").alias("n_shingles"),
-                F.min(F.coalesce("representative_id", "doc_id")).alias("representative_id"),
-            )
-        )
+        return self._members.drop("rows")
 
     def pivot_candidates(self) -> DataFrame:
         """Pair each bucket's members with the one that has the fewest rarer tokens."""
@@ -160,8 +148,8 @@ class _PrefixJoin:
 
     def _bucket_entries(self) -> DataFrame:
         """A row per member of each bucket. Of buckets with the same members, the first suffices."""
-        firsts = self._representatives.select(F.col("representative_id").alias("doc_id"))
-        distinct_sets = self._work.table(self._profiles.join(firsts, "doc_id", "left_semi"))
+        copies = self._members.where(F.col("doc_id") != F.col("representative_id")).select("doc_id")
+        distinct_sets = self._work.table(join_sparse(self._profiles, copies, "left_anti"))
         postings = distinct_sets.select("doc_id", F.posexplode("prefix").alias("position", "token"))
         buckets = self._work.table(
             postings.groupBy("token")
@@ -198,6 +186,21 @@ class _PrefixJoin:
         return common * self._threshold.denominator >= (sizes - common) * self._threshold.numerator
 
 
+def _group_equal_sets(profiles: DataFrame, work: Workspace) -> DataFrame:
+    """Per document: `n_shingles`, the smallest id with its non-empty set, and its `rows`."""
+    filled = profiles.where(F.col("size") > 0)
+    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    return (
+        profiles.join(work.table(firsts), "digest", "left")
+        .groupBy("doc_id")
+        .agg(
+            F.max("size").alias("n_shingles"),
+            F.min(F.coalesce("first_id", "doc_id")).alias("representative_id"),
+            F.count("*").alias("rows"),
+        )
+    )
+
+
 def _member_hash() -> Column:
     """A hash of `doc_id` that can be summed without overflow."""
     return F.xxhash64("doc_id").cast("decimal(20, 0)")
