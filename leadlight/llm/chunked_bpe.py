@@ -5,6 +5,8 @@ those that recur. Each of these is encoded at its first holder, and its ids go t
 that have it. Every document then encodes its own chunks and repairs the joins.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,13 +23,14 @@ from leadlight.runtime import materialize
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 512
+    documents: DataFrame, tokenizer_path: str, chunk_bytes: int = 512, *, decode: bool = False
 ) -> DataFrame:
     """Per row: `doc_id`, the text's `ids`, and how many of its `n_chunks` were `n_reused`.
 
     The ids are exactly those of the `tokenizers` file for the whole text, as little-endian
     unsigned 32-bit integers. A null or empty text has none. Repeated rows and rows without a
-    `doc_id` are encoded like any other, and further columns are ignored.
+    `doc_id` are encoded like any other, and further columns are ignored. `decode` adds what
+    `decode_documents` would, without a second Python worker per task.
     """
     texts = texts_of(documents)
     definition = share_tokenizer(texts.sparkSession, tokenizer_path)
@@ -64,7 +67,12 @@ def encode_documents(
     deliveries = uses.join(shared, "digest").groupBy("doc_id").agg(listed)
     supplied, others = sieve(texts, uses, "doc_id")
     rows = supplied.join(deliveries, "doc_id", "left").unionByName(others, allowMissingColumns=True)
-    return rows.mapInArrow(assemble, "doc_id long, ids binary, n_chunks long, n_reused long")
+    schema = "doc_id long, ids binary, n_chunks long, n_reused long"
+    if not decode:
+        return rows.mapInArrow(assemble, schema)
+    return rows.mapInArrow(
+        lambda batches: _with_decoded(definition, assemble(batches)), f"{schema}, decoded string"
+    )
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -72,17 +80,17 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null or empty ids give an empty text. What the tokenizer drops, such as case, stays lost.
     """
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
-
-    def decode(batches: Batches) -> Batches:
-        decoder = TaskDecoder(definition.value)
-        for batch in slices(batches, "ids"):
-            yield batch.append_column("decoded", decoder.decode(batch["ids"]))
-
+    decode = partial(_with_decoded, share_tokenizer(encoded.sparkSession, tokenizer_path))
     rows = encoded.drop("decoded")
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
 
 
+def _with_decoded(definition: Broadcast, batches: Batches) -> Batches:
+    decoder = TaskDecoder(definition.value)
+    for batch in slices(batches, "ids"):
+        yield batch.append_column("decoded", decoder.decode(batch["ids"]))
+
+
 def _chunk_places(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """The `digest` of every chunk, with the `doc_id` that holds it."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlight.llm.chunked_bpe import decode_documents, encode_documents
+from leadlight.llm.chunked_bpe import encode_documents
 from leadlight.llm.jaccard_join import similarity_classes
 from leadlight.llm.language_model import score_with_interpolation
 from leadlight.llm.packing import cut_pieces, place_pieces
@@ -95,8 +95,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
     path = vocabulary_path(WORD_VOCABULARY, tokenizer_dir)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), path)
-    return decode_documents(encoded, path).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return encode_documents(documents, path, decode=True).select(
         "doc_id",
         (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
