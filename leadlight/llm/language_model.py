@@ -8,6 +8,7 @@ tenth of the training documents, which are deleted from the counts for that purp
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -57,8 +58,10 @@ def score_with_interpolation(documents: DataFrame, training: Column, order: int
         blocks = work.table(token_blocks(texts_of(documents, fold)))
         sizes = dict(blocks.groupBy("fold").sum("n_tokens").collect())
         everything = sum(sizes.values())
-        answers = work.table(exchange_counts(blocks, order, everything))
-        types, retained_types = answers.agg(F.sum("types"), F.sum("retained_types")).first()
+        # One job per length, so that the disks hold only one length's n-grams at a time.
+        by_length = [work.table(exchange_counts(blocks, n + 1, everything)) for n in range(order)]
+        answers = reduce(DataFrame.union, by_length)
+        types, retained_types = by_length[0].agg(F.sum("types"), F.sum("retained_types")).first()
 
         def per_block(chosen: Column, step: Callable, schema: str) -> DataFrame:
             asked, answered = (side.where(chosen).groupBy("block") for side in (blocks, answers))
@@ -90,9 +93,9 @@ def learn_weights(bucket: np.ndarray, tokens: np.ndarray, estimates: np.ndarray)
 
     Components whose context was never seen get no weight, so every mixture is a distribution.
     """
-    components = estimates.shape[1]
-    usable = np.tri(components)
-    by_order = _maximise(bucket // COUNT_BUCKETS, tokens, estimates, usable / usable.sum(1)[:, None])
+    usable = np.tri(estimates.shape[1])
+    even = usable / usable.sum(1)[:, None]
+    by_order = _maximise(bucket // COUNT_BUCKETS, tokens, estimates, even)
     return _maximise(bucket, tokens, estimates, by_order.repeat(COUNT_BUCKETS, axis=0))
 
 

@@ -96,38 +96,38 @@ def key_bits_for(tokens: int) -> int:
     return min(64, max(tokens, SHARD_TOKENS).bit_length() + SPARE_BITS)
 
 
-def exchange_counts(blocks: DataFrame, order: int, tokens: int) -> DataFrame:
-    """The answers to all blocks: a row per `block`, `n` and `shard`.
+def exchange_counts(blocks: DataFrame, n: int, tokens: int) -> DataFrame:
+    """The answers about all blocks' n-grams of one length: a row per `block` and `shard`.
 
     `totals` counts all training text. `retained` leaves out the deleted fold, and only that fold
-    gets it. Summed over the rows, `types` and `retained_types` give the two vocabulary sizes.
+    gets it. Summed over the rows, `types` and `retained_types` count their distinct n-grams.
     """
     key_bits, shards = key_bits_for(tokens), max(1, ceil(tokens / SHARD_TOKENS))
 
     def ask(batches: Batches) -> Batches:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            for n, keys in enumerate(Block(row).keys(order, key_bits), 1):
-                keys, counts = np.unique(keys, return_counts=True)
-                shard = (keys >> ((64 if n == 1 else key_bits) - 32)) * shards >> 32
-                opens = np.flatnonzero(run_starts(shard))
-                gaps = np.diff(keys, prepend=np.uint64(0))
-                gaps[opens] = keys[opens]
-                offsets = np.append(opens, len(keys))
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(row["block"][0], len(opens)),
-                        "fold": pa.repeat(row["fold"][0], len(opens)),
-                        "n": np.full(len(opens), n),
-                        "shard": shard[opens].view(np.int64),
-                        "gaps": pack_varints(gaps, offsets),
-                        "counts": pack_varints(counts, offsets),
-                    }
-                )
+            *_, keys = Block(row).keys(n, key_bits)
+            keys, counts = np.unique(keys, return_counts=True)
+            shard = (keys >> ((64 if n == 1 else key_bits) - 32)) * shards >> 32
+            opens = np.flatnonzero(run_starts(shard))
+            gaps = np.diff(keys, prepend=np.uint64(0))
+            gaps[opens] = keys[opens]
+            offsets = np.append(opens, len(keys))
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(row["block"][0], len(opens)),
+                    "fold": pa.repeat(row["fold"][0], len(opens)),
+                    "n": np.full(len(opens), n),
+                    "shard": shard[opens].view(np.int64),
+                    "gaps": pack_varints(gaps, offsets),
+                    "counts": pack_varints(counts, offsets),
+                }
+            )
 
     address = "block long, fold long, n long, shard long"
     answer = "totals binary, retained binary, types long, retained_types long"
     questions = blocks.mapInArrow(ask, f"{address}, gaps binary, counts binary")
-    return questions.groupBy("n", "shard").applyInArrow(_answer, f"{address}, {answer}")
+    return questions.groupBy("shard").applyInArrow(_answer, f"{address}, {answer}")
 
 
 def _pack(batches: Batches) -> Batches:
@@ -162,7 +162,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
     deleted = folds == Fold.DELETED
     deleted_offsets = offsets_of(np.diff(offsets) * deleted)
-    reports_types = (np.arange(len(folds)) == 0) & (questions["n"].to_numpy() == 1)
+    reports_types = np.arange(len(folds)) == 0
     return pa.table(
         {
             **{name: questions[name] for name in ("block", "fold", "n", "shard")},
