@@ -33,10 +33,11 @@ STEM_BYTES = (4, 5, 6, 7)
 # A sentence's prior odds fall with this power of its document's sentences. Long documents are
 # only a little more often toxic, so each of their sentences must be less often so.
 LENGTH_POWER = 0.7
-# In screening, a document counts with at most this many sentences per feature, and a feature
-# needs this log-likelihood ratio.
+# In screening, a document counts with at most this many sentences per feature. A feature needs
+# this log-likelihood ratio, and must be this many times as frequent in toxic text as in clean.
 SENTENCES_PER_DOCUMENT = 3
 MIN_EVIDENCE = 5.0
+MIN_ODDS = 3
 
 _SCORES = (
     "doc_id long, score double, n_sentences long, "
@@ -187,7 +188,7 @@ def _screen_features(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndar
         .mapInArrow(tally, "feature long, documents long, toxic long, clean long")
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("documents", "toxic", "clean")))
-        .where((F.col("documents") >= 2) & (share > rate))
+        .where((F.col("documents") >= 2) & (toxic * (1 - rate) > MIN_ODDS * clean * rate))
         .select("feature", (toxic * F.log(share / rate) + against).alias("evidence"))
         .where(F.col("evidence") > MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
