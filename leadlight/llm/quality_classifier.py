@@ -143,7 +143,7 @@ class QualityModel:
             inputs = _inputs(documents, metadata)
             sample = labelled_sample(inputs, labels, work, max_documents, max_bytes)
             schema = "draw long, label int, index array<int>, value array<float>"
-            table = in_draw_order(sample.mapInArrow(describe, schema))
+            table = in_draw_order(sample.mapInArrow(describe, schema), work)
         index, offsets = flat_list(table["index"])
         rows = SparseRows(index.to_numpy(), table["value"].flatten().to_numpy(), offsets)
         features = STATISTICS + HASHED_FEATURES

@@ -116,7 +116,7 @@ class ToxicityModel:
         with Workspace(documents.sparkSession) as work:
             sample = labelled_sample(texts_of(documents), labels, work, max_documents, max_bytes)
             vocabulary, evidence = _screen_features(sample, max_features)
-            bags = in_draw_order(_bags(sample, vocabulary))
+            bags = in_draw_order(_bags(sample, vocabulary), work)
         weights, bias = _fit_noisy_or(bags, penalty / evidence**2)
         return cls(vocabulary[weights > 0], weights[weights > 0], bias)
 

@@ -40,10 +40,14 @@ def labelled_sample(
     return fitting.where(taken).drop("digest", "bytes")
 
 
-def in_draw_order(sample: DataFrame) -> dict[str, pa.Array]:
-    """Collect what was derived from a sample, in an order that partitioning can't change."""
-    table = sample.toArrow().sort_by("draw")
-    return {name: table[name].combine_chunks() for name in table.column_names}
+def in_draw_order(derived: DataFrame, work: Workspace) -> dict[str, pa.Array]:
+    """Collect what was derived from a sample, in an order that partitioning can't change.
+
+    Spark sorts it and the system's allocator holds it, so that one copy is kept and is given back.
+    """
+    table = work.table(derived).orderBy("draw").toArrow()
+    pool = pa.system_memory_pool()
+    return {name: table[name].combine_chunks(pool) for name in table.column_names}
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
