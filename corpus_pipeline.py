@@ -3,6 +3,10 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. All but
 the last return the columns of `documents`. The cheap filters come first, so that the joins see
 less, and whole near copies go before passages do, which would leave scraps of them behind.
+
+Every stage reads whole texts of any length, and returns an empty table for an empty one. A null
+`lang`, `source` or `n_chars` is a value like any other. Further columns, whatever their names,
+pass through unread until packing leaves them behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +23,45 @@ from leadlight.llm.queries import (
     read_corpus_table,
     vocabulary_path,
 )
-from leadlight.llm.staging import join_sparse
+from leadlight.llm.staging import join_sparse, sieve
+from leadlight.operators.skew import first_per_key
 from leadlight.runtime import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and outliers of their language and source."""
+    """Drop null, short and repetitive texts, and outliers of their language and source.
+
+    Rows with the same `doc_id` go if any of them is rejected. Rows without one go too.
+    """
     return _without(docs, judge_structure(docs).where(~F.col("kept")))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the raw corpus, which still has the junk."""
+    """Drop what the classifier rejects. It learns from the raw corpus, which still has the junk.
+
+    A null text is judged as an empty one. Rows with the same `doc_id` go if any of them is
+    rejected. Rows without one go too.
+    """
     scores = fit_quality_model(spark, sf_dir).score(docs)
     return _without(docs, materialize(scores.where(F.col("score") < GOOD_FROM)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked at 80% shared five-word shingles."""
-    return _without(docs, similarity_classes(docs).where(F.col("doc_id") != F.col("component_id")))
+    """Keep the smallest id of each group linked at 80% shared five-word shingles.
+
+    A row that repeats another's `doc_id` and `text` is a copy as well, and goes, as do rows without
+    a `doc_id`. Null and blank texts link with nothing, and stay.
+    """
+    copies = similarity_classes(docs).where(F.col("doc_id") != F.col("component_id"))
+    return _without(_without_repeated_rows(docs), copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long passage only where it first occurs. A document that loses all words goes."""
+    """Keep each long passage only where it first occurs. A document that loses all words goes.
+
+    `n_chars` follows a cut text. Null and blank texts and rows without a `doc_id` pass unchanged,
+    and repeated rows are cut alike.
+    """
     boxed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     cut = remove_repeated_passages(boxed)
     changed = F.col("n_removed_words") > 0
@@ -51,7 +72,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token `ids` of every piece, with their checksum and place in a 2,048-token sequence."""
+    """The token `ids` of every piece, with their checksum and place in a 2,048-token sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows without a `doc_id` are packed
+    like any other.
+    """
     pieces = cut_pieces(docs, vocabulary_path(BYTE_VOCABULARY))
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return placed.select(*(name for name in placed.columns if name != "ids"), "ids")
@@ -77,3 +102,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Drop the rejected documents. A row without a `doc_id` can get no verdict, and goes too."""
     return join_sparse(docs.where(F.isnotnull("doc_id")), rejected.select("doc_id"), "left_anti")
+
+
+def _without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one row per `doc_id` and `text`. Only the texts of repeated ids are shuffled."""
+    repeated = materialize(docs.groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return docs
+    marked, others = sieve(docs, repeated, "doc_id")
+    once = first_per_key(marked, ["doc_id", "text"], ["source", "lang", "n_chars"])
+    return others.unionByName(once)
