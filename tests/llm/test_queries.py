@@ -120,3 +120,24 @@ def test_a_stage_takes_hostile_and_empty_tables(spark, planted, hostile, no_docu
     assert name == "best_fit_packing" or result.dtypes == hostile.dtypes
     assert result.where("doc_id = 1").count() == 1
     assert stage(spark, no_documents, planted).count() == 0
+
+
+def test_near_duplicate_removal_keeps_one_of_repeated_rows(spark, planted):
+    one, two, three = (sentences(prose(n, 60)) for n in range(3))
+    kept = [
+        (1, one, "en", "books", 1, {"a": 1}, 5),
+        (3, two, "en", "web", 2, None, 6),
+        (3, three, "en", "web", 3, None, 7),
+        (4, None, None, None, None, None, None),
+    ]
+    copies = [
+        kept[0],
+        kept[3],
+        (1, one, "en", "web", 1, {"b": 2}, 8),
+        (2, one, "en", "web", 1, None, 9),
+        (None, two, "en", "web", 2, None, 10),
+    ]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(copies + kept, f"{columns}, row map<string, int>, count int")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.coalesce(2), planted)
+    assert list(map(tuple, left.orderBy("doc_id", "n_chars").collect())) == kept
