@@ -1,12 +1,14 @@
 """Removal of passages that repeat, exactly or nearly, what an earlier document says.
 
 1. Each text is reduced to its compact windows under a few hash functions.
-2. A window is matched with the first holder of its min-hash alone, so a passage in a million
-   documents makes a million matches and no pairs among them.
+2. A window is matched with the first holder of its min-hash, so a passage in a million documents
+   makes a million matches and no pairs among them.
 3. An interval join finds the passages on which enough hash functions agree.
 4. Those are verified against their source by Jaccard similarity.
 5. Passages that fail may still be copies of each other, when their first holder has only a part
    of them. Grouping them by content settles that exactly.
+6. Passages that still have uncut words are compared with all other earlier passages that agree in
+   enough min-hashes, one per distinct content. Large buckets of those are searched in tiles.
 """
 
 from dataclasses import dataclass
@@ -38,6 +40,7 @@ from leadlight.llm.compact_windows import (
     join_intervals,
     similar_passages,
 )
+from leadlight.llm.passage_buckets import Tiles, bucket_runs
 from leadlight.llm.staging import Workspace, join_sparse, sieve, texts_of
 from leadlight.llm.words import hash_windows, shingles, split_words
 from leadlight.runtime import materialize
@@ -50,12 +53,18 @@ _VERDICTS = (
     "doc_id long, source_id long, firsts array<long>, ends array<long>, "
     "failed array<long>, contents array<long>"
 )
+_ENTRIES = "bucket long, doc_id long, seeks boolean, first int, end int, roots array<int>"
+_RUNS = "doc_id long, source_id long, firsts long, ends long"
 _ADDED = (
     "n_words long, n_removed_words long, "
     "removed array<struct<first_word: long, end_word: long, source_id: long>>"
 )
 # The interval join takes about so many windows at a time.
 _WINDOWS_AT_ONCE = 1 << 16
+# A tile of a bucket has about so many seekers, and as many offers.
+TILE_MEMBERS = 2_048
+# Small tiles are searched together, about so many members at a time.
+_MEMBERS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -63,9 +72,9 @@ class PassageSearch:
     """What counts as a repeated passage, and how hard to look for inexact ones.
 
     Passages of `min_words` words are compared as sets of `shingle_words`-word shingles, with A to
-    Z lower-cased. Exact repeats are always found. Near ones are verified if `agreeing` of
-    `functions` min-hashes lead to them; by default that is 97% of lone passages at the threshold,
-    and more of longer or closer ones.
+    Z lower-cased. Exact repeats are always found. A near one is verified against every
+    earlier passage with which `agreeing` of its `functions` min-hashes agree, whichever text holds
+    those first. Each min-hash agrees with a chance equal to the similarity.
     """
 
     min_words: int = 50
@@ -91,19 +100,34 @@ class PassageSearch:
         spark = documents.sparkSession
         texts = texts_of(documents).where(F.isnotnull("doc_id"))
         with Workspace(spark) as work:
-            windows = work.table(texts.mapInArrow(self._windows, _WINDOWS))
-            matched = _match_first_holders(windows, work)
-            candidates = work.table(matched.mapInArrow(self._candidates, _CANDIDATES))
-            compared = self._with_tokens(candidates, texts, work)
-            verdicts = work.table(compared.mapInArrow(self._verdicts, _VERDICTS))
-            runs = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("firsts", "ends")))
-            spans = runs.union(_copies_among_failed(verdicts, work)).select(
-                "doc_id",
-                F.col("firsts").alias("first_word"),
-                (F.col("ends") + self.min_words - 1).alias("end_word"),
-                "source_id",
-            )
-            return materialize(_merged(spans))
+            # Each step frees its own tables, so that the disks never hold those of all steps.
+            with Workspace(spark) as step:
+                windows = step.table(texts.mapInArrow(self._windows, _WINDOWS))
+                matched = work.table(_match_first_holders(windows, step))
+            with Workspace(spark) as step:
+                spans = work.table(self._first_spans(matched, texts, step))
+            with Workspace(spark) as step:
+                entries = work.table(self._partnered_entries(matched, spans, step))
+            tiles = _tiled(work.table(self._members(entries, texts)), work)
+            further = self._spans(tiles.mapInArrow(self._search_tiles, _RUNS))
+            return materialize(_merged(spans.union(further)))
+
+    def _first_spans(self, matched: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+        """The spans that resemble their first holders, or repeat any earlier text exactly."""
+        candidates = work.table(matched.mapInArrow(self._candidates, _CANDIDATES))
+        compared = self._with_tokens(candidates, texts, work)
+        verdicts = work.table(compared.mapInArrow(self._verdicts, _VERDICTS))
+        runs = verdicts.select("doc_id", "source_id", F.inline(F.arrays_zip("firsts", "ends")))
+        return _merged(self._spans(runs.union(_copies_among_failed(verdicts, work))))
+
+    def _spans(self, runs: DataFrame) -> DataFrame:
+        """The words that runs of passages cover."""
+        return runs.select(
+            "doc_id",
+            F.col("firsts").alias("first_word"),
+            (F.col("ends") + self.min_words - 1).alias("end_word"),
+            "source_id",
+        )
 
     def _windows(self, batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -127,7 +151,7 @@ class PassageSearch:
     def _candidates(self, batches: Batches) -> Batches:
         for batch in slices(batches, "windows", _WINDOWS_AT_ONCE):
             windows, offsets = flat_list(batch["windows"])
-            source, shift, first, end, function, original = (
+            source, shift, first, end, function, original, *_ = (
                 field.to_numpy(zero_copy_only=False) for field in windows.flatten()
             )
             # The documents of a batch lie far apart on one axis.
@@ -146,6 +170,19 @@ class PassageSearch:
 
     def _with_tokens(self, candidates: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """Add the 32-bit tokens of both sides. Only the compared stretch travels with each row."""
+        involved, _ = sieve(texts, candidates, "doc_id", "source_id")
+        tokens = work.table(self._tokens(involved))
+        return (
+            candidates.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
+            .withColumn("source", self._stretch(F.col("first") + F.col("shift"), MAX_DRIFT))
+            .drop("all")
+            .join(tokens, "doc_id")
+            .withColumn("own", self._stretch(F.col("first"), 0))
+            .select("doc_id", "source_id", "first", "source", "own")
+        )
+
+    def _tokens(self, texts: DataFrame) -> DataFrame:
+        """Per text, `all` its 32-bit tokens after a margin of zeros."""
         margin = self.length + MAX_DRIFT
 
         def tokenise(batches: Batches) -> Batches:
@@ -157,21 +194,13 @@ class PassageSearch:
                 columns = {"doc_id": batch["doc_id"], "all": binary_column(padded, bounds)}
                 yield pa.record_batch(columns)
 
-        def stretch(first: Column, extra: int) -> Column:
-            size = 4 * (F.col("end") - F.col("first") + self.length - 1 + 2 * extra).cast("int")
-            start = 4 * (first + margin - extra).cast("int") + 1
-            return F.rpad(F.substring("all", start, size), size, F.lit(b"\0"))
+        return texts.mapInArrow(tokenise, "doc_id long, all binary").distinct()
 
-        involved, _ = sieve(texts, candidates, "doc_id", "source_id")
-        tokens = work.table(involved.mapInArrow(tokenise, "doc_id long, all binary").distinct())
-        return (
-            candidates.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
-            .withColumn("source", stretch(F.col("first") + F.col("shift"), MAX_DRIFT))
-            .drop("all")
-            .join(tokens, "doc_id")
-            .withColumn("own", stretch(F.col("first"), 0))
-            .select("doc_id", "source_id", "first", "source", "own")
-        )
+    def _stretch(self, first: Column, extra: int) -> Column:
+        """The tokens of a row's passages if they begin at `first`, and `extra` on each side."""
+        size = 4 * (F.col("end") - F.col("first") + self.length - 1 + 2 * extra).cast("int")
+        start = 4 * (first + self.length + MAX_DRIFT - extra).cast("int") + 1
+        return F.rpad(F.substring("all", start, size), size, F.lit(b"\0"))
 
     def _verdicts(self, batches: Batches) -> Batches:
         """Per candidate: the runs of passages that hold, and the content hashes of the others."""
@@ -196,6 +225,74 @@ class PassageSearch:
                 ["doc_id", "source_id", "firsts", "ends", "failed", "contents"],
             )
 
+    def _partnered_entries(self, matched: DataFrame, cuts: DataFrame, work: Workspace) -> DataFrame:
+        """The seekers that have an earlier offer in their bucket, and those offers."""
+        with_cuts = matched.join(_by_document(cuts), "doc_id", "left")
+        entries = work.table(with_cuts.mapInArrow(self._entries, _ENTRIES))
+        seeks, doc_id = F.col("seeks"), F.col("doc_id")
+        buckets = work.table(
+            entries.groupBy("bucket")
+            .agg(
+                F.min(F.when(~seeks, doc_id)).alias("first_id"),
+                F.max(F.when(seeks, doc_id)).alias("last_id"),
+            )
+            .where(F.col("first_id") < F.col("last_id"))
+        )
+        has_partner = F.when(seeks, doc_id > F.col("first_id")).otherwise(doc_id < F.col("last_id"))
+        return entries.join(buckets, "bucket").where(has_partner).drop("first_id", "last_id")
+
+    def _members(self, entries: DataFrame, texts: DataFrame) -> DataFrame:
+        """The entries with their `tokens`. Equal offers become one, under the smallest id."""
+        involved, _ = sieve(texts, entries, "doc_id")
+        seeker = F.when(F.col("seeks"), F.col("doc_id")).alias("seeker")
+        first = F.when(F.col("seeks"), F.col("first")).otherwise(0).alias("first")
+        return (
+            self._tokens(involved)
+            .join(entries, "doc_id")
+            .withColumn("tokens", self._stretch(F.col("first"), MAX_DRIFT))
+            .groupBy("bucket", "seeks", seeker, first, "roots", "tokens")
+            .agg(F.min("doc_id").alias("doc_id"))
+            .drop("seeker")
+        )
+
+    def _entries(self, batches: Batches) -> Batches:
+        """A row per run of passages and bucket, as an offer and, unless cut, as a seeker."""
+        for batch in slices(batches, "windows", _WINDOWS_AT_ONCE):
+            windows, offsets = flat_list(batch["windows"])
+            source, _, first, end, function, original, root, min_hash = (
+                field.to_numpy(zero_copy_only=False) for field in windows.flatten()
+            )
+            text = owners(offsets)
+            first, end, root = ((text << 32) + place for place in (first, end, root))
+            held_before = source < batch["doc_id"].to_numpy()[text]
+
+            spans, offsets = flat_list(batch["removed"])
+            cut_from, cut_to = ((owners(offsets) << 32) + f.to_numpy() for f in spans.flatten()[:2])
+            cut, nothing = (cut_from, cut_to - self.min_words + 1), (cut_from[:0], cut_to[:0])
+            for seeks, skipped in ((True, cut), (False, nothing)):
+                runs = bucket_runs(first, end, function, skipped, self.functions, self.agreeing)
+                for within, firsts, ends in runs:
+                    # The first holder of all of a bucket's min-hashes has been tried already.
+                    wanted = held_before[within].all(0) if seeks else ~original[within].all(0)
+                    within, firsts, ends = within[:, wanted], firsts[wanted], ends[wanted]
+                    roots = (root[within] - firsts).T.ravel().astype(np.int32)
+                    yield pa.record_batch(
+                        {
+                            "bucket": np.bitwise_xor.reduce(min_hash[within]),
+                            "doc_id": batch["doc_id"].take(firsts >> 32),
+                            "seeks": np.full(len(firsts), seeks),
+                            "first": (firsts & 0xFFFFFFFF).astype(np.int32),
+                            "end": (ends & 0xFFFFFFFF).astype(np.int32),
+                            "roots": list_column(roots, self.agreeing * np.arange(len(firsts) + 1)),
+                        }
+                    )
+
+    def _search_tiles(self, batches: Batches) -> Batches:
+        for batch in slices(batches, "members", _MEMBERS_AT_ONCE):
+            found = list(Tiles(batch["members"], self.length, self.threshold).matches())
+            columns = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.record_batch(list(columns), ["doc_id", "source_id", "firsts", "ends"])
+
 
 def remove_repeated_passages(
     documents: DataFrame, search: PassageSearch = PassageSearch()
@@ -207,9 +304,7 @@ def remove_repeated_passages(
     whole copy is left blank. Repeats within one document stay. Null texts and rows without a
     `doc_id` pass unchanged, and repeated rows are cut alike.
     """
-    span = F.struct("first_word", "end_word", "source_id")
-    spans = F.sort_array(F.collect_list(span)).alias("removed")
-    cuts = search.repeats(documents).groupBy("doc_id").agg(spans)
+    cuts = _by_document(search.repeats(documents))
     added = StructType.fromDDL(_ADDED)
     rows = documents.drop(*added.names)
     return join_sparse(rows, cuts).mapInArrow(_cut, StructType([*rows.schema, *added]))
@@ -236,6 +331,8 @@ def _match_first_holders(windows: DataFrame, work: Workspace) -> DataFrame:
         "function",
         # Tied roots may misalign a copy with its holder, which must then be checked by content.
         ((F.col("holder") == F.struct("doc_id", "root")) & ~F.col("ambiguous")).alias("original"),
+        "root",
+        "min_hash",
     )
     matched = windows.join(holders, "min_hash").select("doc_id", window.alias("window"))
     by_document = matched.repartition("doc_id").distinct().groupBy("doc_id")
@@ -254,6 +351,41 @@ def _copies_among_failed(verdicts: DataFrame, work: Workspace) -> DataFrame:
     return copies.select("doc_id", "source_id", "failed", F.col("failed") + 1)
 
 
+def _tiled(members: DataFrame, work: Workspace) -> DataFrame:
+    """The `members` of each tile. Every seeker meets every offer of its bucket in one tile."""
+    seeks = F.col("seeks")
+    large = work.table(
+        members.groupBy("bucket")
+        .agg(
+            F.ceil(F.count_if(seeks) / TILE_MEMBERS).alias("rows"),
+            F.ceil(F.count_if(~seeks) / TILE_MEMBERS).alias("columns"),
+        )
+        .where(F.col("rows") * F.col("columns") > 1)
+    )
+
+    def places(side: str, is_own: Column) -> Column:
+        count = F.coalesce(side, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("doc_id", "first", "tokens"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    member = F.struct("doc_id", "seeks", "first", "roots", "tokens")
+    return (
+        members.join(large, "bucket", "left")
+        .withColumn("row", places("rows", seeks))
+        .withColumn("column", places("columns", ~seeks))
+        .repartition("bucket", "row", "column")
+        .groupBy("bucket", "row", "column")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .select("members")
+    )
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    """Each document's spans in order, as `removed`."""
+    span = F.struct("first_word", "end_word", "source_id")
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("removed"))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Join each document's spans that overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("first_word")

@@ -3,13 +3,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadlight.llm import passages as passage_search
 from leadlight.llm import staging
-from leadlight.llm.arrays import offsets_of
+from leadlight.llm.arrays import mix, offsets_of
 from leadlight.llm.compact_windows import compact_windows
 from leadlight.llm.passages import PassageSearch, remove_repeated_passages
+from leadlight.llm.words import shingles
 from tests.llm.corpora import ODD_TEXTS, by_id, changed, documents, prose, words_of
 
 
@@ -23,6 +26,28 @@ def repeated_words(texts, length):
     return found
 
 
+def nearly_repeated_words(group, agreeing=0):
+    """Per edited copy, the words of passages that resemble their counterpart in an earlier copy.
+
+    The two must share their first and last shingle, and `agreeing` of four min-hashes.
+    """
+    earlier, found = {}, []
+    for words in group:
+        tokens, _ = shingles(pa.array([" ".join(words)]), 5)
+        found.append(set())
+        for at in range(len(words) - 49):
+            own = [tuple(words[n : n + 5]) for n in range(at, at + 46)]
+            edges, own = (own[0], own[-1]), set(own)
+            least = {mix(tokens[at : at + 46] + function).min() for function in range(4)}
+            if any(
+                len(own & other) / len(own | other) >= 0.8 and len(least & hashes) >= agreeing
+                for other, hashes in earlier.setdefault((at, edges), [])
+            ):
+                found[-1].update(range(at, at + 50))
+            earlier[at, edges].append((own, least))
+    return found
+
+
 def removed_words(row):
     return {at for span in row.removed for at in range(span.first_word, span.end_word)}
 
@@ -95,6 +120,36 @@ def test_nearly_all_lone_passages_at_the_threshold_are_found(spark):
     assert min(found) >= 500 and len(found) >= 0.95 * 500
 
 
+def test_an_earlier_variant_does_not_hide_a_near_repeat(spark):
+    """The third text of each group is at 41 / 51 to the second, but at 36 / 56 to the first."""
+    originals = [prose(n, 50) for n in range(500)]
+    groups = [[changed(p, [10], n), p, changed(p, [35], n)] for n, p in enumerate(originals)]
+    found = by_id(remove_repeated_passages(documents(spark, sum(groups, []))))
+    removed = [removed_words(found[n]) for n in range(len(found))]
+    assert sum(map(bool, removed[2::3])) >= 0.95 * 500
+    for n, group in enumerate(groups):
+        bounds = nearly_repeated_words(group, 2), removed[3 * n :], nearly_repeated_words(group)
+        assert all(least <= cut <= most for least, cut, most in zip(*bounds))
+
+
+def test_copies_of_edited_copies_are_found_in_tiles_of_any_size(spark, monkeypatch):
+    draw = random.Random(5)
+    groups = [[prose(n, draw.randint(50, 120))] for n in range(40)]
+    for group in groups:
+        for number in range(24):
+            parent = draw.choice(group)
+            group.append(changed(parent, [draw.randrange(len(parent))], number))
+        draw.shuffle(group)
+    table = documents(spark, sum(groups, []))
+    found = by_id(remove_repeated_passages(table))
+    removed = [removed_words(found[n]) for n in range(len(found))]
+    agreeing, wanted = (sum((nearly_repeated_words(g, n) for g in groups), []) for n in (2, 0))
+    assert sum(map(len, removed)) >= 0.97 * sum(map(len, wanted))
+    assert all(least <= cut <= most for least, cut, most in zip(agreeing, removed, wanted))
+    monkeypatch.setattr(passage_search, "TILE_MEMBERS", 3)
+    assert by_id(remove_repeated_passages(table)) == found
+
+
 def test_hostile_and_empty_tables(hostile, no_documents):
     rows = remove_repeated_passages(hostile).collect()
     assert sorted(row.doc_id for row in rows if row.n_removed_words) == [2, 2]
