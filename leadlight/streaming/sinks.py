@@ -5,10 +5,11 @@ last delivery it took in the same commit as the rows, and keeps the stream's che
 folder, where the two can't drift apart.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,8 @@ from leadlight.schema import TABLES
 from leadlight.sources.stored import StoredTable
 
 ROWS_PER_BUCKET = 1_000_000
+# A bucket is written by as many tasks as keep each one's share to about this many rows.
+ROWS_PER_WRITER = 100_000
 
 
 def read_stream(
@@ -63,7 +66,8 @@ class RunningSummary:
     readers want. The totals stay beside those, in the column `totals`, for later deliveries.
 
     Keys are hashed into buckets, each a part of the table, and an upsert rewrites only the buckets
-    that it touches. Their number doubles as the table grows.
+    that it touches. Their number doubles as the table grows. Several tasks write a bucket, and no
+    task writes two, so a task's load grows neither with the table nor with the delivery.
     """
 
     key: str
@@ -75,9 +79,9 @@ class RunningSummary:
         """Take in one delivery's totals, which have one row per key."""
         with cached(totals):
             before = table.notes.get("buckets", 1)
-            size = max(table.notes.get("estimated_rows", 0), totals.count())
-            buckets = max(before, 1 << (size // ROWS_PER_BUCKET).bit_length())
-            bucket = F.pmod(F.xxhash64(self.key), F.lit(buckets)).alias("bucket")
+            held, arrived = table.notes.get("estimated_rows", 0), totals.count()
+            buckets = max(before, 1 << (max(held, arrived) // ROWS_PER_BUCKET).bit_length())
+            bucket = self._hashed(buckets).alias("bucket")
 
             touched = table.parts
             if 1 < buckets == before:
@@ -91,12 +95,18 @@ class RunningSummary:
             kept = F.struct(*totals.drop(self.key).columns)
             rows = self.present(merged.withColumn("totals", kept))
             rows = rows.select(self.key, *self.columns, "totals", bucket)
-            gathered = rows.repartition("bucket") if buckets > 1 else rows
-            staged = table.stage(gathered, by="bucket", written=F.count("*"))
+            if buckets > 1:
+                # As a multiple of the buckets, the writers each get keys of one bucket only.
+                writers = buckets * max(1, math.ceil((held + arrived) / buckets / ROWS_PER_WRITER))
+                rows = rows.repartitionById(writers, self._hashed(writers).cast("int"))
+            staged = table.stage(rows, by="bucket", written=F.count("*"))
         estimate = staged.measured["written"] * buckets // max(len(staged.divisions), 1)
         notes = {"delivery": delivery, "buckets": buckets, "estimated_rows": estimate}
         table.commit(staged, drop=touched, **notes)
 
+    def _hashed(self, shares: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(shares))
+
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A stored `RunningSummary` without its bookkeeping column."""

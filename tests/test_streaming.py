@@ -1,6 +1,7 @@
 """Streams take each delivery exactly once, wherever they are stopped."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -125,3 +126,20 @@ def test_the_monitor_keeps_its_state_through_a_repeated_delivery(spark, deliver,
         (date(2025, 1, 1), 2, 0, 1, 0.5),
         (date(2025, 1, 30), 1, 1, 0, None),
     ]
+
+
+def test_no_task_writes_a_whole_bucket(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_BUCKET", 600)
+    monkeypatch.setattr(sinks, "ROWS_PER_WRITER", 100)
+    known = {"is_deleted": False, "created_date": datetime(2025, 1, 1), "id": "a"}
+    for first in (0, 900):
+        leads = [known | {"company": f"firm {n}"} for n in range(first, first + 1_000)]
+        jobs.keep_company_profiles(deliver("crm_leads", *leads), output).awaitTermination()
+
+    stored = sinks.read_summary(spark, output).selectExpr(
+        "leads", "input_file_name() AS file", "pmod(xxhash64(company_key), 2) AS bucket"
+    )
+    rows = stored.collect()
+    assert Counter(row.leads for row in rows) == {1: 1_800, 2: 100}
+    assert all(f"/bucket={row.bucket}/" in row.file for row in rows)
+    assert max(Counter(row.file for row in rows).values()) < 150
