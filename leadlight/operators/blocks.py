@@ -18,6 +18,9 @@ from leadlight.runtime import cached
 # A block is small enough that its working arrays stay in the processor's cache.
 ROWS_PER_BLOCK = 2_500
 MAX_ROWS_PER_TASK = 500_000
+# Spark hands Python thousands of rows at a time. Were each a block, a task would hold most of its
+# share at once, so a block is cached as a run of rows of this size.
+BYTES_PER_CHUNK = 512
 # No task, nor the application itself, receives many more partial sums than this.
 FAN_IN = 64
 # Partial sums travel in pieces of this many cells, and are collected only once they are few.
@@ -39,7 +42,7 @@ def with_computed(
     """Replace the array column `numbers` by the `added` columns that `compute` derives from it."""
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches, ROWS_PER_BLOCK):
             kept = batch.drop_columns(numbers)
             columns = [*kept.columns, *map(pa.array, compute(as_matrix(batch[numbers])))]
             yield pa.record_batch(columns, [*kept.schema.names, *added.names])
@@ -78,7 +81,7 @@ class Blocks:
                 yield _as_batch(piece).append_column("start", [start])
 
         def merge(pieces: pa.Table) -> pa.Table:
-            merged = _as_batch(sum(_unpack(pieces.to_batches())))
+            merged = _as_batch(sum(_pieces_in(pieces)))
             return pieces[:1].set_column(0, "block", merged["block"])
 
         sums = self.table.mapInArrow(add_up, "block binary, start long")
@@ -88,7 +91,7 @@ class Blocks:
             siblings = sums.withColumn("copy", F.col("copy") % copies).groupBy("start", "copy")
             sums = siblings.applyInArrow(merge, sums.schema)
         pieces, total = sums.toArrow(), np.zeros(cells)
-        for start, piece in zip(pieces["start"].to_pylist(), _unpack(pieces.to_batches())):
+        for start, piece in zip(pieces["start"].to_pylist(), _pieces_in(pieces)):
             total[start : start + len(piece)] += piece
         return total.reshape(shape)
 
@@ -122,19 +125,41 @@ def packed(
     tasks = max(1, busy_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                yield _as_batch(pack(as_matrix(batch["numbers"].slice(start, block_rows))))
+        for batch in _sliced(batches, block_rows):
+            yield _as_chunks(pack(as_matrix(batch["numbers"])))
 
     dealt = rows.repartition(tasks, "lead_id").sortWithinPartitions("lead_id")
-    table = dealt.select(numbers.alias("numbers")).mapInArrow(pack_all, "block binary")
+    matrix = dealt.select(numbers.alias("numbers"))
+    table = matrix.mapInArrow(pack_all, "chunk binary, ends_block boolean")
     with cached(table):
         yield Blocks(table, row_count, tasks)
 
 
+def _sliced(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _as_batch(block: Any) -> pa.RecordBatch:
     return pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _pieces_in(sums: pa.Table) -> Iterator[np.ndarray]:
+    return (pickle.loads(cell.as_buffer()) for cell in sums["block"])
+
+
+def _as_chunks(block: Any) -> pa.RecordBatch:
+    data = pa.py_buffer(pickle.dumps(block))
+    bounds = np.append(np.arange(0, data.size, BYTES_PER_CHUNK), data.size).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
+    return pa.record_batch({"chunk": chunks, "ends_block": bounds[1:] == data.size})
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+    """Put the blocks together again, one at a time. A block may span several batches."""
+    begun = []
+    for batch in batches:
+        chunks, start = batch["chunk"].to_numpy(zero_copy_only=False), 0
+        for end in np.flatnonzero(batch["ends_block"].to_numpy(zero_copy_only=False)) + 1:
+            yield pickle.loads(b"".join(begun + chunks[start:end].tolist()))
+            begun, start = [], end
+        begun += chunks[start:].tolist()

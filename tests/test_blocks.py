@@ -1,9 +1,13 @@
 """Cached training blocks: summing over many tasks, and rebuilding them after a loss."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leadlight.operators import blocks
+from leadlight.schema import DOUBLE, LONG, struct
 
 
 def numbered_rows(spark, count):
@@ -37,3 +41,36 @@ def test_lost_blocks_are_rebuilt_as_they_were(spark):
         for cache in list(spark._jsc.getPersistentRDDs()):
             spark._jsc.sc().env().blockManager().master().removeRdd(cache, True)
         assert packed.total(lambda block: block[0], (2,)).tolist() == first_rows
+
+
+def test_a_task_receives_its_blocks_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    rows = spark.range(40).withColumnRenamed("id", "lead_id")
+    megabyte = partial(np.repeat, repeats=1 << 17)
+    with blocks.packed(rows, F.array(F.col("lead_id") * 1.0), megabyte, block_rows=1) as packed:
+        received = packed.table.mapInArrow(sizes, "bytes long").collect()
+        total = packed.total(lambda block: np.array([len(block), block.sum()]), (2,))
+    assert packed.tasks == 1 and max(row.bytes for row in received) < 6 << 20
+    assert total.tolist() == [40 << 17, 780 << 17]
+
+
+def test_a_block_that_spans_several_batches_arrives_whole(spark):
+    rows = spark.range(2).withColumnRenamed("id", "lead_id")
+    with blocks.packed(rows, F.array(F.lit(0.0)), lambda _: np.arange(1 << 21), 1) as packed:
+        in_place = packed.total(lambda block: (block == np.arange(1 << 21)).sum(), (1,))
+    assert in_place.tolist() == [2 << 21]
+
+
+def test_columns_are_computed_a_block_at_a_time(spark):
+    rows = spark.range(9_000, numPartitions=1).withColumn("numbers", F.array(F.col("id") * 1.0))
+
+    def compute(matrix):
+        return [2 * matrix[:, 0], np.full(len(matrix), len(matrix))]
+
+    added = struct(twice=DOUBLE, at_once=LONG)
+    found = blocks.with_computed(rows, "numbers", compute, added).collect()
+    assert [(row.id, row.twice) for row in found] == [(n, 2 * n) for n in range(9_000)]
+    assert max(row.at_once for row in found) == blocks.ROWS_PER_BLOCK
