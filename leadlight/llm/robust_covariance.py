@@ -13,7 +13,7 @@ from math import exp, lgamma, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlight.functions.expressions import sql_double
+from leadlight.functions.expressions import constant, sql_double
 from leadlight.llm.staging import Workspace, broadcast_if_small
 
 # Distances are ordered in this many bins per factor of e, so that no group is ever sorted.
@@ -25,6 +25,32 @@ TOLERANCE = 0.01
 # The last step takes in all points that a normal distribution would cover to this share.
 REWEIGHTED_SHARE = 0.975
 
+# What is computed once per stratum loops over arrays. With a column per cell and pivot, planning
+# and compiling each step would take far more time and memory than running it.
+_CLOSEST_MOMENTS = """aggregate(
+    bins,
+    named_struct('closer', 0D, 'totals', array_repeat(0D, size(bins[0].moments))),
+    (taken, own) -> if(taken.closer >= wanted, taken, named_struct(
+        'closer', taken.closer + own.moments[0],
+        'totals', zip_with(taken.totals, own.moments, (total, more) ->
+            total + least((wanted - taken.closer) / own.moments[0], 1D) * more))),
+    taken -> taken.totals)"""
+_COVARIANCE = """transform(places, (line, i) -> transform(line, (place, j) ->
+    widening * (moments[place] - moments[1 + i] * moments[1 + j] / moments[0]) / moments[0]
+    + if(i = j, least_variances[i], 0D)))"""
+# The sweep operator. Sweeping every pivot leaves minus the inverse.
+_SWEPT = """aggregate(
+    sequence(0, size(covariance) - 1),
+    named_struct('log_det', 0D, 'cells', covariance),
+    (matrix, p) -> named_struct(
+        'log_det', matrix.log_det + ln(matrix.cells[p][p]),
+        'cells', transform(matrix.cells, (line, i) -> transform(line, (cell, j) -> CASE
+            WHEN i = p AND j = p THEN -1 / cell
+            WHEN i = p OR j = p THEN cell / matrix.cells[p][p]
+            ELSE cell - line[p] * matrix.cells[p][j] / matrix.cells[p][p] END))))"""
+_PRECISION = """flatten(transform(swept.cells, (line, i) ->
+    transform(slice(line, 1 + i, size(line)), cell -> -cell)))"""
+
 
 def chi_square_share(distance: float, degrees: int) -> float:
     """The chi-square distribution function, by the series of the incomplete gamma function."""
@@ -67,7 +93,7 @@ class RobustCovariance:
                 break
         limit = chi_square_quantile(REWEIGHTED_SHARE, len(self.floors))
         inliers = measured(estimates).where(self.distance() <= limit)
-        sums = inliers.groupBy("stratum", "log_det").agg(*self._moments())
+        sums = inliers.groupBy("stratum", "log_det").agg(self._moments())
         return work.table(self._estimate(sums, REWEIGHTED_SHARE).drop("previous"))
 
     def distance(self) -> Column:
@@ -115,59 +141,51 @@ class RobustCovariance:
             )
         )
 
-    def _moments(self) -> list[Column]:
-        sums = [f"sum(x{i}) AS s{i}" for i in range(len(self.floors))]
-        products = [f"sum(x{i} * x{j}) AS s{i}_{j}" for i, j in self._cells]
-        return [F.expr(moment) for moment in ("count(*) AS n", *sums, *products)]
+    def _moments(self) -> Column:
+        """An array of the points' count, the sum of each coordinate, and that of each product."""
+        sums = [f"sum(x{i})" for i in range(len(self.floors))]
+        sums += [f"sum(x{i} * x{j})" for i, j in self._cells]
+        return F.expr(f"array(double(count(*)), {', '.join(sums)}) AS moments")
 
     def _concentrate(self, measured: DataFrame) -> DataFrame:
         """Estimate anew from the closest points. The bin on the boundary counts in part."""
-        bin_no = F.floor(F.log1p(self.distance()) * BINS_PER_LOG_UNIT).alias("bin")
-        bins = measured.groupBy("stratum", "log_det", bin_no).agg(*self._moments())
-        stratum = Window.partitionBy("stratum")
-        closer = F.sum("n").over(stratum.orderBy("bin")) - F.col("n")
-        wanted = F.ceil(F.sum("n").over(stratum) * self.support)
-        taken = (F.expr(f"sum(part * {name}) AS {name}") for name in bins.columns[3:])
+        bin_no = F.floor(F.log1p(self.distance()) * BINS_PER_LOG_UNIT)
         sums = (
-            bins.withColumn("part", F.least((wanted - closer) / F.col("n"), F.lit(1.0)))
-            .where(F.col("part") > 0)
+            measured.withColumn("bin", bin_no)
+            .groupBy("stratum", "log_det", "bin")
+            .agg(self._moments())
             .groupBy("stratum", "log_det")
-            .agg(*taken)
+            .agg(
+                F.expr("sort_array(collect_list(struct(bin, moments))) AS bins"),
+                F.expr(f"ceil(sum(moments[0]) * {sql_double(self.support)}) AS wanted"),
+            )
+            .selectExpr("stratum", "log_det", f"{_CLOSEST_MOMENTS} AS moments")
         )
         return self._estimate(sums, self.support)
 
     def _estimate(self, sums: DataFrame, share: float) -> DataFrame:
         """Turn the moments of the central `share` into a center and an inverted covariance."""
-        axes = range(len(self.floors))
+        size = len(self.floors)
         # The central part of a normal distribution is narrower than the whole by this factor.
-        widening = share / chi_square_share(chi_square_quantile(share, len(axes)), len(axes) + 2)
-        covariances = (
-            f"{sql_double(widening)} * (s{i}_{j} - s{i} * s{j} / n) / n"
-            f" + {sql_double((i == j) * self.floors[i] ** 2)} AS {_cell(i, j)}"
-            for i, j in self._cells
-        )
-        center = f"array({', '.join(f's{i} / n' for i in axes)}) AS center"
-        matrix = sums.selectExpr(
-            "stratum", center, "log_det AS previous", "0D AS log_det", *covariances
+        widening = share / chi_square_share(chi_square_quantile(share, size), size + 2)
+        places = [
+            [1 + size + self._cells.index((min(i, j), max(i, j))) for j in range(size)]
+            for i in range(size)
+        ]
+        constants = {
+            "widening": F.lit(widening),
+            "places": constant(places, "array<array<int>>"),
+            "least_variances": constant([floor**2 for floor in self.floors], "array<double>"),
+        }
+        return (
+            sums.withColumns(constants)
+            .selectExpr("stratum", "log_det", "moments", f"{_COVARIANCE} AS covariance")
+            .selectExpr("stratum", "log_det", "moments", f"{_SWEPT} AS swept")
+            .selectExpr(
+                "stratum",
+                f"transform(slice(moments, 2, {size}), total -> total / moments[0]) AS center",
+                "log_det AS previous",
+                "swept.log_det",
+                f"{_PRECISION} AS precision",
+            )
         )
-        carried = ("stratum", "center", "previous")
-        for pivot in axes:
-            swept = (f"{_sweep(i, j, pivot)} AS {_cell(i, j)}" for i, j in self._cells)
-            log_det = f"log_det + ln({_cell(pivot, pivot)}) AS log_det"
-            matrix = matrix.selectExpr(*carried, log_det, *swept)
-        inverse = ", ".join(f"-{_cell(i, j)}" for i, j in self._cells)
-        return matrix.selectExpr(*carried, "log_det", f"array({inverse}) AS precision")
-
-
-def _cell(i: int, j: int) -> str:
-    return f"c{min(i, j)}_{max(i, j)}"
-
-
-def _sweep(i: int, j: int, pivot: int) -> str:
-    """One cell after the sweep operator. Sweeping every pivot leaves minus the inverse."""
-    diagonal = _cell(pivot, pivot)
-    if i == j == pivot:
-        return f"-1 / {diagonal}"
-    if pivot in (i, j):
-        return f"{_cell(i, j)} / {diagonal}"
-    return f"{_cell(i, j)} - {_cell(i, pivot)} * {_cell(pivot, j)} / {diagonal}"

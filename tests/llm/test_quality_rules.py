@@ -80,3 +80,18 @@ def test_hostile_and_empty_tables(hostile, no_documents):
     assert len(rows) == 7 and all(row.distance is None for row in rows)
     assert {row.doc_id for row in rows if not row.kept} == {3, 4}
     assert judge_structure(no_documents).count() == 0
+
+
+def test_the_plans_of_a_fit_stay_small_with_many_coordinates(spark, monkeypatch):
+    sizes, store = [], Workspace.table
+
+    def measure_and_store(work, rows):
+        sizes.append(len(rows._jdf.queryExecution().optimizedPlan().toJSON().split('"class"')))
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "table", measure_and_store)
+    coordinates = (f"randn({i}) AS x{i}" for i in range(7))
+    with Workspace(spark) as work:
+        points = work.table(spark.range(200).selectExpr("0L AS stratum", *coordinates))
+        assert RobustCovariance([0.01] * 7, max_steps=1).fit(points, work).count() == 1
+    assert max(sizes) < 1_500, "operators and expressions in one plan"
