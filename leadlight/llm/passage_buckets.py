substring_dedup: stop common headers and footers from stalling a few tasks

Symptom: With many near copies of one text, a few tasks of the tile search ran about 200 times as long as the median task.
Evidence: The zeros that pad a passage at the start or end of a text were counted as repeated tokens. That loosened the similarity bound, so dissimilar passages were compared pair by pair. On the hot-key input the longest task took 28.4 s and the median 0.14 s.
Fix: Count repeats only inside passages, not in their margins. The bound still loses no match, so the same words are cut.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1031 -> 899 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 5.87 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 11411 -> 6898 s, shuffle 74.04 -> 74.04 GB, spill 5.23 -> 4.58 GB, read 63.34 -> 63.34 GB, longest task 98 -> 22 s, peak JVM execution memory of a task 772 -> 973 MB; with hot keys, at 0.6 GB of input CPU 5790 -> 952 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 481 -> 37 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -71,8 +71,15 @@ class Tiles:
                     yield self._id[seeker], source_id, first, end
 
     def _index_tokens(self) -> tuple[np.ndarray, np.ndarray]:
-        """Mark the tokens that an earlier text offers in the tile; count each member's repeats."""
+        """Mark the tokens that an earlier text offers in the tile; count each member's repeats.
+
+        The margins belong to no passage, so their repeats don't count. At either end of a text
+        they are all zeros, which would loosen the bounds for every common header and footer.
+        """
         member = owners(self._bounds)
+        in_passage = np.zeros(len(member), bool)
+        sizes = np.diff(self._bounds) - 2 * MAX_DRIFT
+        in_passage[ranges(self._bounds[:-1] + MAX_DRIFT, sizes)] = True
         keys = self._tile[member] << 32 | self._tokens
         order = np.argsort(keys, kind="stable")
         keys, member = keys[order], member[order]
@@ -81,6 +88,7 @@ class Tiles:
         earliest = np.minimum.reduceat(offers, np.flatnonzero(opens))
         offered = np.empty(len(order), bool)
         offered[order] = earliest[np.cumsum(opens) - 1] < ids
+        keys, member = keys[in_passage[order]], member[in_passage[order]]
         return offered, np.bincount(member[~run_starts(keys, member)], minlength=len(self._id))
 
     def _hopeful_passages(self) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,16 +1,19 @@
 """Compact windows against their definition, and passage removal against brute force."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadlight.llm import passage_buckets, staging
 from leadlight.llm import passages as passage_search
-from leadlight.llm import staging
-from leadlight.llm.arrays import mix, offsets_of
-from leadlight.llm.compact_windows import compact_windows
+from leadlight.llm.arrays import list_column, mix, offsets_of
+from leadlight.llm.compact_windows import MAX_DRIFT, compact_windows, similar_passages
+from leadlight.llm.passage_buckets import Tiles
 from leadlight.llm.passages import PassageSearch, remove_repeated_passages
 from leadlight.llm.words import shingles
 from tests.llm.corpora import ODD_TEXTS, by_id, changed, documents, prose, words_of
@@ -52,6 +55,24 @@ def removed_words(row):
     return {at for span in row.removed for at in range(span.first_word, span.end_word)}
 
 
+def tile_of(texts):
+    """One tile in which each whole text of tokens, between margins of zeros, seeks and offers."""
+    padded = [np.pad(np.array(text, np.uint32), MAX_DRIFT).tobytes() for text in texts]
+    members = [
+        {"doc_id": n, "seeks": seeks, "first": 0, "roots": [0, 0], "tokens": tokens}
+        for n, tokens in enumerate(padded)
+        for seeks in (False, True)
+    ]
+    return list_column(pa.RecordBatch.from_pylist(members).to_struct_array(), [0, len(members)])
+
+
+class UnboundedTiles(Tiles):
+    """Spares no comparison for the sake of a bound on the similarity."""
+
+    def _may_match(self, foreign, repeats):
+        return np.ones(foreign.shape, bool)
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 12), max_size=40), max_size=4), st.integers(1, 6))
 def test_every_passage_lies_in_exactly_one_window_with_its_min_hash(texts, length):
@@ -150,6 +171,27 @@ def test_copies_of_edited_copies_are_found_in_tiles_of_any_size(spark, monkeypat
     assert by_id(remove_repeated_passages(table)) == found
 
 
+@pytest.mark.parametrize("count", [20, 200])
+def test_dissimilar_variants_at_the_ends_of_texts_are_not_compared_in_pairs(monkeypatch, count):
+    """Forms with six tokens of their own are at 40 / 52; the last is at 41 / 51 to the fourth."""
+    forms = [[*range(1, 21), *range(100 * n, 100 * n + 6), *range(21, 41)] for n in range(1, count)]
+    forms.append(forms[3][:21] + [*range(50, 55)] + forms[3][26:])
+    compare = Mock(wraps=similar_passages)
+    monkeypatch.setattr(passage_buckets, "similar_passages", compare)
+    assert list(Tiles(tile_of(forms), 46, 0.8).matches()) == [(count - 1, 3, 0, 1)]
+    assert compare.call_count == 1
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 7), min_size=6, max_size=14), min_size=1, max_size=6),
+    st.sampled_from([0.5, 0.8, 1.0]),
+)
+def test_the_bounds_lose_no_match_among_repetitive_texts_and_zero_tokens(texts, threshold):
+    search = (tile_of(texts), 6, threshold)
+    assert list(Tiles(*search).matches()) == list(UnboundedTiles(*search).matches())
+
+
 def test_hostile_and_empty_tables(hostile, no_documents):
     rows = remove_repeated_passages(hostile).collect()
     assert sorted(row.doc_id for row in rows if row.n_removed_words) == [2, 2]
