feature_history_rebuild: prepare hot companies once for all months

Symptom: Rebuilding six months scanned the cleaned leads 24 times.
Evidence: Each month counted the leads, sampled them for hot companies and summed those up again before its own window. On the large input that made 17,917,707 rows read in 60 stages, 30 of them scans.
Fix: Also cut hot companies at the cohorts' bounds, so that one count, one sample and one summary serve every month. Each month then reads the leads once, and is still committed alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1748 -> 1442 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.01 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6053 -> 6052 s, shuffle 27.43 -> 27.44 GB, spill 0.00 -> 0.00 GB, read 33.07 -> 18.57 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1624 -> 1650 s, shuffle 4.39 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.98 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,16 +1,26 @@
 """Companies: the leads whose names share a key, ordered by creation time and then by id."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.functions.companies import company_key
+from leadlight.functions.expressions import utc_time
 from leadlight.operators import leads as lead
-from leadlight.operators.skew import first_known, over_groups, position
+from leadlight.operators.skew import (
+    Measure,
+    Slices,
+    first_known,
+    over_groups,
+    position,
+    slice_ranges,
+)
 
 COMPANY_ATTRIBUTES = ("postal_code", "state", "country", "company_type", "number_of_employees")
 CONTACT_ORDER = ("created_date", "lead_id")
+_UNDATED_LAST = ("undated", *CONTACT_ORDER)
 
 
 def contacts(leads: DataFrame, *extra: Column) -> DataFrame:
@@ -29,20 +39,31 @@ def contacts(leads: DataFrame, *extra: Column) -> DataFrame:
 
 
 def with_company_features(
-    rows: DataFrame, attributes: Sequence[str] = COMPANY_ATTRIBUTES, *, look_ahead: bool = True
+    rows: DataFrame,
+    attributes: Sequence[str] = COMPANY_ATTRIBUTES,
+    *,
+    look_ahead: bool = True,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Number contacts within their company and overwrite `attributes` with its earliest values.
 
     Contacts without a company key form one company, and undated ones come last. Without
-    `look_ahead`, a contact gets values only from itself and from earlier contacts.
+    `look_ahead`, a contact gets values only from itself and from earlier contacts. Given
+    their `slices` from `company_slices`, which looks ahead, the rows are read just once.
     """
-    earliest = {name: first_known(name, look_ahead=look_ahead) for name in attributes}
-    marked = rows.withColumn("undated", F.isnull("created_date"))
-    order = ["undated", *CONTACT_ORDER]
-    numbered = over_groups(marked, ["company_key"], order, nth_contact=position(), **earliest)
+    measures = _company_measures(attributes, look_ahead)
+    numbered = over_groups(_mark_undated(rows), ["company_key"], _UNDATED_LAST, slices, **measures)
     return numbered.drop("undated")
 
 
+def company_slices(rows: DataFrame, periods: Sequence[tuple[datetime, datetime]]) -> list[Slices]:
+    """Per UTC start and end, the slices for `with_company_features` on that period's contacts."""
+    created = F.col("created_date")
+    ranges = [(created >= utc_time(start), created >= utc_time(end)) for start, end in periods]
+    measures = _company_measures(COMPANY_ATTRIBUTES, look_ahead=True)
+    return slice_ranges(_mark_undated(rows), ["company_key"], _UNDATED_LAST, ranges, **measures)
+
+
 def company_totals(rows: DataFrame) -> DataFrame:
     """Per company: its number of contacts, its first one, and who first gave each attribute."""
     sources = [
@@ -92,3 +113,12 @@ def roll_up_companies(leads: DataFrame, scores: DataFrame) -> DataFrame:
         F.min("best")["score"].alias("best_score"),
         F.min("best")["lead_id"].alias("best_lead_id"),
     )
+
+
+def _mark_undated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("undated", F.isnull("created_date"))
+
+
+def _company_measures(attributes: Sequence[str], look_ahead: bool) -> dict[str, Measure]:
+    earliest = {name: first_known(name, look_ahead=look_ahead) for name in attributes}
+    return {"nth_contact": position(), **earliest}

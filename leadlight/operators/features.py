@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from leadlight.functions.expressions import compiled_apart
 from leadlight.functions.titles import title_function, title_seniority
 from leadlight.operators import leads as lead
-from leadlight.operators.companies import contacts, with_company_features
+from leadlight.operators.companies import company_slices, contacts, with_company_features
 from leadlight.operators.leads import Cohort, cohort_leads, live_leads
+from leadlight.operators.skew import Slices
 from leadlight.operators.touches import attach_touches, early_touches, name_touches
 from leadlight.runtime import materialize
 from leadlight.schema import FEATURE_TABLE
@@ -48,10 +49,16 @@ def features_before_companies(crm: Crm, cohorts: Sequence[Cohort]) -> DataFrame:
     return materialize(_with_touches(own_features(live_leads(crm.leads).where(in_any)), crm))
 
 
-def cohort_features(shared: DataFrame, cohort: Cohort) -> DataFrame:
-    """One cohort's 38 columns, from `features_before_companies`."""
+def cohort_slices(shared: DataFrame, cohorts: Sequence[Cohort]) -> dict[Cohort, Slices]:
+    """Each cohort's hot companies, found and summed up for all cohorts together."""
+    periods = [(cohort.start, cohort.end) for cohort in cohorts]
+    return dict(zip(cohorts, company_slices(shared, periods)))
+
+
+def cohort_features(shared: DataFrame, cohort: Cohort, slices: Slices | None = None) -> DataFrame:
+    """One cohort's 38 columns, from `features_before_companies`; in one scan given its `slices`."""
     leads = shared.where(cohort.contains(F.col("created_date")))
-    return with_company_features(leads).select(FEATURE_TABLE.names)
+    return with_company_features(leads, slices=slices).select(FEATURE_TABLE.names)
 
 
 def current_features(crm: Crm, chosen: DataFrame) -> DataFrame:

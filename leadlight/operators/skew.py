@@ -7,14 +7,16 @@ processed; results are exact whatever it contains.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leadlight.functions.expressions import look_up, once
+from leadlight.runtime import materialize
 
 # The sample has this many rows per task, and at least one for every so many rows of input.
 # What is collected and broadcast thus grows like Spark's own list of tasks, and slices don't grow.
@@ -92,36 +94,41 @@ def previous(column: str) -> Measure:
     )
 
 
+@dataclass(frozen=True)
+class Slices:
+    """Where hot groups are cut into slices: at the sampled `cuts` and at the `edges` of ranges.
+
+    `carried` is what each slice needs from the others, if that is worked out already.
+    """
+
+    cuts: Sequence[Row]
+    edges: Sequence[Column] = ()
+    carried: DataFrame | None = None
+
+
 def over_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Slices | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add each measure as a column, computed per group of `keys` in ascending `order`.
 
     Null keys form a group, and no keys make the table one group. Sampled rows of hot groups cut
     them into consecutive slices, and the window runs per slice in a single shuffle. What a slice
-    needs from the others arrives in a broadcast of one row per slice. `rows` is read more than
-    once, so materialize it first if it is costly.
+    needs from the others arrives in a broadcast of one row per slice. Unless `slice_ranges` has
+    prepared its `slices`, `rows` is read more than once, so materialize it first if it is costly.
     """
-    keyed = rows.withColumn("_key", _key_hash(keys))
-    place = F.struct("_key", *order)
-    cuts = _sample_hot_rows(keyed, F.to_json(place).alias("place"))
-    if not cuts and keys:
+    slices = slices or Slices(_find_cuts(rows, keys, order))
+    if not slices.cuts and keys:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
-    is_hot = _has_key_of(cuts)
-    sliced = keyed.withColumn("_slice", F.when(is_hot, _cuts_passed(keyed, place, cuts)))
-    summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]
-    group_slices = Window.partitionBy("_key", *keys).orderBy("_slice")
-    carried = (
-        sliced.where(is_hot)
-        .groupBy(*keys, "_slice")
-        .agg(F.max("_key").alias("_key"), *summaries)
-        .select(
-            F.struct(*keys, "_slice").alias("_for"),
-            *(m.across(F.col(n), group_slices).alias(f"_carried_{n}") for n, m in measures.items()),
-        )
-    )
+    sliced, carried = _sliced(rows, keys, order, slices), slices.carried
+    if carried is None:
+        hot = sliced.where(_has_key_of(slices.cuts))
+        carried = _carried(_summaries(hot, keys, order, measures), keys, measures)
     window = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
         sliced.withColumns({name: m.within(window) for name, m in measures.items()})
@@ -131,6 +138,35 @@ def over_groups(
     )
 
 
+def slice_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ranges: Sequence[tuple[Column, Column]],
+    **measures: Measure,
+) -> list[Slices]:
+    """Per range, the slices for `over_groups` on its rows, with the same keys, order and measures.
+
+    A range is two conditions that each hold from some place in `order` on: it has begun, and it
+    has ended. Ranges may overlap. No slice reaches across their edges, so all of them share one
+    count, one sample and one summary of each slice.
+    """
+    inside = [begun & ~ended for begun, ended in ranges]
+    slices = Slices(_find_cuts(rows, keys, order, inside), [*chain.from_iterable(ranges)])
+    if not slices.cuts:
+        return [slices] * len(ranges)
+
+    numbers = F.array_compact(F.array(*(F.when(is_in, n) for n, is_in in enumerate(inside))))
+    hot = _sliced(rows, keys, order, slices).where(_has_key_of(slices.cuts))
+    summaries = _summaries(hot, keys, order, measures, F.first(numbers).alias("_ranges"))
+    per_range = summaries.withColumn("_range", F.explode("_ranges"))
+    carried = materialize(_carried(per_range, keys, measures, "_range"), by="_range")
+    return [
+        replace(slices, carried=carried.where(F.col("_range") == n).drop("_range"))
+        for n in range(len(ranges))
+    ]
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per `key`, where null matches null.
 
@@ -215,16 +251,72 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _sample_hot_rows(keyed: DataFrame, *columns: Column) -> list[Row]:
+def _sample(rows: DataFrame, subsets: Sequence[Column]) -> DataFrame:
+    """A bounded sample of all rows, or one that is as dense in each subset as its own would be."""
+
+    def share(size: int) -> float:
+        wanted = _sample_size(rows.sparkSession, size)
+        return wanted / max(wanted, size)
+
+    if not subsets:
+        return rows.sample(share(rows.count()), seed=0)
+    sizes = rows.agg(*map(F.count_if, subsets)).first()
+    shares = [F.when(subset, share(size)) for subset, size in zip(subsets, sizes)]
+    return rows.where(F.rand(seed=0) < F.greatest(F.lit(0.0), *shares))
+
+
+def _sample_hot_rows(
+    keyed: DataFrame, *columns: Column, subsets: Sequence[Column] = ()
+) -> list[Row]:
     """`_key` and `columns` for those rows of a bounded sample whose key is hot."""
-    rows = keyed.count()
-    wanted = _sample_size(keyed.sparkSession, rows)
-    share = wanted / max(wanted, rows)
-    sample = keyed.sample(share, seed=0).select("_key", *columns).collect()
+    sample = _sample(keyed, subsets).select("_key", *columns).collect()
     times = Counter(row["_key"] for row in sample)
     return [row for row in sample if times[row["_key"]] >= HOT_SAMPLE_ROWS]
 
 
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], subsets: Sequence[Column] = ()
+) -> list[Row]:
+    """The `_key` and `place` of each sampled row of a hot group."""
+    place = F.to_json(F.struct("_key", *order)).alias("place")
+    return _sample_hot_rows(rows.withColumn("_key", _key_hash(keys)), place, subsets=subsets)
+
+
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Slices
+) -> DataFrame:
+    """Add `_key` and, in hot groups, the number of the row's `_slice`."""
+    keyed = rows.withColumn("_key", _key_hash(keys))
+    passed = _cuts_passed(keyed, F.struct("_key", *order), slices.cuts)
+    for edge in slices.edges:
+        passed += edge.cast("int")
+    return keyed.withColumn("_slice", F.when(_has_key_of(slices.cuts), passed))
+
+
+def _summaries(
+    hot: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    *extra: Column,
+) -> DataFrame:
+    """One row per slice, with each measure's summary and the `extra` aggregates."""
+    summaries = [m.summary(F.struct(*order)).alias(name) for name, m in measures.items()]
+    return hot.groupBy(*keys, "_slice").agg(F.max("_key").alias("_key"), *summaries, *extra)
+
+
+def _carried(
+    summaries: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], *per: str
+) -> DataFrame:
+    """What each slice needs from the others of its group, for each value of `per` apart."""
+    group_slices = Window.partitionBy(*per, "_key", *keys).orderBy("_slice")
+    return summaries.select(
+        *per,
+        F.struct(*keys, "_slice").alias("_for"),
+        *(m.across(F.col(n), group_slices).alias(f"_carried_{n}") for n, m in measures.items()),
+    )
+
+
 def _has_key_of(sample: Sequence[Row]) -> Column:
     hashes = ", ".join(f"{key}L" for key in sorted({row["_key"] for row in sample}))
     return F.expr(f"_key IN ({hashes})") if hashes else F.lit(False)

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.operators.changes import apply_changes, compare_versions, find_changes
-from leadlight.operators.features import cohort_features, features_before_companies, lead_features
+from leadlight.operators.features import (
+    cohort_features,
+    cohort_slices,
+    features_before_companies,
+    lead_features,
+)
 from leadlight.operators.leads import Cohort
 from leadlight.operators.quality import crm_quality
 from leadlight.runtime import materialize, together
@@ -80,7 +85,8 @@ def rebuild_feature_history(
 
     Each month is a part named by its first day and is committed alone. Stored months are kept
     unless `replace` is set, so a restart builds only the unfinished ones. Cleaning and touches
-    don't depend on the month and are worked out once.
+    don't depend on the month and are worked out once, and all months share the search for hot
+    companies.
     """
     history = StoredTable(spark, output)
     unfinished = [c for c in cohorts if replace or str(c.run_month) not in history.parts]
@@ -88,10 +94,12 @@ def rebuild_feature_history(
         return history.read()
 
     shared = features_before_companies(read_checked_crm(spark, crm_folder), unfinished)
+    slices = cohort_slices(shared, unfinished)
 
     def build(cohort: Cohort) -> None:
         month = F.lit(cohort.run_month).alias("snapshot_month")
-        history.append(cohort_features(shared, cohort).select(month, "*"), str(cohort.run_month))
+        snapshot = cohort_features(shared, cohort, slices[cohort]).select(month, "*")
+        history.append(snapshot, str(cohort.run_month))
 
     together(spark, *(partial(build, cohort) for cohort in unfinished), at_once=3)
     return history.read()

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 
 from leadlight.models.bayes import NaiveBayes
 from leadlight.models.store import ModelStore
-from leadlight.operators import touches
+from leadlight.operators import skew, touches
 from leadlight.plans import features, remote, replies, scoring, training
 from leadlight.queries import AS_OF, crm_sql, models_sql, preparation_sql, scoring_sql
 from leadlight.queries.crm import COHORT
@@ -22,6 +23,7 @@ from leadlight.sources.tables import read_checked_crm, read_table
 from tests.support import (
     assert_same_rows,
     pairwise_auc,
+    physical_plan,
     run_sql,
     stopping_at,
     table,
@@ -98,6 +100,31 @@ def test_a_restarted_history_builds_only_unfinished_months(spark, awkward_data,
     assert_same_rows(august, run_sql(crm_sql.LEAD_FEATURE_TABLE, awkward_data))
 
 
+def test_each_month_of_the_history_scans_the_leads_once(spark, awkward_data, tmp_path, monkeypatch):
+    stage, plans = StoredTable.stage, []
+
+    def note_plan(history, rows):
+        plans.append(physical_plan(rows))
+        return stage(history, rows)
+
+    sample = Mock(wraps=skew._sample_hot_rows)
+    monkeypatch.setattr(skew, "_sample_hot_rows", sample)
+    monkeypatch.setattr(StoredTable, "stage", note_plan)
+    cohorts = [COHORT.earlier(months) for months in range(6)]
+    history = features.rebuild_feature_history(spark, awkward_data, str(tmp_path), cohorts)
+    assert_same_rows(history, run_sql(crm_sql.FEATURE_HISTORY, awkward_data))
+    assert [plan.count("FileScan parquet [lead_id") for plan in plans] == [1] * 6
+    assert all("_slice" in plan for plan in plans), "hot companies are still divided"
+    assert sample.call_count == 1
+
+
+def test_a_history_without_dated_leads_has_empty_months(spark, tmp_path):
+    folder = write_tables(tmp_path / "crm", crm_leads=[{"id": "a", "is_deleted": False}])
+    output = str(tmp_path / "history")
+    history = features.rebuild_feature_history(spark, folder, output, [COHORT.earlier(1), COHORT])
+    assert (history.count(), len(StoredTable(spark, output).parts)) == (0, 2)
+
+
 def test_the_training_job_stores_its_reports_and_models(spark, small_data, tmp_path):
     export, output = tmp_path / "export", tmp_path / "output"
     export.mkdir()

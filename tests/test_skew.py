@@ -70,6 +70,24 @@ def test_sliced_windows_spread_a_hot_group(rows):
     assert largest_task_share(placed) < 0.2
 
 
+@pytest.mark.usefixtures("plain_shuffles")
+@pytest.mark.parametrize("keys", [["key"], ["id"]])
+def test_ranges_that_share_their_slices_equal_plain_windows_and_stay_spread(rows, keys):
+    """The ranges overlap, lie inside each other, are tiny and are empty; each row comes twice."""
+    twice, bounds = rows.union(rows), [(0, 20_000), (9_000, ROWS), (12_001, 12_400), (7, 7)]
+    ordered = Window.partitionBy(*keys).orderBy("id")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    plain = {"place": F.row_number().over(ordered), "first": F.first("sparse", True).over(whole)}
+    measures = {"place": skew.position(), "first": skew.first_known("sparse")}
+    ranges = [(F.col("id") >= start, F.col("id") >= end) for start, end in bounds]
+    shared = skew.slice_ranges(twice, keys, ["id"], ranges, **measures)
+    for (begun, ended), slices in zip(ranges, shared, strict=True):
+        own = twice.where(begun & ~ended)
+        found = skew.over_groups(own, keys, ["id"], slices, **measures)
+        assert_same_rows(found, own.withColumns(plain))
+        assert own.isEmpty() or largest_task_share(found) < 0.2
+
+
 @pytest.mark.usefixtures("plain_shuffles")
 def test_salted_join_equals_a_plain_join_and_spreads_hot_keys(rows):
     sizes = rows.groupBy("key").count().where("key IS DISTINCT FROM '2'")
