@@ -13,10 +13,15 @@ from leadlight.operators.skew import fits_broadcast, lookup_join, salted_join
 TOUCH_FEATURES = ("campaign_touches", "first_campaign", "last_campaign")
 
 
-def name_touches(members: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Give each touch its `campaign_name`. Touches of unknown campaigns vanish."""
+def name_touches(
+    members: DataFrame, campaigns: DataFrame, is_small: bool | None = None
+) -> DataFrame:
+    """Give each touch its `campaign_name`. Touches of unknown campaigns vanish.
+
+    The campaigns are measured, unless the caller passes what `fits_broadcast` said of them.
+    """
     names = campaigns.selectExpr("id AS campaign_id", "name AS campaign_name")
-    return lookup_join(members, names, "campaign_id")
+    return lookup_join(members, names, "campaign_id", is_small=is_small)
 
 
 def touch_totals(touches: DataFrame) -> DataFrame:
@@ -44,9 +49,15 @@ def merge_touch_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def name_campaigns(totals: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add `first_campaign` and `last_campaign` to rows that have a lead's touch totals."""
-    is_small = fits_broadcast(campaigns)
+def name_campaigns(
+    totals: DataFrame, campaigns: DataFrame, is_small: bool | None = None
+) -> DataFrame:
+    """Add `first_campaign` and `last_campaign` to rows that have a lead's touch totals.
+
+    The campaigns are measured, unless the caller passes what `fits_broadcast` said of them.
+    """
+    if is_small is None:
+        is_small = fits_broadcast(campaigns)
     for end in ("first", "last"):
         names = campaigns.selectExpr("id AS campaign_id", f"name AS {end}_campaign")
         keyed = totals.withColumn("campaign_id", F.col(f"{end}_touch.campaign_id"))

@@ -17,6 +17,7 @@ from leadlight.models.store import ModelStore
 from leadlight.operators import companies, touches
 from leadlight.operators.leads import live_leads
 from leadlight.operators.monitoring import daily_volumes, merge_daily_volumes
+from leadlight.operators.skew import fits_broadcast
 from leadlight.plans.replies import quarantine_entries
 from leadlight.plans.scoring import quarantine_records
 from leadlight.runtime import cached
@@ -85,12 +86,16 @@ def keep_latest_scores(
 def keep_touch_summary(
     members: DataFrame, output: str, campaigns: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each lead's touch count and its first and last campaign."""
-    named = partial(touches.name_campaigns, campaigns=campaigns)
+    """Keep each lead's touch count and its first and last campaign.
+
+    `campaigns` is a fixed table, so it is measured once, when the stream starts.
+    """
+    is_small = fits_broadcast(campaigns)
+    named = partial(touches.name_campaigns, campaigns=campaigns, is_small=is_small)
     summary = RunningSummary("lead_id", touches.TOUCH_FEATURES, touches.merge_touch_totals, named)
 
     def take(rows: DataFrame, table: StoredTable, delivery: int) -> None:
-        known = touches.name_touches(rows.where(F.isnotnull("lead_id")), campaigns)
+        known = touches.name_touches(rows.where(F.isnotnull("lead_id")), campaigns, is_small)
         summary.upsert(touches.touch_totals(known), table, delivery)
 
     return follow(members, output, take, interval)

@@ -3,12 +3,14 @@
 import json
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from leadlight.models.bayes import NaiveBayes
 from leadlight.models.store import ModelStore
+from leadlight.operators import skew, touches
 from leadlight.sources.stored import StoredTable, current_folders
 from leadlight.streaming import jobs, sinks
 from leadlight.streaming.sinks import read_stream
@@ -64,6 +66,30 @@ def test_touches_count_once_across_stops_and_a_late_one_becomes_first(spark, del
     assert tuples(sinks.read_summary(spark, output)) == [("a", 7, "day 1", "day 7")]
 
 
+@pytest.mark.parametrize("limit", [skew.MAX_BROADCAST_BYTES, 0])
+def test_campaigns_of_any_size_are_measured_once_for_all_deliveries(
+    spark, deliver, output, monkeypatch, limit
+):
+    """The deliveries hold copies, nulls and unknown campaigns; one has no usable row at all."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    measure = Mock(wraps=skew.fits_broadcast)
+    for module in (skew, touches, jobs):
+        monkeypatch.setattr(module, "fits_broadcast", measure, raising=False)
+    names = {"1": "fair", "2": "mail", "3": None}
+    campaigns = table(spark, "campaigns", [{"id": n, "name": name} for n, name in names.items()])
+    dated = {"id": "t1", "lead_id": "a", "campaign_id": "1", "created_date": datetime(2025, 1, 1)}
+    undated = {"id": "t2", "lead_id": "a", "campaign_id": "2"}
+    deliver("campaign_members", undated, undated, {"id": "t3", "lead_id": "b", "campaign_id": "3"})
+    unusable = [{"lead_id": None}, {"campaign_id": None}, {"campaign_id": "unknown"}]
+    deliver("campaign_members", *(dated | flaw for flaw in unusable))
+    stream = deliver("campaign_members", dated, undated)
+
+    jobs.keep_touch_summary(stream, output, campaigns).awaitTermination()
+    wanted = [("a", 4, "fair", "mail"), ("b", 1, None, None)]
+    assert tuples(sinks.read_summary(spark, output)) == wanted
+    assert measure.call_count == 1
+
+
 def test_a_summary_is_stored_with_one_row_per_key_and_spares_other_buckets(
     spark, deliver, output, monkeypatch
 ):
